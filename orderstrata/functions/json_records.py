@@ -1,69 +1,68 @@
 """JSON records: how rows are written to logs, and how text from outside is read into typed columns.
 
 ``from_json`` alone is too forgiving for text from outside: it turns numbers into strings and strings into
-decimals, ignores whatever follows the first object, and cannot tell an omitted field from a null one. So such text
-is parsed into variant fields, which remember their JSON type, and each field is converted only from the JSON type
-that its column allows. Text is *readable* if it is one object in which every column is omitted, null or converts.
+decimals, and it ignores whatever follows the first object. So such fields are parsed as variants, which remember
+their JSON type, and are converted only from the type that their column allows. Text is *readable* if it is exactly
+one object in which every column is omitted, null or converts.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS"}
-_STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+_STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 
-_TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,3})?\z"
-_DECIMAL_TEXT = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d{1,3})?\z"
-_LARGEST_EXACT_DOUBLE = 2**53
+_TIME_TEXT = r"^(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d\d?\d?)?\z"
+_DECIMAL_TEXT = r"^[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d\d?)?\z"
 # Epoch milliseconds of the first and the last moment of the years 1 to 9999.
 _FIRST_MILLISECOND, _LAST_MILLISECOND = -62_135_596_800_000, 253_402_300_799_999
 
-# A conversion gets the SQL of a variant and the name of a type. Its SQL is null for a value of the wrong kind.
-Conversion = Callable[[str, str], str]
-
-
-def text(value: str, _type: str = "string") -> str:
-    return f"IF(schema_of_variant({value}) = 'STRING', CAST({value} AS STRING), NULL)"
-
-
-def whole_number(value: str, sql_type: str = "bigint") -> str:
-    as_double = _number(value, "double")
-    is_whole = f"{as_double} % 1 = 0 AND abs({as_double}) < {_LARGEST_EXACT_DOUBLE}"
-    return f"IF(schema_of_variant({value}) = 'BIGINT' OR {is_whole}, try_cast({value} AS {sql_type}), NULL)"
-
 
 def time_from_epoch_millis(millis: str) -> str:
+    """SQL for the UTC time of a number of milliseconds; null if no calendar date has it."""
     in_range = f"{millis} BETWEEN {_FIRST_MILLISECOND} AND {_LAST_MILLISECOND}"
     return f"IF({in_range}, timestampadd(MILLISECOND, {millis}, TIMESTAMP_NTZ '1970-01-01'), NULL)"
 
 
-def _number(value: str, sql_type: str) -> str:
-    return f"IF(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({value} AS {sql_type}))"
+def only_if(json_type: str, variant: str) -> str:
+    """SQL for the value of a variant that holds a ``STRING`` or a ``BIGINT``; null if it holds anything else."""
+    return f"IF(schema_of_variant({variant}) = '{json_type}', CAST({variant} AS {json_type}), NULL)"
 
 
-def _text_like(pattern: str) -> Conversion:
-    return lambda value, sql_type: (
-        f"IF({text(value)} RLIKE r'{pattern}', try_cast(CAST({value} AS STRING) AS {sql_type}), NULL)"
-    )
+@dataclass(frozen=True)
+class Reading:
+    """How a column type is read: the type to parse, and SQL that converts the ``{value}`` or else gives null."""
 
+    parsed_as: str
+    conversion: str = "{value}"
 
-def _time_from_epoch_micros(value: str, _type: str) -> str:
-    return time_from_epoch_millis(f"CAST(floor({whole_number(value)} / 1000BD) AS BIGINT)")
 
+_TEXT = only_if("STRING", "{value}")
 
-# Conversions by column type. Topics hold money as numbers and times as text; the row images in change
-# envelopes hold money as text and times as epoch microseconds.
-TOPIC_FORMAT: Mapping[str, Conversion] = {
-    "string": text,
-    "long": whole_number,
-    "integer": whole_number,
-    "decimal": _number,
-    "timestamp_ntz": _text_like(_TIME_TEXT),
+# Readings by column type. Topics hold money as numbers and times as text; the row images in change envelopes
+# hold money as text and times as epoch microseconds.
+TOPIC_FORMAT = {
+    "long": Reading("bigint"),
+    "integer": Reading("int"),
+    "string": Reading("variant", _TEXT),
+    "decimal": Reading(
+        "variant", "IF(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({value} AS {type}))"
+    ),
+    "timestamp_ntz": Reading("string", f"IF({{value}} RLIKE r'{_TIME_TEXT}', try_cast({{value}} AS {{type}}), NULL)"),
+    "variant": Reading("variant", "IF(is_variant_null({value}), NULL, {value})"),
+}
+IMAGE_FORMAT = TOPIC_FORMAT | {
+    "decimal": Reading("variant", f"IF({_TEXT} RLIKE r'{_DECIMAL_TEXT}', try_cast({{value}} AS {{type}}), NULL)"),
+    "timestamp_ntz": Reading("bigint", time_from_epoch_millis("({value} div 1000 - int({value} % 1000 < 0))")),
 }
-IMAGE_FORMAT = {**TOPIC_FORMAT, "decimal": _text_like(_DECIMAL_TEXT), "timestamp_ntz": _time_from_epoch_micros}
 
 
 def to_record(columns: Iterable[str]) -> Column:
@@ -73,47 +72,43 @@ def to_record(columns: Iterable[str]) -> Column:
 
 def from_record(record: Column | str, schema: StructType) -> Column:
     """The columns of a record that ``to_record`` wrote, for use in ``select``. A damaged record fails the job."""
-    return F.inline(F.array(F.from_json(record, schema, {"mode": "FAILFAST"})))
+    # A cast reads times faster than the JSON parser does.
+    parsed_as = [
+        StructField(field.name, StringType()) if field.dataType == TimestampNTZType() else field for field in schema
+    ]
+    return F.inline(F.array(F.from_json(record, StructType(parsed_as), {"mode": "FAILFAST"}).cast(schema)))
+
+
+def decode(
+    rows: DataFrame, text: str, schema: StructType, readings: Mapping[str, Reading] = TOPIC_FORMAT, name: str = "row"
+) -> DataFrame:
+    """Add the struct ``name`` with the columns that the untrusted JSON in ``text`` holds; null if it is unreadable."""
+    parsed_fields, values, filled = [], [], []
+    for field in schema:
+        reading, parsed = readings[field.dataType.typeName()], f"_fields.{field.name}"
+        parsed_fields.append(f"{field.name}: {reading.parsed_as}")
+        values.append(f"{reading.conversion.format(value=parsed, type=field.dataType.simpleString())} AS {field.name}")
+        is_json_null = f"is_variant_null({parsed})" if reading.parsed_as == "variant" else "false"
+        filled.append(f"int({parsed} IS NOT NULL AND NOT {is_json_null})")
+    converted = " + ".join(f"int(_row.{field.name} IS NOT NULL)" for field in schema)
+
+    # Behind a generator all this is evaluated once; a plain projection would be copied into every later filter.
+    attempt = f"struct(struct({', '.join(values)}) AS _row, nvl2(_fields, {' + '.join(filled)}, NULL) AS _filled)"
+    return (
+        _parse_one_object(rows, text, parsed_fields)
+        .selectExpr(*rows.columns, f"inline(array({attempt}))")
+        .selectExpr(*rows.columns, f"IF(_filled = {converted}, _row, NULL) AS {name}")
+    )
 
 
-def parse_object(rows: DataFrame, column: str, names: Iterable[str]) -> DataFrame:
-    """Add ``fields``: a struct of one variant per name, or null unless the text is exactly one JSON object.
+def _parse_one_object(rows: DataFrame, text: str, fields: Iterable[str]) -> DataFrame:
+    """Add ``_fields``, which is null unless the text is one well-formed object and nothing else.
 
     The text is parsed as the first item of a list whose second item holds the text's own hash. Trailing content
     breaks the list or displaces the hash.
     """
-    item = ", ".join(f"{name}: variant" for name in (*names, "_hash"))
-    framed = F.expr(f"""concat('{{"items":[', {column}, ',{{"_hash":', xxhash64({column}), '}}]}}')""")
-    parsed = F.from_json(framed, f"items array<struct<{item}>>, error string", _STRICT_OPTIONS)
-    is_object = (
-        "_parsed.error IS NULL AND size(_parsed.items) = 2"
-        f" AND try_cast(get(_parsed.items, 1)._hash AS BIGINT) = xxhash64({column})"
-    )
-    # Behind a generator the text is parsed once; a plain projection is copied into every filter that follows.
-    rows = rows.withColumn("_parsed", F.explode(F.array(parsed)))
-    return rows.withColumn("fields", F.expr(f"IF({is_object}, get(_parsed.items, 0), NULL)")).drop("_parsed")
-
-
-def convert_fields(
-    field: Callable[[str], str], schema: StructType, conversions: Mapping[str, Conversion]
-) -> tuple[Column, Column]:
-    """A struct of typed columns, and whether all of them converted. ``field`` gives the SQL of a column's variant."""
-    values = {
-        column.name: conversions[column.dataType.typeName()](field(column.name), column.dataType.simpleString())
-        for column in schema
-    }
-    row = ", ".join(f"{value} AS {name}" for name, value in values.items())
-    converted = " AND ".join(
-        f"({value} IS NOT NULL OR {field(name)} IS NULL OR is_variant_null({field(name)}))"
-        for name, value in values.items()
-    )
-    return F.expr(f"struct({row})"), F.expr(converted)
-
-
-def decode(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
-    """Read untrusted JSON text. Adds ``readable`` and two structs: the typed ``row``, and which fields are ``given``."""
-    names = schema.fieldNames()
-    row, converted = convert_fields(lambda name: f"fields.{name}", schema, TOPIC_FORMAT)
-    given = ", ".join(f"fields.{name} IS NOT NULL AS {name}" for name in names)
-    added = {"readable": F.isnotnull("fields") & converted, "row": row, "given": F.expr(f"struct({given})")}
-    return parse_object(rows, column, names).withColumns(added).drop("fields")
+    framed = F.expr(f"""concat('{{"items":[', {text}, ',{{"_hash":', xxhash64({text}), '}}]}}')""")
+    frame_schema = f"items array<struct<{', '.join(fields)}, _hash: string>>, error string"
+    has_hash = f"size(_frame.items) = 2 AND get(_frame.items, 1)._hash = string(xxhash64({text}))"
+    parsed = rows.withColumn("_frame", F.from_json(framed, frame_schema, _STRICT_OPTIONS))
+    return parsed.withColumn("_fields", F.expr(f"IF(_frame.error IS NULL AND {has_hash}, get(_frame.items, 0), NULL)"))

@@ -42,24 +42,39 @@ def fit(activity: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     The model is a table with a row per ``segment``: its ``centre``, and the ``means`` and ``scales`` that turn a
     buyer into a point. Segments are numbered by spend, from the lowest.
     """
-    logarithms = [f"ln(1 + {name})" for name in MEASURES]
-    buyers, means, spreads = activity.selectExpr(
-        "count(*)",
-        f"array({', '.join(f'coalesce(avg({value}), 0)' for value in logarithms)})",
-        f"array({', '.join(f'coalesce(stddev_pop({value}), 0)' for value in logarithms)})",
+    logarithms = [F.log1p(name) for name in MEASURES]
+    means, spreads, band_limits = activity.select(
+        F.array(*[F.coalesce(F.avg(value), F.lit(0.0)) for value in logarithms]),
+        F.array(*[F.coalesce(F.stddev_pop(value), F.lit(0.0)) for value in logarithms]),
+        F.percentile_approx(F.col("total_spend").cast("double"), [band / segments for band in range(1, segments)]),
     ).first()
     scales = [1 / spread if spread > _SMALLEST_SPREAD else 0.0 for spread in spreads]
 
     centres = [[0.0] * len(MEASURES)]
-    if buyers:
-        point = F.expr(f"array({', '.join(_coordinates(means, scales))})")
-        clusters = KMeans(k=segments, seed=0, maxIter=100, tol=2e-3).fit(
-            activity.select(array_to_vector(point).alias("features"))
-        )
-        centres = sorted((centre.tolist() for centre in clusters.clusterCenters()), key=lambda centre: centre[::-1])
+    if any(scales):
+        band = " + ".join(f"int(total_spend > {limit!r}D)" for limit in band_limits)
+        points = activity.selectExpr(f"array({', '.join(_coordinates(means, scales))}) AS point", f"{band} AS band")
+        centres = sorted(_centres(points, segments), key=lambda centre: centre[::-1])
     return activity.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit(centres)).alias("segment", "centre"), F.lit(means).alias("means"), F.lit(scales).alias("scales")
+        F.posexplode(F.lit(centres)).alias("segment", "centre"),
+        F.lit(means).alias("means"),
+        F.lit(scales).alias("scales"),
+    )
+
+
+def _centres(points: DataFrame, segments: int) -> list[list[float]]:
+    """K-means can settle in a poor optimum, so it has to beat the plain split into equal bands of spend."""
+    kmeans = KMeans(k=segments, seed=0, maxIter=100, tol=2e-3)
+    clusters = kmeans.fit(points.select(array_to_vector("point").alias("features")))
+    axes = [F.col("point")[axis] for axis in range(len(MEASURES))]
+    bands = (
+        points.groupBy("band")
+        .agg(F.array(*map(F.avg, axes)).alias("centre"), (F.count("*") * sum(map(F.var_pop, axes))).alias("cost"))
+        .collect()
     )
+    if len(bands) == segments and sum(band.cost for band in bands) < clusters.summary.trainingCost:
+        return [band.centre for band in bands]
+    return [centre.tolist() for centre in clusters.clusterCenters()]
 
 
 def assign(activity: DataFrame, model: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ passes, a star needs two, and finished components cost nothing more.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstrata.operators.joins import salted_join
-from orderstrata.session import checkpointed
+from orderstrata.operators.joins import HotKeys
+from orderstrata.session import materialized
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,18 +17,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes whose only edges are loops are left out.
     """
-    edges = checkpointed(_simple(edges))
+    edges = materialized(_simple(edges))
     passes = []
     while not edges.isEmpty():
-        moves = checkpointed(_moves(edges, seed=len(passes)))
-        passes.append(moves)
-        moved = _follow(edges, "a", moves, spread_by="b")
-        edges = checkpointed(_simple(_follow(moved, "b", moves, spread_by="a", like=edges)))
+        moves = _moves(edges, seed=len(passes))
+        hubs = HotKeys(edges.select("a").union(edges.select("b")), "a")
+        passes.append((moves, hubs))
+        half_moved = _follow(edges, "a", moves, hubs, spread_by="b")
+        edges = materialized(_simple(_follow(half_moved, "b", moves, hubs, spread_by="a")))
 
     # Going backwards keeps each join as small as the pass that it belongs to.
-    labels = passes.pop() if passes else edges.toDF("node", "component")
-    for moves in reversed(passes):
-        labels = _follow(moves, "component", labels, spread_by="node")
+    labels = passes.pop()[0] if passes else edges.toDF("node", "component")
+    for moves, hubs in reversed(passes):
+        labels = _follow(moves, "component", labels, hubs, spread_by="node")
     return labels.select("node", "component")
 
 
@@ -42,8 +43,8 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS component"))
 
 
-def _follow(rows: DataFrame, column: str, moves: DataFrame, spread_by: str, like: DataFrame | None = None) -> DataFrame:
+def _follow(rows: DataFrame, column: str, moves: DataFrame, hubs: HotKeys, spread_by: str) -> DataFrame:
     """Replace the nodes in ``column`` by where they moved to."""
     targets = moves.selectExpr(f"node AS {column}", "component AS _target")
-    joined = salted_join(rows, targets, column, "left", spread_by=spread_by, like=like)
+    joined = hubs.join(rows, targets, column, "left", spread_by)
     return joined.withColumn(column, F.coalesce("_target", column)).drop("_target")

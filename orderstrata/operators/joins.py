@@ -18,26 +18,34 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
+class HotKeys:
+    """The values that are too frequent for one task in the column ``key`` of ``like``, which is sampled."""
+
+    def __init__(self, like: DataFrame, key: str):
+        numbered = like.select(F.col(key).alias("_key"), F.monotonically_increasing_id().alias("_row"))
+        cuts, _ = cut_points(numbered, ["_key"], "_row")
+        self._salts = None if cuts is None else cuts.selectExpr("_key", "size(_cuts) + 1 AS _salts")
+
+    def join(self, facts: DataFrame, dimension: DataFrame, key: str, how: str, spread_by: str) -> DataFrame:
+        """An inner or left join in which the facts of a hot key are spread over tasks by the column ``spread_by``.
+
+        Only the dimension rows of hot keys are copied, once per salt. Adaptive execution cannot do this for us when
+        the dimension arrives already partitioned by its key, as the latest row per key does.
+        """
+        if self._salts is None:
+            return facts.join(dimension, key, how)
+        salts = self._salts.withColumnRenamed("_key", key)
+        spread = null_safe_join(facts, salts, [key], "left").withColumn(
+            "_salt", F.expr(f"int(pmod(xxhash64({spread_by}), coalesce(_salts, 1)))")
+        )
+        copied = dimension.join(salts, key, "left").withColumn(
+            "_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
+        )
+        return spread.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
+
+
 def salted_join(
     facts: DataFrame, dimension: DataFrame, key: str, how: str, *, spread_by: str, like: DataFrame | None = None
 ) -> DataFrame:
-    """An inner or left join in which the facts of a hot key are spread over several tasks.
-
-    Only the dimension rows of hot keys are copied, once per salt. Adaptive execution cannot do this for us when
-    the dimension arrives already partitioned by its key, as the latest row per key does.
-
-    ``spread_by`` is a fact column that varies within a key. ``like`` is a cheaper frame with about the same
-    distribution of both columns, to be sampled in place of the facts.
-    """
-    cuts, _ = cut_points(facts if like is None else like, [key], spread_by)
-    if cuts is None:
-        return facts.join(dimension, key, how)
-
-    salts = cuts.selectExpr(key, "size(_cuts) + 1 AS _salts")
-    spread = null_safe_join(facts, salts, [key], "left").withColumn(
-        "_salt", F.expr(f"CAST(pmod(xxhash64({spread_by}), coalesce(_salts, 1)) AS INT)")
-    )
-    copied = dimension.join(salts, key, "left").withColumn(
-        "_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-    )
-    return spread.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    """``HotKeys.join`` for the hot keys of the facts, or of a cheaper frame ``like`` them."""
+    return HotKeys(facts if like is None else like, key).join(facts, dimension, key, how, spread_by)

@@ -84,11 +84,11 @@ class OrderedGroups:
             rows = rows.repartition(*self.keys)
         return first_per_key(rows, [*self.keys, self.order], self.order)
 
-    def before(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+    def before(self, rows: DataFrame, /, **measures: Measure) -> DataFrame:
         """Add one column per measure, taken over the group's rows with a strictly smaller order value."""
         return self._scan(rows, measures, "+")
 
-    def after(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+    def after(self, rows: DataFrame, /, **measures: Measure) -> DataFrame:
         """Add one column per measure, taken over the group's rows with a strictly larger order value."""
         return self._scan(rows, measures, "-")
 

@@ -27,7 +27,7 @@ def topic_health(records: DataFrame, schema: StructType) -> DataFrame:
         "date(append_time) AS day",
         "record_key IS NULL AS is_keyless",
         "record_value IS NULL AS is_tombstone",
-        "readable AS is_readable",
+        "row IS NOT NULL AS is_readable",
     )
     return (
         _with_deliveries(kinds)

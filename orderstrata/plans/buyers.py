@@ -11,7 +11,7 @@ from orderstrata.operators.components import connected_components
 from orderstrata.operators.joins import salted_join
 from orderstrata.operators.ordered import OrderedGroups, largest, total
 from orderstrata.schemas import MONEY_SUM
-from orderstrata.session import checkpointed
+from orderstrata.session import materialized
 
 LOOKBACK_MICROS = {"24h": times.MICROS_PER_DAY, "30d": 30 * times.MICROS_PER_DAY}
 
@@ -53,7 +53,7 @@ def linked_accounts(users: DataFrame) -> DataFrame:
     not to one another, so a phone on a million accounts makes a million links.
     """
     email = f"translate(trim(email), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-    accounts = checkpointed(users.selectExpr("user_id", f"{email} AS email", "trim(phone) AS phone"))
+    accounts = materialized(users.selectExpr("user_id", f"{email} AS email", "trim(phone) AS phone"))
     usable = ", ".join(
         f"IF({name} NOT IN ('', '{rules.USER_PLACEHOLDERS[name]}'), concat('{name}:', {name}), NULL)"
         for name in ("email", "phone")
@@ -67,7 +67,7 @@ def linked_accounts(users: DataFrame) -> DataFrame:
     links = salted_join(holders, shared, "contact", "inner", spread_by="user_id")
 
     components = connected_components(links.selectExpr("first_holder AS a", "user_id AS b"))
-    members = checkpointed(components.withColumnRenamed("node", "user_id"))
+    members = materialized(components.withColumnRenamed("node", "user_id"))
     groups = members.groupBy("component").agg(F.min("user_id").alias("group_id"), F.count("*").alias("group_size"))
     linked = salted_join(members, groups, "component", "inner", spread_by="user_id")
     return accounts.join(linked, "user_id", "left").selectExpr(

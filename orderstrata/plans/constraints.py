@@ -51,6 +51,6 @@ SERVED_USER = Constraints(required=("user_id",), max_lengths={"username": 100, "
 
 def offending_records(records: DataFrame, schema: StructType, constraints: Constraints) -> DataFrame:
     """The readable topic records that break a constraint, each once, with their raw text and their ``reasons``."""
-    readable = decode(records, "record_value", schema).where("readable")
+    readable = decode(records, "record_value", schema).where("row IS NOT NULL")
     checked = readable.select("seq", "record_value", constraints.violations().alias("reasons"))
     return without_repeats(checked.where("size(reasons) > 0"))

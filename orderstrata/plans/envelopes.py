@@ -2,57 +2,65 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, VariantType
 
-from orderstrata.functions import json_records
+from orderstrata.functions.json_records import IMAGE_FORMAT, decode, only_if, time_from_epoch_millis
 from orderstrata.schemas import ORDERS, USERS, TableSpec, schema
 
 CAPTURED_TABLES = {"orders": ORDERS, "users": USERS}
 SKIPPED, REJECTED = "skipped", "rejected"
 
-# A delete describes the row that it removed; every other op describes the row that it left.
-DECIDING_IMAGE = "IF(op = 'd', {0}before, {0}after)"
+# Any JSON is allowed in these fields, because an envelope that does not concern us must not count as broken.
+_ENVELOPE = StructType([StructField(name, VariantType()) for name in ("before", "after", "source", "op", "ts_ms")])
 
 
 def change_log_schema(spec: TableSpec) -> StructType:
     return schema("seq op change_time before after", before=spec.schema, after=spec.schema)
 
 
+def _deciding_image(prefix: str = "") -> str:
+    """A delete describes the row that it removed; every other op describes the row that it left."""
+    return f"IF(op = 'd', {prefix}before, {prefix}after)"
+
+
 def route_envelopes(feed: DataFrame) -> DataFrame:
     """Decode each ``body`` and decide its ``route``: a captured table, skipped or rejected.
 
     Heartbeats, other tables and other ops are skipped. Broken JSON is rejected, and so is a change whose deciding
-    image is missing, unreadable or without an id. Each table has its own typed images, such as ``orders_before``;
-    an unreadable image is null.
+    image is missing, unreadable or without an id; only these keep their body. Each table has its own typed images,
+    such as ``orders_before``, and an unreadable image is null.
     """
-    envelopes = json_records.parse_object(feed, "body", ["before", "after", "source", "op", "ts_ms"]).selectExpr(
-        "seq",
-        "body",
-        "fields",
-        json_records.text("variant_get(fields.source, '$.table')") + " AS source_table",
-        json_records.text("fields.op") + " AS op",
-        json_records.time_from_epoch_millis(json_records.whole_number("fields.ts_ms")) + " AS change_time",
+    envelopes = decode(feed, "body", _ENVELOPE, name="envelope").withColumns(
+        {
+            "source_table": F.expr(only_if("STRING", "variant_get(envelope.source, '$.table')")),
+            "op": F.expr(only_if("STRING", "envelope.op")),
+            "millis": F.expr(only_if("BIGINT", "envelope.ts_ms")),
+        }
     )
-    names = dict.fromkeys(name for spec in CAPTURED_TABLES.values() for name in spec.columns)
-    images = {}
-    for side in ("before", "after"):
-        members = ", ".join(f"variant_get(fields.{side}, '$.{name}') AS {name}" for name in names)
-        envelopes = envelopes.withColumn(side, F.expr(f"explode(array(struct({members})))"))
-        is_object = F.expr(f"try_cast(fields.{side} AS STRUCT<_: VARIANT>) IS NOT NULL")
-        for table, spec in CAPTURED_TABLES.items():
-            row, converted = json_records.convert_fields(f"{side}.{{}}".format, spec.schema, json_records.IMAGE_FORMAT)
-            images[f"{table}_{side}"] = F.when((F.col("source_table") == table) & is_object & converted, row)
+    images = []
+    for table, spec in CAPTURED_TABLES.items():
+        for side in ("before", "after"):
+            text = F.expr(f"IF(source_table = '{table}', to_json(envelope.{side}), NULL)")
+            images.append(f"{table}_{side}")
+            envelopes = decode(envelopes.withColumn("image", text), "image", spec.schema, IMAGE_FORMAT, images[-1])
 
     has_id = " OR ".join(
-        f"{DECIDING_IMAGE.format(table + '_')}.{spec.id} IS NOT NULL" for table, spec in CAPTURED_TABLES.items()
+        f"{_deciding_image(table + '_')}.{spec.id} IS NOT NULL" for table, spec in CAPTURED_TABLES.items()
     )
     is_row_change = F.col("source_table").isin(*CAPTURED_TABLES) & F.expr("op IN ('r', 'c', 'u', 'd')")
     route = (
-        F.when(F.expr("body IS NOT NULL AND fields IS NULL"), REJECTED)
+        F.when(F.expr("body IS NOT NULL AND envelope IS NULL"), REJECTED)
         .when(is_row_change, F.expr(f"IF({has_id}, source_table, '{REJECTED}')"))
         .otherwise(SKIPPED)
     )
-    return envelopes.withColumns(images).select("seq", route.alias("route"), "op", "change_time", *images, "body")
+    return envelopes.withColumn("route", route).selectExpr(
+        "seq",
+        "route",
+        "op",
+        f"{time_from_epoch_millis('millis')} AS change_time",
+        *images,
+        f"IF(route = '{REJECTED}', body, NULL) AS body",
+    )
 
 
 def changes_of_table(routed: DataFrame, table: str) -> DataFrame:
@@ -64,4 +72,4 @@ def changes_of_table(routed: DataFrame, table: str) -> DataFrame:
 
 def flat_changes(change_log: DataFrame) -> DataFrame:
     """A typed change log with the deciding image as plain columns, the form that ``ChangingTable`` takes."""
-    return change_log.selectExpr("seq", "op", "change_time", f"inline(array({DECIDING_IMAGE.format('')}))")
+    return change_log.selectExpr("seq", "op", "change_time", f"inline(array({_deciding_image()}))")

@@ -24,7 +24,13 @@ _UPDATABLE = [name for name in ORDERS.value_columns if name != "updated_at"]
 
 
 def _decoded(writes: DataFrame, kind: str) -> DataFrame:
-    return decode(writes.where(F.col("kind") == kind), "payload", ORDER_PAYLOAD)
+    """The writes of one kind, with the decoded ``row`` and a struct that tells which of its fields are ``given``."""
+    given = ", ".join(f"array_contains(names, '{name}') AS {name}" for name in ORDER_PAYLOAD.fieldNames())
+    return (
+        decode(writes.where(F.col("kind") == kind), "payload", ORDER_PAYLOAD)
+        .selectExpr("*", "row IS NOT NULL AS readable", "nvl2(row, json_object_keys(payload), NULL) AS names")
+        .selectExpr("* EXCEPT (names)", f"struct({given}) AS given")
+    )
 
 
 def _fault(null_checks: Iterable[str]) -> Column:

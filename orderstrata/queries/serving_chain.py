@@ -1,5 +1,6 @@
 """The serving chain, stage by stage and as a whole: capture, clean, join and serve."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from orderstrata.streaming.capture import CaptureJob
 from orderstrata.streaming.chains import ServingChain
 from orderstrata.streaming.detail import CLEAN_ORDERS, DetailJob
 from orderstrata.streaming.serving import ServingJob
-from orderstrata.streaming.wide import LookupJoinJob, WideLogJob, WideTableJob
+from orderstrata.streaming.wide import DirectWideLogJob, WideLogJob, WideTableJob
 
 
 def cdc_orders_to_ods(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -51,11 +52,11 @@ def wide_to_serving_upsert(
 ) -> DataFrame:
     """Bring an existing serving table up to date with the wide orders that the order changes give."""
     shop, folder = Shop(spark, data_dir), work_folder(spark, target)
-    wide = LookupJoinJob(spark, f"{folder}/wide_orders", shop.users().replayed(), as_of)
+    wide = DirectWideLogJob(spark, f"{folder}/wide_orders", as_of)
     serving = ServingJob(spark, f"{folder}/serving_orders", as_of)
-    side_by_side(
-        spark, lambda: wide.run(shop.stream("order_changes")), lambda: serving.load(shop.table("serving_orders"))
-    )
+    # The serving table takes the place of the order snapshot.
+    orders = replace(shop.live_orders(), snapshot=shop.table("source_orders").limit(0))
+    side_by_side(spark, lambda: wide.run(orders, shop.live_users()), lambda: serving.load(shop.table("serving_orders")))
     return serving.run(wide.log.stream()).read()
 
 

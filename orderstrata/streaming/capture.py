@@ -48,8 +48,7 @@ class EnvelopeSplitJob(StreamJob):
         self.set_aside = BatchLog(spark, f"{path}/set_aside", schema("seq route body"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        routed = envelopes.route_envelopes(without_repeats(rows))
-        with cached(routed.withColumn("body", F.when(F.col("route") == envelopes.REJECTED, F.col("body")))) as routed:
+        with cached(envelopes.route_envelopes(without_repeats(rows))) as routed:
             outputs = {log: envelopes.changes_of_table(routed, table) for table, log in self.logs.items()}
             outputs[self.set_aside] = routed.where(~F.col("route").isin(*self.logs))
             side_by_side(self.spark, *[partial(log.publish_unseen, batch, part) for log, part in outputs.items()])

@@ -35,10 +35,10 @@ def read_values(records: DataFrame, schema: StructType) -> DataFrame:
     """
     return decode(records.where("record_value IS NOT NULL"), "record_value", schema).selectExpr(
         "seq",
-        "readable",
-        "inline(array(row))",
-        "IF(readable, NULL, record_key) AS record_key",
-        "IF(readable, NULL, record_value) AS record_value",
+        "row IS NOT NULL AS readable",
+        "row.*",
+        "IF(row IS NULL, record_key, NULL) AS record_key",
+        "IF(row IS NULL, record_value, NULL) AS record_value",
     )
 
 

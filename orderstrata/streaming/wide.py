@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstrata.functions.rules import is_valid_order
-from orderstrata.operators.changelog import is_delete, latest_by_key, without_repeats
+from orderstrata.operators.changelog import is_delete, without_repeats
 from orderstrata.plans.detail import clean_orders
 from orderstrata.plans.wide import wide_orders
 from orderstrata.schemas import CLEAN_ORDERS, ORDERS, RECORDS, USERS, WIDE_ORDERS, TableSpec
@@ -82,6 +82,25 @@ class WideLogJob(StreamJob):
         self.log.publish_results(batch, wide.withColumnRenamed("seq", "order_seq"))
 
 
+class DirectWideLogJob(SnapshotJob):
+    """Publishes the same log as ``WideLogJob`` straight from the changes, without a raw and a detail log between."""
+
+    def __init__(self, spark: SparkSession, path: str, as_of: datetime | None = None):
+        super().__init__(spark, path, as_of)
+        self.sides = JoinSides(spark, f"{path}/state", ORDERS, USERS)
+        self.log = RecordLog(spark, path, TRACED_WIDE_ORDERS)
+
+    def prepare(self, orders: DataFrame, users: DataFrame) -> DataFrame:
+        kept = tagged_union(orders=orders.where(is_valid_order()), users=users).where(~is_delete())
+        return kept.drop("op", "change_time")
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.sides.merge(batch, rows)
+        orders, users = self.sides.to_rejoin(batch)
+        wide = wide_orders(clean_orders(orders), users, self.as_of)
+        self.log.publish_results(batch, wide.withColumnRenamed("seq", "order_seq"))
+
+
 class WideTableJob(SnapshotJob):
     """Keeps a table of wide orders equal to the join of the current orders and users, deletes included."""
 
@@ -102,23 +121,3 @@ class WideTableJob(SnapshotJob):
         wide = wide_orders(clean_orders(orders), users, self.as_of).withColumn("is_deleted", F.lit(False))
         removed = self.sides.orders.written(batch).where("is_deleted").select("order_id", "is_deleted")
         self.table.write(batch, wide.unionByName(removed, allowMissingColumns=True))
-
-
-class LookupJoinJob(StreamJob):
-    """Publishes wide orders from order changes and a fixed table of users, without keeping any state.
-
-    Fit for catching up when the users are already final. Deletes and invalid versions are skipped. A record keeps the
-    ``seq`` of its change, so readers can tell a late one from a new one.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, users: DataFrame, as_of: datetime | None = None):
-        super().__init__(spark, path, as_of)
-        self.users = users
-        self.log = RecordLog(spark, path, WIDE_ORDERS)
-
-    def prepare(self, order_changes: DataFrame) -> DataFrame:
-        return order_changes.where(~is_delete() & is_valid_order()).select("seq", *ORDERS.columns)
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        orders = clean_orders(latest_by_key(rows, ORDERS.key), self.as_of)
-        self.log.publish_unseen(batch, self.log.encode(wide_orders(orders, self.users, self.as_of, like=rows)))

@@ -1,6 +1,8 @@
-"""Comparing DataFrames with each other and with plain SQL."""
+"""Comparing DataFrames with plain SQL, and making jobs fail."""
 
-from contextlib import contextmanager
+import io
+import itertools
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -8,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from orderstrata.queries.catalog import expected_rows_sql
+from orderstrata.sources import files
 from orderstrata.sources.shop import INPUT_SCHEMAS
 
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -15,11 +18,38 @@ SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timesta
 
 @contextmanager
 def setting(spark, name: str, value: str):
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+class Crash(Exception):
+    pass
+
+
+@contextmanager
+def crash_after_writes(count: int):
+    """Let ``count`` new folders be published. The job fails right after the last one, and nothing more is written."""
+    publish, turns = files.publish, itertools.count(1)
+
+    def publish_or_crash(rows: DataFrame, path: str) -> None:
+        if files.exists(rows.sparkSession, path):
+            return
+        turn = next(turns)
+        if turn <= count:
+            publish(rows, path)
+        if turn >= count:
+            raise Crash(path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "publish", publish_or_crash)
+        yield
 
 
 def connect(folder: Path) -> duckdb.DuckDBPyConnection:
@@ -31,6 +61,21 @@ def connect(folder: Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as output:
+        frame.explain("formatted")
+    return output.getvalue()
+
+
+def groups_of(links) -> set[frozenset]:
+    """The sets of nodes that pairs connect."""
+    group_of = {}
+    for left, right in links:
+        merged = group_of.get(left, frozenset([left])) | group_of.get(right, frozenset([right]))
+        group_of |= dict.fromkeys(merged, merged)
+    return set(group_of.values())
+
+
 def in_order(rows) -> list[tuple]:
     """Rows sorted by everything but their floats, which may differ in the last digits."""
     return sorted(map(tuple, rows), key=lambda row: repr([value for value in row if not isinstance(value, float)]))

@@ -1,14 +1,71 @@
 """Every query whose result can be stated in SQL gives that result."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from orderstrata.queries.catalog import QUERIES, has_sql
-from tests.helpers import assert_matches_sql
+from tests.awkward_shop import STREAMED, AwkwardShop
+from tests.helpers import assert_matches_sql, crash_after_writes
 
 EXACT_QUERIES = [name for name in QUERIES if has_sql(name)]
 
+# Each streaming query, and after how many of a delivery's writes it is made to crash.
+STREAMING_QUERIES = {
+    "cdc_orders_to_ods": 1,
+    "cdc_users_to_ods": 1,
+    "ods_to_dwd_orders": 1,
+    "dwd_to_wide_orders": 6,
+    "wide_to_serving_upsert": 4,
+    "cdc_to_serving_chain": 9,
+    "stream_wide_orders": 2,
+    "layered_dwd_orders": 2,
+    "layered_dwd_users": 1,
+    "layered_dws_summary": 7,
+    "layered_ads_metrics": 9,
+    "lake_orders_upsert": 1,
+    "lake_users_upsert": 1,
+    "stream_dws_summary": 3,
+    "stream_ads_growth": 3,
+    "stream_top_orders": 1,
+    "stream_revenue_deltas": 2,
+    "stream_latency_monitor": 1,
+    "stream_overdue_orders": 1,
+    "stream_lifecycle_matches": 2,
+    "capture_feed_split": 2,
+    "topic_latest_values": 1,
+}
+
+
+@pytest.fixture(scope="module")
+def awkward_folder(tmp_path_factory):
+    return AwkwardShop(seed=1).deliver(tmp_path_factory.mktemp("awkward"))
+
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
 def test_on_the_sample_shop(spark, data_root, name):
     folder = data_root / "sf0.01"
     assert_matches_sql(QUERIES[name](spark, str(folder)), name, folder)
+
+
+@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize("name", [name for name in EXACT_QUERIES if name not in STREAMING_QUERIES])
+def test_on_awkward_rows_with_hot_keys(spark, awkward_folder, name):
+    assert_matches_sql(QUERIES[name](spark, str(awkward_folder)), name, awkward_folder)
+
+
+@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize("name", STREAMING_QUERIES)
+def test_after_each_shuffled_delivery_and_a_crash(spark, tmp_path, name):
+    shop, folder = AwkwardShop(seed=2), tmp_path / "shop"
+    streamed = ["serving_orders"] if name == "stream_latency_monitor" else STREAMED
+
+    def run():
+        return QUERIES[name](spark, str(folder), target=str(tmp_path / "job"))
+
+    shop.deliver(folder, 0, 2, streamed)
+    assert_matches_sql(run(), name, folder)
+
+    shop.deliver(folder, 1, 2, streamed)
+    with crash_after_writes(STREAMING_QUERIES[name]), pytest.raises(StreamingQueryException, match="Crash"):
+        run()
+    assert_matches_sql(run(), name, folder)
