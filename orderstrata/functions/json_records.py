@@ -92,12 +92,12 @@ def decode(
         filled.append(f"int({parsed} IS NOT NULL AND NOT {is_json_null})")
     converted = " + ".join(f"int(_row.{field.name} IS NOT NULL)" for field in schema)
 
+    attempt = f"struct({', '.join(values)}) AS _row", f"nvl2(_fields, {' + '.join(filled)}, NULL) AS _filled"
     # Behind a generator all this is evaluated once; a plain projection would be copied into every later filter.
-    attempt = f"struct(struct({', '.join(values)}) AS _row, nvl2(_fields, {' + '.join(filled)}, NULL) AS _filled)"
     return (
         _parse_one_object(rows, text, parsed_fields)
-        .selectExpr(*rows.columns, f"inline(array({attempt}))")
-        .selectExpr(*rows.columns, f"IF(_filled = {converted}, _row, NULL) AS {name}")
+        .selectExpr(*rows.columns, *attempt)
+        .selectExpr(*rows.columns, f"explode(array(IF(_filled = {converted}, _row, NULL))) AS {name}")
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstrata.plans.order_writes import ACCEPTED, completed_inserts, judge_inserts, judge_updates, updated_orders
+from orderstrata.plans.order_writes import ACCEPTED, completed_inserts, check_inserts, check_updates, updated_orders
 from orderstrata.schemas import ORDERS, schema
 from orderstrata.session import cached, side_by_side
 from orderstrata.sources.keyed_table import KeyedTable
@@ -28,19 +28,20 @@ class OrderBook:
     def insert(self, batch: int, writes: DataFrame) -> None:
         """Add the inserts among ``writes`` that keep the key, null and length constraints."""
         with cached(completed_inserts(writes)) as inserts:
-            judged = judge_inserts(inserts, self.table.read(batch - 1))
-            self._store(batch, judged, judged.where(F.col("verdict") == ACCEPTED).withColumn("applied_writes", F.lit(0)))
+            checked = check_inserts(inserts, self.table.read(batch - 1))
+            accepted = checked.where(F.col("verdict") == ACCEPTED)
+            self._store(batch, checked, accepted.withColumn("applied_writes", F.lit(0)))
 
     def update(self, batch: int, writes: DataFrame) -> None:
         """Apply the updates among ``writes`` that hit an order and keep its constraints."""
         orders = self.table.read(batch - 1)
-        with cached(judge_updates(writes, orders)) as judged:
-            self._store(batch, judged, updated_orders(orders, judged))
+        with cached(check_updates(writes, orders)) as checked:
+            self._store(batch, checked, updated_orders(orders, checked))
 
     def refused(self) -> DataFrame:
         """The writes that were not applied, each with its reason and its payload."""
         return self.verdicts.read().where(F.col("verdict") != ACCEPTED)
 
-    def _store(self, batch: int, judged: DataFrame, rows: DataFrame) -> None:
-        verdicts = judged.withColumn("payload", F.when(F.col("verdict") != ACCEPTED, F.col("payload")))
+    def _store(self, batch: int, checked: DataFrame, rows: DataFrame) -> None:
+        verdicts = checked.withColumn("payload", F.when(F.col("verdict") != ACCEPTED, F.col("payload")))
         side_by_side(self.spark, lambda: self.table.write(batch, rows), lambda: self.verdicts.publish(batch, verdicts))

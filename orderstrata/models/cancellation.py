@@ -29,7 +29,9 @@ def labelled_orders(changes: DataFrame, test_from: datetime) -> DataFrame:
 
     The ``split`` is by time, so that the model is tested on orders that come after all those it learned from.
     """
-    cancellations = changes.where("order_status = 'CANCELLED'").groupBy("order_id").agg(F.max("seq").alias("last_cancelled"))
+    cancellations = (
+        changes.where("order_status = 'CANCELLED'").groupBy("order_id").agg(F.max("seq").alias("last_cancelled"))
+    )
     return (
         first_inserts(changes, ["order_id"])
         .where("order_status = 'PENDING'")

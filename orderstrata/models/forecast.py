@@ -30,34 +30,41 @@ def backtest(orders: DataFrame, start: date) -> DataFrame:
     The baseline is the mean of the same weekday in those weeks. After the count per day, there is one row per day
     and category, so all windows are small.
     """
-    category = Window.partitionBy(_CATEGORY)
-    weekday = Window.partitionBy(_CATEGORY, F.expr("pmod(day, 7)"))
-    pooled_weekday = Window.partitionBy(F.expr("pmod(day, 7)"))
+    days = _daily_counts(orders, start).withColumns(
+        {"weekday": F.expr("pmod(day, 7)"), "past": F.expr("IF(day < 0, actual_orders, NULL)")}
+    )
     return (
-        _daily_counts(orders, start)
-        .withColumn("past", F.expr("IF(day < 0, actual_orders, NULL)"))
-        .withColumn("baseline_orders", F.avg("past").over(weekday))
-        # All categories share the weekly pattern, which makes it steadier for the small ones.
-        .withColumn("past_of_shop", F.sum("past").over(Window.partitionBy("day")))
-        .withColumn("pattern", F.expr("median(past_of_shop)").over(pooled_weekday) + 1)
-        .withColumn("level", F.expr("past / pattern"))
-        .withColumn("usual_level", F.expr("median(level)").over(category))
-        .withColumn("level", F.expr(f"IF(abs(level - usual_level) <= {USUAL_DAY_TOLERANCE} * usual_level, level, NULL)"))
-        .withColumns(
-            {
-                "mean_level": F.coalesce(F.avg("level").over(category), "usual_level"),
-                "mean_day": F.regr_avgx("level", "day").over(category),
-                "slope": F.regr_slope("level", "day").over(category),
-            }
-        )
+        _with_trend(_with_weekly_pattern(days))
+        .withColumn("baseline_orders", F.avg("past").over(Window.partitionBy(_CATEGORY, "weekday")))
+        .where("day >= 0")
         .selectExpr(
             f"string(date_add(DATE '{start}', day)) AS forecast_date",
             _CATEGORY,
             "actual_orders",
             "baseline_orders",
-            f"pattern * greatest(mean_level + coalesce({TREND_DAMPING} * slope * (day - mean_day), 0), 0) AS forecast_orders",
+            "pattern * greatest(trend, 0) AS forecast_orders",
         )
-        .where(F.col("forecast_date") >= start.isoformat())
+    )
+
+
+def _with_weekly_pattern(days: DataFrame) -> DataFrame:
+    """How busy each weekday usually is; never 0. All categories share it, which steadies it for the small ones."""
+    whole_shop = days.withColumn("past_of_shop", F.sum("past").over(Window.partitionBy("weekday", "day")))
+    return whole_shop.withColumn("pattern", F.median("past_of_shop").over(Window.partitionBy("weekday")) + 1)
+
+
+def _with_trend(days: DataFrame) -> DataFrame:
+    """A damped straight line through a category's usual past days, after taking out the weekly pattern."""
+    category = Window.partitionBy(_CATEGORY)
+    is_usual = f"abs(level - median_level) <= {USUAL_DAY_TOLERANCE} * median_level"
+    mean = F.coalesce(F.avg("usual_level").over(category), "median_level")
+    slope = F.regr_slope("usual_level", "day").over(category)
+    rise = TREND_DAMPING * slope * (F.col("day") - F.regr_avgx("usual_level", "day").over(category))
+    return (
+        days.withColumn("level", F.expr("past / pattern"))
+        .withColumn("median_level", F.median("level").over(category))
+        .withColumn("usual_level", F.expr(f"IF({is_usual}, level, NULL)"))
+        .withColumn("trend", mean + F.coalesce(rise, F.lit(0)))
     )
 
 
@@ -65,9 +72,8 @@ def _daily_counts(orders: DataFrame, start: date) -> DataFrame:
     """Orders per category and ``day``, which counts from ``start``. Days without orders are there with 0."""
     first, last = ((bound - start).days for bound in days_used(start))
     codes = [*rules.category_code.codes.values(), rules.category_code.fallback]
-    calendar = (
-        orders.sparkSession.range(first, last + 1, numPartitions=1)
-        .select(F.explode(F.lit(codes)).alias(_CATEGORY), F.expr("int(id) AS day"), F.lit(0).alias("orders"))
+    calendar = orders.sparkSession.range(first, last + 1, numPartitions=1).select(
+        F.explode(F.lit(codes)).alias(_CATEGORY), F.expr("int(id) AS day"), F.lit(0).alias("orders")
     )
     placed = orders.selectExpr(_CATEGORY, f"datediff(order_time, DATE '{start}') AS day", "1 AS orders")
     return (

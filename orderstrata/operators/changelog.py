@@ -50,6 +50,11 @@ def compact(changes: DataFrame, keys: Sequence[str], cut: datetime) -> DataFrame
     return latest_by_key(changes.where(is_old), keys).unionByName(without_repeats(changes.where(~is_old)))
 
 
+def in_log_order(changes: DataFrame, keys: Sequence[str]) -> OrderedGroups:
+    """For scanning each key's distinct changes by position."""
+    return OrderedGroups(changes, keys, "seq", drop_copies=True)
+
+
 def runs(groups: OrderedGroups, versions: DataFrame, state: Sequence[str]) -> DataFrame:
     """Merge consecutive versions with equal ``state`` columns into the first of them.
 
@@ -94,7 +99,9 @@ class ChangingTable:
         """
         if where is not None:
             return replace(self, snapshot=self.snapshot.where(where)).current().where(where)
-        return latest_by_key(self.versions(), self.spec.key).where(~is_delete())
+        # Joins would add this filter to some uses only, which keeps a plan from sharing one shuffle between them.
+        keyed = self.versions().where(F.isnotnull(self.spec.id))
+        return latest_by_key(keyed, self.spec.key).where(~is_delete())
 
     def replayed(self, where: Column | None = None) -> DataFrame:
         """What a reader that skips deletes ends up with: each key's last version that satisfies ``where``."""
@@ -107,9 +114,9 @@ class ChangingTable:
         A null bound is open. A version ends as soon as any later one is committed, so one that was overtaken before
         its own commit time is left out.
         """
-        groups = OrderedGroups(self.changes, self.spec.key, "seq")
         return (
-            groups.after(groups.distinct(self.versions()), valid_to=smallest("change_time"))
+            in_log_order(self.changes, self.spec.key)
+            .after(self.versions(), valid_to=smallest("change_time"))
             .withColumnRenamed("change_time", "valid_from")
             .where(~is_delete())
             .where("coalesce(valid_from < valid_to, true)")

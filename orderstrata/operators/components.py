@@ -38,9 +38,10 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
+    # As text the seed stays out of the generated code, which all passes can then share.
+    lower_end = f"IF(xxhash64('{seed}', a) <= xxhash64('{seed}', b), a, b)"
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS offer")
-    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS component"))
+    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64('{seed}', offer)) AS component"))
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame, hubs: HotKeys, spread_by: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstrata.operators.skew import cut_points
+from orderstrata.operators.skew import find_cuts
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -22,9 +22,8 @@ class HotKeys:
     """The values that are too frequent for one task in the column ``key`` of ``like``, which is sampled."""
 
     def __init__(self, like: DataFrame, key: str):
-        numbered = like.select(F.col(key).alias("_key"), F.monotonically_increasing_id().alias("_row"))
-        cuts, _ = cut_points(numbered, ["_key"], "_row")
-        self._salts = None if cuts is None else cuts.selectExpr("_key", "size(_cuts) + 1 AS _salts")
+        cuts = find_cuts(like, [key], F.lit(0))
+        self._salts = cuts.table.selectExpr(f"{key} AS _key", "_slices AS _salts") if cuts else None
 
     def join(self, facts: DataFrame, dimension: DataFrame, key: str, how: str, spread_by: str) -> DataFrame:
         """An inner or left join in which the facts of a hot key are spread over tasks by the column ``spread_by``.

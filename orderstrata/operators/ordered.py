@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderstrata.operators.joins import null_safe_join
-from orderstrata.operators.skew import cut_points
+from orderstrata.operators.skew import find_cuts
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
@@ -40,12 +40,12 @@ def _add(within: str, carried: str) -> Column:
 
 
 def row_count() -> Measure:
-    """How many rows there are."""
+    """How many rows there are. Needs rows without copies."""
     return Measure(lambda window: F.rank().over(window).cast("long") - 1, F.count("*"), F.sum, _add)
 
 
 def total(value: Column | str) -> Measure:
-    """The sum of their values, 0 for none. Needs a whole-number order column."""
+    """The sum of their values, 0 for none. Needs a whole-number order column and rows without copies."""
     summed = _without_ties(F.sum(value))
     return Measure(lambda window: F.coalesce(summed(window), F.lit(0)), F.sum(value), F.sum, _add)
 
@@ -61,7 +61,7 @@ def largest(value: Column | str) -> Measure:
 
 
 def neighbour(*columns: str) -> Measure:
-    """A struct of the nearest row's columns, null for none. Needs order values that are unique in their group."""
+    """A struct of the nearest row's columns, null for none. Only copies may share an order value."""
     row = F.struct(*columns)
     return Measure(F.lag(row).over, F.max_by(row, "_order"), F.last, F.coalesce)
 
@@ -71,18 +71,15 @@ class OrderedGroups:
 
     ``like`` is sampled to find the oversized groups. It need not be the frame that is scanned later: the raw
     input is a good choice when that frame is expensive to compute.
+
+    With ``drop_copies``, rows of a group that share an order value are copies, and a scan returns only one of them.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: str):
+    def __init__(self, like: DataFrame, keys: Sequence[str], order: str, drop_copies: bool = False):
         self.keys = list(keys)
         self.order = order
-        self._cuts, self._most_cuts = cut_points(like, keys, order)
-
-    def distinct(self, rows: DataFrame) -> DataFrame:
-        """One row per group and order value. Shares its shuffle with the scan that follows where it can."""
-        if self._cuts is None:
-            rows = rows.repartition(*self.keys)
-        return first_per_key(rows, [*self.keys, self.order], self.order)
+        self.drop_copies = drop_copies
+        self._cuts = find_cuts(like, keys, F.col(order))
 
     def before(self, rows: DataFrame, /, **measures: Measure) -> DataFrame:
         """Add one column per measure, taken over the group's rows with a strictly smaller order value."""
@@ -93,42 +90,51 @@ class OrderedGroups:
         return self._scan(rows, measures, "-")
 
     def _scan(self, rows: DataFrame, measures: Mapping[str, Measure], sign: str) -> DataFrame:
-        def within(frame: DataFrame, *slice_columns: str) -> DataFrame:
-            window = Window.partitionBy(*self.keys, *slice_columns).orderBy("_order")
-            return frame.withColumns({name: measure.within_slice(window) for name, measure in measures.items()})
-
         rows = rows.withColumn("_order", F.expr(f"{sign}{self.order}"))
         if self._cuts is None:
-            return within(rows).drop("_order")
+            return self._windowed(rows, measures, self.keys)
+        if self.drop_copies and self._cuts.has_large_ties:
+            rows = first_per_key(rows, [*self.keys, self.order], self.order)
 
-        sliced = self._with_slices(rows)
-        earlier_slices = (
-            Window.partitionBy("_group").orderBy(F.expr(f"{sign}_slice")).rowsBetween(Window.unboundedPreceding, -1)
+        carried = self._carried(rows, measures, sign)
+        return (
+            self._windowed(self._with_slices(rows), measures, [*self.keys, "_slice", "_salt"])
+            .join(F.broadcast(carried), ["_group", "_slice"], "left")
+            .withColumns({name: measure.combine(name, f"_carried_{name}") for name, measure in measures.items()})
+            .drop("_salt", *carried.columns)
         )
-        # At most three rows per cut, and the number of cuts is bounded.
-        carried = (
-            sliced.where("_group IS NOT NULL")
+
+    def _windowed(self, rows: DataFrame, measures: Mapping[str, Measure], partition: Sequence[str]) -> DataFrame:
+        window = Window.partitionBy(*partition).orderBy("_order")
+        is_copy = F.equal_null(F.lag("_order").over(window), "_order") if self.drop_copies else F.lit(False)
+        columns = {name: measure.within_slice(window) for name, measure in measures.items()}
+        return rows.withColumns({**columns, "_is_copy": is_copy}).where("NOT _is_copy").drop("_order", "_is_copy")
+
+    def _carried(self, rows: DataFrame, measures: Mapping[str, Measure], sign: str) -> DataFrame:
+        """For each slice, the measures of the slices before it: at most three rows for each of the bounded cuts."""
+        # The optimizer pushes this semi-join toward the scan, so only the oversized groups are computed a second time.
+        oversized = null_safe_join(rows, self._cuts.table, self.keys, "left_semi")
+        earlier = Window.partitionBy("_group").orderBy(F.expr(f"{sign}_slice"))
+        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        carried = {f"_carried_{name}": measure.across_slices(name).over(earlier) for name, measure in measures.items()}
+        return (
+            self._with_slices(oversized)
             .groupBy("_group", "_slice")
             .agg(*[measure.of_slice.alias(name) for name, measure in measures.items()])
-            .withColumns({f"_carried_{name}": m.across_slices(name).over(earlier_slices) for name, m in measures.items()})
+            .withColumns(carried)
             .drop(*measures)
         )
-        return (
-            within(sliced, "_slice", "_salt")
-            .join(F.broadcast(carried), ["_group", "_slice"], "left")
-            .withColumns({name: measure.combine(name, f"_carried_{name}") for name, measure in measures.items()})
-            .drop("_order", "_salt", *carried.columns)
-        )
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
         """Number the slices: even ones lie between two cuts, odd ones hold the rows that equal a cut.
 
         A value that many rows share is always a cut. Tied rows never look at each other, so they are salted.
         """
-        tie_salt = F.xxhash64(*rows.columns)
-        located = null_safe_join(rows, self._cuts, self.keys, "left").withColumn("_below", F.lit(0))
+        tie_salt = F.xxhash64(*rows.columns) if self._cuts.has_large_ties and not self.drop_copies else F.lit(0)
+        cuts = self._cuts.table.select(*self.keys, "_group", "_cuts")
+        located = null_safe_join(rows, cuts, self.keys, "left").withColumn("_below", F.lit(0))
         # A binary search for the number of cuts below the row, one projection per step.
-        for power in reversed(range(self._most_cuts.bit_length())):
+        for power in reversed(range(self._cuts.most_per_group.bit_length())):
             step = 2**power
             is_above = f"get(_cuts, _below + {step - 1}) < {self.order}"
             located = located.withColumn("_below", F.expr(f"IF({is_above}, _below + {step}, _below)"))

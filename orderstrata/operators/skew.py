@@ -6,8 +6,9 @@ decides how rows are spread over tasks; results are exact whatever it says.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MIN_SLICE_ROWS_SETTING = "spark.orderstrata.minSliceRows"
@@ -17,33 +18,49 @@ SAMPLES_PER_SLICE = 50
 MAX_SLICES = 16_384
 
 
-def cut_points(rows: DataFrame, keys: Sequence[str], order: str) -> tuple[DataFrame | None, int]:
-    """Values of ``order`` that cut the oversized groups of ``rows`` into slices.
+@dataclass(frozen=True)
+class Cuts:
+    """Where oversized groups are cut.
 
-    Returns a table of the keys, a ``_group`` number and the ascending ``_cuts`` of each such group, and the
-    longest number of cuts; or ``(None, 0)`` if no group is oversized. However large the input is, the sample
-    holds about ``MAX_SLICES * SAMPLES_PER_SLICE`` rows at most and the table about ``MAX_SLICES`` cuts, so it is
-    safe to broadcast.
+    ``table`` has the keys, a ``_group`` number, the ascending distinct ``_cuts`` and the number of ``_slices`` of
+    each such group. ``has_large_ties`` says that some order value fills a slice all by itself.
+    """
+
+    table: DataFrame
+    most_per_group: int
+    has_large_ties: bool
+
+
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: Column) -> Cuts | None:
+    """The values of ``order`` that cut the oversized groups of ``rows`` into slices, if there are such groups.
+
+    However large the input is, the sample holds about ``MAX_SLICES * SAMPLES_PER_SLICE`` rows at most and the table
+    about ``MAX_SLICES`` cuts, so the table is safe to broadcast.
     """
     spark = rows.sparkSession
     slices = min(SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
     total = rows.count()
     slice_rows = max(int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))), total // slices + 1)
     if total <= slice_rows:
-        return None, 0
+        return None
 
     step = min(SAMPLES_PER_SLICE, slice_rows)
-    cuts = (
-        rows.select(*keys, order)
+    groups = (
+        rows.select(*keys, order.alias("_value"))
         .sample(step / slice_rows, seed=0)
-        .withColumn("_position", F.row_number().over(Window.partitionBy(*keys).orderBy(order)))
+        .withColumn("_position", F.row_number().over(Window.partitionBy(*keys).orderBy("_value")))
         .where(f"_position % {step} = 0")
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set(order)).alias("_cuts"))
+        .agg(F.expr("sort_array(collect_set(_value)) AS _cuts"), F.expr("int(count(*)) + 1 AS _slices"))
         .withColumn("_group", F.monotonically_increasing_id())
     )
     # Fetched once, so that every stage and every retried task sees the same cuts.
-    table = cuts.toArrow()
-    if table.num_rows == 0:
-        return None, 0
-    return F.broadcast(spark.createDataFrame(table, cuts.schema)), max(map(len, table["_cuts"].to_pylist()))
+    fetched = groups.toArrow()
+    sizes = [(len(group["_cuts"]), group["_slices"]) for group in fetched.select(["_cuts", "_slices"]).to_pylist()]
+    if not sizes:
+        return None
+    return Cuts(
+        table=F.broadcast(spark.createDataFrame(fetched, groups.schema)),
+        most_per_group=max(cuts for cuts, _ in sizes),
+        has_large_ties=any(cuts + 1 < slices for cuts, slices in sizes),
+    )

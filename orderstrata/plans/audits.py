@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from orderstrata.functions import rules, times
 from orderstrata.functions.compare import differing_names, differs
 from orderstrata.functions.json_records import decode
-from orderstrata.operators.changelog import ChangingTable, first_inserts, is_delete
+from orderstrata.operators.changelog import ChangingTable, first_inserts, in_log_order, is_delete
 from orderstrata.operators.joins import salted_join
 from orderstrata.operators.ordered import OrderedGroups, neighbour, smallest
 
@@ -71,8 +71,7 @@ def chain_breaks(table: ChangingTable) -> DataFrame:
     """The changes that do not fit the version before them, which means that a change in between was lost."""
     key, values = table.spec.id, table.spec.value_columns
     versions = table.snapshot_versions().unionByName(table.changes.drop("arrival_time"), allowMissingColumns=True)
-    groups = OrderedGroups(table.changes, [key], "seq")
-    chained = groups.before(groups.distinct(versions), previous=neighbour("seq", "op", *values))
+    chained = in_log_order(table.changes, [key]).before(versions, previous=neighbour("seq", "op", *values))
 
     exists = "coalesce(previous.op <> 'd', false)"
     problem = (

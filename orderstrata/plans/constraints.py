@@ -24,18 +24,22 @@ class Constraints:
     def _length(self, name: str) -> str:
         return f"length(trim(row.{name}))" if name in self.trimmed else f"length(row.{name})"
 
-    def is_too_long(self) -> Column:
-        return F.expr(" OR ".join(f"{self._length(name)} > {limit}" for name, limit in self.max_lengths.items()))
-
-    def violations(self) -> Column:
-        """An array with the ``column_name``, ``rule`` and ``actual_length`` of every broken constraint."""
-        checks = [(f"row.{name} IS NULL", name, NOT_NULL, "int(NULL)") for name in self.required] + [
+    def _checks(self) -> list[tuple[str, str, str, str]]:
+        """For each constraint: the SQL condition that breaks it, its column, its rule and the SQL of a length."""
+        return [(f"row.{name} IS NULL", name, NOT_NULL, "int(NULL)") for name in self.required] + [
             (f"{self._length(name)} > {limit}", name, TOO_LONG, self._length(name))
             for name, limit in self.max_lengths.items()
         ]
+
+    def breaks(self, *rules: str) -> Column:
+        """Whether any constraint of these kinds is broken."""
+        return F.expr(" OR ".join(broken for broken, _, rule, _ in self._checks() if rule in rules))
+
+    def violations(self) -> Column:
+        """An array with the ``column_name``, ``rule`` and ``actual_length`` of every broken constraint."""
         found = ", ".join(
             f"IF({broken}, struct('{name}' AS column_name, '{rule}' AS rule, {length} AS actual_length), NULL)"
-            for broken, name, rule, length in checks
+            for broken, name, rule, length in self._checks()
         )
         return F.expr(f"array_compact(array({found}))")
 
@@ -52,5 +56,5 @@ SERVED_USER = Constraints(required=("user_id",), max_lengths={"username": 100, "
 def offending_records(records: DataFrame, schema: StructType, constraints: Constraints) -> DataFrame:
     """The readable topic records that break a constraint, each once, with their raw text and their ``reasons``."""
     readable = decode(records, "record_value", schema).where("row IS NOT NULL")
-    checked = readable.select("seq", "record_value", constraints.violations().alias("reasons"))
-    return without_repeats(checked.where("size(reasons) > 0"))
+    offending = readable.where(constraints.breaks(NOT_NULL, TOO_LONG))
+    return without_repeats(offending.select("seq", "record_value", constraints.violations().alias("reasons")))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from orderstrata.functions import rules, times
 from orderstrata.functions.compare import differs
 from orderstrata.functions.decimals import money_or_zero, money_sum
-from orderstrata.operators.changelog import ChangingTable, is_delete, latest_by_key, runs
+from orderstrata.operators.changelog import ChangingTable, in_log_order, is_delete, latest_by_key, runs
 from orderstrata.operators.ordered import OrderedGroups, largest, total
+from orderstrata.operators.unions import union_all
 from orderstrata.schemas import MONEY_SUM
 
 RETAINED_SNAPSHOTS = 24
@@ -34,8 +35,8 @@ def net_changes(orders: ChangingTable, since: datetime, until: datetime) -> Data
     compared = [name for name in orders.spec.value_columns if name != "updated_at"]
 
     def last_version(versions: DataFrame, name: str) -> DataFrame:
-        row = F.when(~is_delete(), F.struct(*compared))
-        return latest_by_key(versions, ["order_id"]).select("order_id", F.col("seq").alias(f"{name}_seq"), row.alias(name))
+        row = F.when(~is_delete(), F.struct(*compared)).alias(name)
+        return latest_by_key(versions, ["order_id"]).select("order_id", F.col("seq").alias(f"{name}_seq"), row)
 
     between = orders.until(until).change_versions().where(F.col("change_time") > times.timestamp(since))
     kind = (
@@ -107,7 +108,7 @@ def open_backlog(orders: ChangingTable) -> DataFrame:
     # One row per date and status, so the window is bounded by the calendar.
     so_far = Window.partitionBy("order_status").orderBy(F.asc_nulls_first("day"))
     return (
-        entries.unionByName(calendar, allowMissingColumns=True)
+        union_all(entries, calendar)
         .groupBy("day", "order_status")
         .agg(F.sum("orders").alias("orders"), F.sum("amount").alias("amount"))
         .select(
@@ -151,13 +152,11 @@ def user_change_fanout(orders: ChangingTable, user_changes: DataFrame) -> DataFr
     """
     moment = F.coalesce(times.epoch_micros("entry_time"), F.lit(_BEFORE_ALL_TIMES)).alias("moment")
     entries = _order_ledger(orders).select("user_id", moment, "order_id", "orders", "amount")
-    probes = (
-        user_changes.select("seq", "user_id", "op", "change_time")
-        .withColumn("moment", times.epoch_micros("change_time") + 1)
-    )
+    just_after = (times.epoch_micros("change_time") + 1).alias("moment")
+    probes = user_changes.select("seq", "user_id", "op", "change_time", just_after)
     like = orders.versions().withColumnRenamed("change_time", "entry_time").select("user_id", moment)
     timelines = OrderedGroups(like.union(probes.select("user_id", "moment")), ["user_id"], "moment")
-    timeline = entries.unionByName(probes.distinct(), allowMissingColumns=True)
+    timeline = union_all(entries, probes.distinct())
     return (
         timelines.before(timeline, affected_orders=total("orders"), affected_amount=total("amount"))
         .where("seq IS NOT NULL")
@@ -167,10 +166,10 @@ def user_change_fanout(orders: ChangingTable, user_changes: DataFrame) -> DataFr
 
 def user_history(users: ChangingTable) -> DataFrame:
     """One interval for each stretch in which a user existed with the same name, contacts and city."""
-    groups = OrderedGroups(users.changes, ["user_id"], "seq")
-    versions = users.versions().select("user_id", "seq", "change_time", *TRACKED_USER_COLUMNS, is_delete().alias("gone"))
+    groups = in_log_order(users.changes, ["user_id"])
+    versions = users.versions().withColumn("gone", is_delete())
     return (
-        runs(groups, groups.distinct(versions), ["gone", *TRACKED_USER_COLUMNS])
+        runs(groups, versions, ["gone", *TRACKED_USER_COLUMNS])
         .where("NOT gone")
         .selectExpr(
             "user_id",
@@ -187,7 +186,7 @@ def with_city_then_and_now(orders: ChangingTable, users: ChangingTable) -> DataF
     """Each current valid order with the city that its buyer had when ordering, and the one they have now.
 
     This is an as-of join: orders and user versions share one timeline per user, and an order picks up the highest
-    version before it. Every version is also announced at the very start, which tells all orders the current one.
+    version before it. The newest version is also placed at the very start, where every order sees it.
     """
     after_snapshot = F.lit(_BEFORE_ALL_TIMES + 1)
     moment = F.coalesce(times.epoch_micros("order_time") + 1, after_snapshot).alias("moment")
@@ -199,8 +198,10 @@ def with_city_then_and_now(orders: ChangingTable, users: ChangingTable) -> DataF
         F.coalesce(times.epoch_micros("change_time"), F.lit(_BEFORE_ALL_TIMES)).alias("moment"),
         F.struct("seq", F.when(~is_delete(), F.col("city")).alias("city")).alias("version"),
     )
-    newest = latest_by_key(versions, ["user_id"]).selectExpr("user_id", f"{_BEFORE_ALL_TIMES}L AS moment", "version AS newest")
-    timeline = probes.unionByName(versions.drop("seq"), True).unionByName(newest, True)
+    newest = latest_by_key(versions, ["user_id"]).selectExpr(
+        "user_id", f"{_BEFORE_ALL_TIMES}L AS moment", "version AS newest"
+    )
+    timeline = union_all(probes, versions.drop("seq"), newest)
 
     like = orders.versions().select("user_id", moment).union(versions.select("user_id", "moment"))
     return (

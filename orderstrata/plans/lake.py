@@ -1,6 +1,5 @@
 """The lake design: one table per entity, with the four layers as views of it."""
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -32,82 +31,55 @@ def as_lake_users(users: DataFrame, as_of: datetime | None = None) -> DataFrame:
 
 
 def _tagged(coded: DataFrame) -> DataFrame:
-    metadata = {
-        "data_layer": F.lit(DETAIL_LAYER),
-        "process_time": F.col("dwd_insert_time"),
-        "data_version": F.lit(DATA_VERSION),
-    }
-    return coded.withColumns(metadata).drop("dwd_insert_time")
+    metadata = {"data_layer": F.lit(DETAIL_LAYER), "data_version": F.lit(DATA_VERSION)}
+    return coded.drop("process_time").withColumnRenamed("dwd_insert_time", "process_time").withColumns(metadata)
 
 
-def with_order_ranks(orders: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def with_order_ranks(orders: DataFrame) -> DataFrame:
     """Rank orders by amount within their date, and within their date and raw category."""
-    like = orders if like is None else like
-    daily = with_rank(orders, ["order_date"], "total_amount", "daily_order_rank", like)
-    return with_rank(daily, ["order_date", "product_category"], "total_amount", "category_order_rank", like)
+    daily = with_rank(orders, ["order_date"], "total_amount", "daily_order_rank")
+    return with_rank(daily, ["order_date", "product_category"], "total_amount", "category_order_rank", like=orders)
 
 
-@dataclass(frozen=True)
-class Lake:
-    """The two lake tables, stored or computed, and the layers that are defined on them."""
+def order_lake(current_orders: DataFrame, as_of: datetime | None = None, early: DataFrame | None = None) -> DataFrame:
+    """The lake table that upserting the valid orders gives, over ``early`` imported rows if there are any."""
+    loaded = as_lake_orders(current_orders.where(rules.is_valid_order()), as_of)
+    return _upserted(early, loaded, LAKE_ORDERS)
 
-    orders: DataFrame
-    users: DataFrame
 
-    @classmethod
-    def from_current(cls, orders: DataFrame, users: DataFrame, as_of: datetime | None = None) -> "Lake":
-        """The lake that loading the current source rows gives."""
-        return cls(
-            as_lake_orders(orders.where(rules.is_valid_order()), as_of).selectExpr(*LAKE_ORDERS.columns),
-            as_lake_users(users, as_of).selectExpr(*LAKE_USERS.columns),
-        )
+def user_lake(current_users: DataFrame, as_of: datetime | None = None, early: DataFrame | None = None) -> DataFrame:
+    """The lake table that upserting the users gives, over ``early`` imported rows if there are any."""
+    return _upserted(early, as_lake_users(current_users, as_of), LAKE_USERS)
 
-    def over(self, early_orders: DataFrame, early_users: DataFrame) -> "Lake":
-        """This lake upserted over rows that were imported earlier and have no derived columns."""
-        return Lake(_upserted(early_orders, self.orders, ORDERS), _upserted(early_users, self.users, USERS))
 
-    def raw_orders(self) -> DataFrame:
-        return self.orders.where(is_raw()).selectExpr(*ORDERS.columns)
+def _upserted(early: DataFrame | None, loaded: DataFrame, spec: TableSpec) -> DataFrame:
+    loaded = loaded.selectExpr(*spec.columns)
+    if early is None:
+        return loaded
+    return loaded.unionByName(early.join(loaded, spec.id, "left_anti"), allowMissingColumns=True)
 
-    def raw_users(self) -> DataFrame:
-        return self.users.where(is_raw()).selectExpr(*USERS.columns)
 
-    def detail_orders(self) -> DataFrame:
-        return _detail(self.orders, CODED_ORDERS)
+def detail_rows(lake: DataFrame) -> DataFrame:
+    """The rows of either lake table that belong to the detail layer."""
+    return lake.where(f"data_layer = '{DETAIL_LAYER}'").withColumnRenamed("process_time", "dwd_insert_time")
 
-    def detail_users(self) -> DataFrame:
-        return _detail(self.users, CODED_USERS)
 
-    def summary(self) -> DataFrame:
-        return lake_summary(self.detail_orders(), self.detail_users())
+def register_order_views(orders: DataFrame) -> None:
+    """Offer the layers of an order lake, stored or computed, to SQL as ``ods_orders`` and ``dwd_orders``."""
+    orders.where(is_raw()).selectExpr(*ORDERS.columns).createOrReplaceTempView("ods_orders")
+    detail_rows(orders).selectExpr(*CODED_ORDERS.columns).createOrReplaceTempView("dwd_orders")
 
-    def metrics(self) -> DataFrame:
-        return lake_metrics(self.summary())
 
-    def view(self, name: str) -> DataFrame:
-        """Offer one of ``VIEWS`` to SQL under its name, and return it. No data is copied."""
-        VIEWS[name](self).createOrReplaceTempView(name)
-        return self.orders.sparkSession.table(name)
+def register_user_views(users: DataFrame) -> None:
+    """Offer the layers of a user lake, stored or computed, to SQL as ``ods_users`` and ``dwd_users``."""
+    users.where(is_raw()).selectExpr(*USERS.columns).createOrReplaceTempView("ods_users")
+    detail_rows(users).selectExpr(*CODED_USERS.columns).createOrReplaceTempView("dwd_users")
 
-    def register_views(self) -> None:
-        for name in VIEWS:
-            self.view(name)
 
-
-VIEWS = {
-    "ods_orders": Lake.raw_orders,
-    "ods_users": Lake.raw_users,
-    "dwd_orders": Lake.detail_orders,
-    "dwd_users": Lake.detail_users,
-    "dws_summary": Lake.summary,
-    "ads_metrics": Lake.metrics,
-}
-
-
-def _upserted(old: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame:
-    return new.unionByName(old.join(new, spec.id, "left_anti"), allowMissingColumns=True)
-
-
-def _detail(lake_rows: DataFrame, spec: TableSpec) -> DataFrame:
-    detail = lake_rows.where(f"data_layer = '{DETAIL_LAYER}'")
-    return detail.withColumnRenamed("process_time", "dwd_insert_time").selectExpr(*spec.columns)
+def register_views(orders: DataFrame, users: DataFrame) -> None:
+    """The views of both lake tables, and on top of them ``dws_summary`` and ``ads_metrics``. No data is copied."""
+    spark = orders.sparkSession
+    register_order_views(orders)
+    register_user_views(users)
+    lake_summary(spark.table("dwd_orders"), spark.table("dwd_users")).createOrReplaceTempView("dws_summary")
+    lake_metrics(spark.table("dws_summary")).createOrReplaceTempView("ads_metrics")

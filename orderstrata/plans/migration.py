@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from orderstrata.operators.joins import null_safe_join
 from orderstrata.plans.detail import coded_orders, coded_users
-from orderstrata.plans.lake import Lake
-from orderstrata.plans.summary import layered_metrics, layered_summary, summary_totals
+from orderstrata.plans.lake import detail_rows, order_lake, user_lake
+from orderstrata.plans.summary import lake_metrics, lake_summary, layered_metrics, layered_summary, summary_totals
 from orderstrata.schemas import METRICS
 
 
 def metrics_of_both_designs(orders: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The layered metrics and the lake metrics of the same current orders and users."""
-    totals = summary_totals(coded_orders(orders), coded_users(users), "left")
-    return layered_metrics(layered_summary(totals)), Lake.from_current(orders, users).metrics()
+    layered = layered_summary(summary_totals(coded_orders(orders), coded_users(users), "left"))
+    lake = lake_summary(detail_rows(order_lake(orders)), detail_rows(user_lake(users)))
+    return layered_metrics(layered), lake_metrics(lake)
 
 
 def compare_metrics(layered: DataFrame, lake: DataFrame) -> DataFrame:
@@ -25,9 +26,8 @@ def compare_metrics(layered: DataFrame, lake: DataFrame) -> DataFrame:
         METRICS.key,
         "full",
     )
-    values = [
-        f"{side}.{name} AS {side}_{name}" for name in ("orders", "revenue", "top_category") for side in ("layered", "lake")
-    ]
+    names, sides = ("orders", "revenue", "top_category"), ("layered", "lake")
+    values = [f"{side}.{name} AS {side}_{name}" for name in names for side in sides]
     verdict = """CASE WHEN lake IS NULL THEN 'layered_only' WHEN layered IS NULL THEN 'lake_only'
         WHEN layered = lake THEN 'equal' ELSE 'different' END"""
     return both.selectExpr(*METRICS.key, *values, f"{verdict} AS verdict")

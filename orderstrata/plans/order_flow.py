@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderstrata.functions import rules, times
 from orderstrata.functions.decimals import money_sum
-from orderstrata.operators.changelog import first_inserts, is_delete, runs
+from orderstrata.operators.changelog import first_inserts, in_log_order, is_delete, runs
 from orderstrata.operators.joins import salted_join
 from orderstrata.operators.ordered import OrderedGroups, neighbour, row_count
 
@@ -21,9 +21,9 @@ def status_transitions(changes: DataFrame) -> DataFrame:
     ).selectExpr(
         "order_id", "seq", "op", "change_time", "old_row.order_status AS from_status", "order_status AS to_status"
     )
-    groups = OrderedGroups(changes, ["order_id"], "seq")
     return (
-        groups.before(groups.distinct(moves_and_inserts), previous=neighbour("change_time"))
+        in_log_order(changes, ["order_id"])
+        .before(moves_and_inserts, previous=neighbour("change_time"))
         .where("op = 'u'")
         .withColumn("dwell", times.micros_between("previous.change_time", "change_time"))
         .groupBy("from_status", "to_status")

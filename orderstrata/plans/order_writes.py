@@ -1,4 +1,4 @@
-"""Back-office writes to the order table, judged in bulk as the database would judge them one by one.
+"""Back-office writes to the order table, checked in bulk as the database would check them one by one.
 
 A write has a ``write_id`` that gives its turn, a ``write_time``, an ``order_id`` and a JSON ``payload`` of the columns
 that it sets. A column that the payload omits is not the same as one that it sets to null.
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderstrata.functions.json_records import decode
 from orderstrata.operators.joins import salted_join
-from orderstrata.plans.constraints import SOURCE_ORDER
+from orderstrata.plans.constraints import SOURCE_ORDER, TOO_LONG
 from orderstrata.schemas import ORDER_PAYLOAD, ORDERS
 
 ACCEPTED = "accepted"
@@ -37,7 +37,7 @@ def _fault(null_checks: Iterable[str]) -> Column:
     return (
         F.when(~F.col("readable"), "unreadable")
         .when(F.expr(" OR ".join(null_checks)), "null_value")
-        .when(SOURCE_ORDER.is_too_long(), "too_long")
+        .when(SOURCE_ORDER.breaks(TOO_LONG), TOO_LONG)
     )
 
 
@@ -56,7 +56,7 @@ def completed_inserts(writes: DataFrame) -> DataFrame:
     )
 
 
-def judge_inserts(inserts: DataFrame, orders: DataFrame) -> DataFrame:
+def check_inserts(inserts: DataFrame, orders: DataFrame) -> DataFrame:
     """Add a ``verdict`` to ``completed_inserts``. A free id goes to the first insert that has no fault of its own."""
     winners = (
         inserts.where("fault IS NULL")
@@ -65,20 +65,20 @@ def judge_inserts(inserts: DataFrame, orders: DataFrame) -> DataFrame:
         .join(orders, "order_id", "left_anti")
         .selectExpr("write_id", f"'{ACCEPTED}' AS verdict")
     )
-    judged = inserts.join(winners, "write_id", "left")
-    return judged.withColumn("verdict", F.expr("coalesce(fault, verdict, 'duplicate_key')"))
+    checked = inserts.join(winners, "write_id", "left")
+    return checked.withColumn("verdict", F.expr("coalesce(fault, verdict, 'duplicate_key')"))
 
 
-def judge_updates(writes: DataFrame, orders: DataFrame) -> DataFrame:
+def check_updates(writes: DataFrame, orders: DataFrame) -> DataFrame:
     """Every update with its ``verdict``, the decoded ``row`` and which of its fields are ``given``."""
     nulled = (f"(given.{name} AND row.{name} IS NULL)" for name in SOURCE_ORDER.required if name in _UPDATABLE)
     updates = _decoded(writes, "update").withColumn("fault", _fault(nulled))
     known = orders.selectExpr("order_id", f"'{ACCEPTED}' AS verdict")
-    judged = salted_join(updates, known, "order_id", "left", spread_by="write_id", like=writes)
-    return judged.withColumn("verdict", F.expr("nvl2(verdict, coalesce(fault, verdict), 'unknown_order')"))
+    checked = salted_join(updates, known, "order_id", "left", spread_by="write_id", like=writes)
+    return checked.withColumn("verdict", F.expr("nvl2(verdict, coalesce(fault, verdict), 'unknown_order')"))
 
 
-def updated_orders(orders: DataFrame, judged_updates: DataFrame) -> DataFrame:
+def updated_orders(orders: DataFrame, checked_updates: DataFrame) -> DataFrame:
     """The orders that accepted updates touch, as they are after the last one, with their ``applied_writes``.
 
     No update depends on what an earlier one did, so each column simply takes the last value that was given for it.
@@ -88,7 +88,7 @@ def updated_orders(orders: DataFrame, judged_updates: DataFrame) -> DataFrame:
         for name in _UPDATABLE
     ]
     net = (
-        judged_updates.where(F.col("verdict") == ACCEPTED)
+        checked_updates.where(F.col("verdict") == ACCEPTED)
         .groupBy("order_id")
         .agg(F.count("*").alias("writes"), F.max_by("write_time", "write_id").alias("last_write_time"), *last_given)
     )

@@ -34,10 +34,14 @@ def revenue_of_day(orders: DataFrame, day: date) -> DataFrame:
     )
 
 
-def recent_growth(metrics: DataFrame, today: date, days: int = GROWTH_DAYS) -> DataFrame:
-    """Graded growth from ``days`` before today on, newest first. The first date is compared with one before the cut."""
+def recent_growth(orders: DataFrame, users: DataFrame, today: date, days: int = GROWTH_DAYS) -> DataFrame:
+    """Graded growth of sales to known buyers from ``days`` before today on, newest first.
+
+    The first date is compared with one before the cut, however far back that lies, so all dates are added up.
+    """
+    daily = total_sales(sales_per_buyer(orders, users, ["order_date"], "inner"), ["order_date", "city_level"])
     return (
-        with_growth(metrics)
+        with_growth(daily.withColumnsRenamed({"order_date": "metric_date", "revenue": "total_revenue"}))
         .where(F.col("metric_date") >= times.lookback_key(today, days))
         .select("metric_date", "city_level", "total_revenue", "growth_rate", "growth_level")
         .orderBy(F.desc("metric_date"), F.desc("total_revenue"), "city_level")

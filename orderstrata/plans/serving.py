@@ -75,16 +75,14 @@ def reconcile(orders: DataFrame, users: DataFrame, serving: DataFrame) -> DataFr
     compared = [name for name in SERVING_ORDERS.value_columns if name not in _AUDIT_COLUMNS]
     row = F.struct(*compared)
     expected = wide_orders(clean_orders(orders), users, like=orders).select("order_id", row.alias("expected"))
+    problem = F.expr("CASE WHEN served IS NULL THEN 'missing' WHEN expected IS NULL THEN 'extra' ELSE 'stale' END")
     return (
         expected.join(serving.select("order_id", row.alias("served")), "order_id", "full")
         .where("expected IS DISTINCT FROM served")
-        .withColumn(
-            "problem", F.expr("CASE WHEN served IS NULL THEN 'missing' WHEN expected IS NULL THEN 'extra' ELSE 'stale' END")
-        )
         .select(
             "order_id",
-            "problem",
-            F.when(F.col("problem") == "stale", differing_names("expected", "served", compared)).alias("differing_columns"),
+            problem.alias("problem"),
+            F.when(problem == "stale", differing_names("expected", "served", compared)).alias("differing_columns"),
             F.expr("expected.total_amount AS expected_amount"),
             F.expr("served.total_amount AS served_amount"),
         )

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderstrata.operators.unions import tagged_union
 from orderstrata.plans import audits, history
 from orderstrata.schemas import ORDERS, USERS
 from orderstrata.sources.shop import Shop
-from orderstrata.streaming.job import tagged_union
 
 
 def topic_health_report(spark: SparkSession, data_dir: str) -> DataFrame:

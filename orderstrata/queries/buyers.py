@@ -50,7 +50,9 @@ def order_cancellation_risk(
     return scores
 
 
-def buyer_segments(spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = RUN_CLOCK) -> DataFrame:
+def buyer_segments(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = RUN_CLOCK
+) -> DataFrame:
     """Sort the buyers into five segments by their activity. ``target`` receives the model, for scoring others later."""
     folder = work_folder(spark, target)
     orders = Shop(spark, data_dir).orders().current(is_valid_order())
@@ -63,7 +65,8 @@ def daily_orders_forecast(
 ) -> DataFrame:
     """Forecast each category's orders for the week from ``start``. ``target`` receives the forecast and its errors."""
     folder = work_folder(spark, target)
-    orders = Shop(spark, data_dir).orders().current(is_valid_order() & falls_on("order_time", *forecast.days_used(start)))
+    needed = is_valid_order() & falls_on("order_time", *forecast.days_used(start))
+    orders = Shop(spark, data_dir).orders().current(needed)
     week = store_edition(forecast.backtest(coded_orders(orders), start), f"{folder}/forecast")
     errors = store_edition(forecast.errors(week), f"{folder}/errors")
     logger.info("Errors of the forecast from %s: %s", start, errors.collect())

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderstrata.jobs.exports import store_edition
 from orderstrata.jobs.maintenance import catch_up
 from orderstrata.jobs.order_writes import OrderBook
+from orderstrata.operators.unions import tagged_union
 from orderstrata.plans.envelopes import flat_changes
 from orderstrata.plans.order_writes import completed_inserts
 from orderstrata.schemas import ORDERS
@@ -15,7 +16,6 @@ from orderstrata.sources.keyed_table import KeyedTable
 from orderstrata.sources.logs import INITIAL_LOAD
 from orderstrata.sources.shop import Shop
 from orderstrata.streaming.capture import EnvelopeSplitJob, LatestValueJob
-from orderstrata.streaming.job import tagged_union
 
 
 def order_insert_defaults(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -25,7 +25,9 @@ def order_insert_defaults(spark: SparkSession, data_dir: str, target: str | None
     return inserts.where("readable").select("write_id", *ORDERS.columns, "defaulted_fields")
 
 
-def order_insert_constraints(spark: SparkSession, data_dir: str, target: str | None = None, batch: int = 1) -> DataFrame:
+def order_insert_constraints(
+    spark: SparkSession, data_dir: str, target: str | None = None, batch: int = 1
+) -> DataFrame:
     """Load the back-office inserts into a copy of the order table, and show whether each was accepted or why not."""
     shop, book = Shop(spark, data_dir), OrderBook(spark, work_folder(spark, target))
     book.load(shop.table("source_orders"))
@@ -58,7 +60,9 @@ def topic_latest_values(spark: SparkSession, data_dir: str, target: str | None =
     return tagged_union(**{name: job.table.read() for name, job in jobs.items()}).withColumnRenamed("feed", "topic")
 
 
-def current_orders_merge(spark: SparkSession, data_dir: str, target: str | None = None, max_batches: int = 3) -> DataFrame:
+def current_orders_merge(
+    spark: SparkSession, data_dir: str, target: str | None = None, max_batches: int = 3
+) -> DataFrame:
     """Catch a stored order table up with the delivered changes in a few batches, and show it."""
     orders = Shop(spark, data_dir).orders()
     table = KeyedTable(spark, work_folder(spark, target), ORDERS.plus("seq"))

@@ -5,25 +5,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstrata.jobs.maintenance import promote_raw_orders
-from orderstrata.plans.detail import coded_orders
-from orderstrata.plans.lake import Lake, with_order_ranks
+from orderstrata.plans.lake import (
+    order_lake,
+    register_order_views,
+    register_user_views,
+    register_views,
+    user_lake,
+    with_order_ranks,
+)
 from orderstrata.queries import RUN_CLOCK
 from orderstrata.schemas import LAKE_ORDERS, RANKED_LAKE_ORDERS
-from orderstrata.session import work_folder
+from orderstrata.session import materialized, work_folder
 from orderstrata.sources.keyed_table import KeyedTable
 from orderstrata.sources.logs import INITIAL_LOAD
 from orderstrata.sources.shop import Shop
 from orderstrata.streaming.lake import OrderLakeJob, UserLakeJob
 
 
-def _lake(shop: Shop, as_of: datetime) -> Lake:
-    return Lake.from_current(shop.orders().current(), shop.users().current(), as_of)
-
-
-def _lake_with_early_rows(shop: Shop, as_of: datetime) -> Lake:
-    return _lake(shop, as_of).over(shop.table("early_lake_orders"), shop.table("early_lake_users"))
-
-
 def lake_orders_upsert(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = RUN_CLOCK
 ) -> DataFrame:
@@ -76,36 +74,47 @@ def lake_early_orders_backfill(
 
 def lake_ods_orders_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view ``ods_orders``: imported orders that are still raw, because no load has replaced them."""
-    return _lake_with_early_rows(Shop(spark, data_dir), RUN_CLOCK).view("ods_orders")
+    shop = Shop(spark, data_dir)
+    register_order_views(order_lake(shop.orders().current(), early=shop.table("early_lake_orders")))
+    return spark.table("ods_orders")
 
 
 def lake_ods_users_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view ``ods_users``: imported users that are still raw, because no load has replaced them."""
-    return _lake_with_early_rows(Shop(spark, data_dir), RUN_CLOCK).view("ods_users")
+    shop = Shop(spark, data_dir)
+    register_user_views(user_lake(shop.users().current(), early=shop.table("early_lake_users")))
+    return spark.table("ods_users")
 
 
 def lake_dwd_orders_view(spark: SparkSession, data_dir: str, as_of: datetime = RUN_CLOCK) -> DataFrame:
     """The view ``dwd_orders``: the loaded orders, and imported ones that came with the detail tag."""
-    return _lake_with_early_rows(Shop(spark, data_dir), as_of).view("dwd_orders")
+    shop = Shop(spark, data_dir)
+    register_order_views(order_lake(shop.orders().current(), as_of, shop.table("early_lake_orders")))
+    return spark.table("dwd_orders")
 
 
 def lake_dwd_users_view(spark: SparkSession, data_dir: str, as_of: datetime = RUN_CLOCK) -> DataFrame:
     """The view ``dwd_users``: the loaded users, and imported ones that came with the detail tag."""
-    return _lake_with_early_rows(Shop(spark, data_dir), as_of).view("dwd_users")
+    shop = Shop(spark, data_dir)
+    register_user_views(user_lake(shop.users().current(), as_of, shop.table("early_lake_users")))
+    return spark.table("dwd_users")
 
 
 def lake_dws_summary_view(spark: SparkSession, data_dir: str, as_of: datetime = RUN_CLOCK) -> DataFrame:
     """The view ``dws_summary``: sales to known buyers per date, city level and category."""
-    return _lake(Shop(spark, data_dir), as_of).view("dws_summary")
+    shop = Shop(spark, data_dir)
+    register_views(order_lake(shop.orders().current(), as_of), user_lake(shop.users().current(), as_of))
+    return spark.table("dws_summary")
 
 
 def lake_ads_metrics_view(spark: SparkSession, data_dir: str, as_of: datetime = RUN_CLOCK) -> DataFrame:
     """The view ``ads_metrics``: the summary rolled up per date and city level, with growth over the date before."""
-    return _lake(Shop(spark, data_dir), as_of).view("ads_metrics")
+    shop = Shop(spark, data_dir)
+    register_views(order_lake(shop.orders().current(), as_of), user_lake(shop.users().current(), as_of))
+    return spark.table("ads_metrics")
 
 
 def daily_order_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both ranks of every current valid order in one batch pass, to check or restore those that the lake stores."""
-    shop = Shop(spark, data_dir)
-    orders = _lake(shop, RUN_CLOCK).orders.select("order_id", "order_date", "product_category", "total_amount")
-    return with_order_ranks(orders, like=coded_orders(shop.orders().versions()))
+    """Both ranks of every current valid order in one batch job, to check or restore those that the lake stores."""
+    orders = order_lake(Shop(spark, data_dir).orders().current())
+    return with_order_ranks(materialized(orders.select("order_id", "order_date", "product_category", "total_amount")))

@@ -8,46 +8,49 @@ from orderstrata.functions.times import falls_on
 from orderstrata.jobs.exports import store_edition
 from orderstrata.plans import reports, sketches
 from orderstrata.plans.detail import coded_orders
-from orderstrata.plans.lake import Lake
+from orderstrata.plans.lake import detail_rows, order_lake, user_lake
+from orderstrata.plans.summary import lake_summary
 from orderstrata.queries import RUN_DATE
 from orderstrata.session import work_folder
 from orderstrata.sources.shop import Shop
 
 
-def _lake(spark: SparkSession, data_dir: str, needed_orders: Column | None = None) -> Lake:
-    """The lake of the current rows. A report on a few dates says so, which spares most of the snapshot."""
-    shop = Shop(spark, data_dir)
-    return Lake.from_current(shop.orders().current(needed_orders), shop.users().current())
+def _lake_detail(shop: Shop, needed_orders: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """The lake's detail orders and users. A report on a few dates says so, which spares most of the snapshot."""
+    return detail_rows(order_lake(shop.orders().current(needed_orders))), detail_rows(user_lake(shop.users().current()))
 
 
 def today_sales_report(spark: SparkSession, data_dir: str, today: date = RUN_DATE) -> DataFrame:
     """What sold today, by city level and category, with the highest revenue first."""
-    lake = _lake(spark, data_dir, falls_on("order_time", today, today))
-    return reports.sales_of_day(lake.detail_orders(), lake.detail_users(), today)
+    orders, users = _lake_detail(Shop(spark, data_dir), falls_on("order_time", today, today))
+    return reports.sales_of_day(orders, users, today)
 
 
 def daily_revenue(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
     """The revenue and the number of valid orders of one day."""
-    return reports.revenue_of_day(_lake(spark, data_dir, falls_on("order_time", day, day)).detail_orders(), day)
+    orders = Shop(spark, data_dir).orders().current(falls_on("order_time", day, day))
+    return reports.revenue_of_day(detail_rows(order_lake(orders)), day)
 
 
 def first_tier_today_summary(
     spark: SparkSession, data_dir: str, city_level: str = "一线", day: date = RUN_DATE
 ) -> DataFrame:
     """The rows of the lake's summary for one city level and day; by default, first-tier cities today."""
-    summary = _lake(spark, data_dir, falls_on("order_time", day, day)).summary()
-    return reports.summary_slice(summary, city_level, day).drop("stat_time")
+    orders, users = _lake_detail(Shop(spark, data_dir), falls_on("order_time", day, day))
+    return reports.summary_slice(lake_summary(orders, users), city_level, day).drop("stat_time")
 
 
 def growth_report(spark: SparkSession, data_dir: str, today: date = RUN_DATE) -> DataFrame:
     """How each city level's revenue moved from day to day over the past week, with a grade."""
-    return reports.recent_growth(_lake(spark, data_dir).metrics(), today)
+    orders, users = _lake_detail(Shop(spark, data_dir))
+    return reports.recent_growth(orders, users, today)
 
 
 def user_profile_report(spark: SparkSession, data_dir: str, today: date = RUN_DATE) -> DataFrame:
     """Who bought in the past thirty days, by city level and phone carrier, with the highest spend first."""
-    lake = _lake(spark, data_dir, falls_on("order_time", today - timedelta(days=reports.PROFILE_DAYS)))
-    return reports.buyer_profile(lake.detail_orders(), lake.detail_users(), today)
+    recent = falls_on("order_time", today - timedelta(days=reports.PROFILE_DAYS))
+    orders, users = _lake_detail(Shop(spark, data_dir), recent)
+    return reports.buyer_profile(orders, users, today)
 
 
 def city_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,31 +61,27 @@ def city_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_level_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales of valid orders per city level. Unlike the lake's summary, it keeps unknown buyers."""
-    lake = _lake(spark, data_dir)
-    sales = reports.daily_sales(lake.detail_orders(), lake.detail_users(), "city_level")
-    return sales.withColumnRenamed("order_date", "metric_date")
+    orders, users = _lake_detail(Shop(spark, data_dir))
+    return reports.daily_sales(orders, users, "city_level").withColumnRenamed("order_date", "metric_date")
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and exact buyer counts at every level of date, province and category, for dashboards to drill into."""
-    lake = _lake(spark, data_dir)
-    return reports.sales_cube(lake.detail_orders(), lake.detail_users())
+    return reports.sales_cube(*_lake_detail(Shop(spark, data_dir)))
 
 
 def registration_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the users who registered in one month go on to order in each month."""
-    lake = _lake(spark, data_dir)
-    return reports.registration_cohorts(lake.detail_orders(), lake.detail_users())
+    return reports.registration_cohorts(*_lake_detail(Shop(spark, data_dir)))
 
 
 def approx_unique_buyers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store a buyer sketch per day and city level, and estimate daily, weekly and monthly buyers from the sketches."""
-    lake = _lake(spark, data_dir)
-    daily = sketches.daily_buyer_sketches(lake.detail_orders(), lake.detail_users(), ["city_level"])
+    daily = sketches.daily_buyer_sketches(*_lake_detail(Shop(spark, data_dir)), ["city_level"])
     return sketches.buyers_per_period(store_edition(daily, work_folder(spark, target)), ["city_level"])
 
 
 def approx_rolling_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer profile of the thirty days up to each date, with buyers estimated from daily sketches."""
-    lake, by = _lake(spark, data_dir), ["city_level", "phone_carrier"]
-    return sketches.rolling_buyers(sketches.daily_buyer_sketches(lake.detail_orders(), lake.detail_users(), by), by)
+    by = ["city_level", "phone_carrier"]
+    return sketches.rolling_buyers(sketches.daily_buyer_sketches(*_lake_detail(Shop(spark, data_dir)), by), by)

@@ -1,11 +1,11 @@
 """The serving chain, stage by stage and as a whole: capture, clean, join and serve."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstrata.functions.rules import is_valid_order
+from orderstrata.operators.changelog import ChangingTable
 from orderstrata.plans.detail import clean_orders
 from orderstrata.plans.wide import serving_rows, wide_orders
 from orderstrata.queries import RUN_CLOCK
@@ -55,7 +55,7 @@ def wide_to_serving_upsert(
     wide = DirectWideLogJob(spark, f"{folder}/wide_orders", as_of)
     serving = ServingJob(spark, f"{folder}/serving_orders", as_of)
     # The serving table takes the place of the order snapshot.
-    orders = replace(shop.live_orders(), snapshot=shop.table("source_orders").limit(0))
+    orders = ChangingTable(ORDERS, shop.table("serving_orders").limit(0), shop.stream("order_changes"))
     side_by_side(spark, lambda: wide.run(orders, shop.live_users()), lambda: serving.load(shop.table("serving_orders")))
     return serving.run(wide.log.stream()).read()
 
@@ -63,7 +63,7 @@ def wide_to_serving_upsert(
 def cdc_to_serving_chain(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = RUN_CLOCK, fresh: bool = False
 ) -> DataFrame:
-    """Run all four stages from the shop's snapshots and changes, and show the serving table. It keeps deleted orders."""
+    """Run all four stages on the snapshots and changes, and show the serving table. It keeps deleted orders."""
     shop = Shop(spark, data_dir)
     chain = ServingChain(spark, work_folder(spark, target), as_of, fresh)
     return chain.run(shop.live_orders(), shop.live_users()).serving.read()
@@ -74,7 +74,8 @@ def stream_wide_orders(
 ) -> DataFrame:
     """Maintain a table of wide orders that, unlike the serving table, follows deletes and invalidations too."""
     shop = Shop(spark, data_dir)
-    return WideTableJob(spark, work_folder(spark, target), as_of).run(shop.live_orders(), shop.live_users()).table.read()
+    job = WideTableJob(spark, work_folder(spark, target), as_of)
+    return job.run(shop.live_orders(), shop.live_users()).table.read()
 
 
 def current_wide_orders(spark: SparkSession, data_dir: str, as_of: datetime = RUN_CLOCK) -> DataFrame:

@@ -4,5 +4,6 @@ SELECT order_id, user_id, change_time AS placed_time, count(*) OVER day AS order
 FROM placements WHERE total_amount > 0
 WINDOW
     day AS (PARTITION BY user_id ORDER BY epoch_us(change_time) RANGE BETWEEN 86400000000 PRECEDING AND 1 PRECEDING),
-    month AS (PARTITION BY user_id ORDER BY epoch_us(change_time) RANGE BETWEEN 2592000000000 PRECEDING AND 1 PRECEDING),
+    month AS (PARTITION BY user_id ORDER BY epoch_us(change_time)
+        RANGE BETWEEN 2592000000000 PRECEDING AND 1 PRECEDING),
     ever AS (PARTITION BY user_id ORDER BY epoch_us(change_time) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

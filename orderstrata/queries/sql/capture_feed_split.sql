@@ -1,5 +1,6 @@
 WITH envelopes AS (
-    SELECT DISTINCT seq, body, CASE WHEN json_valid(body) THEN body END AS doc, doc ->> '$.source.table' AS source_table,
+    SELECT DISTINCT seq, body, CASE WHEN json_valid(body) THEN body END AS doc,
+        doc ->> '$.source.table' AS source_table,
         doc ->> 'op' AS op, if(op = 'd', doc -> 'before', doc -> 'after') AS image
     FROM capture_feed),
 readable AS (
@@ -20,7 +21,8 @@ routed AS (
         CASE WHEN json_type(doc, '$.ts_ms') IN ('BIGINT', 'UBIGINT') THEN epoch_ms((doc ->> 'ts_ms')::BIGINT) END
             AS change_time
     FROM envelopes)
-SELECT seq, route, op, change_time, (image ->> 'order_id')::BIGINT AS order_id, (image ->> 'user_id')::BIGINT AS user_id,
+SELECT seq, route, op, change_time,
+    (image ->> 'order_id')::BIGINT AS order_id, (image ->> 'user_id')::BIGINT AS user_id,
     image ->> 'product_name' AS product_name, image ->> 'product_category' AS product_category,
     (image ->> 'quantity')::INTEGER AS quantity, (image ->> 'unit_price')::DECIMAL(10, 2) AS unit_price,
     (image ->> 'total_amount')::DECIMAL(10, 2) AS total_amount, image ->> 'order_status' AS order_status,

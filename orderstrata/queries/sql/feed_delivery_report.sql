@@ -10,7 +10,8 @@ SELECT feed, date_trunc('hour', change_time) AS change_hour, sum(deliveries)::BI
     avg(delay) / 1e6 AS avg_delay_seconds, max(delay) / 1e6 AS max_delay_seconds
 FROM (
     SELECT *, epoch_us(arrival_time) - epoch_us(change_time) AS delay,
-        EXISTS (FROM changes l WHERE l.feed = c.feed AND l.id = c.id AND l.seq > c.seq AND l.arrival_time < c.arrival_time)
+        EXISTS (FROM changes l WHERE l.feed = c.feed AND l.id = c.id AND l.seq > c.seq
+            AND l.arrival_time < c.arrival_time)
             AS is_overtaken
     FROM changes c)
 GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH waits AS (
-    SELECT p.order_id, strftime(p.change_time, '%Y-%m-%d') AS placed_date, coalesce(code, 'OTHER') AS product_category_code,
+    SELECT p.order_id, strftime(p.change_time, '%Y-%m-%d') AS placed_date,
+        coalesce(code, 'OTHER') AS product_category_code,
         arg_min(epoch_us(c.change_time) - epoch_us(p.change_time), c.seq) FILTER (c.order_status = 'SHIPPED') AS ship,
         arg_min(epoch_us(c.change_time) - epoch_us(p.change_time), c.seq) FILTER (c.order_status = 'COMPLETED') AS done
     FROM placements p

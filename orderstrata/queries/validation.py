@@ -6,24 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstrata.jobs.exports import export_listing, store_edition
+from orderstrata.operators.unions import tagged_union
 from orderstrata.plans import constraints, latency, migration, serving
 from orderstrata.schemas import ORDERS, USERS
 from orderstrata.session import work_folder
 from orderstrata.sources.shop import Shop
 from orderstrata.streaming.freshness import deliver_and_time
-from orderstrata.streaming.job import tagged_union
 
 
 def migration_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, whether the layered design and the lake design give the same number of metric rows."""
     shop = Shop(spark, data_dir)
-    return migration.compare_row_counts(*migration.metrics_of_both_designs(shop.orders().current(), shop.users().current()))
+    layered, lake = migration.metrics_of_both_designs(shop.orders().current(), shop.users().current())
+    return migration.compare_row_counts(layered, lake)
 
 
 def migration_metric_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of the layered design and the lake design side by side, with a verdict for each row."""
     shop = Shop(spark, data_dir)
-    return migration.compare_metrics(*migration.metrics_of_both_designs(shop.orders().current(), shop.users().current()))
+    layered, lake = migration.metrics_of_both_designs(shop.orders().current(), shop.users().current())
+    return migration.compare_metrics(layered, lake)
 
 
 def order_layer_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +72,9 @@ def serving_filtered_lookup(spark: SparkSession, data_dir: str, lookups: serving
     return serving.look_up(served, lookups)
 
 
-def latest_processed_orders(spark: SparkSession, data_dir: str, count: int = 3, order_id: int | None = None) -> DataFrame:
+def latest_processed_orders(
+    spark: SparkSession, data_dir: str, count: int = 3, order_id: int | None = None
+) -> DataFrame:
     """The last few rows that reached the serving table, as a quick sign of life."""
     return serving.latest_processed(Shop(spark, data_dir).table("serving_orders"), count, order_id)
 

@@ -78,7 +78,8 @@ class TableSpec:
         return replace(self, schema=StructType([self.schema[name] for name in (*self.key, *names)]))
 
 
-_ORDER_VALUES = "user_id product_name product_category quantity unit_price total_amount order_status order_time updated_at"
+_ORDER_VALUES = """user_id product_name product_category quantity unit_price total_amount order_status order_time
+    updated_at"""
 _USER_VALUES = "username email phone city register_time updated_at"
 _ORDER_CODES = "product_category_code order_status_code order_date order_hour is_weekend"
 _USER_CODES = "email_domain phone_carrier city_level province register_date user_age_days"

@@ -11,19 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# These only make jobs faster: no result depends on a session setting.
-TUNING = {
+# No result depends on a session setting.
+DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Cached micro-batches get as many partitions as their size calls for, which keeps written files large.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python call site of every expression dominates the planning time of small micro-batches.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A tuned session. Leave ``master`` out under spark-submit."""
-    builder = SparkSession.builder.appName("orderstrata").config(map={**TUNING, **(settings or {})})
+    """A session with the default settings and the given ones. Leave ``master`` out under spark-submit."""
+    builder = SparkSession.builder.appName("orderstrata").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -33,8 +33,9 @@ def as_messages(records: DataFrame) -> DataFrame:
 
 def mirror_to_topic(log: RecordLog, servers: str, topic: str, checkpoint: str) -> StreamingQuery:
     """Send a log to a topic, at least once. Tombstones stay null values, so the topic can be compacted."""
+    options = {"kafka.bootstrap.servers": servers, "topic": topic}
 
     def send(records: DataFrame, _batch: int) -> None:
-        as_messages(records).write.format("kafka").options(**{"kafka.bootstrap.servers": servers, "topic": topic}).save()
+        as_messages(records).write.format("kafka").options(**options).save()
 
     return log.stream().writeStream.foreachBatch(send).option("checkpointLocation", checkpoint).start()

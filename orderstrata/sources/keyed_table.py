@@ -5,9 +5,9 @@ A keyed table is a batch log whose batches hold at most one entry per key: the n
 Runs of batches are merged as they pile up, and earlier versions stay readable by their batch number.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstrata.operators.changelog import latest_by_key
@@ -20,8 +20,27 @@ from orderstrata.sources.logs import INITIAL_LOAD, BatchLog
 MERGE_FANOUT = 8
 
 
+def _merged_from(batch: int) -> int:
+    """Where the run of batches starts that is merged when ``batch`` has been written.
+
+    Every 8th batch merges the last 8, every 64th the last 64, and so on. The number of folders to read and the
+    number of times that a row is rewritten thus both grow with the logarithm of the number of batches.
+    """
+    span = 1
+    while batch > INITIAL_LOAD and batch % (span * MERGE_FANOUT) == 0:
+        span *= MERGE_FANOUT
+    return batch - span + 1
+
+
 class KeyedTable:
-    """A stored table with one writer. ``sort_by`` orders each file, so that filters on those columns skip data."""
+    """A stored table with one writer, who numbers its batches without gaps.
+
+    ``sort_by`` orders the rows of each file, so that filters on those columns skip data.
+    """
+
+    # Order ids are handed out in sequence and most changes are to recent orders, so a lookup that is limited to the
+    # range of its ids skips the older files.
+    rising_id = "order_id"
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, sort_by: Sequence[str] = ()):
         self.spark = spark
@@ -32,15 +51,18 @@ class KeyedTable:
 
     def read(self, batch: int | None = None) -> DataFrame:
         """The rows as they stood after ``batch``, or now."""
-        return self._live(self._entries(self._folders(batch)))
+        return self._live(self._entries(self._folders(batch), F.lit(True)))
 
     def lookup(self, values: DataFrame, batch: int | None = None) -> DataFrame:
         """The rows of ``read`` that equal a row of ``values`` in all of its columns.
 
-        Spark broadcasts ``values`` if it knows them to be small, as it does for stored and cached rows. The
-        table is then scanned but not shuffled.
+        ``values`` should be stored or cached. Spark then knows their size and broadcasts them if they are small, so
+        that the table is not shuffled; otherwise it falls back to a shuffled join.
         """
-        return self._live(self._entries(self._folders(batch), lambda rows: self._join(rows, values, "left_semi")))
+        folders, in_range = self._folders(batch), F.lit(True)
+        if folders and self.rising_id in values.columns:
+            in_range = F.col(self.rising_id).between(*values.agg(F.min(self.rising_id), F.max(self.rising_id)).first())
+        return self._live(self._entries(folders, in_range, values))
 
     def written(self, batch: int) -> DataFrame:
         """The entries of one batch, tombstones included."""
@@ -67,13 +89,7 @@ class KeyedTable:
             entries = entries.withColumn("is_deleted", F.lit(False))
         self.log.publish(batch, self._sorted(entries))
 
-        # Every 8th batch merges the last 8, every 64th the last 64, and so on: the number of folders to read and
-        # the number of times that a row is rewritten both grow with the logarithm of the number of batches.
-        span = 1
-        while batch > INITIAL_LOAD and batch % (span * MERGE_FANOUT) == 0:
-            span *= MERGE_FANOUT
-        if span > 1:
-            self._merge_folders(batch - span + 1, batch)
+        self._merge_folders(_merged_from(batch), batch)
 
     def merge(self, batch: int, changes: DataFrame) -> None:
         """Apply changes to a table that has a ``seq`` column. They may be repeated, late and out of order."""
@@ -113,7 +129,7 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Merge everything into one folder, after which reading the table is a plain scan."""
-        self._merge_folders(INITIAL_LOAD, max(self.log.batches(), default=INITIAL_LOAD))
+        self._merge_folders(INITIAL_LOAD, self.log.last_batch())
 
     def expired_folders(self, keep_versions: int = 24) -> list[str]:
         """The folders that none of the newest versions needs, for a retention job to remove."""
@@ -122,39 +138,46 @@ class KeyedTable:
         needed = set()
         for batch in self.log.batches()[-keep_versions:]:
             needed.update([self.log.folder(batch), *self._folders(batch)])
-        return sorted(set(self._spans().values()) - needed)
+        stored = [f"{self.path}/{name}" for name in files.names_in(self.spark, self.path, "{batch,merged}-*")]
+        return [folder for folder in stored if folder not in needed]
 
-    def _spans(self) -> dict[tuple[int, int], str]:
-        """Every folder, by the first and the last batch that it covers."""
-        spans = {}
-        for name in files.names_in(self.spark, self.path, "{batch,merged}-*"):
-            numbers = name.split("-")[1:]
-            spans[int(numbers[0]), int(numbers[-1])] = f"{self.path}/{name}"
-        return spans
+    def _folder(self, first: int, last: int) -> str:
+        return self.log.folder(last) if first == last else f"{self.path}/merged-{first:010d}-{last:010d}"
 
     def _folders(self, last: int | None, first: int = INITIAL_LOAD) -> list[str]:
         """The fewest folders that cover the batches ``first`` to ``last``, oldest first."""
-        chosen = []
-        for (start, end), folder in sorted(self._spans().items(), key=lambda item: (-item[0][1], item[0][0])):
-            if start >= first and (last is None or end <= last):
-                chosen.append(folder)
-                last = start - 1
-        return chosen[::-1]
-
-    def _entries(self, folders: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The newest entry of each key. The oldest folder holds most rows, so it is only filtered."""
-        oldest = narrow(self._scan(folders[:1]))
+        if last is None:
+            last = self.log.last_batch()
+        folders = []
+        while last >= first:
+            candidates = [start for start in (INITIAL_LOAD, _merged_from(last), last) if start >= first]
+            start = next((start for start in candidates if files.exists(self.spark, self._folder(start, last))), None)
+            if start is None and last == INITIAL_LOAD:
+                break
+            if start is None:
+                raise FileNotFoundError(f"Batch {last} of {self.path} was never written or has expired")
+            folders.insert(0, self._folder(start, last))
+            last = start - 1
+        return folders
+
+    def _entries(self, folders: list[str], key_filter: Column, values: DataFrame | None = None) -> DataFrame:
+        """The newest entry of each key, if it matches ``values``. The oldest and largest folder is only filtered."""
+
+        def matching(entries: DataFrame) -> DataFrame:
+            return entries if values is None else self._join(entries, values, "left_semi")
+
+        oldest = matching(self._scan(folders[:1]).where(key_filter))
         if len(folders) < 2:
             return oldest
-        newer = self._scan(folders[1:])
+        newer = self._scan(folders[1:]).where(key_filter)
         newest = newer if len(folders) == 2 else first_per_key(newer, self.spec.key, F.desc("batch"))
-        return self._join(oldest, newer.select(*self.spec.key), "left_anti").unionByName(narrow(newest))
+        return self._join(oldest, newer.select(*self.spec.key), "left_anti").unionByName(matching(newest))
 
     def _merge_folders(self, first: int, last: int) -> None:
         folders = self._folders(last, first)
         if len(folders) > 1:
             merged = first_per_key(self._scan(folders), self.spec.key, F.desc("batch"))
-            files.publish(self._sorted(merged), f"{self.path}/merged-{first:010d}-{last:010d}")
+            files.publish(self._sorted(merged), self._folder(first, last))
 
     def _join(self, rows: DataFrame, values: DataFrame, how: str) -> DataFrame:
         if tuple(values.columns) == self.spec.key and not self.spec.nullable_key:

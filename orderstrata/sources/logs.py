@@ -27,6 +27,8 @@ class BatchLog:
         self.spark = spark
         self.path = path
         self.schema = StructType([*columns, *schema("batch")])
+        # For each micro-batch, a position that none of its rows exceeds. Filled when it is first needed.
+        self._highest_seq: dict[int, int] = {}
 
     def folder(self, batch: int) -> str:
         return f"{self.path}/batch-{batch:010d}"
@@ -37,11 +39,14 @@ class BatchLog:
     def has(self, batch: int) -> bool:
         return files.exists(self.spark, self.folder(batch))
 
+    def last_batch(self) -> int:
+        return max(self.batches(), default=INITIAL_LOAD)
+
     def next_batch(self) -> int:
         """The number for a batch job's next write. A stream would mistake that batch for its own and skip one."""
         if files.exists(self.spark, f"{self.path}/{CHECKPOINT_FOLDER}"):
             raise ValueError(f"{self.path} is written by a streaming job and cannot have a second writer")
-        return max(self.batches(), default=INITIAL_LOAD) + 1
+        return self.last_batch() + 1
 
     def publish(self, batch: int, rows: DataFrame) -> None:
         files.publish(rows.withColumn("batch", F.lit(batch)).to(self.schema), self.folder(batch))
@@ -51,13 +56,23 @@ class BatchLog:
 
         Only the identifying columns of the log are read, and only from files that overlap this batch in ``seq``.
         """
-        earlier = [number for number in self.batches() if INITIAL_LOAD < number < batch]
-        if earlier:
+        if batch > INITIAL_LOAD + 1:
             lowest, highest = rows.agg(F.min("seq"), F.max("seq")).first()
-            seen = self.read(earlier).where(F.col("seq").between(lowest, highest))
-            rows = null_safe_join(rows, seen, identity(seen), "left_anti")
+            if lowest is not None:
+                seen = self.read(self._batches_reaching(lowest, batch)).where(F.col("seq").between(lowest, highest))
+                rows = null_safe_join(rows, seen, identity(seen), "left_anti")
+                self._highest_seq[batch] = highest
         self.publish(batch, rows)
 
+    def _batches_reaching(self, seq: int, before: int) -> list[int]:
+        """The earlier micro-batches that may hold ``seq`` or a higher one. For a feed in order there are none."""
+        if not self._highest_seq:
+            stored = [batch for batch in self.batches() if batch > INITIAL_LOAD]
+            reached = self.read(stored).where(F.col("seq") >= seq).groupBy("batch").max("seq")
+            self._highest_seq = dict.fromkeys(stored, seq - 1) | dict(reached.collect())
+        reaching = [batch for batch, highest in self._highest_seq.items() if batch < before and highest >= seq]
+        return [batch for batch in reaching if self.has(batch)]
+
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The given batches, or all that are published now."""
         numbers = self.batches() if batches is None else batches

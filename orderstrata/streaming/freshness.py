@@ -6,7 +6,7 @@ clock.
 
 from collections.abc import Mapping
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderstrata.functions.json_records import from_record, time_from_epoch_millis
 from orderstrata.functions.rules import is_valid_order
 from orderstrata.operators.changelog import ChangingTable, is_delete
+from orderstrata.operators.unions import union_all
 from orderstrata.plans.freshness import change_delays
 from orderstrata.schemas import schema
 from orderstrata.session import side_by_side
@@ -22,7 +23,9 @@ from orderstrata.sources.logs import BatchLog, RecordLog
 from orderstrata.streaming.chains import ServingChain
 
 
-def deliver_and_time(orders: ChangingTable, users: ChangingTable, path: str, interval: str = "100 milliseconds") -> DataFrame:
+def deliver_and_time(
+    orders: ChangingTable, users: ChangingTable, path: str, interval: str = "100 milliseconds"
+) -> DataFrame:
     """Bring up a chain on the snapshots, hand it the changes while it runs, and return their ``change_delays``."""
     spark = orders.snapshot.sparkSession
     tables = {"orders": orders, "users": users}
@@ -65,15 +68,16 @@ def measure_delays(chain: ServingChain, inboxes: Mapping[str, BatchLog]) -> Data
         .join(served, ["order_id", "seq"], "left")
         .selectExpr("*", "stack(2, 'orders', order_id, order_seq, 'users', user_id, user_seq) AS (feed, id, version)")
         .where("version > 0")
-        .selectExpr("stack(2, 'wide', seen_at, 'serving', served_at) AS (layer, seen_at)", "feed", "id", "version AS seq")
+        .selectExpr("feed", "id", "version AS seq", "seen_at AS wide", "served_at AS serving")
+        .unpivot(["feed", "id", "seq"], ["wide", "serving"], "layer", "seen_at")
     )
-    sightings = [
+    sightings = union_all(
         in_log(chain.raw_orders.log, "orders", "ods"),
         in_log(chain.raw_users.log, "users", "ods"),
         in_log(chain.detail.log, "orders", "dwd"),
         joined,
-    ]
-    return change_delays(arrivals, reduce(DataFrame.unionByName, sightings))
+    )
+    return change_delays(arrivals, sightings)
 
 
 def _stamped(log: BatchLog) -> DataFrame:
@@ -81,4 +85,5 @@ def _stamped(log: BatchLog) -> DataFrame:
     batches = log.batches()
     published = ", ".join(f"{batch}L, {files.modified_millis(log.spark, log.folder(batch))}L" for batch in batches)
     millis = F.expr(f"CAST(map({published}) AS MAP<BIGINT, BIGINT>)[batch]")
-    return log.read(batches).withColumn("millis", millis).withColumn("seen_at", F.expr(time_from_epoch_millis("millis")))
+    rows = log.read(batches).withColumn("millis", millis)
+    return rows.withColumn("seen_at", F.expr(time_from_epoch_millis("millis")))

@@ -9,11 +9,9 @@ No job has a watermark: a change counts however late it is.
 
 from abc import ABC, abstractmethod
 from datetime import datetime
-from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderstrata.operators.changelog import ChangingTable
@@ -56,10 +54,16 @@ class StreamJob(ABC):
             .outputMode("update")
             .option("checkpointLocation", self.checkpoint)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .foreachBatch(lambda rows, index: self.apply(rows, INITIAL_LOAD + 1 + index))
+            .foreachBatch(self._apply_micro_batch)
             .start()
         )
 
+    def _apply_micro_batch(self, rows: DataFrame, index: int) -> None:
+        # The stream has a session of its own. There, cached rows get as many partitions as their size calls for,
+        # so that a small batch is not written as hundreds of tiny files.
+        rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        self.apply(rows, INITIAL_LOAD + 1 + index)
+
     def run(self, *inputs: DataFrame | ChangingTable) -> Self:
         """Work off all input that is there now, and wait until that is done."""
         if query := self.running():
@@ -78,12 +82,6 @@ class SnapshotJob(StreamJob):
         return super().start(*[table.change_versions() for table in inputs], interval=interval)
 
 
-def tagged_union(**feeds: DataFrame) -> DataFrame:
-    """Several inputs as one, told apart by the column ``feed``, so that a micro-batch holds all of them."""
-    tagged = [rows.select(F.lit(name).alias("feed"), "*") for name, rows in feeds.items()]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-
-
 def with_heartbeat(stream: DataFrame) -> DataFrame:
     """The same rows, but with a micro-batch at every trigger, so that a job can act on time alone."""
     beats = stream.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()

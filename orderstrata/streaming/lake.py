@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderstrata.functions.rules import is_valid_order
 from orderstrata.functions.times import date_key

@@ -33,7 +33,9 @@ class ServingJob(StreamJob):
     retries = 3
     first_retry_seconds = 1.0
 
-    def __init__(self, spark: SparkSession, path: str, as_of: datetime | None = None, database: JdbcTable | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, as_of: datetime | None = None, database: JdbcTable | None = None
+    ):
         super().__init__(spark, path, as_of)
         self.table = database or KeyedTable(spark, path, SERVING_TABLE)
 

@@ -15,13 +15,14 @@ from orderstrata.functions.json_records import from_record
 from orderstrata.functions.rules import is_valid_order
 from orderstrata.operators.changelog import is_delete
 from orderstrata.operators.joins import null_safe_join
+from orderstrata.operators.unions import tagged_union
 from orderstrata.plans.detail import coded_orders, coded_users
 from orderstrata.plans.summary import layered_metrics, layered_summary, summary_totals, with_growth
 from orderstrata.schemas import CODED_ORDERS, CODED_USERS, GROWTH, METRICS, SUMMARY, TableSpec, schema
 from orderstrata.session import cached
 from orderstrata.sources.keyed_table import KeyedTable
 from orderstrata.sources.logs import RecordLog
-from orderstrata.streaming.job import SnapshotJob, StreamJob, tagged_union
+from orderstrata.streaming.job import SnapshotJob, StreamJob
 from orderstrata.streaming.wide import JoinSides
 
 _ORDERS = CODED_ORDERS.only("user_id", "order_date", "product_category_code", "total_amount", "is_weekend")
@@ -30,7 +31,9 @@ _TOTALS = SUMMARY.only("order_count", "unique_users", "weekend_orders").plus("pr
 
 DAILY_GROWTH = TableSpec(
     METRICS.key,
-    schema("metric_date city_level total_orders total_revenue previous_date growth_rate growth_level", growth_rate=GROWTH),
+    schema(
+        "metric_date city_level total_orders total_revenue previous_date growth_rate growth_level", growth_rate=GROWTH
+    ),
 )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderstrata.functions.rules import is_valid_order
 from orderstrata.operators.changelog import is_delete, without_repeats
+from orderstrata.operators.unions import tagged_union
 from orderstrata.plans.detail import clean_orders
 from orderstrata.plans.wide import wide_orders
 from orderstrata.schemas import CLEAN_ORDERS, ORDERS, RECORDS, USERS, WIDE_ORDERS, TableSpec
@@ -20,7 +21,7 @@ from orderstrata.session import cached, side_by_side
 from orderstrata.sources.keyed_table import KeyedTable
 from orderstrata.sources.logs import BatchLog, RecordLog
 from orderstrata.streaming.detail import read_values
-from orderstrata.streaming.job import SnapshotJob, StreamJob, tagged_union
+from orderstrata.streaming.job import SnapshotJob, StreamJob
 
 # A published wide order also says which version of the order and of the user it was made from.
 TRACED_WIDE_ORDERS = WIDE_ORDERS.plus("order_seq user_seq")

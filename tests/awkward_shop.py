@@ -20,8 +20,10 @@ from orderstrata.sources.shop import INPUT_SCHEMAS
 
 STREAMED = ("order_changes", "user_changes", "order_topic", "user_topic", "capture_feed")
 
-_CUTS = "2023-11-11 2023-12-16 2023-12-16T12 2024-01-01 2024-01-08 2024-01-08T12 2024-01-13T12 2024-01-14T12 2024-01-14T13"
-_MOMENTS = [datetime.fromisoformat(text) for text in f"{_CUTS} 2024-01-15 2024-01-15T12 2024-03-10T02:30".split()]
+_CUTS = """2023-11-11 2023-12-16 2023-12-16T12 2024-01-01 2024-01-08 2024-01-08T12 2024-01-13T12 2024-01-14T12
+    2024-01-14T13 2024-01-15 2024-01-15T12 2024-03-10T02:30"""
+_MOMENTS = [datetime.fromisoformat(text) for text in _CUTS.split()]
+_CATEGORIES = ["电子产品", "电子产品", "服装鞋帽", "家居用品", "办公用品", " 电子产品", "", None]
 _ORDER_IDS = [-7, 0, 2**62, *range(2**33, 2**33 + 70)]
 _USER_IDS = [-3, 0, *range(2**32, 2**32 + 18)]
 _AMOUNTS = [Decimal(text) for text in "-5.25 0.00 0.01 10.00 10.00 10.00 10.01 75.00 1234.56 99999999.99".split()]
@@ -47,8 +49,8 @@ class AwkwardShop:
         self.tables = {
             "source_orders": [self.order(order_id) for order_id in some(_ORDER_IDS, 40)],
             "source_users": [self.user(user_id) for user_id in some(_USER_IDS, 10)],
-            "early_lake_orders": [self.early(self.order(order_id)) for order_id in [*some(_ORDER_IDS, 30), *range(1, 20)]],
-            "early_lake_users": [self.early(self.user(user_id)) for user_id in [*some(_USER_IDS, 10), *range(1, 12)]],
+            "early_lake_orders": [self.early(self.order(key)) for key in [*some(_ORDER_IDS, 30), *range(1, 20)]],
+            "early_lake_users": [self.early(self.user(key)) for key in [*some(_USER_IDS, 10), *range(1, 12)]],
             "order_writes": [self.write(write_id) for write_id in some(range(1000), 200)],
             "order_topic": self.topic("order_id", self.order, _ORDER_IDS, 300),
             "user_topic": self.topic("user_id", self.user, _USER_IDS[:-3], 80),
@@ -57,8 +59,9 @@ class AwkwardShop:
         self.tables["order_changes"] = self.changes("order_id", self.order, _ORDER_IDS, "source_orders", 450)
         self.tables["user_changes"] = self.changes("user_id", self.user, _USER_IDS[:-3], "source_users", 70)
         self.tables["order_changes"] += self.regular_lifecycles()
-        self.tables["serving_orders"] = [self.served(pick([order, self.order(order["order_id"] - 1000)]))
-                                         for order in self.tables["source_orders"]]
+        self.tables["serving_orders"] = [
+            self.served(pick([order, self.order(order["order_id"] - 1000)])) for order in self.tables["source_orders"]
+        ]
         for rows in self.tables.values():
             self.random.shuffle(rows)
 
@@ -85,7 +88,7 @@ class AwkwardShop:
             "order_id": order_id,
             "user_id": self.hot(_USER_IDS),
             "product_name": pick(["cup", " cup  ", "\tcup　", 'a "b"\nc\\', "", "😀" * 200]),
-            "product_category": pick(["电子产品", "电子产品", "服装鞋帽", "家居用品", "办公用品", " 电子产品", "", None]),
+            "product_category": pick(_CATEGORIES),
             "quantity": pick([1, 3, 0, -1, 2**31 - 1]),
             "unit_price": pick(_AMOUNTS),
             "total_amount": pick([*_AMOUNTS, *[Decimal(self.random.randrange(9000)).scaleb(-2)] * 5]),
@@ -162,9 +165,8 @@ class AwkwardShop:
             row = make(self.hot(ids))
             record_key = self.maybe(json.dumps({key: row[key]}))
             value = self.as_json(self.damaged(row), _topic_value)
-            records.append(
-                {"seq": seq, "shard": seq % 4, "append_time": self.time(), "record_key": record_key, "record_value": value}
-            )
+            position = {"seq": seq, "shard": seq % 4, "append_time": self.time()}
+            records.append(position | {"record_key": record_key, "record_value": value})
         return self.repeated(records)
 
     def write(self, write_id: int) -> dict:
@@ -183,8 +185,8 @@ class AwkwardShop:
         table, make = pick([("orders", self.order), ("users", self.user)] * 4 + [("coupons", self.user)])
         images = {side: self.maybe(self.damaged(make(pick(_USER_IDS)))) for side in ("before", "after")}
         envelope = {**images, "source": {"table": table}, "op": pick("rcuuddm"), "ts_ms": 1704067200123}
-        oddity = pick([*[{}] * 12, {"source": "orders"}, {"after": "text"}, {"ts_ms": "1"}, {"ts_ms": 1.5}, {"op": None}])
-        return self.as_json(envelope | oddity, _image_value)
+        oddities = [{"source": "orders"}, {"after": "text"}, {"ts_ms": "1"}, {"ts_ms": 1.5}, {"op": None}]
+        return self.as_json(envelope | pick([{}] * 12 + oddities), _image_value)
 
 
 def _topic_value(value: Decimal | datetime):

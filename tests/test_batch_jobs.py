@@ -73,8 +73,8 @@ def test_writes_are_applied_in_turn_and_refusals_keep_their_payload(spark, tmp_p
         ("update", 99, "{}", "unknown_order"),
     ]
     writes = [
-        {"write_id": turn, "kind": kind, "write_time": NOON + timedelta(hours=turn), "order_id": key, "payload": payload}
-        for turn, (kind, key, payload, _) in enumerate(attempts)
+        {"write_id": turn, "kind": kind, "write_time": NOON + timedelta(hours=turn), "order_id": key, "payload": text}
+        for turn, (kind, key, text, _) in enumerate(attempts)
     ]
     shop = Shop(spark, str(write_shop(tmp_path / "shop", source_orders=ORDERS, order_writes=writes)))
     book = OrderBook(spark, str(tmp_path / "book"))

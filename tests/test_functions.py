@@ -24,7 +24,8 @@ def evaluate(spark, schema: str, expression, inputs: list) -> list:
         (rules.city_tier, {"深圳": "一线城市", "重庆": "新一线城市", "": "其他城市", None: "未知"}),
         (rules.city_level, {"深圳": "一线", "成都": "新一线", "重庆": "其他", None: "其他"}),
         (rules.province, {"广州": "广东省", "南京": "其他省份"}),
-        (rules.phone_carrier, {"139": "中国移动", "1890": "中国联通", "153x": "中国电信", " 138": "其他", None: "其他"}),
+        (rules.phone_carrier, {"139": "中国移动", "1890": "中国联通", "153x": "中国电信"}),
+        (rules.phone_carrier, {" 138": "其他", None: "其他"}),
         (rules.email_domain, {"a@b@c": "b@c", "plain": "plain", "tail@": "", None: None}),
     ],
 )
@@ -55,7 +56,8 @@ def test_whole_days_are_cut_toward_zero(spark):
     start = datetime(2024, 1, 1, 23)
     ends = [datetime(2024, 1, 2, 1), datetime(2024, 1, 2, 23), datetime(2023, 12, 31, 1), None]
     pairs = [(start, end) for end in ends]
-    assert evaluate(spark, "a timestamp_ntz, b timestamp_ntz", times.whole_days_between("a", "b"), pairs) == [0, 1, -1, None]
+    days = evaluate(spark, "a timestamp_ntz, b timestamp_ntz", times.whole_days_between("a", "b"), pairs)
+    assert days == [0, 1, -1, None]
 
 
 def test_a_time_that_the_session_zone_skips_is_left_alone(spark):

@@ -10,7 +10,7 @@ from orderstrata.operators.components import connected_components
 from orderstrata.operators.joins import null_safe_join, salted_join
 from orderstrata.operators.ordered import OrderedGroups, largest, neighbour, row_count, smallest, total
 from orderstrata.operators.ranking import leaders, sorted_and_numbered, with_rank
-from orderstrata.operators.skew import MIN_SLICE_ROWS_SETTING, SLICES_PER_PARTITION, cut_points
+from orderstrata.operators.skew import MIN_SLICE_ROWS_SETTING, SLICES_PER_PARTITION, find_cuts
 from tests.helpers import assert_same_rows, groups_of, rows_of, setting
 
 
@@ -71,11 +71,12 @@ def test_measures_cover_exactly_the_rows_on_one_side(spark, side, sign):
 
 
 @pytest.mark.usefixtures("any_slices")
-def test_neighbours_are_found_across_slices(spark):
+@pytest.mark.parametrize("copies_of_one_row", [0, 200])
+def test_neighbours_are_found_across_slices(spark, copies_of_one_row):
     rows = skewed_rows()
-    frame = spark.createDataFrame(rows + rows[:50] + rows[:1] * 200, SKEWED)
-    groups = OrderedGroups(frame, ["key"], "id")
-    result = groups.after(groups.before(groups.distinct(frame), previous=neighbour("id")), following=neighbour("id"))
+    frame = spark.createDataFrame(rows * 2 + rows[:1] * copies_of_one_row, SKEWED)
+    groups = OrderedGroups(frame, ["key"], "id", drop_copies=True)
+    result = groups.after(groups.before(frame, previous=neighbour("id")), following=neighbour("id"))
 
     expected = []
     for number, key, *_ in rows:
@@ -113,8 +114,8 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, hot_key):
 @pytest.mark.usefixtures("many_tasks")
 def test_the_number_of_cuts_does_not_grow_with_the_input(spark):
     for size in (100_000, 3_000_000):
-        _, cuts = cut_points(spark.range(size).selectExpr("id", "id < 0 AS key"), ["key"], "id")
-        assert cuts == pytest.approx(32 * SLICES_PER_PARTITION, rel=0.1)
+        cuts = find_cuts(spark.range(size).selectExpr("id", "id < 0 AS key"), ["key"], F.col("id"))
+        assert cuts.most_per_group == pytest.approx(32 * SLICES_PER_PARTITION, rel=0.1)
 
 
 @pytest.mark.usefixtures("tiny_slices")
@@ -122,7 +123,8 @@ def test_the_number_of_cuts_does_not_grow_with_the_input(spark):
 def test_a_salted_join_equals_a_plain_one(spark, how):
     facts = spark.createDataFrame(skewed_rows(), SKEWED)
     dimension = spark.createDataFrame([("hot", 1), ("cold 3", 2), (None, 3), ("unused", 4)], "key string, label int")
-    assert rows_of(salted_join(facts, dimension, "key", how, spread_by="id")) == rows_of(facts.join(dimension, "key", how))
+    salted = salted_join(facts, dimension, "key", how, spread_by="id")
+    assert rows_of(salted) == rows_of(facts.join(dimension, "key", how))
 
 
 def test_a_null_safe_full_join_matches_nulls_and_keeps_both_sides_keys(spark):

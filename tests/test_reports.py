@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from orderstrata.plans.lake import Lake
+from orderstrata.plans.lake import register_views
 from orderstrata.plans.serving import Lookups
 from orderstrata.queries import history, lake, reports, validation
 from orderstrata.sources.shop import Shop
@@ -56,7 +56,7 @@ def test_sql_sees_the_layers_of_a_stored_lake(spark, seeds, tmp_path):
     shop = Shop(spark, seeds)
     orders = OrderLakeJob(spark, str(tmp_path / "orders"), NOON).run(shop.live_orders()).table
     users = UserLakeJob(spark, str(tmp_path / "users"), NOON).run(shop.live_users()).table
-    Lake(orders.read(), users.read()).register_views()
+    register_views(orders.read(), users.read())
     assert rows_of(orders.read(), "order_id", "daily_order_rank", "category_order_rank") == [
         (11, 2, 2),
         (12, 1, 1),
@@ -84,7 +84,7 @@ def test_any_slice_agrees_with_the_whole_summary(spark, sample):
 
 def test_time_travel_and_net_changes_take_their_moments(spark, tmp_path):
     hours = [MORNING + timedelta(hours=hour) for hour in range(3)]
-    log = [change(1, "c", order(1), hours[0]), change(2, "u", order(1, 2), hours[1]), change(3, "d", order(1), hours[2])]
+    log = [change(seq, op, order(1, user_id=seq), at) for seq, op, at in zip((1, 2, 3), "cud", hours)]
     folder = str(write_shop(tmp_path, order_changes=log))
     assert [rows_of(history.orders_time_travel(spark, folder, at), "user_id") for at in hours] == [[(1,)], [(2,)], []]
     assert rows_of(history.orders_net_changes(spark, folder, hours[0], hours[1]), "change_kind") == [("updated",)]

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from orderstrata.schemas import TableSpec, schema
+from orderstrata.schemas import ORDERS, TableSpec, schema
 from orderstrata.sources import keyed_table
 from orderstrata.sources.keyed_table import KeyedTable
 from orderstrata.sources.logs import BatchLog, RecordLog
@@ -70,6 +70,8 @@ def test_every_version_survives_merging_and_expiry(spark, table, tmp_path, monke
     kept = shutil.copytree(table.path, tmp_path / "kept", ignore=shutil.ignore_patterns(*expired))
     for batch in (5, 6, 7):
         assert_same_rows(KeyedTable(spark, str(kept), CITIES).read(batch).collect(), versions[batch])
+    with pytest.raises(FileNotFoundError, match="expired"):
+        KeyedTable(spark, str(kept), CITIES).read(3)
 
 
 def test_a_lookup_sees_only_the_current_row_of_a_key(spark, table):
@@ -98,15 +100,25 @@ def test_a_small_batch_does_not_shuffle_the_table(spark, table):
     assert "hashpartitioning" not in physical_plan(table.overwritten(1).union(table.read()))
 
 
+def test_a_lookup_of_recent_orders_skips_the_older_ones(spark, tmp_path):
+    orders = KeyedTable(spark, str(tmp_path), ORDERS.only("quantity"))
+    orders.write(0, spark.range(1000).selectExpr("id AS order_id", "1 AS quantity"))
+    orders.write(1, spark.range(998, 1003).selectExpr("id AS order_id", "2 AS quantity"))
+    assert rows_of(orders.overwritten(1)) == [(998, 1), (999, 1)]
+    assert "GreaterThanOrEqual(order_id,998)" in physical_plan(orders.overwritten(1))
+
+
 def test_a_batch_job_may_not_write_to_the_table_of_a_stream(table):
     Path(table.path, "checkpoint").mkdir(parents=True)
     with pytest.raises(ValueError, match="streaming job"):
         table.log.next_batch()
 
 
-def test_a_log_drops_repeats_from_any_earlier_batch(spark, tmp_path):
+@pytest.mark.parametrize("restarted", [False, True])
+def test_a_log_drops_repeats_from_any_earlier_batch(spark, tmp_path, restarted):
     log = BatchLog(spark, str(tmp_path), schema("seq"))
-    for batch, (start, end) in enumerate([(1, 4), (10, 12), (0, 0), (3, 11)], start=1):
+    for batch, (start, end) in enumerate([(1, 4), (10, 12), (0, 0), (3, 11), (9, 10)], start=1):
+        log = BatchLog(spark, log.path, schema("seq")) if restarted else log
         log.publish_unseen(batch, spark.range(start, end).toDF("seq"))
     assert sorted(row.seq for row in log.read().collect()) == list(range(1, 12))
 

@@ -176,7 +176,9 @@ def test_the_freshness_check_times_every_change_through_its_layers(spark, tmp_pa
         change(4, "c", order(21, amount="0.00")),
     ]
     users = [change(5, "u", user(2, "重庆")), change(6, "u", user(5, "重庆"))]
-    folder = write_shop(tmp_path, source_orders=ORDERS, source_users=USERS, order_changes=orders * 2, user_changes=users)
+    folder = write_shop(
+        tmp_path, source_orders=ORDERS, source_users=USERS, order_changes=orders * 2, user_changes=users
+    )
     report = validation.live_freshness_check(spark, str(folder)).orderBy("seq").collect()
 
     assert [row.outcome for row in report] == ["served", "served", "captured", "captured", "served", "captured"]
