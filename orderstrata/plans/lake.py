@@ -64,22 +64,30 @@ def detail_rows(lake: DataFrame) -> DataFrame:
     return lake.where(f"data_layer = '{DETAIL_LAYER}'").withColumnRenamed("process_time", "dwd_insert_time")
 
 
-def register_order_views(orders: DataFrame) -> None:
-    """Offer the layers of an order lake, stored or computed, to SQL as ``ods_orders`` and ``dwd_orders``."""
-    orders.where(is_raw()).selectExpr(*ORDERS.columns).createOrReplaceTempView("ods_orders")
-    detail_rows(orders).selectExpr(*CODED_ORDERS.columns).createOrReplaceTempView("dwd_orders")
+def register_order_views(orders: DataFrame) -> dict[str, DataFrame]:
+    """Offer the raw and the detail layer of an order lake, stored or computed, to SQL. Returns the views by name."""
+    return _register(
+        ods_orders=orders.where(is_raw()).selectExpr(*ORDERS.columns),
+        dwd_orders=detail_rows(orders).selectExpr(*CODED_ORDERS.columns),
+    )
 
 
-def register_user_views(users: DataFrame) -> None:
-    """Offer the layers of a user lake, stored or computed, to SQL as ``ods_users`` and ``dwd_users``."""
-    users.where(is_raw()).selectExpr(*USERS.columns).createOrReplaceTempView("ods_users")
-    detail_rows(users).selectExpr(*CODED_USERS.columns).createOrReplaceTempView("dwd_users")
+def register_user_views(users: DataFrame) -> dict[str, DataFrame]:
+    """Offer the raw and the detail layer of a user lake, stored or computed, to SQL. Returns the views by name."""
+    return _register(
+        ods_users=users.where(is_raw()).selectExpr(*USERS.columns),
+        dwd_users=detail_rows(users).selectExpr(*CODED_USERS.columns),
+    )
 
 
-def register_views(orders: DataFrame, users: DataFrame) -> None:
-    """The views of both lake tables, and on top of them ``dws_summary`` and ``ads_metrics``. No data is copied."""
-    spark = orders.sparkSession
-    register_order_views(orders)
-    register_user_views(users)
-    lake_summary(spark.table("dwd_orders"), spark.table("dwd_users")).createOrReplaceTempView("dws_summary")
-    lake_metrics(spark.table("dws_summary")).createOrReplaceTempView("ads_metrics")
+def register_views(orders: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
+    """The views of both lake tables, with the summary on top of them and the metrics on top of that."""
+    views = register_order_views(orders) | register_user_views(users)
+    summary = lake_summary(views["dwd_orders"], views["dwd_users"])
+    return views | _register(dws_summary=summary, ads_metrics=lake_metrics(summary))
+
+
+def _register(**views: DataFrame) -> dict[str, DataFrame]:
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    return views

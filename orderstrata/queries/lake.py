@@ -75,43 +75,43 @@ def lake_early_orders_backfill(
 def lake_ods_orders_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view ``ods_orders``: imported orders that are still raw, because no load has replaced them."""
     shop = Shop(spark, data_dir)
-    register_order_views(order_lake(shop.orders().current(), early=shop.table("early_lake_orders")))
-    return spark.table("ods_orders")
+    views = register_order_views(order_lake(shop.orders().current(), early=shop.table("early_lake_orders")))
+    return views["ods_orders"]
 
 
 def lake_ods_users_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view ``ods_users``: imported users that are still raw, because no load has replaced them."""
     shop = Shop(spark, data_dir)
-    register_user_views(user_lake(shop.users().current(), early=shop.table("early_lake_users")))
-    return spark.table("ods_users")
+    views = register_user_views(user_lake(shop.users().current(), early=shop.table("early_lake_users")))
+    return views["ods_users"]
 
 
 def lake_dwd_orders_view(spark: SparkSession, data_dir: str, as_of: datetime = RUN_CLOCK) -> DataFrame:
     """The view ``dwd_orders``: the loaded orders, and imported ones that came with the detail tag."""
     shop = Shop(spark, data_dir)
-    register_order_views(order_lake(shop.orders().current(), as_of, shop.table("early_lake_orders")))
-    return spark.table("dwd_orders")
+    views = register_order_views(order_lake(shop.orders().current(), as_of, shop.table("early_lake_orders")))
+    return views["dwd_orders"]
 
 
 def lake_dwd_users_view(spark: SparkSession, data_dir: str, as_of: datetime = RUN_CLOCK) -> DataFrame:
     """The view ``dwd_users``: the loaded users, and imported ones that came with the detail tag."""
     shop = Shop(spark, data_dir)
-    register_user_views(user_lake(shop.users().current(), as_of, shop.table("early_lake_users")))
-    return spark.table("dwd_users")
+    views = register_user_views(user_lake(shop.users().current(), as_of, shop.table("early_lake_users")))
+    return views["dwd_users"]
 
 
 def lake_dws_summary_view(spark: SparkSession, data_dir: str, as_of: datetime = RUN_CLOCK) -> DataFrame:
     """The view ``dws_summary``: sales to known buyers per date, city level and category."""
     shop = Shop(spark, data_dir)
-    register_views(order_lake(shop.orders().current(), as_of), user_lake(shop.users().current(), as_of))
-    return spark.table("dws_summary")
+    views = register_views(order_lake(shop.orders().current(), as_of), user_lake(shop.users().current(), as_of))
+    return views["dws_summary"]
 
 
 def lake_ads_metrics_view(spark: SparkSession, data_dir: str, as_of: datetime = RUN_CLOCK) -> DataFrame:
     """The view ``ads_metrics``: the summary rolled up per date and city level, with growth over the date before."""
     shop = Shop(spark, data_dir)
-    register_views(order_lake(shop.orders().current(), as_of), user_lake(shop.users().current(), as_of))
-    return spark.table("ads_metrics")
+    views = register_views(order_lake(shop.orders().current(), as_of), user_lake(shop.users().current(), as_of))
+    return views["ads_metrics"]
 
 
 def daily_order_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # No result depends on a session setting.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Every micro-batch generates the same several hundred classes; the default cache of 100 would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression dominates the planning time of small micro-batches.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -5,15 +5,18 @@ A keyed table is a batch log whose batches hold at most one entry per key: the n
 Runs of batches are merged as they pile up, and earlier versions stay readable by their batch number.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstrata.operators.changelog import latest_by_key
 from orderstrata.operators.joins import null_safe_join
 from orderstrata.operators.ordered import first_per_key
+from orderstrata.operators.selection import Selection, by_ids
 from orderstrata.schemas import TableSpec
+from orderstrata.session import cached
 from orderstrata.sources import files
 from orderstrata.sources.logs import INITIAL_LOAD, BatchLog
 
@@ -38,10 +41,6 @@ class KeyedTable:
     ``sort_by`` orders the rows of each file, so that filters on those columns skip data.
     """
 
-    # Order ids are handed out in sequence and most changes are to recent orders, so a lookup that is limited to the
-    # range of its ids skips the older files.
-    rising_id = "order_id"
-
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, sort_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
@@ -51,18 +50,29 @@ class KeyedTable:
 
     def read(self, batch: int | None = None) -> DataFrame:
         """The rows as they stood after ``batch``, or now."""
-        return self._live(self._entries(self._folders(batch), F.lit(True)))
+        return self._rows(self._folders(batch))
+
+    def lookup(self, keys: Selection, batch: int | None = None) -> DataFrame:
+        """The rows of ``read`` that a selection on key columns picks. Other rows are dropped as they are scanned."""
+        return self._rows(self._folders(batch), keys)
 
-    def lookup(self, values: DataFrame, batch: int | None = None) -> DataFrame:
-        """The rows of ``read`` that equal a row of ``values`` in all of its columns.
+    @contextmanager
+    def search(self, selection: Selection, batch: int | None = None) -> Iterator[DataFrame]:
+        """The rows of ``read`` that a selection on other columns picks, for use inside the block.
 
-        ``values`` should be stored or cached. Spark then knows their size and broadcasts them if they are small, so
-        that the table is not shuffled; otherwise it falls back to a shuffled join.
+        An entry that matches may have been overwritten by one that does not. So the keys that ever matched are found
+        first, and only their entries are compared.
         """
-        folders, in_range = self._folders(batch), F.lit(True)
-        if folders and self.rising_id in values.columns:
-            in_range = F.col(self.rising_id).between(*values.agg(F.min(self.rising_id), F.max(self.rising_id)).first())
-        return self._live(self._entries(folders, in_range, values))
+        folders = self._folders(batch)
+        if len(folders) <= 2:
+            yield selection(self._rows(folders))
+        else:
+            with cached(selection(self._scan(folders)).select(self.spec.id).distinct()) as ids:
+                yield selection(self._rows(folders, by_ids(ids)))
+
+    def starts_with(self, batch: int) -> bool:
+        """Whether no batch comes before this one, so that there is nothing to look up or correct."""
+        return not self.log.has(batch - 1)
 
     def written(self, batch: int) -> DataFrame:
         """The entries of one batch, tombstones included."""
@@ -70,7 +80,7 @@ class KeyedTable:
 
     def overwritten(self, batch: int) -> DataFrame:
         """The rows that one batch updated or deleted, as they were before."""
-        return self.lookup(self.written(batch).select(*self.spec.key), batch - 1)
+        return self.lookup(by_ids(self.written(batch).select(self.spec.id)), batch - 1)
 
     def changes(self, batch: int) -> DataFrame:
         """What one batch did, as rows with a ``change_type``: insert, update_before, update_after or delete."""
@@ -106,10 +116,7 @@ class KeyedTable:
             return latest
         # Positions grow with time, so this bound lets Parquet statistics skip all but the recent files.
         recent = self._scan(folders).where(F.col("seq") >= changes.agg(F.min("seq")).first()[0])
-        held = recent.selectExpr(*[f"{name} AS _held_{name}" for name in (*self.spec.key, "seq")])
-        equals = "<=>" if self.spec.nullable_key else "="
-        same_key = " AND ".join(f"{name} {equals} _held_{name}" for name in self.spec.key)
-        return latest.join(held, F.expr(f"{same_key} AND seq <= _held_seq"), "left_anti")
+        return self._without(latest, recent, "other.seq >= own.seq")
 
     def replace(self, batch: int, old: DataFrame, new: DataFrame) -> None:
         """Replace the stored rows ``old`` by the rows ``new``, writing only the difference."""
@@ -160,18 +167,14 @@ class KeyedTable:
             last = start - 1
         return folders
 
-    def _entries(self, folders: list[str], key_filter: Column, values: DataFrame | None = None) -> DataFrame:
-        """The newest entry of each key, if it matches ``values``. The oldest and largest folder is only filtered."""
-
-        def matching(entries: DataFrame) -> DataFrame:
-            return entries if values is None else self._join(entries, values, "left_semi")
-
-        oldest = matching(self._scan(folders[:1]).where(key_filter))
-        if len(folders) < 2:
-            return oldest
-        newer = self._scan(folders[1:]).where(key_filter)
-        newest = newer if len(folders) == 2 else first_per_key(newer, self.spec.key, F.desc("batch"))
-        return self._join(oldest, newer.select(*self.spec.key), "left_anti").unionByName(matching(newest))
+    def _rows(self, folders: list[str], keys: Selection = lambda rows: rows) -> DataFrame:
+        """The live row of each selected key. The oldest and largest folder is only filtered, never sorted."""
+        entries = keys(self._scan(folders[:1]))
+        if len(folders) > 1:
+            newer = keys(self._scan(folders[1:]))
+            newest = newer if len(folders) == 2 else first_per_key(newer, self.spec.key, F.desc("batch"))
+            entries = self._without(entries, newer).unionByName(newest)
+        return entries.where("NOT is_deleted").selectExpr(*self.spec.columns)
 
     def _merge_folders(self, first: int, last: int) -> None:
         folders = self._folders(last, first)
@@ -179,17 +182,14 @@ class KeyedTable:
             merged = first_per_key(self._scan(folders), self.spec.key, F.desc("batch"))
             files.publish(self._sorted(merged), self._folder(first, last))
 
-    def _join(self, rows: DataFrame, values: DataFrame, how: str) -> DataFrame:
-        if tuple(values.columns) == self.spec.key and not self.spec.nullable_key:
-            return rows.join(values, values.columns, how)
-        # A null-safe join shuffles both sides afresh, so adaptive execution can also split a hot value.
-        return null_safe_join(rows, values, values.columns, how)
+    def _without(self, rows: DataFrame, others: DataFrame, condition: str = "true") -> DataFrame:
+        """The rows for which no ``other`` entry has the same key and satisfies the SQL condition."""
+        equals = "<=>" if self.spec.nullable_key else "="
+        same_key = " AND ".join(f"own.{name} {equals} other.{name}" for name in self.spec.key)
+        return rows.alias("own").join(others.alias("other"), F.expr(f"{same_key} AND {condition}"), "left_anti")
 
     def _scan(self, folders: list[str]) -> DataFrame:
         return files.read_parquet(self.spark, folders, self.log.schema)
 
-    def _live(self, entries: DataFrame) -> DataFrame:
-        return entries.where("NOT is_deleted").selectExpr(*self.spec.columns)
-
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows

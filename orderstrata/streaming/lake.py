@@ -9,6 +9,8 @@ from orderstrata.functions.times import date_key
 from orderstrata.operators.changelog import is_delete
 from orderstrata.operators.joins import null_safe_join
 from orderstrata.operators.ranking import leaders
+from orderstrata.operators.selection import by_ids, by_values
+from orderstrata.operators.unions import union_all
 from orderstrata.plans.lake import as_lake_orders, as_lake_users, with_order_ranks
 from orderstrata.schemas import LAKE_USERS, ORDERS, RANKED_LAKE_ORDERS, USERS
 from orderstrata.session import cached
@@ -51,24 +53,31 @@ class OrderLakeJob(SnapshotJob):
         return orders.select("seq", *ORDERS.columns, (is_delete() | ~is_valid_order()).alias("is_deleted"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        with (
-            cached(self.table.effective(batch, rows)) as changed,
-            cached(self._touched_dates(changed, batch)) as dates,
-            cached(self.table.lookup(dates, batch - 1).join(changed, "order_id", "left_anti")) as unchanged,
-        ):
-            ranks = "struct(daily_order_rank, category_order_rank)"
-            contenders = as_lake_orders(changed.where("NOT is_deleted"), self.as_of).unionByName(
-                unchanged.selectExpr("*", f"{ranks} AS stored_ranks", "false AS is_deleted"), allowMissingColumns=True
-            )
-            moved = with_order_ranks(contenders).where(f"stored_ranks IS DISTINCT FROM {ranks}")
-            removed = changed.where("is_deleted").select("order_id", "seq", "is_deleted")
-            self.table.write(batch, moved.unionByName(removed, allowMissingColumns=True))
+        with cached(self.table.effective(batch, rows)) as changed:
+            if self.table.starts_with(batch):
+                self._write_ranked(batch, changed, unchanged=self.table.read(batch - 1))
+            else:
+                with (
+                    self.table.search(by_values(self._touched_dates(batch, changed)), batch - 1) as same_dates,
+                    cached(same_dates.join(changed, "order_id", "left_anti")) as unchanged,
+                ):
+                    self._write_ranked(batch, changed, unchanged)
         if self.publish_changes:
             self.feed.publish(batch, self.table.changes(batch))
 
-    def _touched_dates(self, changed: DataFrame, batch: int) -> DataFrame:
-        left = self.table.lookup(changed.select("order_id"), batch - 1).select("order_date")
-        return left.union(changed.where("NOT is_deleted").select(date_key("order_time"))).distinct()
+    def _touched_dates(self, batch: int, changed: DataFrame) -> DataFrame:
+        old_dates = self.table.lookup(by_ids(changed.select("order_id")), batch - 1).select("order_date")
+        return old_dates.union(changed.where("NOT is_deleted").select(date_key("order_time"))).distinct()
+
+    def _write_ranked(self, batch: int, changed: DataFrame, unchanged: DataFrame) -> None:
+        """Write the changed orders, and those of the other orders on their dates whose rank has moved."""
+        ranks = "struct(daily_order_rank, category_order_rank)"
+        contenders = union_all(
+            as_lake_orders(changed.where("NOT is_deleted"), self.as_of),
+            unchanged.selectExpr("*", f"{ranks} AS stored_ranks", "false AS is_deleted"),
+        )
+        moved = with_order_ranks(contenders).where(f"stored_ranks IS DISTINCT FROM {ranks}")
+        self.table.write(batch, union_all(moved, changed.where("is_deleted").select("order_id", "seq", "is_deleted")))
 
 
 class LeaderboardJob(SnapshotJob):
@@ -89,10 +98,11 @@ class LeaderboardJob(SnapshotJob):
         changed, board = self.orders.written(batch), self.table.read(batch - 1)
         # Only a group in which a leader changed can need orders from further down. In all other groups the new
         # leaders are among the old leaders and the changed orders.
-        with cached(board.join(changed, "order_id", "left_semi").select(*_GROUP).distinct()) as refilled:
-            columns = _CONTENDERS.columns
-            known = board.select(columns).union(changed.where("NOT is_deleted").select(columns))
-            refills = self.orders.lookup(refilled, batch).select(columns)
-            contenders = null_safe_join(known, refilled, _GROUP, "left_anti").union(refills)
+        with (
+            cached(board.join(changed, "order_id", "left_semi").select(*_GROUP).distinct()) as refilled,
+            self.orders.search(by_values(refilled), batch) as refills,
+        ):
+            known = null_safe_join(union_all(board, changed.where("NOT is_deleted")), refilled, _GROUP, "left_anti")
+            contenders = union_all(known, refills).select(*_CONTENDERS.columns)
             top = leaders(contenders, _GROUP, "total_amount", "category_order_rank", self.places)
             self.table.replace(batch, board, top)

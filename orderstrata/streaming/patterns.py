@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderstrata.functions.times import clock
 from orderstrata.operators.changelog import without_repeats
+from orderstrata.operators.selection import by_ids
 from orderstrata.plans.order_flow import PENDING_ALLOWANCE, lifecycle_matches, pending_spells
 from orderstrata.schemas import TableSpec, schema
 from orderstrata.session import cached
@@ -26,6 +27,8 @@ MATCHES = TableSpec(("order_id", "insert_seq"), schema("order_id insert_seq plac
 
 
 class OrderPatternJob(StreamJob):
+    """Keeps a table of findings whose key starts with the order id."""
+
     def __init__(self, spark: SparkSession, path: str, findings: TableSpec, as_of: datetime | None = None):
         super().__init__(spark, path, as_of)
         self.history = KeyedTable(spark, f"{path}/state", _HISTORY)
@@ -43,14 +46,13 @@ class OrderPatternJob(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.history.write(batch, without_repeats(rows))
-        if not self.history.log.has(batch - 1):
+        if self.table.starts_with(batch):
             self.table.write(batch, self.find(self.history.read(batch)))
             return
-        with (
-            cached(self.orders_to_review(batch).distinct()) as orders,
-            cached(self.history.lookup(orders, batch)) as history,
-        ):
-            self.table.replace(batch, self.table.lookup(orders, batch - 1), self.find(history))
+        with cached(self.orders_to_review(batch).distinct()) as order_ids:
+            orders = by_ids(order_ids)
+            with cached(self.history.lookup(orders, batch)) as history:
+                self.table.replace(batch, self.table.lookup(orders, batch - 1), self.find(history))
 
 
 class LifecycleJob(OrderPatternJob):

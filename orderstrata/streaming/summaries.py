@@ -15,6 +15,7 @@ from orderstrata.functions.json_records import from_record
 from orderstrata.functions.rules import is_valid_order
 from orderstrata.operators.changelog import is_delete
 from orderstrata.operators.joins import null_safe_join
+from orderstrata.operators.selection import by_values
 from orderstrata.operators.unions import tagged_union
 from orderstrata.plans.detail import coded_orders, coded_users
 from orderstrata.plans.summary import layered_metrics, layered_summary, summary_totals, with_growth
@@ -49,7 +50,7 @@ class RunningSummary:
         """Apply a ``tagged_union`` of coded orders and users."""
         self.sides.merge(batch, changes)
         orders, users = self.sides.orders, self.sides.users
-        if not self.totals.log.has(batch - 1):
+        if self.totals.starts_with(batch):
             self._add(batch, summary_totals(orders.read(batch), users.read(batch), self.how))
             return
 
@@ -59,13 +60,13 @@ class RunningSummary:
             .union(orders.overwritten(batch).select("user_id"))
             .union(users.written(batch).select("user_id"))
         )
-        with cached(touched.distinct()) as buyers:
-            before, now = (
-                summary_totals(orders.lookup(buyers, version), users.lookup(buyers, version), self.how)
-                for version in (batch - 1, batch)
-            )
-            withdrawn = before.withColumns({name: F.negative(name) for name in _TOTALS.value_columns})
-            self._add(batch, now.unionByName(withdrawn))
+        with cached(touched.distinct()) as buyer_ids:
+            buyers = by_values(buyer_ids)
+            with orders.search(buyers, batch - 1) as old_orders, orders.search(buyers, batch) as new_orders:
+                before = summary_totals(old_orders, users.lookup(buyers, batch - 1), self.how)
+                now = summary_totals(new_orders, users.lookup(buyers, batch), self.how)
+                withdrawn = before.withColumns({name: F.negative(name) for name in _TOTALS.value_columns})
+                self._add(batch, now.unionByName(withdrawn))
 
     def _add(self, batch: int, deltas: DataFrame) -> None:
         self.totals.add(batch, deltas, is_empty="order_count = 0")
@@ -150,6 +151,6 @@ class MetricsLogJob(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.summary.merge(batch, rows)
         touched = self.summary.written(batch).select("stat_date", "city_level").distinct()
-        metrics = layered_metrics(self.summary.lookup(touched, batch), self.as_of)
+        metrics = layered_metrics(self.summary.read(batch), self.as_of)
         results = null_safe_join(touched.toDF(*METRICS.key), metrics, METRICS.key, "left")
         self.log.publish_results(batch, results.withColumn("is_deleted", F.isnull("total_orders")))

@@ -5,6 +5,8 @@ never revisits old orders. So both sides are kept as keyed tables, and each micr
 that changed and the orders of the users that changed.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
@@ -13,7 +15,8 @@ from pyspark.sql import functions as F
 
 from orderstrata.functions.rules import is_valid_order
 from orderstrata.operators.changelog import is_delete, without_repeats
-from orderstrata.operators.unions import tagged_union
+from orderstrata.operators.selection import by_values
+from orderstrata.operators.unions import tagged_union, union_all
 from orderstrata.plans.detail import clean_orders
 from orderstrata.plans.wide import wide_orders
 from orderstrata.schemas import CLEAN_ORDERS, ORDERS, RECORDS, USERS, WIDE_ORDERS, TableSpec
@@ -43,15 +46,18 @@ class JoinSides:
 
         side_by_side(self.spark, partial(merge_side, "orders", self.orders), partial(merge_side, "users", self.users))
 
-    def to_rejoin(self, batch: int) -> tuple[DataFrame, DataFrame]:
+    @contextmanager
+    def to_rejoin(self, batch: int) -> Iterator[tuple[DataFrame, DataFrame]]:
         """The live orders whose joined row ``batch`` changes, and their buyers."""
+        if self.orders.starts_with(batch):
+            yield self.orders.read(batch), self.users.read(batch)
+            return
         changed_orders = self.orders.written(batch)
         changed_users = self.users.written(batch).select("user_id")
-        if not self.orders.log.has(batch - 1):
-            return self.orders.read(batch), self.users.read(batch)
-        of_changed_users = self.orders.lookup(changed_users, batch - 1).join(changed_orders, "order_id", "left_anti")
-        orders = changed_orders.where("NOT is_deleted").drop("is_deleted").unionByName(of_changed_users)
-        return orders, self.users.lookup(changed_orders.select("user_id").union(changed_users).distinct(), batch)
+        buyers = self.users.lookup(by_values(changed_orders.select("user_id").union(changed_users).distinct()), batch)
+        with self.orders.search(by_values(changed_users), batch - 1) as of_changed_users:
+            unchanged = of_changed_users.join(changed_orders, "order_id", "left_anti")
+            yield changed_orders.where("NOT is_deleted").drop("is_deleted").unionByName(unchanged), buyers
 
 
 class WideLogJob(StreamJob):
@@ -79,8 +85,9 @@ class WideLogJob(StreamJob):
         with cached(rows):
             merge = partial(self.sides.merge, batch, rows.where("readable"))
             side_by_side(self.spark, merge, *[partial(set_aside, feed) for feed in self.rejects])
-        wide = wide_orders(*self.sides.to_rejoin(batch), self.as_of)
-        self.log.publish_results(batch, wide.withColumnRenamed("seq", "order_seq"))
+        with self.sides.to_rejoin(batch) as (orders, users):
+            wide = wide_orders(orders, users, self.as_of)
+            self.log.publish_results(batch, wide.withColumnRenamed("seq", "order_seq"))
 
 
 class DirectWideLogJob(SnapshotJob):
@@ -97,9 +104,9 @@ class DirectWideLogJob(SnapshotJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.sides.merge(batch, rows)
-        orders, users = self.sides.to_rejoin(batch)
-        wide = wide_orders(clean_orders(orders), users, self.as_of)
-        self.log.publish_results(batch, wide.withColumnRenamed("seq", "order_seq"))
+        with self.sides.to_rejoin(batch) as (orders, users):
+            wide = wide_orders(clean_orders(orders), users, self.as_of)
+            self.log.publish_results(batch, wide.withColumnRenamed("seq", "order_seq"))
 
 
 class WideTableJob(SnapshotJob):
@@ -118,7 +125,7 @@ class WideTableJob(SnapshotJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.sides.merge(batch, rows)
-        orders, users = self.sides.to_rejoin(batch)
-        wide = wide_orders(clean_orders(orders), users, self.as_of).withColumn("is_deleted", F.lit(False))
         removed = self.sides.orders.written(batch).where("is_deleted").select("order_id", "is_deleted")
-        self.table.write(batch, wide.unionByName(removed, allowMissingColumns=True))
+        with self.sides.to_rejoin(batch) as (orders, users):
+            wide = wide_orders(clean_orders(orders), users, self.as_of).withColumn("is_deleted", F.lit(False))
+            self.table.write(batch, union_all(wide, removed))

@@ -5,7 +5,15 @@ import pytest
 
 from orderstrata.operators.skew import MIN_SLICE_ROWS_SETTING
 from orderstrata.session import build_session, shared_folder
-from tests.helpers import setting
+from orderstrata.sources import files
+from tests.helpers import publish_or_crash, setting
+
+
+@pytest.fixture(scope="session", autouse=True)
+def crashable_writes():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "publish", publish_or_crash)
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +24,6 @@ def spark():
         "spark.driver.memory": "4g",
         # Tests plan many small queries, for which the quick compiler and a large code cache are fastest.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         # A zone with daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/New_York",
     }

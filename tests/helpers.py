@@ -2,6 +2,7 @@
 
 import io
 import itertools
+from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -33,23 +34,28 @@ class Crash(Exception):
     pass
 
 
+_writes_left: dict[str, Iterator[int]] = {}
+_publish = files.publish
+
+
 @contextmanager
-def crash_after_writes(count: int):
-    """Let ``count`` new folders be published. The job fails right after the last one, and nothing more is written."""
-    publish, turns = files.publish, itertools.count(1)
-
-    def publish_or_crash(rows: DataFrame, path: str) -> None:
-        if files.exists(rows.sparkSession, path):
-            return
-        turn = next(turns)
-        if turn <= count:
-            publish(rows, path)
-        if turn >= count:
-            raise Crash(path)
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(files, "publish", publish_or_crash)
+def crash_after_writes(folder: Path, count: int):
+    """Let ``count`` new batches be published under the folder. The job fails right after the last, and at any more."""
+    _writes_left[str(folder)] = itertools.count(count - 1, -1)
+    try:
         yield
+    finally:
+        del _writes_left[str(folder)]
+
+
+def publish_or_crash(rows: DataFrame, path: str) -> None:
+    """Stands in for ``files.publish`` in all tests, and differs from it only inside ``crash_after_writes``."""
+    countdown = next((left for folder, left in list(_writes_left.items()) if path.startswith(f"{folder}/")), None)
+    left = 1 if countdown is None or files.exists(rows.sparkSession, path) else next(countdown)
+    if left >= 0:
+        _publish(rows, path)
+    if left <= 0:
+        raise Crash(path)
 
 
 def connect(folder: Path) -> duckdb.DuckDBPyConnection:

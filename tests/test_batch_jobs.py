@@ -25,7 +25,7 @@ def batch_sizes(path: Path) -> list[int]:
 
 
 def test_a_broken_off_catch_up_is_completed_by_running_it_again(spark, folder, tmp_path):
-    with crash_after_writes(3), pytest.raises(Crash):
+    with crash_after_writes(tmp_path, 3), pytest.raises(Crash):
         ingest.current_orders_merge(spark, str(folder), str(tmp_path))
     assert_matches_sql(ingest.current_orders_merge(spark, str(folder), str(tmp_path)), "current_orders_merge", folder)
     assert [size > 0 for size in batch_sizes(tmp_path)] == [True, True, True, False, False, True]

@@ -55,7 +55,7 @@ def test_hot_buyers_are_found_in_bounded_state_across_batches_and_a_crash(spark,
     shop, target = write_shop(tmp_path / "shop"), str(tmp_path / "job")
     for part in range(3):
         write_table(shop, "order_changes", log[part::3], part + 1)
-        with crash_after_writes(1), pytest.raises(Exception, match="Crash"):
+        with crash_after_writes(tmp_path, 1), pytest.raises(Exception, match="Crash"):
             live.approx_hot_buyers(spark, str(shop), target)
         found = live.approx_hot_buyers(spark, str(shop), target).collect()
 

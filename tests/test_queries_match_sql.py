@@ -1,13 +1,18 @@
 """Every query whose result can be stated in SQL gives that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from orderstrata.operators.skew import MIN_SLICE_ROWS_SETTING
 from orderstrata.queries.catalog import QUERIES, has_sql
 from tests.awkward_shop import STREAMED, AwkwardShop
 from tests.helpers import assert_matches_sql, crash_after_writes
 
 EXACT_QUERIES = [name for name in QUERIES if has_sql(name)]
+DELIVERIES = 3
 
 # Each streaming query, and after how many of a delivery's writes it is made to crash.
 STREAMING_QUERIES = {
@@ -41,31 +46,56 @@ def awkward_folder(tmp_path_factory):
     return AwkwardShop(seed=1).deliver(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="module")
+def slicing_spark(spark):
+    """A session that treats every group of more than a few rows as oversized."""
+    session = spark.newSession()
+    session.conf.set(MIN_SLICE_ROWS_SETTING, "3")
+    return session
+
+
+@pytest.fixture(scope="module")
+def run_ahead():
+    """Small queries leave most cores idle, so the first case of a test starts the check of every selected case."""
+    pool, outcomes = ThreadPoolExecutor(4), {}
+
+    def run(request, check) -> None:
+        for item in request.session.items:
+            if item.function is request.function and item not in outcomes:
+                outcomes[item] = pool.submit(check, item.callspec.params["name"])
+        outcomes[request.node].result()
+
+    yield run
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_on_the_sample_shop(spark, data_root, name):
+def test_on_the_sample_shop(spark, data_root, run_ahead, request, name):
     folder = data_root / "sf0.01"
-    assert_matches_sql(QUERIES[name](spark, str(folder)), name, folder)
+    run_ahead(request, lambda name: assert_matches_sql(QUERIES[name](spark, str(folder)), name, folder))
 
 
-@pytest.mark.usefixtures("tiny_slices")
 @pytest.mark.parametrize("name", [name for name in EXACT_QUERIES if name not in STREAMING_QUERIES])
-def test_on_awkward_rows_with_hot_keys(spark, awkward_folder, name):
-    assert_matches_sql(QUERIES[name](spark, str(awkward_folder)), name, awkward_folder)
+def test_on_awkward_rows_with_hot_keys(slicing_spark, awkward_folder, run_ahead, request, name):
+    def check(name: str) -> None:
+        assert_matches_sql(QUERIES[name](slicing_spark, str(awkward_folder)), name, awkward_folder)
 
+    run_ahead(request, check)
 
-@pytest.mark.usefixtures("tiny_slices")
-@pytest.mark.parametrize("name", STREAMING_QUERIES)
-def test_after_each_shuffled_delivery_and_a_crash(spark, tmp_path, name):
-    shop, folder = AwkwardShop(seed=2), tmp_path / "shop"
-    streamed = ["serving_orders"] if name == "stream_latency_monitor" else STREAMED
 
-    def run():
-        return QUERIES[name](spark, str(folder), target=str(tmp_path / "job"))
+@pytest.mark.parametrize("name", STREAMING_QUERIES)
+def test_after_each_shuffled_delivery_and_a_crash(slicing_spark, tmp_path, run_ahead, request, name):
+    def check(name: str) -> None:
+        shop, folder, target = AwkwardShop(seed=2), tmp_path / name / "shop", tmp_path / name / "job"
+        streamed = ["serving_orders"] if name == "stream_latency_monitor" else STREAMED
+        run = partial(QUERIES[name], slicing_spark, str(folder), target=str(target))
 
-    shop.deliver(folder, 0, 2, streamed)
-    assert_matches_sql(run(), name, folder)
+        for part in range(DELIVERIES):
+            shop.deliver(folder, part, DELIVERIES, streamed)
+            if part == 1:
+                crash = crash_after_writes(target, STREAMING_QUERIES[name])
+                with crash, pytest.raises(StreamingQueryException, match="Crash"):
+                    run()
+            assert_matches_sql(run(), name, folder)
 
-    shop.deliver(folder, 1, 2, streamed)
-    with crash_after_writes(STREAMING_QUERIES[name]), pytest.raises(StreamingQueryException, match="Crash"):
-        run()
-    assert_matches_sql(run(), name, folder)
+    run_ahead(request, check)

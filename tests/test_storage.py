@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from orderstrata.operators import selection
+from orderstrata.operators.selection import by_values
 from orderstrata.schemas import ORDERS, TableSpec, schema
 from orderstrata.sources import keyed_table
 from orderstrata.sources.keyed_table import KeyedTable
@@ -74,13 +76,28 @@ def test_every_version_survives_merging_and_expiry(spark, table, tmp_path, monke
         KeyedTable(spark, str(kept), CITIES).read(3)
 
 
-def test_a_lookup_sees_only_the_current_row_of_a_key(spark, table):
+@pytest.fixture(params=["listed", "joined"])
+def any_selection(request, monkeypatch):
+    if request.param == "joined":
+        monkeypatch.setattr(selection, "MAX_LISTED_VALUES", 0)
+
+
+@pytest.mark.usefixtures("any_selection")
+def test_a_selection_can_pick_nulls_or_nothing(spark):
+    rows = changes(spark, (1, 0, "a"), (2, 0, None), (3, 0, "b"))
+    assert rows_of(by_values(rows.where("user_id < 3").select("city"))(rows), "user_id") == [(1,), (2,)]
+    assert rows_of(by_values(rows.where("false").select("city"))(rows)) == []
+
+
+@pytest.mark.usefixtures("any_selection")
+def test_a_search_sees_only_the_current_row_of_a_key(spark, table):
     table.write(0, changes(spark, (1, 0, "a"), (2, 0, "a"), (3, 0, "b"), (4, 0, "a")))
     table.write(1, changes(spark, (1, 1, "b"), (3, 1, "a"), (5, 1, "a")))
     table.write(2, changes(spark, (2, 2, None), (5, 2, "b")))
-    wanted = spark.createDataFrame([("a",)], "city string")
-    assert rows_of(table.lookup(wanted), "user_id") == [(3,), (4,)]
-    assert rows_of(table.lookup(wanted, 0), "user_id") == [(1,), (2,), (4,)]
+    in_a = by_values(spark.createDataFrame([("a",)], "city string"))
+    for batch, expected in enumerate([[1, 2, 4], [2, 3, 4, 5], [3, 4]]):
+        with table.search(in_a, batch) as found:
+            assert sorted(row.user_id for row in found.collect()) == expected
 
 
 def test_a_replacement_writes_only_the_difference_and_reports_it(spark, table):
@@ -94,6 +111,7 @@ def test_a_replacement_writes_only_the_difference_and_reports_it(spark, table):
     ]
 
 
+@pytest.mark.usefixtures("any_selection")
 def test_a_small_batch_does_not_shuffle_the_table(spark, table):
     table.write(0, spark.range(1000).selectExpr("id AS user_id", "0L AS seq", "'a' AS city"))
     table.merge(1, changes(spark, (1, 1, "b")))
@@ -103,7 +121,7 @@ def test_a_small_batch_does_not_shuffle_the_table(spark, table):
 def test_a_lookup_of_recent_orders_skips_the_older_ones(spark, tmp_path):
     orders = KeyedTable(spark, str(tmp_path), ORDERS.only("quantity"))
     orders.write(0, spark.range(1000).selectExpr("id AS order_id", "1 AS quantity"))
-    orders.write(1, spark.range(998, 1003).selectExpr("id AS order_id", "2 AS quantity"))
+    orders.write(1, spark.range(998, 2000).selectExpr("id AS order_id", "2 AS quantity"))
     assert rows_of(orders.overwritten(1)) == [(998, 1), (999, 1)]
     assert "GreaterThanOrEqual(order_id,998)" in physical_plan(orders.overwritten(1))
 
