@@ -1,4 +1,4 @@
-"""Catch-up, compaction and backfill of stored tables. A job that is stopped leaves the earlier state readable."""
+"""Catch-up, compaction, backfill and repair of stored tables. A stopped job leaves the earlier state readable."""
 
 from collections.abc import Sequence
 from datetime import datetime, time, timedelta
@@ -11,6 +11,7 @@ from orderstrata.functions.rules import is_valid_order
 from orderstrata.functions.times import timestamp
 from orderstrata.operators.changelog import compact, is_delete
 from orderstrata.plans.lake import as_lake_orders, is_raw
+from orderstrata.plans.serving import corrections
 from orderstrata.sources.keyed_table import KeyedTable
 from orderstrata.sources.logs import BatchLog
 
@@ -50,3 +51,8 @@ def compact_log(generations: BatchLog, keys: Sequence[str], retention: timedelta
 def promote_raw_orders(lake: KeyedTable, as_of: datetime | None = None) -> None:
     """Move the valid raw rows of an order lake into its detail layer. Only those rows are written."""
     lake.write(lake.log.next_batch(), as_lake_orders(lake.read().where(is_raw() & is_valid_order()), as_of))
+
+
+def repair_serving(serving: KeyedTable, orders: DataFrame, users: DataFrame, as_of: datetime | None = None) -> None:
+    """Add the missing orders, rewrite the stale ones and remove the extra ones. Right rows keep their audit times."""
+    serving.write(serving.log.next_batch(), corrections(orders, users, serving.read(), as_of))

@@ -16,6 +16,7 @@ from orderstrata.plans.wide import wide_orders
 from orderstrata.schemas import SERVING_ORDERS
 
 _AUDIT_COLUMNS = ("processed_time", "updated_at")
+_CONTENT_COLUMNS = [name for name in SERVING_ORDERS.value_columns if name not in _AUDIT_COLUMNS]
 
 
 @dataclass(frozen=True)
@@ -70,22 +71,30 @@ def latest_processed(serving: DataFrame, count: int, order_id: int | None = None
     )
 
 
+def _disagreements(orders: DataFrame, users: DataFrame, serving: DataFrame) -> DataFrame:
+    """Per order that is served wrongly, the ``expected`` and the ``served`` row; null for a side that has none."""
+    row = F.struct(*_CONTENT_COLUMNS)
+    expected = wide_orders(clean_orders(orders), users, like=orders).select("order_id", row.alias("expected"))
+    both = expected.join(serving.select("order_id", row.alias("served")), "order_id", "full")
+    return both.where("expected IS DISTINCT FROM served")
+
+
+def corrections(orders: DataFrame, users: DataFrame, serving: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """The rows to upsert, and those marked ``is_deleted`` to remove, for the serving table to match the source."""
+    wrong = _disagreements(orders, users, serving)
+    entries = wrong.selectExpr("order_id", "expected.*", "expected IS NULL AS is_deleted")
+    return entries.withColumns(dict.fromkeys(_AUDIT_COLUMNS, times.clock(as_of)))
+
+
 def reconcile(orders: DataFrame, users: DataFrame, serving: DataFrame) -> DataFrame:
     """The orders on which the serving table disagrees with the source: missing, extra or stale."""
-    compared = [name for name in SERVING_ORDERS.value_columns if name not in _AUDIT_COLUMNS]
-    row = F.struct(*compared)
-    expected = wide_orders(clean_orders(orders), users, like=orders).select("order_id", row.alias("expected"))
     problem = F.expr("CASE WHEN served IS NULL THEN 'missing' WHEN expected IS NULL THEN 'extra' ELSE 'stale' END")
-    return (
-        expected.join(serving.select("order_id", row.alias("served")), "order_id", "full")
-        .where("expected IS DISTINCT FROM served")
-        .select(
-            "order_id",
-            problem.alias("problem"),
-            F.when(problem == "stale", differing_names("expected", "served", compared)).alias("differing_columns"),
-            F.expr("expected.total_amount AS expected_amount"),
-            F.expr("served.total_amount AS served_amount"),
-        )
+    return _disagreements(orders, users, serving).select(
+        "order_id",
+        problem.alias("problem"),
+        F.when(problem == "stale", differing_names("expected", "served", _CONTENT_COLUMNS)).alias("differing_columns"),
+        F.expr("expected.total_amount AS expected_amount"),
+        F.expr("served.total_amount AS served_amount"),
     )
 
 

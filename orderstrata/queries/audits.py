@@ -12,8 +12,8 @@ def topic_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every topic, shard and day: how many records came, and how many were repeats, deletes, broken or keyless."""
     shop = Shop(spark, data_dir)
     return tagged_union(
-        orders=audits.topic_health(shop.table("order_topic"), ORDERS.schema),
-        users=audits.topic_health(shop.table("user_topic"), USERS.schema),
+        orders=audits.topic_health(shop.spread_table("order_topic"), ORDERS.schema),
+        users=audits.topic_health(shop.spread_table("user_topic"), USERS.schema),
     ).withColumnRenamed("feed", "topic")
 
 

@@ -12,7 +12,7 @@ from orderstrata.models import cancellation, forecast, segments
 from orderstrata.plans import buyers
 from orderstrata.plans.detail import coded_orders
 from orderstrata.queries import RUN_CLOCK, RUN_DATE
-from orderstrata.session import cached, work_folder
+from orderstrata.session import work_folder
 from orderstrata.sources import files
 from orderstrata.sources.shop import Shop
 
@@ -37,14 +37,14 @@ def order_cancellation_risk(
 ) -> DataFrame:
     """Train a cancellation model on the orders placed before ``test_from``, and score all new pending orders.
 
-    ``target`` receives the model, the scores and the model's quality on the later orders.
+    ``target`` receives the labelled orders, the model and its quality on the later orders.
     """
     folder = work_folder(spark, target)
     model = f"{folder}/model-{len(files.names_in(spark, folder, 'model-*')) + 1}"
-    with cached(cancellation.labelled_orders(Shop(spark, data_dir).table("order_changes"), test_from)) as orders:
-        cancellation.train(orders.where("split = 'train'"), model)
-        scores = cancellation.score(orders, model).select("order_id", "split", "cancelled", "risk")
-        scores = store_edition(scores, f"{folder}/scores")
+    orders = cancellation.labelled_orders(Shop(spark, data_dir).table("order_changes"), test_from)
+    orders = store_edition(orders, f"{folder}/examples")
+    cancellation.train(orders.where("split = 'train'"), model)
+    scores = cancellation.score(orders, model).select("order_id", "split", "cancelled", "risk")
     quality = store_edition(cancellation.quality(scores.where("split = 'test'")), f"{folder}/quality")
     logger.info("Quality of %s on the test split: %s", model, quality.first())
     return scores

@@ -1,5 +1,6 @@
 """Getting data in: back-office writes, change envelopes, upsert topics and batch catch-up."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +11,19 @@ from orderstrata.jobs.order_writes import OrderBook
 from orderstrata.operators.unions import tagged_union
 from orderstrata.plans.envelopes import flat_changes
 from orderstrata.plans.order_writes import completed_inserts
+from orderstrata.queries import RUN_CLOCK
 from orderstrata.schemas import ORDERS
 from orderstrata.session import side_by_side, work_folder
 from orderstrata.sources.keyed_table import KeyedTable
 from orderstrata.sources.logs import INITIAL_LOAD
 from orderstrata.sources.shop import Shop
 from orderstrata.streaming.capture import EnvelopeSplitJob, LatestValueJob
+from orderstrata.streaming.wide import WideTableJob
 
 
 def order_insert_defaults(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The rows that back-office inserts stand for once defaults are filled in. Unreadable ones go to ``target``."""
-    inserts = completed_inserts(Shop(spark, data_dir).table("order_writes"))
+    inserts = completed_inserts(Shop(spark, data_dir).spread_table("order_writes"))
     store_edition(inserts.where("NOT readable").select("write_id", "payload"), work_folder(spark, target))
     return inserts.where("readable").select("write_id", *ORDERS.columns, "defaulted_fields")
 
@@ -31,7 +34,7 @@ def order_insert_constraints(
     """Load the back-office inserts into a copy of the order table, and show whether each was accepted or why not."""
     shop, book = Shop(spark, data_dir), OrderBook(spark, work_folder(spark, target))
     book.load(shop.table("source_orders"))
-    book.insert(batch, shop.table("order_writes"))
+    book.insert(batch, shop.spread_table("order_writes"))
     return book.verdicts.read([batch]).select("write_id", "order_id", "verdict")
 
 
@@ -39,7 +42,7 @@ def order_update_touch(spark: SparkSession, data_dir: str, target: str | None =
     """Apply the back-office updates to a copy of the order table, stamping ``updated_at``, and show the table."""
     shop, book = Shop(spark, data_dir), OrderBook(spark, work_folder(spark, target))
     book.load(shop.table("source_orders"))
-    book.update(batch, shop.table("order_writes"))
+    book.update(batch, shop.spread_table("order_writes"))
     return book.table.read()
 
 
@@ -51,6 +54,16 @@ def capture_feed_split(spark: SparkSession, data_dir: str, target: str | None =
     return routed.unionByName(job.set_aside.read().select("seq", "route"), allowMissingColumns=True)
 
 
+def capture_feed_wide_orders(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = RUN_CLOCK
+) -> DataFrame:
+    """Maintain the wide orders of a shop that is known only through its undecoded change envelopes."""
+    folder = work_folder(spark, target)
+    split = EnvelopeSplitJob(spark, f"{folder}/changes").run(Shop(spark, data_dir).stream("capture_feed"))
+    wide = WideTableJob(spark, f"{folder}/wide_orders", as_of)
+    return wide.run(split.live_table("orders"), split.live_table("users")).table.read()
+
+
 def topic_latest_values(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The live keys of both topics with their last raw value, as a compacted topic would hold them."""
     shop, folder = Shop(spark, data_dir), work_folder(spark, target)

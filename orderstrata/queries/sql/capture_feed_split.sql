@@ -1,39 +1 @@
-WITH envelopes AS (
-    SELECT DISTINCT seq, body, CASE WHEN json_valid(body) THEN body END AS doc,
-        doc ->> '$.source.table' AS source_table,
-        doc ->> 'op' AS op, if(op = 'd', doc -> 'before', doc -> 'after') AS image
-    FROM capture_feed),
-readable AS (
-    SELECT seq
-    FROM (
-        SELECT *, coalesce(json_type(image, '$.' || name), 'NULL') AS found, image ->> name AS text
-        FROM envelopes JOIN json_columns ON source_table = entity || 's')
-    GROUP BY seq
-    HAVING bool_and(CASE WHEN found = 'NULL' THEN name <> entity || '_id'
-        WHEN kind = 'text' THEN found = 'VARCHAR'
-        WHEN kind = 'money' THEN found = 'VARCHAR' AND try_cast(text AS DECIMAL(10, 2)) IS NOT NULL
-        WHEN kind = 'count' THEN found IN ('BIGINT', 'UBIGINT') AND try_cast(text AS INTEGER) IS NOT NULL
-        ELSE found IN ('BIGINT', 'UBIGINT') AND try_cast(text AS BIGINT) IS NOT NULL END)),
-routed AS (
-    SELECT *, CASE WHEN body IS NOT NULL AND json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'rejected'
-            WHEN (source_table IN ('orders', 'users') AND op IN ('r', 'c', 'u', 'd')) IS NOT TRUE THEN 'skipped'
-            WHEN seq IN (SELECT seq FROM readable) THEN source_table ELSE 'rejected' END AS route,
-        CASE WHEN json_type(doc, '$.ts_ms') IN ('BIGINT', 'UBIGINT') THEN epoch_ms((doc ->> 'ts_ms')::BIGINT) END
-            AS change_time
-    FROM envelopes)
-SELECT seq, route, op, change_time,
-    (image ->> 'order_id')::BIGINT AS order_id, (image ->> 'user_id')::BIGINT AS user_id,
-    image ->> 'product_name' AS product_name, image ->> 'product_category' AS product_category,
-    (image ->> 'quantity')::INTEGER AS quantity, (image ->> 'unit_price')::DECIMAL(10, 2) AS unit_price,
-    (image ->> 'total_amount')::DECIMAL(10, 2) AS total_amount, image ->> 'order_status' AS order_status,
-    date_trunc('millisecond', make_timestamp((image ->> 'order_time')::BIGINT)) AS order_time,
-    date_trunc('millisecond', make_timestamp((image ->> 'updated_at')::BIGINT)) AS updated_at
-FROM routed WHERE route = 'orders'
-UNION ALL BY NAME
-SELECT seq, route, op, change_time, (image ->> 'user_id')::BIGINT AS user_id, image ->> 'username' AS username,
-    image ->> 'email' AS email, image ->> 'phone' AS phone, image ->> 'city' AS city,
-    date_trunc('millisecond', make_timestamp((image ->> 'register_time')::BIGINT)) AS register_time,
-    date_trunc('millisecond', make_timestamp((image ->> 'updated_at')::BIGINT)) AS updated_at
-FROM routed WHERE route = 'users'
-UNION ALL BY NAME
-SELECT seq, route FROM routed WHERE route IN ('skipped', 'rejected')
+SELECT * FROM captured

@@ -1 +1 @@
-SELECT * EXCLUDE (origin, reading, seq) FROM wide_orders WHERE reading = 'current'
+SELECT * EXCLUDE (origin, reading, seq) FROM wide_orders WHERE origin = 'shop' AND reading = 'current'

@@ -73,6 +73,48 @@ decoded_writes AS (
             AS too_long
     FROM order_writes w LEFT JOIN json_orders j ON j.origin = 'write' AND j.seq = w.write_id),
 
+-- Every change envelope with its route and the columns of its deciding image.
+envelopes AS (
+    SELECT DISTINCT seq, body, CASE WHEN json_valid(body) THEN body END AS doc,
+        doc ->> '$.source.table' AS source_table,
+        doc ->> 'op' AS op, if(op = 'd', doc -> 'before', doc -> 'after') AS image
+    FROM capture_feed),
+readable_images AS (
+    SELECT seq
+    FROM (
+        SELECT *, coalesce(json_type(image, '$.' || name), 'NULL') AS found, image ->> name AS text
+        FROM envelopes JOIN json_columns ON source_table = entity || 's')
+    GROUP BY seq
+    HAVING bool_and(CASE WHEN found = 'NULL' THEN name <> entity || '_id'
+        WHEN kind = 'text' THEN found = 'VARCHAR'
+        WHEN kind = 'money' THEN found = 'VARCHAR' AND try_cast(text AS DECIMAL(10, 2)) IS NOT NULL
+        WHEN kind = 'count' THEN found IN ('BIGINT', 'UBIGINT') AND try_cast(text AS INTEGER) IS NOT NULL
+        ELSE found IN ('BIGINT', 'UBIGINT') AND try_cast(text AS BIGINT) IS NOT NULL END)),
+routed AS (
+    SELECT *, CASE WHEN body IS NOT NULL AND json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'rejected'
+            WHEN (source_table IN ('orders', 'users') AND op IN ('r', 'c', 'u', 'd')) IS NOT TRUE THEN 'skipped'
+            WHEN seq IN (SELECT seq FROM readable_images) THEN source_table ELSE 'rejected' END AS route,
+        CASE WHEN json_type(doc, '$.ts_ms') IN ('BIGINT', 'UBIGINT') THEN epoch_ms((doc ->> 'ts_ms')::BIGINT) END
+            AS change_time
+    FROM envelopes),
+captured AS (
+    SELECT seq, route, op, change_time,
+        (image ->> 'order_id')::BIGINT AS order_id, (image ->> 'user_id')::BIGINT AS user_id,
+        image ->> 'product_name' AS product_name, image ->> 'product_category' AS product_category,
+        (image ->> 'quantity')::INTEGER AS quantity, (image ->> 'unit_price')::DECIMAL(10, 2) AS unit_price,
+        (image ->> 'total_amount')::DECIMAL(10, 2) AS total_amount, image ->> 'order_status' AS order_status,
+        date_trunc('millisecond', make_timestamp((image ->> 'order_time')::BIGINT)) AS order_time,
+        date_trunc('millisecond', make_timestamp((image ->> 'updated_at')::BIGINT)) AS updated_at
+    FROM routed WHERE route = 'orders'
+    UNION ALL BY NAME
+    SELECT seq, route, op, change_time, (image ->> 'user_id')::BIGINT AS user_id, image ->> 'username' AS username,
+        image ->> 'email' AS email, image ->> 'phone' AS phone, image ->> 'city' AS city,
+        date_trunc('millisecond', make_timestamp((image ->> 'register_time')::BIGINT)) AS register_time,
+        date_trunc('millisecond', make_timestamp((image ->> 'updated_at')::BIGINT)) AS updated_at
+    FROM routed WHERE route = 'users'
+    UNION ALL BY NAME
+    SELECT seq, route FROM routed WHERE route IN ('skipped', 'rejected')),
+
 -- Every order row and every user row of any origin, with all derived columns.
 derived_orders AS (
     SELECT o.* REPLACE (trim(product_name, ' ') AS product_name),
@@ -84,6 +126,8 @@ derived_orders AS (
     FROM (
         SELECT 'shop' AS origin, * FROM order_versions
         UNION ALL BY NAME SELECT * EXCLUDE (given), 'u' AS op FROM json_orders WHERE origin = 'topic'
+        UNION ALL BY NAME SELECT 'feed' AS origin, * EXCLUDE (username, email, phone, city, register_time)
+        FROM captured WHERE route = 'orders'
         UNION ALL BY NAME SELECT 'early' AS origin, * FROM early_lake_orders) o
     LEFT JOIN categories c ON c.raw = product_category LEFT JOIN statuses s ON s.raw = order_status),
 derived_users AS (
@@ -92,7 +136,11 @@ derived_users AS (
         CASE WHEN city IS NOT NULL THEN coalesce(c.tier, '其他城市') END AS tier,
         strftime(register_time, '%Y-%m-%d') AS register_date, TIMESTAMP '2024-01-15 12:00:00' AS run_clock,
         ((epoch_us(run_clock) - epoch_us(register_time)) // 86400000000)::INTEGER AS user_age_days
-    FROM (SELECT 'shop' AS origin, * FROM user_versions UNION ALL BY NAME SELECT *, 'u' AS op FROM json_users) u
+    FROM (
+        SELECT 'shop' AS origin, * FROM user_versions
+        UNION ALL BY NAME SELECT *, 'u' AS op FROM json_users
+        UNION ALL BY NAME SELECT 'feed' AS origin, seq, op, user_id, username, email, phone, city, register_time
+        FROM captured WHERE route = 'users') u
     LEFT JOIN cities c ON c.raw = city LEFT JOIN carriers p ON p.raw = left(phone, 3)),
 
 latest_orders AS (
@@ -123,13 +171,13 @@ wide_orders AS (
         order_hour, register_time AS user_register_time, coalesce(tier, '未知') AS user_city_tier,
         o.run_clock AS join_time
     FROM (
-        SELECT 'current' AS reading, * FROM valid_orders
+        SELECT 'current' AS reading, * FROM latest_orders WHERE total_amount > 0 AND user_id IS NOT NULL
         UNION ALL
         SELECT 'replayed', * FROM derived_orders
         WHERE op <> 'd' AND total_amount > 0 AND order_id IS NOT NULL AND user_id IS NOT NULL
         QUALIFY seq = max(seq) OVER (PARTITION BY origin, order_id)) o
     LEFT JOIN (
-        SELECT 'current' AS reading, * FROM current_users
+        SELECT 'current' AS reading, * FROM latest_users
         UNION ALL
         SELECT 'replayed', * FROM derived_users WHERE op <> 'd'
         QUALIFY seq = max(seq) OVER (PARTITION BY origin, user_id)) u USING (origin, reading, user_id)),

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstrata.jobs.exports import export_listing, store_edition
+from orderstrata.jobs.maintenance import repair_serving
 from orderstrata.operators.unions import tagged_union
 from orderstrata.plans import constraints, latency, migration, serving
-from orderstrata.schemas import ORDERS, USERS
+from orderstrata.queries import RUN_CLOCK
+from orderstrata.schemas import ORDERS, SERVING_ORDERS, USERS
 from orderstrata.session import work_folder
+from orderstrata.sources.keyed_table import KeyedTable
+from orderstrata.sources.logs import INITIAL_LOAD
 from orderstrata.sources.shop import Shop
 from orderstrata.streaming.freshness import deliver_and_time
 
@@ -45,6 +49,16 @@ def source_serving_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.reconcile(shop.table("source_orders"), shop.table("source_users"), shop.table("serving_orders"))
 
 
+def serving_table_repair(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = RUN_CLOCK
+) -> DataFrame:
+    """Correct a stored copy of the serving table wherever it disagrees with the source snapshot, and show it."""
+    shop, table = Shop(spark, data_dir), KeyedTable(spark, work_folder(spark, target), SERVING_ORDERS)
+    table.write(INITIAL_LOAD, shop.table("serving_orders"))
+    repair_serving(table, shop.table("source_orders"), shop.table("source_users"), as_of)
+    return table.read()
+
+
 def source_orders_sorted_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export a numbered listing of the source orders by id, to compare a later state with."""
     orders = Shop(spark, data_dir).table("source_orders")
@@ -55,9 +69,10 @@ def source_orders_sorted_export(spark: SparkSession, data_dir: str, target: str
 def serving_constraint_violations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Set aside the topic records that the serving table could not hold, and list each offending column."""
     shop = Shop(spark, data_dir)
+    orders, users = shop.spread_table("order_topic"), shop.spread_table("user_topic")
     offenders = tagged_union(
-        orders=constraints.offending_records(shop.table("order_topic"), ORDERS.schema, constraints.SERVED_ORDER),
-        users=constraints.offending_records(shop.table("user_topic"), USERS.schema, constraints.SERVED_USER),
+        orders=constraints.offending_records(orders, ORDERS.schema, constraints.SERVED_ORDER),
+        users=constraints.offending_records(users, USERS.schema, constraints.SERVED_USER),
     )
     return store_edition(offenders, work_folder(spark, target)).selectExpr("feed AS topic", "seq", "inline(reasons)")
 

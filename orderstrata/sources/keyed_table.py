@@ -106,7 +106,12 @@ class KeyedTable:
         self.write(batch, self.effective(batch, changes))
 
     def effective(self, batch: int, changes: DataFrame) -> DataFrame:
-        """Each key's last change, unless the table holds that ``seq`` or a higher one, be it on a tombstone."""
+        """Each key's last change, unless the table holds that ``seq`` or a higher one, be it on a tombstone.
+
+        Changes without a key are ignored, unless the table allows null keys.
+        """
+        if not self.spec.nullable_key:
+            changes = changes.dropna(subset=list(self.spec.key))
         # The initial load has one row per key and comes before every change.
         if batch == INITIAL_LOAD:
             return changes

@@ -55,13 +55,16 @@ class BatchLog:
         """Publish the rows that no earlier micro-batch holds, however long ago that was.
 
         Only the identifying columns of the log are read, and only from files that overlap this batch in ``seq``.
+        After the first micro-batch, an empty one leaves no folder.
         """
         if batch > INITIAL_LOAD + 1:
             lowest, highest = rows.agg(F.min("seq"), F.max("seq")).first()
-            if lowest is not None:
-                seen = self.read(self._batches_reaching(lowest, batch)).where(F.col("seq").between(lowest, highest))
+            if lowest is None:
+                return
+            if overlapping := self._batches_reaching(lowest, batch):
+                seen = self.read(overlapping).where(F.col("seq").between(lowest, highest))
                 rows = null_safe_join(rows, seen, identity(seen), "left_anti")
-                self._highest_seq[batch] = highest
+            self._highest_seq[batch] = highest
         self.publish(batch, rows)
 
     def _batches_reaching(self, seq: int, before: int) -> list[int]:
@@ -78,6 +81,10 @@ class BatchLog:
         numbers = self.batches() if batches is None else batches
         return files.read_parquet(self.spark, [self.folder(number) for number in numbers], self.schema)
 
+    def read_batch(self, batch: int) -> DataFrame:
+        """One batch, or no rows if it was not published."""
+        return self.read([batch] if self.has(batch) else [])
+
     def read_last(self) -> DataFrame:
         """The newest batch, for logs in which every batch replaces the one before."""
         return self.read(self.batches()[-1:]).drop("batch")
@@ -87,6 +94,11 @@ class BatchLog:
         return files.stream_parquet(self.spark, f"{self.path}/batch-*", self.schema)
 
 
+def own_values(records: DataFrame, columns: StructType) -> DataFrame:
+    """Records that a ``RecordLog`` wrote, read as appends: every value is a row with its ``seq``."""
+    return records.where("record_value IS NOT NULL").select("seq", from_record("record_value", columns))
+
+
 class RecordLog(BatchLog):
     """A keyed JSON log. Of the records with one ``record_key`` the highest ``seq`` wins; a null value deletes."""
 
@@ -111,8 +123,8 @@ class RecordLog(BatchLog):
         return self.read().select("seq", "record_key", F.isnull("record_value").alias("is_tombstone"), columns)
 
     def values(self) -> DataFrame:
-        """The log read as appends: every value as a row with its ``seq``, and no tombstones."""
-        return self.history().where("NOT is_tombstone").drop("record_key", "is_tombstone")
+        """Every record but the tombstones, decoded."""
+        return own_values(self.read(), self.spec.schema)
 
     def latest(self) -> DataFrame:
         """The table that the log describes."""

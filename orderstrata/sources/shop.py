@@ -33,9 +33,14 @@ class Shop:
     def table(self, name: str) -> DataFrame:
         return files.read_parquet(self.spark, [f"{self.folder}/{name}.parquet"], INPUT_SCHEMAS[name])
 
+    def spread_table(self, name: str) -> DataFrame:
+        """The table for costly work per row, such as parsing JSON. If it has too few files for that, it is shuffled."""
+        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if 2 * len(rows.inputFiles()) < cores else rows
+
     def stream(self, name: str) -> DataFrame:
-        # A stream accepts a single file only as the match of a pattern.
-        return files.stream_parquet(self.spark, f"{self.folder}/{name}[.]parquet", INPUT_SCHEMAS[name])
+        # A stream takes a single file only as the match of a pattern. Opening the table shows that there is a match.
+        return files.stream_parquet(self.spark, f"{self.folder}/{name}[.]parquet", self.table(name).schema)
 
     def orders(self) -> ChangingTable:
         return ChangingTable(schemas.ORDERS, self.table("source_orders"), self.table("order_changes"))

@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstrata.operators.changelog import is_delete, without_repeats
+from orderstrata.operators.changelog import ChangingTable, is_delete, without_repeats
 from orderstrata.plans import envelopes
 from orderstrata.schemas import TableSpec, schema
 from orderstrata.session import cached, side_by_side
+from orderstrata.sources import files
 from orderstrata.sources.keyed_table import KeyedTable
 from orderstrata.sources.logs import INITIAL_LOAD, BatchLog, RecordLog
 from orderstrata.streaming.job import SnapshotJob, StreamJob
@@ -47,6 +48,12 @@ class EnvelopeSplitJob(StreamJob):
         }
         self.set_aside = BatchLog(spark, f"{path}/set_aside", schema("seq route body"))
 
+    def live_table(self, table: str) -> ChangingTable:
+        """One of the logs as the input of other streaming jobs. Its snapshot rows come as changes."""
+        spec = envelopes.CAPTURED_TABLES[table]
+        no_rows = files.read_parquet(self.spark, [], spec.schema)
+        return ChangingTable(spec, no_rows, envelopes.flat_changes(self.logs[table].stream()))
+
     def apply(self, rows: DataFrame, batch: int) -> None:
         with cached(envelopes.route_envelopes(without_repeats(rows))) as routed:
             outputs = {log: envelopes.changes_of_table(routed, table) for table, log in self.logs.items()}
@@ -55,15 +62,14 @@ class EnvelopeSplitJob(StreamJob):
 
 
 class LatestValueJob(StreamJob):
-    """Reads a topic as upserts and keeps the last value of each live key, undecoded."""
+    """Reads a topic as upserts and keeps the last value of each live key, undecoded. Keyless records are ignored."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.table = KeyedTable(spark, path, LATEST_VALUES)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        keyed = records.where("record_key IS NOT NULL")
-        return keyed.selectExpr(*LATEST_VALUES.columns, "record_value IS NULL AS is_deleted")
+        return records.selectExpr(*LATEST_VALUES.columns, "record_value IS NULL AS is_deleted")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.table.merge(batch, rows)

@@ -17,7 +17,7 @@ from orderstrata.sources.jdbc import JdbcTable
 from orderstrata.sources.keyed_table import KeyedTable
 from orderstrata.sources.logs import BatchLog
 from orderstrata.streaming.capture import CaptureJob
-from orderstrata.streaming.detail import CLEAN_ORDERS, CODE_ORDERS, CODE_USERS, DetailJob
+from orderstrata.streaming.detail import CLEAN_ORDERS, CODE_ORDERS, CODE_USERS, CapturedDetailJob, DetailJob
 from orderstrata.streaming.job import StreamJob
 from orderstrata.streaming.serving import ServingJob
 from orderstrata.streaming.summaries import MetricsLogJob, SummaryLogJob
@@ -112,7 +112,7 @@ class ServingChain(Chain):
         super().__init__(spark, root, fresh)
         self.raw_orders = CaptureJob(spark, f"{self.path}/ods_orders", ORDERS)
         self.raw_users = CaptureJob(spark, f"{self.path}/ods_users", USERS)
-        self.detail = DetailJob(spark, f"{self.path}/dwd_orders", CLEAN_ORDERS, as_of)
+        self.detail = CapturedDetailJob(spark, f"{self.path}/dwd_orders", CLEAN_ORDERS, as_of)
         self.wide = WideLogJob(spark, f"{self.path}/wide_orders", as_of)
         self.serving = ServingJob(spark, f"{self.path}/serving_orders", as_of, database)
 

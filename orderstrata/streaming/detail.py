@@ -12,7 +12,7 @@ from orderstrata.functions.json_records import decode
 from orderstrata.operators.changelog import without_repeats
 from orderstrata.plans.detail import clean_orders, coded_orders, coded_users
 from orderstrata.session import cached, side_by_side
-from orderstrata.sources.logs import BatchLog, RecordLog
+from orderstrata.sources.logs import BatchLog, RecordLog, own_values
 from orderstrata.streaming.job import StreamJob
 
 
@@ -28,22 +28,31 @@ CODE_ORDERS = DetailStep(schemas.ORDERS, coded_orders, schemas.CODED_ORDERS)
 CODE_USERS = DetailStep(schemas.USERS, coded_users, schemas.CODED_USERS)
 
 
-def read_values(records: DataFrame, schema: StructType) -> DataFrame:
-    """Read a log as appends: every value is a row and tombstones are skipped.
+def read_foreign_values(
+    records: DataFrame, columns: StructType, store: Callable[[DataFrame], None], rejects: BatchLog, batch: int
+) -> None:
+    """Read a batch of untrusted records as appends: each value once, and no tombstones.
 
-    Rows that are ``readable`` have the columns of ``schema``. The others keep their raw text.
+    The readable ones are passed to ``store`` as rows with their ``seq``. The others go to ``rejects`` as they came.
     """
-    return decode(records.where("record_value IS NOT NULL"), "record_value", schema).selectExpr(
+    distinct = without_repeats(records.where("record_value IS NOT NULL"))
+    values = decode(distinct, "record_value", columns).selectExpr(
         "seq",
         "row IS NOT NULL AS readable",
         "row.*",
         "IF(row IS NULL, record_key, NULL) AS record_key",
         "IF(row IS NULL, record_value, NULL) AS record_value",
     )
+    with cached(values):
+        side_by_side(
+            records.sparkSession,
+            lambda: store(values.where("readable").select("seq", *columns.fieldNames())),
+            lambda: rejects.publish_unseen(batch, values.where("NOT readable")),
+        )
 
 
 class DetailJob(StreamJob):
-    """Applies a step to every readable record of a raw log, once. Unreadable records go to ``rejects``."""
+    """Applies a step to every readable record of a raw topic, once. Unreadable records go to ``rejects``."""
 
     def __init__(self, spark: SparkSession, path: str, step: DetailStep, as_of: datetime | None = None):
         super().__init__(spark, path, as_of)
@@ -55,10 +64,17 @@ class DetailJob(StreamJob):
         return records.to(schemas.RECORDS)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        with cached(read_values(without_repeats(rows), self.step.source.schema)) as values:
-            detail = self.step.transform(values.where("readable"), self.as_of)
-            side_by_side(
-                self.spark,
-                lambda: self.log.publish_unseen(batch, self.log.encode(detail)),
-                lambda: self.rejects.publish_unseen(batch, values.where("NOT readable")),
-            )
+        def store(values: DataFrame) -> None:
+            self.log.publish_unseen(batch, self._detail_records(values))
+
+        read_foreign_values(rows, self.step.source.schema, store, self.rejects, batch)
+
+    def _detail_records(self, values: DataFrame) -> DataFrame:
+        return self.log.encode(self.step.transform(values, self.as_of))
+
+
+class CapturedDetailJob(DetailJob):
+    """For the log of a ``CaptureJob``, which has no repeats and no unreadable records. Needs no shuffle."""
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.log.publish(batch, self._detail_records(own_values(rows, self.step.source.schema)))

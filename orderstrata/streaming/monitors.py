@@ -52,7 +52,7 @@ class RevenueLedgerJob(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.booked.publish_unseen(batch, without_repeats(rows))
-        self.table.add(batch, revenue_deltas(self.booked.read([batch])))
+        self.table.add(batch, revenue_deltas(self.booked.read_batch(batch)))
 
 
 class LatencyMonitorJob(StreamJob):
@@ -85,5 +85,4 @@ class HotBuyerJob(StreamJob):
         return order_changes.select("user_id")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        summary = self.summaries.read([batch - 1] if self.summaries.has(batch - 1) else [])
-        self.summaries.publish(batch, merge_hot_keys(summary, rows, "user_id"))
+        self.summaries.publish(batch, merge_hot_keys(self.summaries.read_batch(batch - 1), rows, "user_id"))

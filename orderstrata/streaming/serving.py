@@ -9,12 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstrata.functions.json_records import from_record
 from orderstrata.plans.wide import serving_rows
 from orderstrata.schemas import SERVING_ORDERS, WIDE_ORDERS
 from orderstrata.sources.jdbc import JdbcTable
 from orderstrata.sources.keyed_table import KeyedTable
-from orderstrata.sources.logs import INITIAL_LOAD
+from orderstrata.sources.logs import INITIAL_LOAD, own_values
 from orderstrata.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
@@ -47,8 +46,7 @@ class ServingJob(StreamJob):
         return self.table.read().drop("seq")
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        wide = records.where("record_value IS NOT NULL").select("seq", from_record("record_value", _NEEDED.schema))
-        return serving_rows(wide, self.as_of)
+        return serving_rows(own_values(records, _NEEDED.schema), self.as_of)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         for attempt in range(self.retries):

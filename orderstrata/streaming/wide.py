@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstrata.functions.rules import is_valid_order
-from orderstrata.operators.changelog import is_delete, without_repeats
+from orderstrata.operators.changelog import is_delete
 from orderstrata.operators.selection import by_values
 from orderstrata.operators.unions import tagged_union, union_all
 from orderstrata.plans.detail import clean_orders
 from orderstrata.plans.wide import wide_orders
 from orderstrata.schemas import CLEAN_ORDERS, ORDERS, RECORDS, USERS, WIDE_ORDERS, TableSpec
-from orderstrata.session import cached, side_by_side
+from orderstrata.session import side_by_side
 from orderstrata.sources.keyed_table import KeyedTable
-from orderstrata.sources.logs import BatchLog, RecordLog
-from orderstrata.streaming.detail import read_values
+from orderstrata.sources.logs import BatchLog, RecordLog, own_values
+from orderstrata.streaming.detail import read_foreign_values
 from orderstrata.streaming.job import SnapshotJob, StreamJob
 
 # A published wide order also says which version of the order and of the user it was made from.
@@ -39,12 +39,12 @@ class JoinSides:
         self.users = KeyedTable(spark, f"{path}/users", users.plus("seq"))
 
     def merge(self, batch: int, changes: DataFrame) -> None:
-        """Apply a ``tagged_union`` of orders and users. Rows without an id are ignored."""
-
-        def merge_side(feed: str, table: KeyedTable) -> None:
-            table.merge(batch, changes.where(f"feed = '{feed}' AND {table.spec.id} IS NOT NULL"))
-
-        side_by_side(self.spark, partial(merge_side, "orders", self.orders), partial(merge_side, "users", self.users))
+        """Apply a ``tagged_union`` of orders and users."""
+        side_by_side(
+            self.spark,
+            lambda: self.orders.merge(batch, changes.where("feed = 'orders'")),
+            lambda: self.users.merge(batch, changes.where("feed = 'users'")),
+        )
 
     @contextmanager
     def to_rejoin(self, batch: int) -> Iterator[tuple[DataFrame, DataFrame]]:
@@ -61,30 +61,36 @@ class JoinSides:
 
 
 class WideLogJob(StreamJob):
-    """Joins a log of cleaned orders to a log of raw users and publishes wide orders.
+    """Joins the log of a cleaning job to a raw log or topic of users, and publishes wide orders.
 
-    Both logs are read as appends, so nothing is ever removed. An order is published again whenever its user arrives
-    or changes. Unreadable records go to ``rejects``.
+    Both are read as appends, so nothing is ever removed. An order is published again whenever its user arrives or
+    changes. Unreadable user records go to ``rejects``; the cleaning job has set aside the unreadable orders.
     """
 
     def __init__(self, spark: SparkSession, path: str, as_of: datetime | None = None):
         super().__init__(spark, path, as_of)
         self.sides = JoinSides(spark, f"{path}/state", CLEAN_ORDERS, USERS)
         self.log = RecordLog(spark, path, TRACED_WIDE_ORDERS)
-        self.rejects = {feed: BatchLog(spark, f"{path}/rejects/{feed}", RECORDS) for feed in ("orders", "users")}
+        self.rejects = BatchLog(spark, f"{path}/rejects", RECORDS)
 
     def prepare(self, order_records: DataFrame, user_records: DataFrame) -> DataFrame:
-        return tagged_union(
-            orders=read_values(order_records, CLEAN_ORDERS.schema), users=read_values(user_records, USERS.schema)
-        )
+        return tagged_union(orders=order_records.to(RECORDS), users=user_records.to(RECORDS))
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        def set_aside(feed: str) -> None:
-            self.rejects[feed].publish_unseen(batch, without_repeats(rows.where(f"feed = '{feed}' AND NOT readable")))
+    def _merge_orders(self, batch: int, records: DataFrame) -> None:
+        """The key tells which record of an order is the last, so only that one is decoded."""
+        keyed = records.select("seq", F.from_json("record_key", "order_id long").alias("key"), "record_value")
+        latest = self.sides.orders.effective(batch, keyed.select("seq", "key.order_id", "record_value"))
+        self.sides.orders.write(batch, own_values(latest, CLEAN_ORDERS.schema))
+
+    def _merge_users(self, batch: int, records: DataFrame) -> None:
+        read_foreign_values(records, USERS.schema, partial(self.sides.users.merge, batch), self.rejects, batch)
 
-        with cached(rows):
-            merge = partial(self.sides.merge, batch, rows.where("readable"))
-            side_by_side(self.spark, merge, *[partial(set_aside, feed) for feed in self.rejects])
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        side_by_side(
+            self.spark,
+            lambda: self._merge_orders(batch, rows.where("feed = 'orders'")),
+            lambda: self._merge_users(batch, rows.where("feed = 'users'")),
+        )
         with self.sides.to_rejoin(batch) as (orders, users):
             wide = wide_orders(orders, users, self.as_of)
             self.log.publish_results(batch, wide.withColumnRenamed("seq", "order_seq"))

@@ -8,11 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from orderstrata.operators.skew import MIN_SLICE_ROWS_SETTING
 from orderstrata.queries.catalog import QUERIES, has_sql
-from tests.awkward_shop import STREAMED, AwkwardShop
+from orderstrata.sources import keyed_table
+from tests.awkward_shop import STREAMED, AwkwardShop, write_table
 from tests.helpers import assert_matches_sql, crash_after_writes
 
 EXACT_QUERIES = [name for name in QUERIES if has_sql(name)]
-DELIVERIES = 3
 
 # Each streaming query, and after how many of a delivery's writes it is made to crash.
 STREAMING_QUERIES = {
@@ -21,7 +21,7 @@ STREAMING_QUERIES = {
     "ods_to_dwd_orders": 1,
     "dwd_to_wide_orders": 6,
     "wide_to_serving_upsert": 4,
-    "cdc_to_serving_chain": 9,
+    "cdc_to_serving_chain": 7,
     "stream_wide_orders": 2,
     "layered_dwd_orders": 2,
     "layered_dwd_users": 1,
@@ -37,6 +37,7 @@ STREAMING_QUERIES = {
     "stream_overdue_orders": 1,
     "stream_lifecycle_matches": 2,
     "capture_feed_split": 2,
+    "capture_feed_wide_orders": 4,
     "topic_latest_values": 1,
 }
 
@@ -54,6 +55,14 @@ def slicing_spark(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def early_merging():
+    """Keyed tables merge their folders after three batches, so that a few deliveries get past a merge."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(keyed_table, "MERGE_FANOUT", 3)
+        yield
+
+
 @pytest.fixture(scope="module")
 def run_ahead():
     """Small queries leave most cores idle, so the first case of a test starts the check of every selected case."""
@@ -83,6 +92,7 @@ def test_on_awkward_rows_with_hot_keys(slicing_spark, awkward_folder, run_ahead,
     run_ahead(request, check)
 
 
+@pytest.mark.usefixtures("early_merging")
 @pytest.mark.parametrize("name", STREAMING_QUERIES)
 def test_after_each_shuffled_delivery_and_a_crash(slicing_spark, tmp_path, run_ahead, request, name):
     def check(name: str) -> None:
@@ -90,12 +100,18 @@ def test_after_each_shuffled_delivery_and_a_crash(slicing_spark, tmp_path, run_a
         streamed = ["serving_orders"] if name == "stream_latency_monitor" else STREAMED
         run = partial(QUERIES[name], slicing_spark, str(folder), target=str(target))
 
-        for part in range(DELIVERIES):
-            shop.deliver(folder, part, DELIVERIES, streamed)
-            if part == 1:
-                crash = crash_after_writes(target, STREAMING_QUERIES[name])
-                with crash, pytest.raises(StreamingQueryException, match="Crash"):
-                    run()
-            assert_matches_sql(run(), name, folder)
+        shop.deliver(folder, 0, 3, streamed)
+        run()
+        for table in streamed:
+            write_table(folder, table, [], part=9)
+        assert_matches_sql(run(), name, folder)
+
+        shop.deliver(folder, 1, 3, streamed)
+        with crash_after_writes(target, STREAMING_QUERIES[name]), pytest.raises(StreamingQueryException, match="Crash"):
+            run()
+        assert_matches_sql(run(), name, folder)
+
+        shop.deliver(folder, 2, 3, streamed)
+        assert_matches_sql(run(), name, folder)
 
     run_ahead(request, check)

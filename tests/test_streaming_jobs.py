@@ -93,7 +93,7 @@ def test_unreadable_records_are_set_aside_once_with_their_text(spark, tmp_path):
 
     assert rows_of(detail.rejects.read(), "seq", "record_value") == [(2, '{"order_id":'), (4, '{"quantity": "two"}')]
     assert rows_of(detail.log.read(), "seq", "record_key") == [(1, '{"order_id":1}')]
-    assert rows_of(wide.rejects["users"].read(), "seq", "record_value") == [(7, "")]
+    assert rows_of(wide.rejects.read(), "seq", "record_value") == [(7, "")]
 
 
 def test_split_logs_keep_both_images_and_rejected_bodies(spark, tmp_path):
