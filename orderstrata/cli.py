@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date, datetime, timedelta
 from typing import get_args
 
@@ -71,7 +72,8 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
         chain, inputs = ServingChain, (shop.live_orders(), shop.live_users())
     else:
         chain, inputs = MetricsChain, (shop.stream("order_topic"), shop.stream("user_topic"))
-    chain(spark, args.target, fresh=args.fresh).start(*inputs, args.interval).wait()
+    with suppress(KeyboardInterrupt):
+        chain(spark, args.target, fresh=args.fresh).start(*inputs, args.interval).wait()
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderstrata.functions import rules, times
 from orderstrata.operators.changelog import first_inserts
+from orderstrata.operators.unions import union_all
 
 # Features as SQL over an order row. A null counts as 0.
 FEATURES = (
@@ -59,7 +60,7 @@ def train(examples: DataFrame, path: str) -> None:
     A prior of half an order of each outcome keeps the fit finite when the history is empty or has only one outcome.
     """
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("id = 1 AS cancelled", "0.5D AS weight")
-    weighted = examples.withColumn("weight", F.lit(1.0)).unionByName(prior, allowMissingColumns=True)
+    weighted = union_all(examples.withColumn("weight", F.lit(1.0)), prior)
     data = _with_features(weighted).withColumn("label", F.col("cancelled").cast("double"))
     LogisticRegression(weightCol="weight", regParam=REGULARISATION, tol=1e-5).fit(data).save(path)
 

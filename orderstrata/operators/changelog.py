@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderstrata.functions.times import timestamp
 from orderstrata.operators.ordered import OrderedGroups, first_per_key, neighbour, smallest
+from orderstrata.operators.unions import no_rows
 from orderstrata.schemas import TableSpec
 
 
@@ -74,6 +75,10 @@ class ChangingTable:
     snapshot: DataFrame
     changes: DataFrame
 
+    @classmethod
+    def without_snapshot(cls, spec: TableSpec, changes: DataFrame) -> "ChangingTable":
+        return cls(spec, no_rows(changes.sparkSession, spec.schema), changes)
+
     def snapshot_versions(self) -> DataFrame:
         """The snapshot as changes that come before all others: position 0, op ``r`` and no time."""
         return self.snapshot.selectExpr(

@@ -2,8 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. The limit tells the optimizer so, and joins and unions with it disappear from the plan."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def union_all(*tables: DataFrame) -> DataFrame:

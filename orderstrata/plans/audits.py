@@ -12,6 +12,7 @@ from orderstrata.functions.json_records import decode
 from orderstrata.operators.changelog import ChangingTable, first_inserts, in_log_order, is_delete
 from orderstrata.operators.joins import salted_join
 from orderstrata.operators.ordered import OrderedGroups, neighbour, smallest
+from orderstrata.operators.unions import union_all
 
 
 def _with_deliveries(rows: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def delivery_report(table: ChangingTable) -> DataFrame:
 def chain_breaks(table: ChangingTable) -> DataFrame:
     """The changes that do not fit the version before them, which means that a change in between was lost."""
     key, values = table.spec.id, table.spec.value_columns
-    versions = table.snapshot_versions().unionByName(table.changes.drop("arrival_time"), allowMissingColumns=True)
+    versions = union_all(table.snapshot_versions(), table.changes.drop("arrival_time"))
     chained = in_log_order(table.changes, [key]).before(versions, previous=neighbour("seq", "op", *values))
 
     exists = "coalesce(previous.op <> 'd', false)"
@@ -106,7 +107,7 @@ def orders_ahead_of_user(order_changes: DataFrame, users: ChangingTable) -> Data
     )
     sightings = users.changes.where(~is_delete()).selectExpr("user_id", "arrival_time", "false AS in_snapshot")
     first_seen = (
-        sightings.unionByName(users.snapshot.selectExpr("user_id", "true AS in_snapshot"), allowMissingColumns=True)
+        union_all(sightings, users.snapshot.selectExpr("user_id", "true AS in_snapshot"))
         .groupBy("user_id")
         .agg(F.min("arrival_time").alias("user_arrival_time"), F.bool_or("in_snapshot").alias("in_snapshot"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderstrata.functions import rules, times
 from orderstrata.operators.ordered import OrderedGroups, smallest
+from orderstrata.operators.unions import union_all
 from orderstrata.schemas import SECONDS
 
 LAYERS = ("ods", "dwd", "wide", "serving")
@@ -21,7 +22,7 @@ def change_delays(arrivals: DataFrame, sightings: DataFrame) -> DataFrame:
     user without orders; or ``missing``. The grade is that of the last layer that the change had to reach.
     """
     version = ["feed", "id", "seq"]
-    events = arrivals.unionByName(sightings, allowMissingColumns=True)
+    events = union_all(arrivals, sightings)
     first_seen = [F.expr(f"min(IF(layer = '{layer}', seen_at, NULL)) AS {layer}") for layer in LAYERS]
     versions = events.groupBy(*version).agg(
         F.min("arrived_at").alias("arrived_at"), F.bool_or("must_be_served").alias("must_be_served"), *first_seen

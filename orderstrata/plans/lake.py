@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderstrata.functions import rules
 from orderstrata.operators.ranking import with_rank
+from orderstrata.operators.unions import union_all
 from orderstrata.plans.detail import coded_orders, coded_users
 from orderstrata.plans.summary import lake_metrics, lake_summary
 from orderstrata.schemas import CODED_ORDERS, CODED_USERS, LAKE_ORDERS, LAKE_USERS, ORDERS, USERS, TableSpec
@@ -56,7 +57,7 @@ def _upserted(early: DataFrame | None, loaded: DataFrame, spec: TableSpec) -> Da
     loaded = loaded.selectExpr(*spec.columns)
     if early is None:
         return loaded
-    return loaded.unionByName(early.join(loaded, spec.id, "left_anti"), allowMissingColumns=True)
+    return union_all(loaded, early.join(loaded, spec.id, "left_anti"))
 
 
 def detail_rows(lake: DataFrame) -> DataFrame:

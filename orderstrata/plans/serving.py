@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderstrata.functions import rules, times
 from orderstrata.functions.compare import differing_names
 from orderstrata.operators.changelog import ChangingTable, is_delete
+from orderstrata.operators.unions import union_all
 from orderstrata.plans.detail import clean_orders
 from orderstrata.plans.wide import wide_orders
 from orderstrata.schemas import SERVING_ORDERS
@@ -107,7 +108,7 @@ def _with_fate(orders: ChangingTable) -> DataFrame:
 def layer_trace(orders: ChangingTable, serving: DataFrame) -> DataFrame:
     """For each order, its number of records in every layer of the serving chain and the first layer without one."""
     raw = _with_fate(orders).select("order_id", "seq", "is_tombstone", "is_clean").distinct()
-    records = raw.unionByName(serving.select("order_id"), allowMissingColumns=True)
+    records = union_all(raw, serving.select("order_id"))
     return (
         records.groupBy("order_id")
         .agg(

@@ -1,7 +1,7 @@
 """The summary layer (DWS) and the business metrics on top of it (ADS).
 
 The warehouse has two designs for these layers. The *layered* design stores each layer, counts every order and
-rounds its means to cents. The *lake* design defines them as views, counts only the valid orders of known buyers and
+keeps its means in cents. The *lake* design defines them as views, counts only the valid orders of known buyers and
 leaves its means unrounded.
 """
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderstrata.jobs.exports import store_edition
 from orderstrata.jobs.maintenance import catch_up
 from orderstrata.jobs.order_writes import OrderBook
-from orderstrata.operators.unions import tagged_union
+from orderstrata.operators.unions import tagged_union, union_all
 from orderstrata.plans.envelopes import flat_changes
 from orderstrata.plans.order_writes import completed_inserts
 from orderstrata.queries import RUN_CLOCK
@@ -31,7 +31,10 @@ def order_insert_defaults(spark: SparkSession, data_dir: str, target: str | None
 def order_insert_constraints(
     spark: SparkSession, data_dir: str, target: str | None = None, batch: int = 1
 ) -> DataFrame:
-    """Load the back-office inserts into a copy of the order table, and show whether each was accepted or why not."""
+    """Load the back-office inserts into a copy of the order table, and show whether each was accepted or why not.
+
+    A further delivery into the same ``target`` needs the next ``batch`` number; a number that was used has no effect.
+    """
     shop, book = Shop(spark, data_dir), OrderBook(spark, work_folder(spark, target))
     book.load(shop.table("source_orders"))
     book.insert(batch, shop.spread_table("order_writes"))
@@ -39,7 +42,10 @@ def order_insert_constraints(
 
 
 def order_update_touch(spark: SparkSession, data_dir: str, target: str | None = None, batch: int = 1) -> DataFrame:
-    """Apply the back-office updates to a copy of the order table, stamping ``updated_at``, and show the table."""
+    """Apply the back-office updates to a copy of the order table, stamping ``updated_at``, and show the table.
+
+    A further delivery into the same ``target`` needs the next ``batch`` number; a number that was used has no effect.
+    """
     shop, book = Shop(spark, data_dir), OrderBook(spark, work_folder(spark, target))
     book.load(shop.table("source_orders"))
     book.update(batch, shop.spread_table("order_writes"))
@@ -51,7 +57,7 @@ def capture_feed_split(spark: SparkSession, data_dir: str, target: str | None =
     job = EnvelopeSplitJob(spark, work_folder(spark, target)).run(Shop(spark, data_dir).stream("capture_feed"))
     routed = tagged_union(**{table: flat_changes(log.read()) for table, log in job.logs.items()})
     routed = routed.selectExpr("seq", "feed AS route", "* EXCEPT (seq, feed)")
-    return routed.unionByName(job.set_aside.read().select("seq", "route"), allowMissingColumns=True)
+    return union_all(routed, job.set_aside.read().select("seq", "route"))
 
 
 def capture_feed_wide_orders(

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstrata.jobs.maintenance import promote_raw_orders
+from orderstrata.operators.unions import no_rows, union_all
 from orderstrata.plans.lake import (
     order_lake,
     register_order_views,
@@ -67,7 +68,7 @@ def lake_early_orders_backfill(
     """Import the early rows into a lake table, promote the valid raw ones to the detail layer, and show the table."""
     lake = KeyedTable(spark, work_folder(spark, target), LAKE_ORDERS)
     early = Shop(spark, data_dir).table("early_lake_orders")
-    lake.write(INITIAL_LOAD, early.unionByName(lake.read().limit(0), allowMissingColumns=True))
+    lake.write(INITIAL_LOAD, union_all(early, no_rows(spark, LAKE_ORDERS.schema)))
     promote_raw_orders(lake, as_of)
     return lake.read()
 

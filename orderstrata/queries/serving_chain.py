@@ -55,7 +55,7 @@ def wide_to_serving_upsert(
     wide = DirectWideLogJob(spark, f"{folder}/wide_orders", as_of)
     serving = ServingJob(spark, f"{folder}/serving_orders", as_of)
     # The serving table takes the place of the order snapshot.
-    orders = ChangingTable(ORDERS, shop.table("serving_orders").limit(0), shop.stream("order_changes"))
+    orders = ChangingTable.without_snapshot(ORDERS, shop.stream("order_changes"))
     side_by_side(spark, lambda: wide.run(orders, shop.live_users()), lambda: serving.load(shop.table("serving_orders")))
     return serving.run(wide.log.stream()).read()
 

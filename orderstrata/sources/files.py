@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from orderstrata.operators.unions import no_rows
+
 MAX_BATCH_BYTES_SETTING = "spark.orderstrata.maxBatchBytes"
 DEFAULT_MAX_BATCH_BYTES = 256 * 2**30
 
@@ -48,10 +50,7 @@ def publish(rows: DataFrame, path: str) -> None:
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    if not paths:
-        # The limit tells the optimizer that there are no rows, so joins and unions with them disappear.
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*paths)
+    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 
 
 def stream_parquet(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:

@@ -15,6 +15,7 @@ from orderstrata.operators.changelog import latest_by_key
 from orderstrata.operators.joins import null_safe_join
 from orderstrata.operators.ordered import first_per_key
 from orderstrata.operators.selection import Selection, by_ids
+from orderstrata.operators.unions import union_all
 from orderstrata.schemas import TableSpec
 from orderstrata.session import cached
 from orderstrata.sources import files
@@ -98,7 +99,6 @@ class KeyedTable:
         if "is_deleted" not in entries.columns:
             entries = entries.withColumn("is_deleted", F.lit(False))
         self.log.publish(batch, self._sorted(entries))
-
         self._merge_folders(_merged_from(batch), batch)
 
     def merge(self, batch: int, changes: DataFrame) -> None:
@@ -133,7 +133,7 @@ class KeyedTable:
         """Add signed deltas to a table of totals. A row is deleted when it satisfies the SQL condition ``is_empty``."""
         key = self.spec.key
         # Tables of totals have a row per group and not per fact, so they are read whole.
-        terms = deltas.withColumn("_is_delta", F.lit(True)).unionByName(self.read(batch - 1), allowMissingColumns=True)
+        terms = union_all(deltas.withColumn("_is_delta", F.lit(True)), self.read(batch - 1))
         sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in self.spec.value_columns]
         moved = " OR ".join(f"sum({name}) FILTER (WHERE _is_delta) <> 0" for name in self.spec.value_columns)
         totals = terms.groupBy(*key).agg(*sums, F.expr(f"{moved} AS _moved")).where("_moved")

@@ -27,8 +27,9 @@ class BatchLog:
         self.spark = spark
         self.path = path
         self.schema = StructType([*columns, *schema("batch")])
-        # For each micro-batch, a position that none of its rows exceeds. Filled when it is first needed.
+        # For each micro-batch up to ``_known_through``, a position that none of its rows exceeds.
         self._highest_seq: dict[int, int] = {}
+        self._known_through = INITIAL_LOAD
 
     def folder(self, batch: int) -> str:
         return f"{self.path}/batch-{batch:010d}"
@@ -49,7 +50,9 @@ class BatchLog:
         return self.last_batch() + 1
 
     def publish(self, batch: int, rows: DataFrame) -> None:
-        files.publish(rows.withColumn("batch", F.lit(batch)).to(self.schema), self.folder(batch))
+        """Store the log's columns of ``rows``. Other columns are dropped; a missing one is an error."""
+        stored = rows.selectExpr(*self.schema.fieldNames()[:-1], f"{batch} AS batch")
+        files.publish(stored.to(self.schema), self.folder(batch))
 
     def publish_unseen(self, batch: int, rows: DataFrame) -> None:
         """Publish the rows that no earlier micro-batch holds, however long ago that was.
@@ -64,15 +67,15 @@ class BatchLog:
             if overlapping := self._batches_reaching(lowest, batch):
                 seen = self.read(overlapping).where(F.col("seq").between(lowest, highest))
                 rows = null_safe_join(rows, seen, identity(seen), "left_anti")
-            self._highest_seq[batch] = highest
+            self._highest_seq[batch], self._known_through = highest, batch
         self.publish(batch, rows)
 
     def _batches_reaching(self, seq: int, before: int) -> list[int]:
         """The earlier micro-batches that may hold ``seq`` or a higher one. For a feed in order there are none."""
-        if not self._highest_seq:
-            stored = [batch for batch in self.batches() if batch > INITIAL_LOAD]
-            reached = self.read(stored).where(F.col("seq") >= seq).groupBy("batch").max("seq")
-            self._highest_seq = dict.fromkeys(stored, seq - 1) | dict(reached.collect())
+        unknown = [batch for batch in range(self._known_through + 1, before) if self.has(batch)]
+        if unknown:
+            reached = self.read(unknown).where(F.col("seq") >= seq).groupBy("batch").max("seq")
+            self._highest_seq |= dict.fromkeys(unknown, seq - 1) | dict(reached.collect())
         reaching = [batch for batch, highest in self._highest_seq.items() if batch < before and highest >= seq]
         return [batch for batch in reaching if self.has(batch)]
 

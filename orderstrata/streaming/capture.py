@@ -9,7 +9,6 @@ from orderstrata.operators.changelog import ChangingTable, is_delete, without_re
 from orderstrata.plans import envelopes
 from orderstrata.schemas import TableSpec, schema
 from orderstrata.session import cached, side_by_side
-from orderstrata.sources import files
 from orderstrata.sources.keyed_table import KeyedTable
 from orderstrata.sources.logs import INITIAL_LOAD, BatchLog, RecordLog
 from orderstrata.streaming.job import SnapshotJob, StreamJob
@@ -50,9 +49,8 @@ class EnvelopeSplitJob(StreamJob):
 
     def live_table(self, table: str) -> ChangingTable:
         """One of the logs as the input of other streaming jobs. Its snapshot rows come as changes."""
-        spec = envelopes.CAPTURED_TABLES[table]
-        no_rows = files.read_parquet(self.spark, [], spec.schema)
-        return ChangingTable(spec, no_rows, envelopes.flat_changes(self.logs[table].stream()))
+        changes = envelopes.flat_changes(self.logs[table].stream())
+        return ChangingTable.without_snapshot(envelopes.CAPTURED_TABLES[table], changes)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         with cached(envelopes.route_envelopes(without_repeats(rows))) as routed:

@@ -1,5 +1,6 @@
 """Whole warehouses: streaming jobs that feed one another, started and stopped as one."""
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from datetime import datetime
@@ -32,6 +33,7 @@ class Chain(ABC):
     """Stages under one ``root`` folder.
 
     A chain resumes the newest run in that folder. With ``fresh`` it stops that run and begins a new one beside it.
+    Stages that are running in this session are joined and not started again.
     """
 
     def __init__(self, spark: SparkSession, root: str, fresh: bool):
@@ -78,8 +80,11 @@ class Chain(ABC):
     def wait(self) -> None:
         """Block until a stage of a started chain ends, stop the others, and raise its error if it had one."""
         try:
-            while self._queries and not any(query.awaitTermination(1) for query in self._queries):
-                pass
+            while self._queries and all(query.isActive for query in self._queries):
+                time.sleep(1)
+            for query in self._queries:
+                if error := query.exception():
+                    raise error
         finally:
             self.stop()
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderstrata.operators.changelog import ChangingTable
+from orderstrata.operators.unions import union_all
 from orderstrata.sources import files
 from orderstrata.sources.logs import CHECKPOINT_FOLDER, INITIAL_LOAD
 
@@ -85,4 +86,4 @@ class SnapshotJob(StreamJob):
 def with_heartbeat(stream: DataFrame) -> DataFrame:
     """The same rows, but with a micro-batch at every trigger, so that a job can act on time alone."""
     beats = stream.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return stream.unionByName(beats.where("value < 0").select(), allowMissingColumns=True)
+    return union_all(stream, beats.where("value < 0").select())

@@ -58,7 +58,8 @@ class OrderLakeJob(SnapshotJob):
                 self._write_ranked(batch, changed, unchanged=self.table.read(batch - 1))
             else:
                 with (
-                    self.table.search(by_values(self._touched_dates(batch, changed)), batch - 1) as same_dates,
+                    cached(self._touched_dates(batch, changed)) as dates,
+                    self.table.search(by_values(dates), batch - 1) as same_dates,
                     cached(same_dates.join(changed, "order_id", "left_anti")) as unchanged,
                 ):
                     self._write_ranked(batch, changed, unchanged)

@@ -20,7 +20,7 @@ from orderstrata.operators.unions import tagged_union, union_all
 from orderstrata.plans.detail import clean_orders
 from orderstrata.plans.wide import wide_orders
 from orderstrata.schemas import CLEAN_ORDERS, ORDERS, RECORDS, USERS, WIDE_ORDERS, TableSpec
-from orderstrata.session import side_by_side
+from orderstrata.session import cached, side_by_side
 from orderstrata.sources.keyed_table import KeyedTable
 from orderstrata.sources.logs import BatchLog, RecordLog, own_values
 from orderstrata.streaming.detail import read_foreign_values
@@ -55,8 +55,10 @@ class JoinSides:
         changed_orders = self.orders.written(batch)
         changed_users = self.users.written(batch).select("user_id")
         buyers = self.users.lookup(by_values(changed_orders.select("user_id").union(changed_users).distinct()), batch)
-        with self.orders.search(by_values(changed_users), batch - 1) as of_changed_users:
-            unchanged = of_changed_users.join(changed_orders, "order_id", "left_anti")
+        with (
+            self.orders.search(by_values(changed_users), batch - 1) as of_changed_users,
+            cached(of_changed_users.join(changed_orders, "order_id", "left_anti")) as unchanged,
+        ):
             yield changed_orders.where("NOT is_deleted").drop("is_deleted").unionByName(unchanged), buyers
 
 

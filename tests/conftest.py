@@ -20,6 +20,7 @@ def crashable_writes():
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # Tests plan many small queries, for which the quick compiler and a large code cache are fastest.

@@ -132,13 +132,13 @@ def test_a_batch_job_may_not_write_to_the_table_of_a_stream(table):
         table.log.next_batch()
 
 
-@pytest.mark.parametrize("restarted", [False, True])
-def test_a_log_drops_repeats_from_any_earlier_batch(spark, tmp_path, restarted):
-    log = BatchLog(spark, str(tmp_path), schema("seq"))
-    for batch, (start, end) in enumerate([(1, 4), (10, 12), (0, 0), (3, 11), (9, 10)], start=1):
-        log = BatchLog(spark, log.path, schema("seq")) if restarted else log
-        log.publish_unseen(batch, spark.range(start, end).toDF("seq"))
-    assert sorted(row.seq for row in log.read().collect()) == list(range(1, 12))
+@pytest.mark.parametrize("writers", ["aaaaa", "abcde", "aabba"], ids=["one run", "restarts", "taking turns"])
+def test_a_log_drops_repeats_from_any_earlier_batch(spark, tmp_path, writers):
+    logs = {writer: BatchLog(spark, str(tmp_path), schema("seq")) for writer in writers}
+    deliveries = [(1, 4), (10, 12), (0, 0), (3, 15), (9, 14)]
+    for batch, (writer, (start, end)) in enumerate(zip(writers, deliveries), start=1):
+        logs[writer].publish_unseen(batch, spark.range(start, end).toDF("seq"))
+    assert sorted(row.seq for row in logs["a"].read().collect()) == list(range(1, 15))
 
 
 def test_snapshot_records_are_no_repeats_of_each_other(spark, tmp_path):

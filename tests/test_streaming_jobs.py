@@ -5,9 +5,10 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
-from orderstrata.queries import lake, validation
+from orderstrata.queries import lake, serving_chain, validation
+from orderstrata.sources.files import MAX_BATCH_BYTES_SETTING
 from orderstrata.sources.shop import Shop
 from orderstrata.streaming.capture import EnvelopeSplitJob
 from orderstrata.streaming.chains import MetricsChain, ServingChain
@@ -17,7 +18,7 @@ from orderstrata.streaming.patterns import OverdueJob
 from orderstrata.streaming.serving import ServingJob
 from orderstrata.streaming.wide import WideLogJob
 from tests.awkward_shop import AwkwardShop, write_shop, write_table
-from tests.helpers import assert_matches_sql, rows_of
+from tests.helpers import assert_matches_sql, rows_of, setting
 from tests.seed_shop import MORNING, NOON, ORDERS, USERS, change, order, user
 
 
@@ -55,6 +56,23 @@ def test_a_running_chain_follows_an_order_and_is_never_started_twice(spark, tmp_
         chain.stop()
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path):
+    shop, folder = AwkwardShop(seed=7), tmp_path / "shop"
+    for part in range(3):
+        shop.deliver(folder, part, 3)
+    with setting(spark, MAX_BATCH_BYTES_SETTING, "1"):
+        served = serving_chain.cdc_to_serving_chain(spark, str(folder), str(tmp_path / "root"))
+    assert_matches_sql(served, "cdc_to_serving_chain", folder)
+    chain = ServingChain(spark, str(tmp_path / "root"))
+    assert all(len(log.batches()) >= 4 for log in chain.layers().values())
+    assert_matches_sql(chain.raw_orders.log.history(), "cdc_orders_to_ods", folder)
+
+
+def test_a_missing_input_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="order_topic"):
+        Shop(spark, str(tmp_path)).stream("order_topic")
+
+
 def test_a_failing_stage_stops_the_whole_chain(spark, tmp_path):
     folder = write_shop(tmp_path / "shop")
     (folder / "user_topic.parquet" / "damaged.parquet").write_text("not a Parquet file")
