@@ -36,10 +36,9 @@ def deliver_and_time(
     def deliver(feed: str) -> None:
         inboxes[feed].publish(inboxes[feed].next_batch(), tables[feed].changes)
 
-    chain = ServingChain(spark, path)
-    chain.start(*[replace(table, changes=inboxes[feed].stream()) for feed, table in tables.items()], interval)
+    live = [replace(table, changes=inboxes[feed].stream()) for feed, table in tables.items()]
+    chain = ServingChain(spark, path).run(*live).start(*live, interval)
     try:
-        chain.drain()
         side_by_side(spark, *[partial(deliver, feed) for feed in tables])
         chain.drain()
     finally:
