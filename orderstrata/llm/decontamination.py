@@ -169,7 +169,8 @@ def _spelled_out(windows: DataFrame) -> DataFrame:
 
 def _alignments(matches: DataFrame) -> DataFrame:
     """Gather the matches of each diagonal. A diagonal is no longer than its item, which bounds what is collected."""
-    fillings = "zip_with(slots, item.slots, (own, its) -> struct(position + own.place, own.value AS own, its.value AS its))"
+    filling = "struct(position + own.place, own.value AS own, its.value AS its)"
+    fillings = f"zip_with(slots, item.slots, (own, its) -> {filling})"
     aligned = matches.groupBy(
         "doc_id", "text_hash", "item.item_id", F.expr("position - item.position"), F.expr("IF(common, position, -1)")
     ).agg(

@@ -210,7 +210,7 @@ def _suspicious(codes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
 
 
 def _stretches(codes: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each stretch to decode: where the letters before it start, its start, its end, and where those after it end."""
+    """For each stretch: where the letters before it start, its own start and end, and where those after it end."""
     at = _suspicious(codes, kinds)
     before, after = at.copy(), at + 1
     for _ in range(HISTORY):

@@ -25,7 +25,7 @@ _MATRIX_COLUMNS = 2_048
 class ShingleSets:
     """The distinct shingles of each text, with A-Z in lower case. A text with too few words is one shingle.
 
-    ``names`` has the shingles of all texts by ``offsets``. Within this object, names are equal exactly if the words are.
+    ``names`` has the shingles of all texts by ``offsets``. Within this object, equal names mean equal words.
     """
 
     def __init__(self, texts: pa.Array, size: int):
@@ -76,7 +76,7 @@ class ShingleSets:
 class MinMaxHash:
     """Signatures of ``bands * band_values`` values from half as many permutations.
 
-    With the defaults, two sets of similarity 0.8 share no band once in eight million times, and at 0.85 once in 10 ** 10.
+    With the defaults, two sets of similarity 0.8 share no band once in eight million times; at 0.85, once in 10 ** 10.
     """
 
     bands: int = 40

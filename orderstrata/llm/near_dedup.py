@@ -43,7 +43,7 @@ class NearDuplicates:
     block_load: int = 100_000
 
     def classes(self, docs: DataFrame) -> DataFrame:
-        """One row per ``doc_id``: ``n_shingles``, ``component_id`` (the smallest id it reaches) and whether it is ``kept``.
+        """One row per ``doc_id``: ``n_shingles``, ``component_id`` (the smallest id that it reaches) and ``kept``.
 
         A text that is null or has no words is linked with nothing. Rows without an id are left out. Of rows that share
         an id, the text with the smallest SHA-256 stands for all.
@@ -65,7 +65,8 @@ class NearDuplicates:
             rows = null_safe_join(signed.drop("buckets"), originals, ["digest"], "left")
             rows = with_root(rows.withColumn("original", F.coalesce("original", "doc_id")), "original", roots, "label")
             rows = with_root(rows, "label", joined_roots, "component_id")
-            return materialized(rows.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept"))
+            classes = rows.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept")
+            return materialized(classes)
 
     def keep_one_each(self, docs: DataFrame) -> DataFrame:
         """The row with the smallest id of each class, once even if it is repeated, and all rows without an id."""
@@ -184,7 +185,7 @@ def _tiles(members: DataFrame, block_load: int) -> DataFrame:
 
     The blocks of the major label come last and never meet each other, as their members are joined already.
     """
-    blocks = {"minors": F.expr(f"ceil(minor_load / {block_load})"), "majors": F.expr(f"ceil(major_load / {block_load})")}
+    blocks = {"minors": F.ceil(F.col("minor_load") / block_load), "majors": F.ceil(F.col("major_load") / block_load)}
     block = "IF(label = major, minors + pmod(xxhash64(doc_id), majors), pmod(xxhash64(doc_id), minors))"
     others = "array_remove(sequence(0, IF(label = major, minors, minors + majors) - 1), block)"
     return (

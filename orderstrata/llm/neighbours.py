@@ -2,7 +2,7 @@
 
 The tree is fitted on a bounded sample and broadcast. Every row is filed under its leaf, and neighbouring leaves are
 packed into *cells* of bounded size; a large leaf is dealt over several. A query walks the tree best bin first and is
-sent once to each cell that holds one of its leaves. A task keeps one cell in memory while that cell's queries stream by.
+sent once to each cell that holds one of its leaves. A task keeps one cell in memory while its queries stream by.
 
 How many leaves to visit is calibrated: a sample of the queries is answered exactly, and the visits are widened until
 they would have found the wanted share of those answers.
@@ -109,7 +109,7 @@ class TreeIndex:
         return self.search(queries, k, self.calibrate(queries, k, recall))
 
     def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
-        """For each ``query_id``, the ``k`` nearest other rows in its best ``visits`` leaves: ``rank``, ``vec_id``, ``score``.
+        """Each ``query_id``'s ``k`` nearest other rows in its best ``visits`` leaves: ``rank``, ``vec_id``, ``score``.
 
         The score is the distance in double precision, and ties go to the smaller id. A query visits more leaves where
         that is needed to find ``k`` rows. Visiting all ``leaves`` gives the exact answer.

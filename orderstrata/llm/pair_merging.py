@@ -21,7 +21,7 @@ _NO_MERGE = (1 << 31) - 1
 
 
 class Vocabulary:
-    """Tokens by rank, which is also their id. Its lookup tables and its cache are built in the process that uses them."""
+    """Tokens by rank, which is also their id. Lookup tables and the cache are built in the process that uses them."""
 
     def __init__(self, ranks: dict[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -64,7 +64,7 @@ class Vocabulary:
 
     @cached_property
     def _pairs(self) -> tuple[pd.Index, np.ndarray]:
-        """Every pair of ids whose bytes together are a token, and that token. The extra last entry is for all others."""
+        """Every pair of ids whose bytes together are a token, and that token. One more entry is for all others."""
         ranks = self._ranks
         merges = {
             ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
@@ -122,7 +122,8 @@ class Vocabulary:
             kept = np.flatnonzero(stays)
             tokens, ranks, first_bytes, lengths = tokens[kept], ranks[kept], first_bytes[kept], lengths[merges] - 1
         packed = final[final >= 0].tobytes()
-        return [packed[start:end] for start, end in pairwise((4 * arrays.offsets_of(final >= 0)[piece_offsets]).tolist())]
+        edges = 4 * arrays.offsets_of(final >= 0)[piece_offsets]
+        return [packed[start:end] for start, end in pairwise(edges.tolist())]
 
     def _merge_with_heap(self, piece: bytes) -> bytes:
         """The same merges in n log n. Tokens are known by their first byte, and linked to both their neighbours."""

@@ -48,9 +48,8 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxic
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
     """The shard and slot of every document, with shards of nearly equal bytes, and equal texts together."""
     placed = assign_shards(read_table(spark, data_dir, "documents"), shards, carry=F.expr("crc32(coalesce(text, ''))"))
-    return placed.selectExpr(
-        "doc_id", "size", "carried AS text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard", "tokens"
-    )
+    described = placed.selectExpr("*", "carried AS text_crc32", "'bytes' AS law", "int(NULL) AS grown_shard")
+    return described.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", "tokens")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ Segment = tuple[int, int]
 
 @dataclass
 class SegmentTree:
-    """Node 1 is the root, and node ``n`` sums up ``2n`` and ``2n + 1``. The second half are leaves, which may be empty."""
+    """Node 1 is the root, and node ``n`` sums up ``2n`` and ``2n + 1``. The second half are leaves; some are empty."""
 
     chars: list[int]
     tokens: list[int]

@@ -94,7 +94,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, crowded_above: int = 2_000
     return (
         _beside(rows, by_text, "left")
         .select(F.struct("docs.*").alias("document"), cut("docs.text", "notes.spans").alias("cut"))
-        .select(F.col("document").withField("text", F.col("cut.text")).alias("document"), "cut.n_words", "cut.n_removed")
+        .withColumn("document", F.col("document").withField("text", F.col("cut.text")))
+        .select("document", "cut.n_words", "cut.n_removed")
     )
 
 
@@ -141,7 +142,7 @@ class _Outbox:
     def route(
         self, doc_id: int, text: Callable[[int, int], bytes], start: int, windows: int, minimiser: int, crowded: bool
     ) -> Iterator[tuple[int, bytes | None, int, int]]:
-        """The ``(bucket, packed, start, windows)`` to send for a super-k-mer. ``text`` packs windows of its document."""
+        """The ``(bucket, packed, start, windows)`` to send for a super-k-mer. ``text`` packs its document's windows."""
         packed = text(start, windows)
         if self._was_sent(packed, doc_id):
             yield doc_id, None, start, windows

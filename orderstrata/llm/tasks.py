@@ -42,7 +42,9 @@ def expose_package(spark: SparkSession) -> None:
         context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> DataFrame:
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str | StructType
+) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name, as Arrow arrays, NumPy arrays or lists."""
     expose_package(rows.sparkSession)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

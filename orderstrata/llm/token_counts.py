@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderstrata.llm import text_arrays as arrays
 from orderstrata.llm.bpe import Tokenizer
@@ -50,7 +51,7 @@ class TokenCounter:
     def edit(self, index: DataFrame, edits: Column) -> DataFrame:
         """The index after each row's ``edits``, with ``n_tokens_before`` and the number of ``reencoded_chars``.
 
-        ``edits`` is an array of ``(start, length, replacement)`` in code points. They apply one after the other, each to
+        ``edits`` is an array of ``(start, length, replacement)`` in code points. They apply in turn, each to
         the text that the one before left. A range is clipped to the text, and a negative length is 0. A null length or
         replacement is empty. An edit without a start does nothing, and neither does a null array.
         """
@@ -60,7 +61,7 @@ class TokenCounter:
             for batch in in_slices(batches, "text"):
                 yield _edit(batch, vocabulary.value, leaf_chars)
 
-        rows = index.select("doc_id", "text", "n_tokens", "char_sums", "token_sums", edits.cast(EDITS_TYPE).alias("edits"))
+        rows = index.select(*StructType.fromDDL(INDEX_SCHEMA).names, edits.cast(EDITS_TYPE).alias("edits"))
         return map_batches(rows, edit_batches, f"{INDEX_SCHEMA}, n_tokens_before long, reencoded_chars long")
 
     def replay(self, index: DataFrame, log: DataFrame) -> DataFrame:
@@ -81,7 +82,8 @@ def _segments(texts: pa.Array, vocabulary: Vocabulary, leaf_chars: int) -> list[
     firm = np.flatnonzero(pretokens.firm_starts() | (positions == 0))
     heads = firm[arrays.differs_from_previous(positions[firm] // leaf_chars) | (positions[firm] == 0)]
     edges = np.append(heads, len(rows))
-    chars, tokens = np.diff(pretokens.edges[edges]), np.diff(arrays.offsets_of(vocabulary.count(pretokens.pieces))[edges])
+    token_offsets = arrays.offsets_of(vocabulary.count(pretokens.pieces))
+    chars, tokens = np.diff(pretokens.edges[edges]), np.diff(token_offsets[edges])
     segments = list(zip(chars.tolist(), tokens.tolist(), strict=True))
     return [segments[start:end] for start, end in pairwise(np.searchsorted(heads, pretokens.offsets).tolist())]
 
@@ -140,7 +142,8 @@ def _edit(batch: pa.RecordBatch, vocabulary: Vocabulary, leaf_chars: int) -> Col
             drafts[-1].replace(**edit)
 
     regions = [draft.stale_regions() for draft in drafts]
-    encoded = iter(_segments(pa.array([text for each in regions for text in each], pa.string()), vocabulary, leaf_chars))
+    all_regions = pa.array([text for each in regions for text in each], pa.string())
+    encoded = iter(_segments(all_regions, vocabulary, leaf_chars))
     for draft in drafts:
         draft.settle(encoded)
     return _tree_columns([draft.tree for draft in drafts]) | {

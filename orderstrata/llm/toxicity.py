@@ -42,7 +42,7 @@ MIN_STRENGTH = 0.01
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``cues`` are words, or stems that end in ``-``, with their ``strengths``. ``leak`` is the score without any cue."""
+    """``cues`` are words, or stems that end in ``-``, with their ``strengths``. ``leak`` is the score without any."""
 
     deobfuscator: Broadcast
     cues: pa.Array
@@ -157,7 +157,7 @@ def _noisy_or(rows: np.ndarray, strengths: np.ndarray, leak: float, count: int)
 
 
 def _fit_noisy_or(present: pa.Array, texts: np.ndarray, total: int) -> tuple[np.ndarray, float]:
-    """Expectation maximisation. It needs the cues ``present`` in each toxic text, but of clean texts only the counts."""
+    """Expectation maximisation. It needs the cues ``present`` in each toxic text, but of clean texts only counts."""
     rows, cues = arrays.owners(arrays.list_offsets(present)), present.flatten().to_numpy().astype(np.int64)
     strengths, leak = np.full(len(texts), MIN_STRENGTH), len(present) / (total + PRIOR_CLEAN_TEXTS)
     for _ in range(EM_STEPS):

@@ -85,7 +85,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 def _winning_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The ``rule`` and ``verdict`` of each ``url`` that has one.
 
-    A URL is looked up once per host suffix and length of rule path, so a host with many rules costs no more joined rows.
+    A URL is looked up once per host suffix and length of rule path, so it never meets all the rules of its host.
     """
     rules = rules.select("verdict", "host", "path").where("verdict IN ('allow', 'block') AND host <> ''").dropna()
     depth = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1

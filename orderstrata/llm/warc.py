@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstrata.llm.tasks import Batches, Columns, map_batches, scratch_tables, valid_text
+from orderstrata.llm.tasks import Batches, Columns, in_slices, map_batches, scratch_tables, valid_text
 from orderstrata.llm.warc_members import Archive, Member, compress_record, content_length, head_of, split_message
 from orderstrata.operators.joins import null_safe_join
 
@@ -84,7 +84,7 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 4 << 20)
     Files are cut into ranges of ``split_bytes``. A task scans its range for the gzip magic, validates a candidate by
     decoding it, and owns the records that start in the range. The result is the same for every ``split_bytes``.
 
-    ``headers`` are the WARC fields by lower-case name. ``payload`` is the block after any HTTP head, as it was sent. For
+    ``headers`` are the WARC fields by lower-case name. ``payload`` is the block after any HTTP head, undecoded. For
     a revisit it is null, and ``payload_bytes`` is the length that its HTTP head declares. Bytes that are no readable
     record give a row of the type ``damaged``, and reading goes on behind them. Empty files and folders give no rows.
     """
@@ -107,7 +107,7 @@ def _locate(location: str) -> tuple[fs.FileSystem, str]:
 
 
 def _write_file(batches: Batches, folder: str, date: str, level: int) -> Iterator[Columns]:
-    rows = (row for batch in batches for start in range(0, len(batch), 256) for row in batch.slice(start, 256).to_pylist())
+    rows = (row for batch in in_slices(batches, "payload") for row in batch.to_pylist())
     first = next(rows, None)
     if first is None:
         return
@@ -166,7 +166,9 @@ def _content(member: Member) -> tuple:
         return DAMAGED, None, None, None, None, None
     is_http = headers.get("content-type", "").startswith("application/http")
     http_fields, payload = split_message(member.block) if is_http else ({}, member.block)
-    payload, size = (None, content_length(http_fields)) if headers["warc-type"] == "revisit" else (payload, len(payload))
+    size = len(payload)
+    if headers["warc-type"] == "revisit":
+        payload, size = None, content_length(http_fields)
     return headers["warc-type"], headers.get("warc-target-uri"), headers, payload, size, _declared_sha1(headers)
 
 

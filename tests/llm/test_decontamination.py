@@ -16,7 +16,8 @@ NUMBERS = "continue 2 3 5 7 11 13 17 19 23 29 31 37"
 
 @pytest.fixture(scope="module")
 def decontaminator(spark):
-    items = [(1, QUESTION), (1, QUESTION), (2, SHORT), (3, NUMBERS), (4, "yes or no"), (5, None), (None, prose(20, "item"))]
+    items = [(1, QUESTION), (1, QUESTION), (2, SHORT), (3, NUMBERS), (4, "yes or no"), (5, None)]
+    items.append((None, prose(20, "item")))
     return Decontaminator(with_clashing_columns(table(spark, items, ITEMS)))
 
 
@@ -41,7 +42,7 @@ def test_rewritten_questions_are_caught_and_look_alikes_are_not(spark, decontami
     }
     docs = documents(spark, [(number, f"{prose(30, 1)} {text} {prose(30, 2)}") for number, text in enumerate(expected)])
     report = sorted(decontaminator.report(docs).collect())
-    assert {text: (row.contaminated, row.reparameterised) for text, row in zip(expected, report, strict=True)} == expected
+    assert dict(zip(expected, ((row.contaminated, row.reparameterised) for row in report), strict=True)) == expected
 
 
 def test_a_leak_is_located_at_the_very_end_of_a_long_text(spark, decontaminator):

@@ -12,7 +12,7 @@ from tests.llm.corpus import documents, prose, sql_rows, with_clashing_columns,
 
 
 def brute_force(texts: dict[int, str], size: int) -> dict[int, int]:
-    sets = {key: set(zip(*(text.split()[shift:] for shift in range(size)), strict=False)) for key, text in texts.items()}
+    sets = {key: set(zip(*(text.split()[at:] for at in range(size)), strict=False)) for key, text in texts.items()}
     links = [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     root = {key: key for key in texts}
     while any(root[a] != root[b] for a, b in links):
@@ -56,7 +56,8 @@ def test_odd_rows(spark):
     expected = [(key, size, root, key == root) for key, (size, root) in enumerate(zip(sizes, roots, strict=True), 1)]
     assert sorted(NearDuplicates().classes(docs).collect()) == expected
     kept = NearDuplicates().keep_one_each(docs)
-    assert kept.columns == docs.columns and sorted(row.doc_id or 0 for row in kept.collect()) == [*range(6), 7, 8, 9, 10]
+    assert kept.columns == docs.columns
+    assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 2, 3, 4, 5, 7, 8, 9, 10]
 
 
 def test_an_empty_table_has_no_classes(spark):

@@ -56,7 +56,8 @@ def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 1.0, 1.0]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [4.0, 4.0]), (1, [9.0, 9.0]), (2, [1.0, 0.0]), (None, [1.0, 0.0])]
     vectors = table(spark, [*rows, *((100 * number, vector) for number, vector in enumerate(unusable, 1))], VECTORS)
-    assert sorted(TreeIndex(vectors).nearest(vectors.where("vec_id % 100 = 0")).collect()) == [(0, 1, 2, 0), (0, 2, 1, 5)]
+    found = TreeIndex(vectors).nearest(vectors.where("vec_id % 100 = 0")).collect()
+    assert sorted(found) == [(0, 1, 2, 0), (0, 2, 1, 5)]
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
@@ -69,4 +70,5 @@ def test_recall_on_the_sample_embeddings(spark, data_root):
     points = np.stack(stored.embedding).astype(float)
     found = nearest_embeddings(spark, str(data_root / "sf0.1")).collect()
     assert recall(found, exact(points, range(0, len(points), 100), 10)) >= 0.95 and len(found) == len(points) / 10
-    assert all(row.score == pytest.approx(np.linalg.norm(points[row.query_id] - points[row.vec_id]), 1e-14) for row in found)
+    distances = [np.linalg.norm(points[row.query_id] - points[row.vec_id]) for row in found]
+    assert [row.score for row in found] == pytest.approx(distances, rel=1e-14)

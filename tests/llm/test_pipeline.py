@@ -27,7 +27,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         108: prose(100_000, "long"),
         None: "no id",
     }
-    docs = with_clashing_columns(documents(spark, [*texts.items(), (2, texts[2])])).withColumn("n_chars", F.length("text"))
+    docs = documents(spark, [*texts.items(), (2, texts[2])])
+    docs = with_clashing_columns(docs).withColumn("n_chars", F.length("text"))
     write_tables(spark, tmp_path, docs, [(key, int(key % 5 == 0)) for key in range(100)], [(1, item)])
 
     left, schema = set(texts), docs.dtypes

@@ -22,7 +22,7 @@ def kept_words(texts: dict[int, str], window: int) -> dict[int, list[str]]:
     return kept
 
 
-@pytest.mark.parametrize(("window", "crowded_above", "batch_rows"), [(1, 5, 50), (7, 10_000, 7), (7, 2, 50), (50, 3, 9)])
+@pytest.mark.parametrize("window, crowded_above, batch_rows", [(1, 5, 50), (7, 10_000, 7), (7, 2, 50), (50, 3, 9)])
 def test_it_equals_brute_force_on_every_route(spark, window, crowded_above, batch_rows):
     draw = random.Random(window)
     passages = [prose(draw.randint(3, 2 * window + 3), number) for number in range(6)] + ["a " * 70, "a b " * 40]
@@ -30,7 +30,7 @@ def test_it_equals_brute_force_on_every_route(spark, window, crowded_above, batc
     def part() -> str:
         return draw.choice([draw.choice(passages), prose(3, draw.random()), " ".join(draw.choices("ab", k=9))])
 
-    texts = {doc_id: "\n".join(part() for _ in range(draw.randint(0, 6))) for doc_id in draw.sample(range(-99, 999), 150)}
+    texts = {key: "\n".join(part() for _ in range(draw.randint(0, 6))) for key in draw.sample(range(-99, 999), 150)}
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows)):
         rows = remove_repeats(documents(spark, texts.items()), window, crowded_above).collect()
     assert {row.document.doc_id: WORD.findall(row.document.text) for row in rows} == kept_words(texts, window)

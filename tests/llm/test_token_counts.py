@@ -24,7 +24,7 @@ def count(text: str) -> int:
 def assert_exact(index, texts: dict[int, str]) -> None:
     """Every leaf counts its own part of the text, and every other node is the sum of its children."""
     rows = index.collect()
-    assert {row.doc_id: (row.text, row.n_tokens) for row in rows} == {key: (text, count(text)) for key, text in texts.items()}
+    assert {row.doc_id: row.text for row in rows} == texts and all(row.n_tokens == count(row.text) for row in rows)
     for row in rows:
         leaves, start = len(row.char_sums) // 2, 0
         for sums in (row.char_sums, row.token_sums):
@@ -63,9 +63,11 @@ def test_a_small_edit_of_a_long_text_encodes_little(spark, tokenizer):
 
 def test_odd_rows_and_edits(spark, tokenizer):
     counter = TokenCounter(tokenizer)
-    docs = with_clashing_columns(documents(spark, [(1, None), (2, "abc"), (2, "abc"), (3, "abc"), (None, "kept"), (4, "")]))
+    rows = [(1, None), (2, "abc"), (2, "abc"), (3, "abc"), (None, "kept"), (4, "")]
+    docs = with_clashing_columns(documents(spark, rows))
     log = [(1, 1, 5, 5, "new"), (2, 1, -2, 3, None), (2, 2, 99, None, "!"), (3, 1, None, 1, "x"), (3, None, 1, -1, "-")]
-    edited = counter.replay(counter.index(docs), table(spark, [*log, (9, 1, 0, 0, "x"), (None, 1, 0, 9, "")], LOG)).collect()
+    log += [(9, 1, 0, 0, "x"), (None, 1, 0, 9, "")]
+    edited = counter.replay(counter.index(docs), table(spark, log, LOG)).collect()
     assert sorted(row.text for row in edited) == ["", "a-bc", "bc!", "bc!", "kept", "new"]
     assert all(row.n_tokens == count(row.text) for row in edited)
     assert counter.replay(counter.index(docs.limit(0)), table(spark, log, LOG)).collect() == []

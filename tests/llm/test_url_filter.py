@@ -67,7 +67,8 @@ def test_a_block_reaches_aliases_unless_a_rule_allows_them(spark):
     ]
     hops = [("http://logged.org/1", "http://hop.org/"), ("http://hop.org/", "http://short.org/1"), (None, "http://a.b")]
     redirects = table(spark, hops, "source string, target string")
-    judged = {row[0]: row for row in judge_urls(table(spark, rows, PAGES), rule_table(spark, URL_RULES), redirects).collect()}
+    verdicts = judge_urls(table(spark, rows, PAGES), rule_table(spark, URL_RULES), redirects)
+    judged = {row.page_id: row for row in verdicts.collect()}
     assert sorted(page for page, row in judged.items() if row.verdict == "block") == [1, 2, 3, 4, 5, 8, 10]
     assert (judged[4].rule, judged[4].inherited_from) == (None, "http://bad.net/es/1")
     assert judged[7].inherited_from == "http://good.com/2" and judged[5].inherited_from is None

@@ -1,6 +1,7 @@
 import gzip
 import random
 from datetime import datetime
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -20,14 +21,15 @@ def record(block: bytes, level: int = 6) -> bytes:
 
 def read_in_ranges(data: bytes, size: int) -> list:
     archive = Archive(pa.BufferReader(data))
-    return [member for start in range(0, len(data), size) for member in archive.members(start, min(start + size, len(data)))]
+    edges = [*range(0, len(data), size), len(data)]
+    return [member for start, end in pairwise(edges) for member in archive.members(start, end)]
 
 
 @pytest.mark.parametrize("size", [997, 8_192, 70_001, 10**9])
 def test_every_split_finds_each_record_once_and_none_inside_a_payload(size):
     draw = random.Random(1)
     inner = b"".join(record(draw.randbytes(9_000)) for _ in range(20))
-    blocks = [b"", GZIP_MAGIC * 50, inner, gzip.compress(b"no record"), record(b"inner"), draw.randbytes(80_000), b"end"]
+    blocks = [b"", GZIP_MAGIC * 50, inner, gzip.compress(b"plain"), record(b"inner"), draw.randbytes(80_000), b"end"]
     members = read_in_ranges(b"".join(record(block, level=0) for block in blocks), size)
     assert [member.block for member in members] == blocks
 
@@ -56,7 +58,7 @@ def test_odd_pages_come_back_whatever_the_split(spark, tmp_path):
     ]
     folder = str(tmp_path / "with space")
     warc.write_archives(with_clashing_columns(table(spark, rows, PAGES)), folder, CAPTURED_AT)
-    whole, split = (warc.read_archives(spark, folder, size).orderBy("file", "offset").collect() for size in (10**9, 5_000))
+    whole, split = (warc.read_archives(spark, folder, size).sort("file", "offset").collect() for size in (10**9, 5_000))
     assert whole == split
     assert {row.url: (row.record_type, row.payload, row.payload_bytes) for row in whole} == {
         "http://a/%0D%0AWARC-Type:%20revisit": ("revisit", None, 1_000),
@@ -65,7 +67,7 @@ def test_odd_pages_come_back_whatever_the_split(spark, tmp_path):
     }
     headers = {row.url: row.headers for row in whole}
     assert headers["http://a/"]["warc-refers-to"] == headers["http://é/"]["warc-record-id"]
-    assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1") for file in (tmp_path / "with space").iterdir())
+    assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1") for file in tmp_path.glob("*/*"))
     with pytest.raises(FileExistsError):
         warc.write_archives(table(spark, rows, PAGES), folder, CAPTURED_AT)
 
