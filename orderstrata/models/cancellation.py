@@ -74,7 +74,7 @@ def score(orders: DataFrame, path: str) -> DataFrame:
 def quality(scored: DataFrame) -> DataFrame:
     """One row that says how well the risk of labelled orders is calibrated and how well it ranks them."""
     labelled = scored.selectExpr("risk", "double(cancelled) AS label")
-    area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
+    area = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(labelled)
     return labelled.selectExpr(
         "count(*) AS orders",
         "avg(label) AS cancellation_rate",

@@ -1,41 +1,45 @@
 """A forecast of daily orders per category: a weekly pattern times a damped trend.
 
 Sale days are several times busier than other days and say nothing about the next week. The weekly pattern is
-therefore taken from medians, and days far from the usual level are left out of the trend.
+therefore taken from medians, and days far from the usual level are left out of the trend. Every earlier day counts,
+with a weight that halves as it ages.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstrata.functions import rules
+from orderstrata.session import materialized
 
 HORIZON_DAYS = 7
-HISTORY_WEEKS = 4
+BASELINE_DAYS = 28
+HALF_LIFE_DAYS = 14.0
 USUAL_DAY_TOLERANCE = 0.5
 TREND_DAMPING = 0.5
 
 _CATEGORY = "product_category_code"
 
 
-def days_used(start: date) -> tuple[date, date]:
-    """The first day that ``backtest`` learns from and the last day that it forecasts."""
-    return start - timedelta(weeks=HISTORY_WEEKS), start + timedelta(days=HORIZON_DAYS - 1)
+def backtest(orders: DataFrame, start: date, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
+    """Forecast the week from ``start`` from all days before it, beside the actual counts and a plain baseline.
 
-
-def backtest(orders: DataFrame, start: date) -> DataFrame:
-    """Forecast the week from ``start`` from the weeks before it, beside the actual counts and a plain baseline.
-
-    The baseline is the mean of the same weekday in those weeks. After the count per day, there is one row per day
-    and category, so all windows are small.
+    The baseline is the mean of the same weekday in the last four weeks. After the count per day, there is one row per
+    day and category, so all windows are bounded by the calendar.
     """
     days = _daily_counts(orders, start).withColumns(
-        {"weekday": F.expr("pmod(day, 7)"), "past": F.expr("IF(day < 0, actual_orders, NULL)")}
+        {
+            "weekday": F.expr("pmod(day, 7)"),
+            "past": F.expr("IF(day < 0, actual_orders, NULL)"),
+            # Weighted percentiles need whole numbers. Rounding up leaves even the oldest day a weight.
+            "weight": F.expr(f"greatest(ceil(1e9 * pow(2, least(day, 0) / {half_life_days}D)), 1)"),
+        }
     )
+    recent = F.expr(f"IF(day >= -{BASELINE_DAYS}, past, NULL)")
     return (
         _with_trend(_with_weekly_pattern(days))
-        .withColumn("baseline_orders", F.avg("past").over(Window.partitionBy(_CATEGORY, "weekday")))
+        .withColumn("baseline_orders", F.avg(recent).over(Window.partitionBy(_CATEGORY, "weekday")))
         .where("day >= 0")
         .selectExpr(
             f"string(date_add(DATE '{start}', day)) AS forecast_date",
@@ -50,38 +54,42 @@ def backtest(orders: DataFrame, start: date) -> DataFrame:
 def _with_weekly_pattern(days: DataFrame) -> DataFrame:
     """How busy each weekday usually is; never 0. All categories share it, which steadies it for the small ones."""
     whole_shop = days.withColumn("past_of_shop", F.sum("past").over(Window.partitionBy("weekday", "day")))
-    return whole_shop.withColumn("pattern", F.median("past_of_shop").over(Window.partitionBy("weekday")) + 1)
+    return whole_shop.withColumn("pattern", _median("past_of_shop").over(Window.partitionBy("weekday")) + 1)
+
+
+def _median(column: str) -> Column:
+    return F.percentile(column, 0.5, F.col("weight"))
 
 
 def _with_trend(days: DataFrame) -> DataFrame:
-    """A damped straight line through a category's usual past days, after taking out the weekly pattern."""
+    """A damped least-squares line through a category's usual past days, after taking out the weekly pattern."""
     category = Window.partitionBy(_CATEGORY)
+
+    def mean(value: str) -> Column:
+        return F.try_divide(F.sum(F.expr(f"usual * {value}")).over(category), F.sum("usual").over(category))
+
     is_usual = f"abs(level - median_level) <= {USUAL_DAY_TOLERANCE} * median_level"
-    mean = F.coalesce(F.avg("usual_level").over(category), "median_level")
-    slope = F.regr_slope("usual_level", "day").over(category)
-    rise = TREND_DAMPING * slope * (F.col("day") - F.regr_avgx("usual_level", "day").over(category))
+    rise = TREND_DAMPING * F.try_divide(mean("offset * level"), mean("offset * offset")) * F.col("offset")
     return (
         days.withColumn("level", F.expr("past / pattern"))
-        .withColumn("median_level", F.median("level").over(category))
-        .withColumn("usual_level", F.expr(f"IF({is_usual}, level, NULL)"))
-        .withColumn("trend", mean + F.coalesce(rise, F.lit(0)))
+        .withColumn("median_level", _median("level").over(category))
+        .withColumn("usual", F.expr(f"IF({is_usual}, double(weight), NULL)"))
+        .withColumn("offset", F.col("day") - mean("day"))
+        .withColumn("trend", F.coalesce(mean("level"), "median_level") + F.coalesce(rise, F.lit(0)))
     )
 
 
 def _daily_counts(orders: DataFrame, start: date) -> DataFrame:
-    """Orders per category and ``day``, which counts from ``start``. Days without orders are there with 0."""
-    first, last = ((bound - start).days for bound in days_used(start))
+    """Orders per category and ``day``, which counts from ``start``. From the first order on, empty days count 0."""
+    placed = orders.selectExpr(_CATEGORY, f"datediff(order_time, DATE '{start}') AS day").where(f"day < {HORIZON_DAYS}")
+    counts = materialized(placed.groupBy(_CATEGORY, "day").agg(F.count("*").alias("orders")))
     codes = [*rules.category_code.codes.values(), rules.category_code.fallback]
-    calendar = orders.sparkSession.range(first, last + 1, numPartitions=1).select(
-        F.explode(F.lit(codes)).alias(_CATEGORY), F.expr("int(id) AS day"), F.lit(0).alias("orders")
-    )
-    placed = orders.selectExpr(_CATEGORY, f"datediff(order_time, DATE '{start}') AS day", "1 AS orders")
-    return (
-        placed.where(F.col("day").between(first, last))
-        .unionByName(calendar)
-        .groupBy(_CATEGORY, "day")
-        .agg(F.sum("orders").alias("actual_orders"))
+    calendar = (
+        counts.selectExpr(f"least(min(day), -{BASELINE_DAYS}) AS first")
+        .selectExpr(f"explode(sequence(first, {HORIZON_DAYS - 1})) AS day")
+        .select(F.explode(F.lit(codes)).alias(_CATEGORY), "day", F.lit(0).alias("orders"))
     )
+    return counts.unionByName(calendar).groupBy(_CATEGORY, "day").agg(F.sum("orders").alias("actual_orders"))
 
 
 def errors(backtested: DataFrame) -> DataFrame:

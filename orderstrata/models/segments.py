@@ -12,6 +12,7 @@ from orderstrata.functions.decimals import money_sum
 
 MEASURES = ("recency_days", "order_count", "total_spend")
 SEGMENTS = 5
+MAX_STEPS = 1_000
 
 # A spread below this is rounding noise around a constant.
 _SMALLEST_SPREAD = 1e-12
@@ -64,8 +65,11 @@ def fit(activity: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
 def _centres(points: DataFrame, segments: int) -> list[list[float]]:
     """K-means can settle in a poor optimum, so it has to beat the plain split into equal bands of spend."""
-    kmeans = KMeans(k=segments, seed=0, maxIter=100, tol=2e-3)
+    # The block solver fails on fewer distinct points than segments.
+    kmeans = KMeans(k=segments, seed=0, maxIter=MAX_STEPS, tol=2e-3, solver="row")
     clusters = kmeans.fit(points.select(array_to_vector("point").alias("features")))
+    if clusters.summary.numIter >= MAX_STEPS:
+        raise RuntimeError(f"The segments had not settled after {MAX_STEPS} steps")
     axes = [F.col("point")[axis] for axis in range(len(MEASURES))]
     bands = (
         points.groupBy("band")

@@ -6,7 +6,6 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstrata.functions.rules import is_valid_order
-from orderstrata.functions.times import falls_on
 from orderstrata.jobs.exports import store_edition
 from orderstrata.models import cancellation, forecast, segments
 from orderstrata.plans import buyers
@@ -61,13 +60,16 @@ def buyer_segments(
 
 
 def daily_orders_forecast(
-    spark: SparkSession, data_dir: str, target: str | None = None, start: date = LAST_FULL_WEEK
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    start: date = LAST_FULL_WEEK,
+    half_life_days: float = forecast.HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Forecast each category's orders for the week from ``start``. ``target`` receives the forecast and its errors."""
     folder = work_folder(spark, target)
-    needed = is_valid_order() & falls_on("order_time", *forecast.days_used(start))
-    orders = Shop(spark, data_dir).orders().current(needed)
-    week = store_edition(forecast.backtest(coded_orders(orders), start), f"{folder}/forecast")
+    orders = Shop(spark, data_dir).orders().current(is_valid_order())
+    week = store_edition(forecast.backtest(coded_orders(orders), start, half_life_days), f"{folder}/forecast")
     errors = store_edition(forecast.errors(week), f"{folder}/errors")
     logger.info("Errors of the forecast from %s: %s", start, errors.collect())
     return week

@@ -10,7 +10,7 @@ from orderstrata.models import forecast
 from orderstrata.queries import buyers
 from orderstrata.sources.shop import Shop
 from tests.awkward_shop import AwkwardShop, write_shop
-from tests.helpers import assert_same_rows, groups_of
+from tests.helpers import assert_same_rows, groups_of, rows_of
 from tests.seed_shop import ORDERS, change, order, user
 
 
@@ -113,6 +113,20 @@ def test_segments_when_only_spend_varies_and_bands_are_already_best(spark, tmp_p
     assert_good_segments(buyers.buyer_segments(spark, str(write_shop(tmp_path, source_orders=orders))))
 
 
+def test_segment_measures_by_hand(spark, tmp_path):
+    orders = [
+        order(1, 1, "10.00", order_time=datetime(2024, 1, 5, 12, 0, 1)),
+        order(2, 1, "2.50", order_time=datetime(2023, 12, 1)),
+        order(3, 1, "0.00"),
+        order(4, 2, "7.00", order_time=datetime(2024, 1, 13, 12)),
+        order(5, 2, "99.00"),
+    ]
+    folder = write_shop(tmp_path, source_orders=orders, order_changes=[change(1, "d", orders[4])])
+    segments = buyers.buyer_segments(spark, str(folder))
+    measures = rows_of(segments, "user_id", "recency_days", "order_count", "total_spend")
+    assert measures == [(1, 9, 2, 12.5), (2, 2, 1, 7)]
+
+
 @pytest.mark.parametrize("orders", [[], ORDERS[:1], ORDERS])
 def test_segments_of_very_few_buyers(spark, tmp_path, orders):
     rows = buyers.buyer_segments(spark, str(write_shop(tmp_path, source_orders=orders))).collect()
@@ -140,3 +154,13 @@ def test_the_forecast_ignores_sale_days_and_never_sees_its_own_week(spark):
     assert [row.forecast_orders for row in home] == pytest.approx([20] * 5 + [30] * 2, rel=0.02)
     assert [(row.actual_orders, row.baseline_orders) for row in home[:2]] == [(999, 20), (0, 140)]
     assert all(row[2:] == (0, 0, 0) for row in week if row not in home) and len(week) == 28
+
+
+def test_the_forecast_learns_from_days_before_the_baseline(spark):
+    def forecast_after(old_count: int) -> float:
+        counts = {day: 20 if day >= -28 else old_count for day in range(-70, 0)}
+        rows = [("HOME", datetime(2024, 1, 8) + timedelta(day)) for day, count in counts.items() for _ in range(count)]
+        orders = spark.createDataFrame(rows, "product_category_code string, order_time timestamp_ntz")
+        return sum(row.forecast_orders for row in forecast.backtest(orders, date(2024, 1, 8)).collect())
+
+    assert forecast_after(20) == pytest.approx(140) != forecast_after(25)
