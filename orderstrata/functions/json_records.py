@@ -32,9 +32,13 @@ def time_from_epoch_millis(millis: str) -> str:
     return f"IF({in_range}, timestampadd(MILLISECOND, {millis}, TIMESTAMP_NTZ '1970-01-01'), NULL)"
 
 
-def only_if(json_type: str, variant: str) -> str:
-    """SQL for the value of a variant that holds a ``STRING`` or a ``BIGINT``; null if it holds anything else."""
-    return f"IF(schema_of_variant({variant}) = '{json_type}', CAST({variant} AS {json_type}), NULL)"
+def whole_number(variant: str, kind: str) -> str:
+    """SQL for a variant's whole number as ``kind``, however it is written: 2, 2.0 or 1.2E+3. Null for anything else."""
+    text = f"to_json({variant})"
+    # A number with an exponent has been parsed as a double, which is exact only below 2 ** 53.
+    floating = f"try_cast({text} AS DOUBLE)"
+    is_exact = f"schema_of_variant({variant}) = 'DOUBLE' AND {floating} % 1 = 0 AND abs({floating}) < {2**53}"
+    return f"coalesce(try_cast({text} AS {kind}), IF({is_exact}, try_cast({floating} AS {kind}), NULL))"
 
 
 @dataclass(frozen=True)
@@ -45,24 +49,27 @@ class Reading:
     conversion: str = "{value}"
 
 
-_TEXT = only_if("STRING", "{value}")
+_TEXT = "IF(schema_of_variant({value}) = 'STRING', CAST({value} AS STRING), NULL)"
+_WHOLE = Reading("variant", whole_number("{value}", "{type}"))
+_MILLIS_OF_MICROS = f"bigint(floor(CAST({whole_number('{value}', 'BIGINT')} AS DECIMAL(19)) / 1000))"
 
 # Readings by column type. Topics hold money as numbers and times as text; the row images in change envelopes
 # hold money as text and times as epoch microseconds.
 TOPIC_FORMAT = {
-    "long": Reading("bigint"),
-    "integer": Reading("int"),
+    "long": _WHOLE,
+    "integer": _WHOLE,
     "string": Reading("variant", _TEXT),
     "decimal": Reading(
         "variant", "IF(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({value} AS {type}))"
     ),
     "timestamp_ntz": Reading("string", f"IF({{value}} RLIKE r'{_TIME_TEXT}', try_cast({{value}} AS {{type}}), NULL)"),
-    "variant": Reading("variant", "IF(is_variant_null({value}), NULL, {value})"),
 }
 IMAGE_FORMAT = TOPIC_FORMAT | {
     "decimal": Reading("variant", f"IF({_TEXT} RLIKE r'{_DECIMAL_TEXT}', try_cast({{value}} AS {{type}}), NULL)"),
-    "timestamp_ntz": Reading("bigint", time_from_epoch_millis("({value} div 1000 - int({value} % 1000 < 0))")),
+    "timestamp_ntz": Reading("variant", time_from_epoch_millis(_MILLIS_OF_MICROS)),
 }
+# Takes any JSON value: a string as its content, and anything else as its JSON text.
+ANY_VALUE = {"string": Reading("string")}
 
 
 def to_record(columns: Iterable[str]) -> Column:

@@ -1,17 +1,17 @@
 """Change envelopes as a capture tool emits them: JSON with two row images, the table, an op and a commit time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from orderstrata.functions.json_records import IMAGE_FORMAT, decode, only_if, time_from_epoch_millis
+from orderstrata.functions.json_records import ANY_VALUE, IMAGE_FORMAT, decode, time_from_epoch_millis, whole_number
 from orderstrata.schemas import ORDERS, USERS, TableSpec, schema
 
 CAPTURED_TABLES = {"orders": ORDERS, "users": USERS}
 SKIPPED, REJECTED = "skipped", "rejected"
 
 # Any JSON is allowed in these fields, because an envelope that does not concern us must not count as broken.
-_ENVELOPE = StructType([StructField(name, VariantType()) for name in ("before", "after", "source", "op", "ts_ms")])
+_ENVELOPE = StructType([StructField(name, StringType()) for name in ("before", "after", "op")])
 
 
 def change_log_schema(spec: TableSpec) -> StructType:
@@ -23,6 +23,11 @@ def _deciding_image(prefix: str = "") -> str:
     return f"IF(op = 'd', {prefix}before, {prefix}after)"
 
 
+def _field(name: str, kind: str) -> Column:
+    """One field of the body, or null if it is not of that kind. Parsed alone, it is safe from the others' faults."""
+    return F.from_json("body", f"{name} {kind}")[name]
+
+
 def route_envelopes(feed: DataFrame) -> DataFrame:
     """Decode each ``body`` and decide its ``route``: a captured table, skipped or rejected.
 
@@ -30,24 +35,25 @@ def route_envelopes(feed: DataFrame) -> DataFrame:
     image is missing, unreadable or without an id; only these keep their body. Each table has its own typed images,
     such as ``orders_before``, and an unreadable image is null.
     """
-    envelopes = decode(feed, "body", _ENVELOPE, name="envelope").withColumns(
+    envelopes = decode(feed, "body", _ENVELOPE, ANY_VALUE, "envelope").withColumns(
         {
-            "source_table": F.expr(only_if("STRING", "variant_get(envelope.source, '$.table')")),
-            "op": F.expr(only_if("STRING", "envelope.op")),
-            "millis": F.expr(only_if("BIGINT", "envelope.ts_ms")),
+            "source_table": _field("source", "struct<table: string>")["table"],
+            "op": F.col("envelope.op"),
+            "ts_ms": _field("ts_ms", "variant"),
         }
     )
+    is_row_change = F.col("source_table").isin(*CAPTURED_TABLES) & F.expr("op IN ('r', 'c', 'u', 'd')")
     images = []
     for table, spec in CAPTURED_TABLES.items():
         for side in ("before", "after"):
-            text = F.expr(f"IF(source_table = '{table}', to_json(envelope.{side}), NULL)")
+            is_object = _field(side, f"struct<{spec.id}: string>").isNotNull()
+            text = F.when(is_row_change & (F.col("source_table") == table) & is_object, F.col(f"envelope.{side}"))
             images.append(f"{table}_{side}")
             envelopes = decode(envelopes.withColumn("image", text), "image", spec.schema, IMAGE_FORMAT, images[-1])
 
     has_id = " OR ".join(
         f"{_deciding_image(table + '_')}.{spec.id} IS NOT NULL" for table, spec in CAPTURED_TABLES.items()
     )
-    is_row_change = F.col("source_table").isin(*CAPTURED_TABLES) & F.expr("op IN ('r', 'c', 'u', 'd')")
     route = (
         F.when(F.expr("body IS NOT NULL AND envelope IS NULL"), REJECTED)
         .when(is_row_change, F.expr(f"IF({has_id}, source_table, '{REJECTED}')"))
@@ -57,7 +63,7 @@ def route_envelopes(feed: DataFrame) -> DataFrame:
         "seq",
         "route",
         "op",
-        f"{time_from_epoch_millis('millis')} AS change_time",
+        f"{time_from_epoch_millis(whole_number('ts_ms', 'BIGINT'))} AS change_time",
         *images,
         f"IF(route = '{REJECTED}', body, NULL) AS body",
     )

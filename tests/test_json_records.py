@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from orderstrata.functions.json_records import IMAGE_FORMAT, TOPIC_FORMAT, decode, from_record, to_record
+from orderstrata.plans.envelopes import route_envelopes
 from orderstrata.schemas import schema
 
 COLUMNS = schema("order_id quantity city total_amount order_time")
@@ -74,6 +75,31 @@ def test_row_images_hold_money_as_text_and_times_as_microseconds(spark):
     assert decoded(spark, cases, IMAGE_FORMAT) == cases
 
 
+def test_topics_and_envelopes_agree_on_whole_numbers_and_unknown_fields(spark):
+    quantities = {"2": 2, "2.0": 2, "1.2E+3": 1200, "-0.0": 0, "20e-1": 2, "2.5": None, "1e-30": None, "3e9": None}
+    unknown = '"x":1,"x":{"y":1,"y":2}'
+    objects = {f'{{"order_id":1,{unknown},"quantity":{text}}}': value for text, value in quantities.items()}
+    assert {text: row and row["quantity"] for text, row in decoded(spark, objects).items()} == objects
+
+    bodies = [f'{{"source":{{"table":"orders"}},"op":"c","ts_ms":1.0E3,"after":{text}}}' for text in objects]
+    routed = route_envelopes(spark.createDataFrame(enumerate(bodies), "seq long, body string")).orderBy("seq").collect()
+    assert [row.orders_after.quantity if row.route == "orders" else None for row in routed] == list(objects.values())
+    assert routed[0].change_time == datetime(1970, 1, 1, 0, 0, 1)
+
+
+def test_an_envelope_is_routed_before_its_images_are_judged(spark):
+    routes = {
+        '{"source":{"table":"coupons"},"op":"c","after":{"x":1,"x":2}}': "skipped",
+        '{"source":{"table":"users","x":1,"x":2},"op":"c","before":7,"after":{"user_id":1}}': "users",
+        '{"source":{"table":"users"},"op":"c","ts_ms":{"x":1,"x":2},"after":{"user_id":1}}': "users",
+        '{"source":{"table":"users"},"op":"c","after":"{\\"user_id\\":1}"}': "rejected",
+        '{"source":{"table":"users"},"op":"c","after":[{"user_id":1}]}': "rejected",
+        '{"source":"{\\"table\\":\\"users\\"}","op":"c","after":{"user_id":1}}': "skipped",
+    }
+    routed = route_envelopes(spark.createDataFrame(enumerate(routes), "seq long, body string")).orderBy("seq")
+    assert [row.route for row in routed.collect()] == list(routes.values())
+
+
 def test_records_spell_out_nulls_and_survive_a_round_trip(spark):
     row = (1, None, ' "a"\n', Decimal("7.00"), datetime(2024, 3, 10, 2, 30))
     records = spark.createDataFrame([row], COLUMNS).select(to_record(COLUMNS.fieldNames()).alias("record"))
