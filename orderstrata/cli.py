@@ -2,18 +2,27 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date, datetime, timedelta
+from functools import partial
+from pathlib import Path
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderstrata.operators.changelog import ChangingTable
 from orderstrata.queries.catalog import QUERIES
+from orderstrata.schemas import ORDERS, SERVING_ORDERS, USERS, TableSpec
 from orderstrata.session import build_session
+from orderstrata.sources import broker
+from orderstrata.sources.jdbc import JdbcTable
 from orderstrata.sources.shop import Shop
-from orderstrata.streaming.chains import MetricsChain, ServingChain
+from orderstrata.streaming.chains import MetricsChain, ServingChain, TopicServingChain
+from orderstrata.streaming.job import StreamJob
+from orderstrata.streaming.lake import LakeJob
 
 _PARSERS = {
     str: str,
@@ -58,22 +67,67 @@ def _argument_parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="new folder for the whole result as Parquet; otherwise the first rows are shown")
 
     follow = commands.add_parser("follow", help="keep a warehouse running until it fails or is interrupted")
-    follow.add_argument("chain", choices=["serving", "layered"])
-    follow.add_argument("data", help="folder of the input tables, to which new files may be added")
-    follow.add_argument("target", help="folder of the warehouse")
-    follow.add_argument("--interval", default="1 second", help="how often each stage looks for new input")
-    follow.add_argument("--fresh", action="store_true", help="begin a new run instead of resuming the last")
+    chains = follow.add_subparsers(dest="chain", required=True)
+    serving = chains.add_parser("serving", help="from snapshots and changes to the serving table")
+    topics = chains.add_parser("topics", help="from raw topics to the serving table")
+    layered = chains.add_parser("layered", help="from raw topics to summaries and metrics")
+    lake = chains.add_parser("lake", help="from snapshots and changes to the lake")
+    for chain in (serving, topics, layered, lake):
+        chain.add_argument("data", help="folder of the input tables, to which new files may be added")
+        chain.add_argument("target", help="folder of the warehouse")
+        chain.add_argument("--interval", default="1 second", help="how often to look for new input")
+        chain.add_argument("--once", action="store_true", help="end when the input that is there has been worked off")
+    for chain in (serving, topics, layered):
+        chain.add_argument("--fresh", action="store_true", help="begin a new run instead of resuming the last")
+        chain.add_argument("--mirror-servers", help="Kafka servers that get each JSON layer as a topic of its name")
+    for chain in (topics, layered):
+        chain.add_argument("--servers", help="Kafka servers to read order_topic and user_topic from, instead of files")
+    for chain in (serving, topics):
+        chain.add_argument("--serve-url", help="JDBC URL of a database to serve into, instead of the target folder")
+        chain.add_argument("--serve-table", default="serving_orders", help="the serving table in that database")
+        chain.add_argument("--login", type=Path, help="JSON file of JDBC properties, such as user and password")
+    serving.add_argument("--snapshot-url", help="JDBC URL of a database whose orders and users are the snapshots")
+    lake.add_argument("--early", action="store_true", help="start a new lake from the early tables")
+    lake.add_argument("--backfill", action="store_true", help="promote valid raw orders along with the next batch")
     return parser
 
 
-def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
-    shop = Shop(spark, args.data)
-    if args.chain == "serving":
-        chain, inputs = ServingChain, (shop.live_orders(), shop.live_users())
+def _database_table(spark: SparkSession, args: argparse.Namespace, url: str, name: str, spec: TableSpec) -> JdbcTable:
+    return JdbcTable(spark, url, name, spec, json.loads(args.login.read_text(encoding="utf-8")) if args.login else {})
+
+
+def _inputs(shop: Shop, args: argparse.Namespace) -> Sequence[DataFrame | ChangingTable]:
+    if args.chain in ("topics", "layered"):
+        return shop.topics(args.servers)
+    if args.chain == "lake" or not args.snapshot_url:
+        return shop.live_orders(), shop.live_users()
+    snapshot = partial(_database_table, shop.spark, args, args.snapshot_url)
+    return (
+        ChangingTable(ORDERS, snapshot("orders", ORDERS).read(), shop.stream("order_changes")),
+        ChangingTable(USERS, snapshot("users", USERS).read(), shop.stream("user_changes")),
+    )
+
+
+def _job(shop: Shop, args: argparse.Namespace) -> StreamJob:
+    spark = shop.spark
+    if args.chain == "lake":
+        return LakeJob(spark, args.target, early=shop.early_rows() if args.early else None, backfill=args.backfill)
+    if args.chain == "layered":
+        chain = MetricsChain(spark, args.target, fresh=args.fresh)
     else:
-        chain, inputs = MetricsChain, (shop.stream("order_topic"), shop.stream("user_topic"))
+        database = args.serve_url and _database_table(spark, args, args.serve_url, args.serve_table, SERVING_ORDERS)
+        kind = ServingChain if args.chain == "serving" else TopicServingChain
+        chain = kind(spark, args.target, fresh=args.fresh, database=database)
+    if args.mirror_servers:
+        chain.mirror = lambda layer, records: broker.send_to_topic(records, args.mirror_servers, layer)
+    return chain
+
+
+def _follow(shop: Shop, args: argparse.Namespace) -> None:
+    query = _job(shop, args).start(*_inputs(shop, args), interval=None if args.once else args.interval)
     with suppress(KeyboardInterrupt):
-        chain(spark, args.target, fresh=args.fresh).start(*inputs, args.interval).wait()
+        query.awaitTermination()
+    query.stop()
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -86,7 +140,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name}({', '.join(_settable(query))})\n    {inspect.getdoc(query).splitlines()[0]}")
     elif args.command == "follow":
-        _follow(build_session(), args)
+        _follow(Shop(build_session(), args.data), args)
     else:
         try:
             parameters = _parameters(QUERIES[args.query], args.parameters)

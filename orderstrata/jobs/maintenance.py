@@ -1,15 +1,14 @@
 """Catch-up, compaction, backfill and repair of stored tables. A stopped job leaves the earlier state readable."""
 
 from collections.abc import Sequence
-from datetime import datetime, time, timedelta
-from itertools import pairwise
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstrata.functions.rules import is_valid_order
-from orderstrata.functions.times import timestamp
-from orderstrata.operators.changelog import compact, is_delete
+from orderstrata.functions.times import falls_on, timestamp
+from orderstrata.operators.changelog import arrival_days, compact, is_delete
 from orderstrata.plans.lake import as_lake_orders, is_raw
 from orderstrata.plans.serving import corrections
 from orderstrata.sources.keyed_table import KeyedTable
@@ -19,32 +18,27 @@ ORDER_LOG_RETENTION = timedelta(days=7)
 USER_LOG_RETENTION = timedelta(days=30)
 
 
-def catch_up(table: KeyedTable, changes: DataFrame, max_batches: int) -> None:
-    """Merge changes into a table in the order of their ``arrival_time``, whole days at a time.
+def catch_up(table: KeyedTable, changes: DataFrame) -> None:
+    """Merge changes into a table, one batch for each day of ``arrival_time``, oldest first.
 
-    A backlog of more days than ``max_batches`` gets several days per batch. Every batch is committed on its own,
-    and changes that were merged before have no effect.
+    Every batch is committed on its own. A day whose changes the table has all taken or overtaken is passed over.
     """
-    first, last = changes.selectExpr("date(min(arrival_time))", "date(max(arrival_time))").first()
-    if first is None:
-        return
-    days = (last - first).days + 1
-    batches = min(days, max_batches)
-    midnight = timestamp(datetime.combine(first, time.min))
-    bounds = [midnight + timedelta(days=days * index // batches) for index in range(batches + 1)]
-    for start, end in pairwise(bounds):
-        delivered = changes.where((F.col("arrival_time") >= start) & (F.col("arrival_time") < end))
+    for day in arrival_days(table.unapplied(changes, table.last_batch())):
+        delivered = changes.where(falls_on("arrival_time", day, day))
         table.merge(table.log.next_batch(), delivered.withColumn("is_deleted", is_delete()))
 
 
-def compact_log(generations: BatchLog, keys: Sequence[str], retention: timedelta, as_of: datetime) -> DataFrame:
-    """Rewrite a stored change log with full history only for the last ``retention``.
+def compact_log(
+    generations: BatchLog, delivered: DataFrame, keys: Sequence[str], retention: timedelta, as_of: datetime
+) -> DataFrame:
+    """Rewrite a stored change log and the ``delivered`` changes with full history only for the last ``retention``.
 
-    Each batch of ``generations`` is a complete copy of the log, and readers take the last. Returns the new one, in
-    which ``is_baseline`` marks the changes that stand for their key's older history.
+    Each batch of ``generations`` is a complete copy of the log, and readers take the last. Changes that it holds
+    already may be delivered again. Returns the new log, in which ``is_baseline`` marks the changes that stand for their
+    key's older history.
     """
     cut = as_of - retention
-    generations.publish(generations.next_batch(), compact(generations.read_last(), keys, cut))
+    generations.publish(generations.next_batch(), compact(generations.read_last().unionByName(delivered), keys, cut))
     return generations.read_last().withColumn("is_baseline", F.col("change_time") < timestamp(cut))
 
 

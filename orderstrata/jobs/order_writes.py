@@ -3,45 +3,63 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstrata.plans.order_writes import ACCEPTED, completed_inserts, check_inserts, check_updates, updated_orders
+from orderstrata.operators.unions import union_all
+from orderstrata.plans.order_writes import ACCEPTED, check_inserts, check_updates, completed_inserts, updated_orders
 from orderstrata.schemas import ORDERS, schema
-from orderstrata.session import cached, side_by_side
+from orderstrata.session import cached
 from orderstrata.sources.keyed_table import KeyedTable
 from orderstrata.sources.logs import INITIAL_LOAD, BatchLog
 
+_BOOKED_ORDERS = ORDERS.plus("applied_writes")
+_VERDICT_COLUMNS = "write_id kind write_time order_id verdict payload"
+
 
 class OrderBook:
-    """An order table, with a verdict for every write that was aimed at it.
+    """An order table, with a verdict for every write that was aimed at it. A write that has a verdict is passed over.
 
-    The caller numbers each delivery of writes, from 1 upward. Applying a number again changes nothing, so a job that
-    failed halfway can simply be repeated.
+    A delivery's verdicts and the rows that result from it are stored in one step, in a journal, and the table is
+    written from there. A job that fails halfway is therefore completed by whichever job comes next.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.table = KeyedTable(spark, path, ORDERS.plus("applied_writes"))
-        self.verdicts = BatchLog(spark, f"{path}/verdicts", schema("write_id kind write_time order_id verdict payload"))
+        self.table = KeyedTable(spark, path, _BOOKED_ORDERS)
+        entries = schema(f"{_VERDICT_COLUMNS} result", result=_BOOKED_ORDERS.schema)
+        self._journal = BatchLog(spark, f"{path}/journal", entries)
 
     def load(self, orders: DataFrame) -> None:
         self.table.write(INITIAL_LOAD, orders.withColumn("applied_writes", F.lit(0)))
 
-    def insert(self, batch: int, writes: DataFrame) -> None:
-        """Add the inserts among ``writes`` that keep the key, null and length constraints."""
-        with cached(completed_inserts(writes)) as inserts:
-            checked = check_inserts(inserts, self.table.read(batch - 1))
-            accepted = checked.where(F.col("verdict") == ACCEPTED)
-            self._store(batch, checked, accepted.withColumn("applied_writes", F.lit(0)))
+    def insert(self, writes: DataFrame) -> None:
+        """Add the new inserts among ``writes`` that keep the key, null and length constraints."""
+        self._follow_journal()
+        with cached(completed_inserts(self._unjudged(writes))) as inserts:
+            checked = check_inserts(inserts, self.table.read())
+            self._store(checked, checked.where(F.col("verdict") == ACCEPTED).withColumn("applied_writes", F.lit(0)))
+
+    def update(self, writes: DataFrame) -> None:
+        """Apply the new updates among ``writes`` that hit an order and keep its constraints."""
+        self._follow_journal()
+        orders = self.table.read()
+        with cached(check_updates(self._unjudged(writes), orders)) as checked:
+            self._store(checked, updated_orders(orders, checked))
 
-    def update(self, batch: int, writes: DataFrame) -> None:
-        """Apply the updates among ``writes`` that hit an order and keep its constraints."""
-        orders = self.table.read(batch - 1)
-        with cached(check_updates(writes, orders)) as checked:
-            self._store(batch, checked, updated_orders(orders, checked))
+    def verdicts(self) -> DataFrame:
+        return self._journal.read().where("write_id IS NOT NULL").select(*_VERDICT_COLUMNS.split())
 
     def refused(self) -> DataFrame:
         """The writes that were not applied, each with its reason and its payload."""
-        return self.verdicts.read().where(F.col("verdict") != ACCEPTED)
+        return self.verdicts().where(F.col("verdict") != ACCEPTED)
 
-    def _store(self, batch: int, checked: DataFrame, rows: DataFrame) -> None:
+    def _unjudged(self, writes: DataFrame) -> DataFrame:
+        return writes.join(self.verdicts(), "write_id", "left_anti")
+
+    def _store(self, checked: DataFrame, rows: DataFrame) -> None:
         verdicts = checked.withColumn("payload", F.when(F.col("verdict") != ACCEPTED, F.col("payload")))
-        side_by_side(self.spark, lambda: self.table.write(batch, rows), lambda: self.verdicts.publish(batch, verdicts))
+        results = rows.select(F.struct(*_BOOKED_ORDERS.columns).alias("result"))
+        entries = union_all(verdicts.select(*_VERDICT_COLUMNS.split()), results)
+        self._journal.publish(self._journal.next_batch(), entries)
+        self._follow_journal()
+
+    def _follow_journal(self) -> None:
+        for batch in range(self.table.last_batch() + 1, self._journal.next_batch()):
+            self.table.write(batch, self._journal.read([batch]).where("write_id IS NULL").select("result.*"))

@@ -7,7 +7,7 @@ need not rise with ``seq``.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from orderstrata.functions.times import timestamp
 from orderstrata.operators.ordered import OrderedGroups, first_per_key, neighbour, smallest
 from orderstrata.operators.unions import no_rows
 from orderstrata.schemas import TableSpec
+from orderstrata.session import materialized
 
 
 def is_delete() -> Column:
@@ -32,6 +33,11 @@ def first_inserts(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_per_key(changes.where("op = 'c'"), keys, "seq")
 
 
+def arrival_days(changes: DataFrame) -> list[date]:
+    """The days on which any of the changes arrived, in order. The calendar bounds their number."""
+    return sorted(day for (day,) in changes.select(F.to_date("arrival_time")).distinct().collect())
+
+
 def identity(rows: DataFrame) -> list[str]:
     """The columns in which only copies agree. In a keyed log, all records of the snapshot share position 0."""
     return ["seq", "record_key"] if "record_key" in rows.columns else ["seq"]
@@ -108,6 +114,11 @@ class ChangingTable:
         keyed = self.versions().where(F.isnotnull(self.spec.id))
         return latest_by_key(keyed, self.spec.key).where(~is_delete())
 
+    def current_of_few(self, where: Column) -> DataFrame:
+        """``current`` for a condition that few keys ever satisfy, such as one date. Only their changes are shuffled."""
+        ids = materialized(self.versions().where(where).select(self.spec.id).distinct())
+        return replace(self, changes=self.changes.join(ids, self.spec.id, "left_semi")).current(where)
+
     def replayed(self, where: Column | None = None) -> DataFrame:
         """What a reader that skips deletes ends up with: each key's last version that satisfies ``where``."""
         kept = self.versions().where(~is_delete())

@@ -5,6 +5,7 @@ ranges of their order column, runs the window on every range in parallel, and co
 the ranges before its own. When no group is oversized, the plan is one ordinary window.
 """
 
+import copy
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -81,6 +82,13 @@ class OrderedGroups:
         self.drop_copies = drop_copies
         self._cuts = find_cuts(like, keys, F.col(order))
 
+    def subgroups(self, like: DataFrame, *more_keys: str) -> "OrderedGroups":
+        """Finer groups in the same order. They are sampled only if one of the present groups is oversized."""
+        finer = copy.copy(self)
+        finer.keys = [*self.keys, *more_keys]
+        finer._cuts = self._cuts and find_cuts(like, finer.keys, F.col(self.order))
+        return finer
+
     def before(self, rows: DataFrame, /, **measures: Measure) -> DataFrame:
         """Add one column per measure, taken over the group's rows with a strictly smaller order value."""
         return self._scan(rows, measures, "+")

@@ -10,9 +10,8 @@ from orderstrata.operators.ordered import OrderedGroups, row_count
 from orderstrata.session import checkpointed
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str, like: DataFrame | None = None) -> DataFrame:
+def with_rank(rows: DataFrame, groups: OrderedGroups, name: str) -> DataFrame:
     """Add each row's rank in its group, largest value first. Ties share a rank and leave a gap after it."""
-    groups = OrderedGroups(rows if like is None else like, keys, value)
     return groups.after(rows, **{name: row_count()}).withColumn(name, F.expr(f"CAST({name} + 1 AS INT)"))
 
 

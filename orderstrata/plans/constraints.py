@@ -51,6 +51,14 @@ SOURCE_ORDER = Constraints(
 )
 SERVED_ORDER = replace(SOURCE_ORDER, trimmed=("product_name",))
 SERVED_USER = Constraints(required=("user_id",), max_lengths={"username": 100, "email": 200, "phone": 20, "city": 50})
+SERVED_ROW = replace(SOURCE_ORDER, max_lengths={**SOURCE_ORDER.max_lengths, **SERVED_USER.max_lengths})
+
+
+def with_refused_columns(serving_rows: DataFrame) -> DataFrame:
+    """Add the columns for which the serving table would refuse a row, in alphabetical order; null for none."""
+    names = F.array_join(F.array_sort(SERVED_ROW.violations()["column_name"]), ",")
+    checked = serving_rows.withColumn("row", F.struct("*"))
+    return checked.withColumn("refused_columns", F.nullif(names, F.lit(""))).drop("row")
 
 
 def offending_records(records: DataFrame, schema: StructType, constraints: Constraints) -> DataFrame:

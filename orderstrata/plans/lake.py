@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstrata.functions import rules
+from orderstrata.operators.ordered import OrderedGroups
 from orderstrata.operators.ranking import with_rank
-from orderstrata.operators.unions import union_all
+from orderstrata.operators.unions import tagged_union, union_all
 from orderstrata.plans.detail import coded_orders, coded_users
 from orderstrata.plans.summary import lake_metrics, lake_summary
 from orderstrata.schemas import CODED_ORDERS, CODED_USERS, LAKE_ORDERS, LAKE_USERS, ORDERS, USERS, TableSpec
@@ -38,8 +39,9 @@ def _tagged(coded: DataFrame) -> DataFrame:
 
 def with_order_ranks(orders: DataFrame) -> DataFrame:
     """Rank orders by amount within their date, and within their date and raw category."""
-    daily = with_rank(orders, ["order_date"], "total_amount", "daily_order_rank")
-    return with_rank(daily, ["order_date", "product_category"], "total_amount", "category_order_rank", like=orders)
+    dates = OrderedGroups(orders, ["order_date"], "total_amount")
+    daily = with_rank(orders, dates, "daily_order_rank")
+    return with_rank(daily, dates.subgroups(orders, "product_category"), "category_order_rank")
 
 
 def order_lake(current_orders: DataFrame, as_of: datetime | None = None, early: DataFrame | None = None) -> DataFrame:
@@ -54,10 +56,10 @@ def user_lake(current_users: DataFrame, as_of: datetime | None = None, early: Da
 
 
 def _upserted(early: DataFrame | None, loaded: DataFrame, spec: TableSpec) -> DataFrame:
-    loaded = loaded.selectExpr(*spec.columns)
+    loaded = loaded.selectExpr(*spec.columns, "seq", "false AS is_early")
     if early is None:
         return loaded
-    return union_all(loaded, early.join(loaded, spec.id, "left_anti"))
+    return union_all(loaded, early.join(loaded, spec.id, "left_anti").selectExpr("*", "0L AS seq", "true AS is_early"))
 
 
 def detail_rows(lake: DataFrame) -> DataFrame:
@@ -65,30 +67,34 @@ def detail_rows(lake: DataFrame) -> DataFrame:
     return lake.where(f"data_layer = '{DETAIL_LAYER}'").withColumnRenamed("process_time", "dwd_insert_time")
 
 
-def register_order_views(orders: DataFrame) -> dict[str, DataFrame]:
-    """Offer the raw and the detail layer of an order lake, stored or computed, to SQL. Returns the views by name."""
-    return _register(
-        ods_orders=orders.where(is_raw()).selectExpr(*ORDERS.columns),
-        dwd_orders=detail_rows(orders).selectExpr(*CODED_ORDERS.columns),
+def layers(orders: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
+    """The raw and the detail layer of both lake tables, the summary on top of them and the metrics on top of that."""
+    detail_orders = detail_rows(orders).selectExpr(*CODED_ORDERS.columns)
+    detail_users = detail_rows(users).selectExpr(*CODED_USERS.columns)
+    summary = lake_summary(detail_orders, detail_users)
+    return {
+        "ods_orders": orders.where(is_raw()).selectExpr(*ORDERS.columns),
+        "ods_users": users.where(is_raw()).selectExpr(*USERS.columns),
+        "dwd_orders": detail_orders,
+        "dwd_users": detail_users,
+        "dws_summary": summary,
+        "ads_metrics": lake_metrics(summary),
+    }
+
+
+def stored_rows(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Every row of both lake tables, with the layer view that shows it and the version that set it."""
+    view = F.when(is_raw(), "ods").when(F.col("data_layer") == DETAIL_LAYER, "dwd")
+    order_values = [name for name in ORDERS.value_columns if name not in USERS.value_columns]
+    return tagged_union(orders=orders, users=users).select(
+        F.col("feed").alias("lake"),
+        F.coalesce("order_id", "user_id").alias("row_id"),
+        view.alias("layer_view"),
+        F.expr("IF(is_early, NULL, seq) AS version_seq"),
+        *order_values,
+        "order_date",
+        *USERS.value_columns,
+        "data_layer",
+        "process_time",
+        "data_version",
     )
-
-
-def register_user_views(users: DataFrame) -> dict[str, DataFrame]:
-    """Offer the raw and the detail layer of a user lake, stored or computed, to SQL. Returns the views by name."""
-    return _register(
-        ods_users=users.where(is_raw()).selectExpr(*USERS.columns),
-        dwd_users=detail_rows(users).selectExpr(*CODED_USERS.columns),
-    )
-
-
-def register_views(orders: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
-    """The views of both lake tables, with the summary on top of them and the metrics on top of that."""
-    views = register_order_views(orders) | register_user_views(users)
-    summary = lake_summary(views["dwd_orders"], views["dwd_users"])
-    return views | _register(dws_summary=summary, ads_metrics=lake_metrics(summary))
-
-
-def _register(**views: DataFrame) -> dict[str, DataFrame]:
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return views

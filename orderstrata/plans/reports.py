@@ -66,6 +66,30 @@ def daily_sales(orders: DataFrame, users: DataFrame, user_column: str) -> DataFr
     return total_sales(per_buyer, ["order_date", user_column]).drop("unique_users")
 
 
+def dashboard(orders: DataFrame, users: DataFrame, day: date) -> DataFrame:
+    """For each city level with orders on the day: its sales, their growth, and its buyers of the last thirty days.
+
+    Unknown buyers have a null level, which shows only its sales.
+    """
+    daily = daily_sales(orders.where(F.col("order_date") <= day.isoformat()), users, "city_level")
+    growth = with_growth(daily.withColumnsRenamed({"order_date": "metric_date", "revenue": "total_revenue"}))
+    recent = orders.where(F.col("order_date") >= times.lookback_key(day, PROFILE_DAYS))
+    buyers = total_sales(sales_per_buyer(recent, users, [], "inner"), ["city_level"])
+    return (
+        growth.where(F.col("metric_date") == day.isoformat())
+        .join(buyers.drop("order_count"), "city_level", "left")
+        .selectExpr(
+            "metric_date AS report_date",
+            "city_level",
+            "order_count",
+            "total_revenue AS revenue",
+            "nvl2(city_level, growth_rate, NULL) AS growth_rate",
+            "unique_users AS user_count",
+            "revenue AS total_spend",
+        )
+    )
+
+
 def summary_slice(summary: DataFrame, city_level: str, day: date) -> DataFrame:
     """The summary rows of one city level on one date. Spark applies both conditions before it joins and groups."""
     return summary.where((F.col("city_level") == city_level) & (F.col("stat_date") == day.isoformat()))

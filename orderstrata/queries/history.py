@@ -11,7 +11,7 @@ from orderstrata.plans import history, order_flow
 from orderstrata.queries import RUN_CLOCK
 from orderstrata.schemas import ORDERS
 from orderstrata.session import work_folder
-from orderstrata.sources.logs import INITIAL_LOAD, BatchLog
+from orderstrata.sources.logs import BatchLog
 from orderstrata.sources.shop import Shop
 
 NEW_YEAR = datetime(RUN_CLOCK.year, 1, 1)
@@ -91,5 +91,4 @@ def user_log_compaction(
 
 def _compacted(table: ChangingTable, path: str, retention: timedelta, as_of: datetime) -> DataFrame:
     generations = BatchLog(table.changes.sparkSession, path, table.changes.schema)
-    generations.publish(INITIAL_LOAD, table.changes)
-    return compact_log(generations, table.spec.key, retention, as_of).drop("arrival_time", "old_row")
+    return compact_log(generations, table.changes, table.spec.key, retention, as_of).drop("arrival_time", "old_row")

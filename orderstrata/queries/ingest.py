@@ -28,27 +28,19 @@ def order_insert_defaults(spark: SparkSession, data_dir: str, target: str | None
     return inserts.where("readable").select("write_id", *ORDERS.columns, "defaulted_fields")
 
 
-def order_insert_constraints(
-    spark: SparkSession, data_dir: str, target: str | None = None, batch: int = 1
-) -> DataFrame:
-    """Load the back-office inserts into a copy of the order table, and show whether each was accepted or why not.
-
-    A further delivery into the same ``target`` needs the next ``batch`` number; a number that was used has no effect.
-    """
+def order_insert_constraints(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the back-office inserts into a copy of the order table, and show whether each was accepted or why not."""
     shop, book = Shop(spark, data_dir), OrderBook(spark, work_folder(spark, target))
     book.load(shop.table("source_orders"))
-    book.insert(batch, shop.spread_table("order_writes"))
-    return book.verdicts.read([batch]).select("write_id", "order_id", "verdict")
+    book.insert(shop.spread_table("order_writes"))
+    return book.verdicts().where("kind = 'insert'").select("write_id", "order_id", "verdict")
 
 
-def order_update_touch(spark: SparkSession, data_dir: str, target: str | None = None, batch: int = 1) -> DataFrame:
-    """Apply the back-office updates to a copy of the order table, stamping ``updated_at``, and show the table.
-
-    A further delivery into the same ``target`` needs the next ``batch`` number; a number that was used has no effect.
-    """
+def order_update_touch(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the back-office updates to a copy of the order table, stamping ``updated_at``, and show the table."""
     shop, book = Shop(spark, data_dir), OrderBook(spark, work_folder(spark, target))
     book.load(shop.table("source_orders"))
-    book.update(batch, shop.spread_table("order_writes"))
+    book.update(shop.spread_table("order_writes"))
     return book.table.read()
 
 
@@ -79,12 +71,10 @@ def topic_latest_values(spark: SparkSession, data_dir: str, target: str | None =
     return tagged_union(**{name: job.table.read() for name, job in jobs.items()}).withColumnRenamed("feed", "topic")
 
 
-def current_orders_merge(
-    spark: SparkSession, data_dir: str, target: str | None = None, max_batches: int = 3
-) -> DataFrame:
-    """Catch a stored order table up with the delivered changes in a few batches, and show it."""
+def current_orders_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Catch a stored order table up with the delivered changes, one batch per day of delivery, and show it."""
     orders = Shop(spark, data_dir).orders()
     table = KeyedTable(spark, work_folder(spark, target), ORDERS.plus("seq"))
     table.write(INITIAL_LOAD, orders.snapshot_versions())
-    catch_up(table, orders.changes, max_batches)
+    catch_up(table, orders.changes)
     return table.read().withColumnRenamed("seq", "last_seq")

@@ -1,26 +1,33 @@
-"""The lake design: loading its two tables, and the layers that are views of them."""
+"""The lake design: loading its two tables, and the layers that are views of them.
+
+Each view is of the stored ``lake`` that is given. Without one, the current rows are first loaded into a new lake.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderstrata.jobs.lake import Lake
 from orderstrata.jobs.maintenance import promote_raw_orders
 from orderstrata.operators.unions import no_rows, union_all
-from orderstrata.plans.lake import (
-    order_lake,
-    register_order_views,
-    register_user_views,
-    register_views,
-    user_lake,
-    with_order_ranks,
-)
+from orderstrata.plans.lake import order_lake, stored_rows, user_lake, with_order_ranks
 from orderstrata.queries import RUN_CLOCK
-from orderstrata.schemas import LAKE_ORDERS, RANKED_LAKE_ORDERS
+from orderstrata.schemas import LAKE_ORDERS, LAKE_USERS
 from orderstrata.session import materialized, work_folder
 from orderstrata.sources.keyed_table import KeyedTable
 from orderstrata.sources.logs import INITIAL_LOAD
 from orderstrata.sources.shop import Shop
-from orderstrata.streaming.lake import OrderLakeJob, UserLakeJob
+from orderstrata.streaming.lake import LakeJob, OrderLakeJob, UserLakeJob
+
+
+def cdc_to_lake_chain(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = RUN_CLOCK, backfill: bool = False
+) -> DataFrame:
+    """Start a lake from the early rows, follow both tables into it, keep its views current, and show all its rows."""
+    shop = Shop(spark, data_dir)
+    job = LakeJob(spark, work_folder(spark, target), as_of, shop.early_rows(), backfill)
+    lake = job.run(shop.live_orders(), shop.live_users()).lake
+    return stored_rows(*lake.read(lake.orders, lake.users))
 
 
 def lake_orders_upsert(
@@ -28,7 +35,7 @@ def lake_orders_upsert(
 ) -> DataFrame:
     """Load and follow the orders into the lake, and show the table with its codes and ranks."""
     job = OrderLakeJob(spark, work_folder(spark, target), as_of)
-    return job.run(Shop(spark, data_dir).live_orders()).table.read().drop("seq")
+    return job.run(Shop(spark, data_dir).live_orders()).lake.ranked_orders()
 
 
 def lake_users_upsert(
@@ -36,7 +43,8 @@ def lake_users_upsert(
 ) -> DataFrame:
     """Load and follow the users into the lake, and show the table with its derived attributes."""
     job = UserLakeJob(spark, work_folder(spark, target), as_of)
-    return job.run(Shop(spark, data_dir).live_users()).table.read().drop("seq")
+    (users,) = job.run(Shop(spark, data_dir).live_users()).lake.read(job.lake.users)
+    return users.select(*LAKE_USERS.columns)
 
 
 def lake_change_feed(
@@ -44,7 +52,8 @@ def lake_change_feed(
 ) -> DataFrame:
     """Subscribe to the order lake while it loads, and show the inserts, updates and deletes that the subscriber got.
 
-    An update comes as the row before and the row after. Applying the batches in order rebuilds the lake table.
+    An update comes as the row before and the row after. Applying the batches in order rebuilds the lake's orders.
+    Ranks are left out, since one order can move those of all others on its date.
     """
     folder = work_folder(spark, target)
     lake = OrderLakeJob(spark, f"{folder}/lake", as_of, publish_changes=True)
@@ -59,7 +68,7 @@ def lake_change_feed(
     finally:
         subscriber.stop()
     received = spark.read.schema(lake.feed.schema).parquet(f"{folder}/received")
-    return received.selectExpr("batch", "change_type", "seq", *RANKED_LAKE_ORDERS.columns)
+    return received.selectExpr("batch", "change_type", "seq", *LAKE_ORDERS.columns)
 
 
 def lake_early_orders_backfill(
@@ -73,46 +82,63 @@ def lake_early_orders_backfill(
     return lake.read()
 
 
-def lake_ods_orders_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def _order_views(shop: Shop, lake: str | None, as_of: datetime | None = None) -> dict[str, DataFrame]:
+    stored = Lake(shop.spark, work_folder(shop.spark, lake))
+    if lake is None:
+        stored.load(orders=order_lake(shop.orders().current(), as_of, shop.table("early_lake_orders")))
+    return stored.register_views()
+
+
+def _user_views(shop: Shop, lake: str | None, as_of: datetime | None = None) -> dict[str, DataFrame]:
+    stored = Lake(shop.spark, work_folder(shop.spark, lake))
+    if lake is None:
+        stored.load(users=user_lake(shop.users().current(), as_of, shop.table("early_lake_users")))
+    return stored.register_views()
+
+
+def _summary_views(shop: Shop, lake: str | None, as_of: datetime) -> dict[str, DataFrame]:
+    stored = Lake(shop.spark, work_folder(shop.spark, lake))
+    if lake is None:
+        stored.load(order_lake(shop.orders().current(), as_of), user_lake(shop.users().current(), as_of))
+    return stored.register_views()
+
+
+def lake_ods_orders_view(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
     """The view ``ods_orders``: imported orders that are still raw, because no load has replaced them."""
-    shop = Shop(spark, data_dir)
-    views = register_order_views(order_lake(shop.orders().current(), early=shop.table("early_lake_orders")))
-    return views["ods_orders"]
+    return _order_views(Shop(spark, data_dir), lake)["ods_orders"]
 
 
-def lake_ods_users_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_ods_users_view(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
     """The view ``ods_users``: imported users that are still raw, because no load has replaced them."""
-    shop = Shop(spark, data_dir)
-    views = register_user_views(user_lake(shop.users().current(), early=shop.table("early_lake_users")))
-    return views["ods_users"]
+    return _user_views(Shop(spark, data_dir), lake)["ods_users"]
 
 
-def lake_dwd_orders_view(spark: SparkSession, data_dir: str, as_of: datetime = RUN_CLOCK) -> DataFrame:
+def lake_dwd_orders_view(
+    spark: SparkSession, data_dir: str, as_of: datetime = RUN_CLOCK, lake: str | None = None
+) -> DataFrame:
     """The view ``dwd_orders``: the loaded orders, and imported ones that came with the detail tag."""
-    shop = Shop(spark, data_dir)
-    views = register_order_views(order_lake(shop.orders().current(), as_of, shop.table("early_lake_orders")))
-    return views["dwd_orders"]
+    return _order_views(Shop(spark, data_dir), lake, as_of)["dwd_orders"]
 
 
-def lake_dwd_users_view(spark: SparkSession, data_dir: str, as_of: datetime = RUN_CLOCK) -> DataFrame:
+def lake_dwd_users_view(
+    spark: SparkSession, data_dir: str, as_of: datetime = RUN_CLOCK, lake: str | None = None
+) -> DataFrame:
     """The view ``dwd_users``: the loaded users, and imported ones that came with the detail tag."""
-    shop = Shop(spark, data_dir)
-    views = register_user_views(user_lake(shop.users().current(), as_of, shop.table("early_lake_users")))
-    return views["dwd_users"]
+    return _user_views(Shop(spark, data_dir), lake, as_of)["dwd_users"]
 
 
-def lake_dws_summary_view(spark: SparkSession, data_dir: str, as_of: datetime = RUN_CLOCK) -> DataFrame:
+def lake_dws_summary_view(
+    spark: SparkSession, data_dir: str, as_of: datetime = RUN_CLOCK, lake: str | None = None
+) -> DataFrame:
     """The view ``dws_summary``: sales to known buyers per date, city level and category."""
-    shop = Shop(spark, data_dir)
-    views = register_views(order_lake(shop.orders().current(), as_of), user_lake(shop.users().current(), as_of))
-    return views["dws_summary"]
+    return _summary_views(Shop(spark, data_dir), lake, as_of)["dws_summary"]
 
 
-def lake_ads_metrics_view(spark: SparkSession, data_dir: str, as_of: datetime = RUN_CLOCK) -> DataFrame:
+def lake_ads_metrics_view(
+    spark: SparkSession, data_dir: str, as_of: datetime = RUN_CLOCK, lake: str | None = None
+) -> DataFrame:
     """The view ``ads_metrics``: the summary rolled up per date and city level, with growth over the date before."""
-    shop = Shop(spark, data_dir)
-    views = register_views(order_lake(shop.orders().current(), as_of), user_lake(shop.users().current(), as_of))
-    return views["ads_metrics"]
+    return _summary_views(Shop(spark, data_dir), lake, as_of)["ads_metrics"]
 
 
 def daily_order_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,15 +31,13 @@ def layered_dws_summary(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = RUN_CLOCK
 ) -> DataFrame:
     """Take both topics through the detail logs into the summary log, and show its live groups."""
-    shop = Shop(spark, data_dir)
     chain = SummaryChain(spark, work_folder(spark, target), as_of)
-    return chain.run(shop.stream("order_topic"), shop.stream("user_topic")).summary.log.latest()
+    return chain.run(*Shop(spark, data_dir).topics()).summary.log.latest()
 
 
 def layered_ads_metrics(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = RUN_CLOCK
 ) -> DataFrame:
     """Take both topics through all stored layers, and show the metrics per date and city level."""
-    shop = Shop(spark, data_dir)
     chain = MetricsChain(spark, work_folder(spark, target), as_of)
-    return chain.run(shop.stream("order_topic"), shop.stream("user_topic")).metrics.log.latest()
+    return chain.run(*Shop(spark, data_dir).topics()).metrics.log.latest()

@@ -1,56 +1,83 @@
-"""Business reports on the current orders and users."""
+"""Business reports on the current orders and users.
+
+Given a stored ``lake``, a report reads its views and no input table. Without one, it works from the change logs.
+"""
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderstrata.functions.times import falls_on
 from orderstrata.jobs.exports import store_edition
+from orderstrata.jobs.lake import Lake
 from orderstrata.plans import reports, sketches
 from orderstrata.plans.detail import coded_orders
 from orderstrata.plans.lake import detail_rows, order_lake, user_lake
 from orderstrata.plans.summary import lake_summary
-from orderstrata.queries import RUN_DATE
+from orderstrata.queries import RUN_CLOCK, RUN_DATE
 from orderstrata.session import work_folder
 from orderstrata.sources.shop import Shop
+from orderstrata.streaming.dashboard import DashboardJob
+
+
+def _detail(
+    spark: SparkSession, data_dir: str, lake: str | None, first: date | None = None, last: date | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The detail orders and users. A report that needs only the dates ``first`` to ``last`` says so."""
+    if lake is not None:
+        views = Lake(spark, lake).register_views()
+        return views["dwd_orders"], views["dwd_users"]
+    shop, needed = Shop(spark, data_dir), first and falls_on("order_time", first, last)
+    orders = shop.orders().current_of_few(needed) if last else shop.orders().current(needed)
+    return detail_rows(order_lake(orders)), detail_rows(user_lake(shop.users().current()))
+
 
+def lake_live_dashboard(
+    spark: SparkSession, data_dir: str, target: str | None = None, lake: str | None = None, day: date = RUN_DATE
+) -> DataFrame:
+    """Load a lake day by day, and show the sales, growth and buyers that it reported after each day's delivery.
 
-def _lake_detail(shop: Shop, needed_orders: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """The lake's detail orders and users. A report on a few dates says so, which spares most of the snapshot."""
-    return detail_rows(order_lake(shop.orders().current(needed_orders))), detail_rows(user_lake(shop.users().current()))
+    Given an existing ``lake``, show what that reports now for one ``day`` instead.
+    """
+    if lake is not None:
+        return reports.dashboard(*_detail(spark, data_dir, lake), day)
+    shop, job = Shop(spark, data_dir), DashboardJob(spark, work_folder(spark, target), RUN_CLOCK)
+    return job.catch_up(shop.orders(), shop.users()).reports.read().drop("batch")
 
 
-def today_sales_report(spark: SparkSession, data_dir: str, today: date = RUN_DATE) -> DataFrame:
+def today_sales_report(
+    spark: SparkSession, data_dir: str, today: date = RUN_DATE, lake: str | None = None
+) -> DataFrame:
     """What sold today, by city level and category, with the highest revenue first."""
-    orders, users = _lake_detail(Shop(spark, data_dir), falls_on("order_time", today, today))
-    return reports.sales_of_day(orders, users, today)
+    return reports.sales_of_day(*_detail(spark, data_dir, lake, today, today), today)
 
 
-def daily_revenue(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
+def daily_revenue(spark: SparkSession, data_dir: str, day: date = RUN_DATE, lake: str | None = None) -> DataFrame:
     """The revenue and the number of valid orders of one day."""
-    orders = Shop(spark, data_dir).orders().current(falls_on("order_time", day, day))
-    return reports.revenue_of_day(detail_rows(order_lake(orders)), day)
+    if lake is not None:
+        return reports.revenue_of_day(Lake(spark, lake).register_views()["dwd_orders"], day)
+    orders = Shop(spark, data_dir).orders().current_of_few(falls_on("order_time", day, day))
+    return reports.revenue_of_day(order_lake(orders), day)
 
 
 def first_tier_today_summary(
-    spark: SparkSession, data_dir: str, city_level: str = "一线", day: date = RUN_DATE
+    spark: SparkSession, data_dir: str, city_level: str = "一线", day: date = RUN_DATE, lake: str | None = None
 ) -> DataFrame:
     """The rows of the lake's summary for one city level and day; by default, first-tier cities today."""
-    orders, users = _lake_detail(Shop(spark, data_dir), falls_on("order_time", day, day))
-    return reports.summary_slice(lake_summary(orders, users), city_level, day).drop("stat_time")
+    summary = lake_summary(*_detail(spark, data_dir, lake, day, day))
+    return reports.summary_slice(summary, city_level, day).drop("stat_time")
 
 
-def growth_report(spark: SparkSession, data_dir: str, today: date = RUN_DATE) -> DataFrame:
+def growth_report(spark: SparkSession, data_dir: str, today: date = RUN_DATE, lake: str | None = None) -> DataFrame:
     """How each city level's revenue moved from day to day over the past week, with a grade."""
-    orders, users = _lake_detail(Shop(spark, data_dir))
-    return reports.recent_growth(orders, users, today)
+    return reports.recent_growth(*_detail(spark, data_dir, lake), today)
 
 
-def user_profile_report(spark: SparkSession, data_dir: str, today: date = RUN_DATE) -> DataFrame:
+def user_profile_report(
+    spark: SparkSession, data_dir: str, today: date = RUN_DATE, lake: str | None = None
+) -> DataFrame:
     """Who bought in the past thirty days, by city level and phone carrier, with the highest spend first."""
-    recent = falls_on("order_time", today - timedelta(days=reports.PROFILE_DAYS))
-    orders, users = _lake_detail(Shop(spark, data_dir), recent)
-    return reports.buyer_profile(orders, users, today)
+    return reports.buyer_profile(*_detail(spark, data_dir, lake, today - timedelta(days=reports.PROFILE_DAYS)), today)
 
 
 def city_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,29 +86,31 @@ def city_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_sales(coded_orders(shop.orders().current()), shop.users().current(), "city")
 
 
-def city_level_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_level_daily_sales(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
     """Daily sales of valid orders per city level. Unlike the lake's summary, it keeps unknown buyers."""
-    orders, users = _lake_detail(Shop(spark, data_dir))
-    return reports.daily_sales(orders, users, "city_level").withColumnRenamed("order_date", "metric_date")
+    daily = reports.daily_sales(*_detail(spark, data_dir, lake), "city_level")
+    return daily.withColumnRenamed("order_date", "metric_date")
 
 
-def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_cube(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
     """Sales and exact buyer counts at every level of date, province and category, for dashboards to drill into."""
-    return reports.sales_cube(*_lake_detail(Shop(spark, data_dir)))
+    return reports.sales_cube(*_detail(spark, data_dir, lake))
 
 
-def registration_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def registration_cohorts(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
     """How many of the users who registered in one month go on to order in each month."""
-    return reports.registration_cohorts(*_lake_detail(Shop(spark, data_dir)))
+    return reports.registration_cohorts(*_detail(spark, data_dir, lake))
 
 
-def approx_unique_buyers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def approx_unique_buyers(
+    spark: SparkSession, data_dir: str, target: str | None = None, lake: str | None = None
+) -> DataFrame:
     """Store a buyer sketch per day and city level, and estimate daily, weekly and monthly buyers from the sketches."""
-    daily = sketches.daily_buyer_sketches(*_lake_detail(Shop(spark, data_dir)), ["city_level"])
+    daily = sketches.daily_buyer_sketches(*_detail(spark, data_dir, lake), ["city_level"])
     return sketches.buyers_per_period(store_edition(daily, work_folder(spark, target)), ["city_level"])
 
 
-def approx_rolling_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rolling_buyers(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
     """The buyer profile of the thirty days up to each date, with buyers estimated from daily sketches."""
     by = ["city_level", "phone_carrier"]
-    return sketches.rolling_buyers(sketches.daily_buyer_sketches(*_lake_detail(Shop(spark, data_dir)), by), by)
+    return sketches.rolling_buyers(sketches.daily_buyer_sketches(*_detail(spark, data_dir, lake), by), by)

@@ -11,9 +11,10 @@ from orderstrata.plans.wide import serving_rows, wide_orders
 from orderstrata.queries import RUN_CLOCK
 from orderstrata.schemas import ORDERS, SERVING_ORDERS, USERS, WIDE_ORDERS
 from orderstrata.session import side_by_side, work_folder
+from orderstrata.sources.jdbc import JdbcTable
 from orderstrata.sources.shop import Shop
 from orderstrata.streaming.capture import CaptureJob
-from orderstrata.streaming.chains import ServingChain
+from orderstrata.streaming.chains import ServingChain, TopicServingChain
 from orderstrata.streaming.detail import CLEAN_ORDERS, DetailJob
 from orderstrata.streaming.serving import ServingJob
 from orderstrata.streaming.wide import DirectWideLogJob, WideLogJob, WideTableJob
@@ -69,6 +70,22 @@ def cdc_to_serving_chain(
     return chain.run(shop.live_orders(), shop.live_users()).serving.read()
 
 
+def checked_serving_sink(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    as_of: datetime = RUN_CLOCK,
+    servers: str | None = None,
+    database: JdbcTable | None = None,
+) -> DataFrame:
+    """Serve the orders of the raw topics under the table's constraints, and show each as served or refused.
+
+    The topics come from the Kafka ``servers`` or from files, and the rows go to a ``database`` table or to ``target``.
+    """
+    chain = TopicServingChain(spark, work_folder(spark, target), as_of, database=database)
+    return chain.run(*Shop(spark, data_dir).topics(servers)).serving.outcomes()
+
+
 def stream_wide_orders(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = RUN_CLOCK
 ) -> DataFrame:
@@ -86,10 +103,17 @@ def current_wide_orders(spark: SparkSession, data_dir: str, as_of: datetime = RU
     return wide_orders(cleaned, shop.users().current(), as_of, like=orders.versions()).selectExpr(*WIDE_ORDERS.columns)
 
 
-def serving_table_rebuild(spark: SparkSession, data_dir: str, as_of: datetime = RUN_CLOCK) -> DataFrame:
-    """What the serving chain converges to, in one batch pass: for restoring a lost table without replaying its logs."""
+def serving_table_rebuild(
+    spark: SparkSession, data_dir: str, as_of: datetime = RUN_CLOCK, warehouse: str | None = None
+) -> DataFrame:
+    """What the serving chain converges to, in one batch pass. It is also written to a stopped ``warehouse``'s table."""
     shop = Shop(spark, data_dir)
     orders = shop.orders()
     cleaned = clean_orders(orders.replayed(is_valid_order()))
     wide = wide_orders(cleaned, shop.users().replayed(), as_of, like=orders.versions())
-    return serving_rows(wide, as_of).selectExpr(*SERVING_ORDERS.columns)
+    rows = serving_rows(wide, as_of).selectExpr(*SERVING_ORDERS.columns)
+    if warehouse is None:
+        return rows
+    table = ServingChain(spark, warehouse).stopped_table()
+    table.upsert(rows)
+    return table.read()

@@ -1,6 +1,10 @@
-"""Checks of the warehouse's own output: is it complete, is it fresh, and do both designs agree?"""
+"""Checks of the warehouse's own output: is it complete, is it fresh, and do both designs agree?
+
+Checks of the serving table look at the input table of that name, or at that of the serving chain in ``warehouse``.
+"""
 
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +19,16 @@ from orderstrata.session import work_folder
 from orderstrata.sources.keyed_table import KeyedTable
 from orderstrata.sources.logs import INITIAL_LOAD
 from orderstrata.sources.shop import Shop
+from orderstrata.streaming.chains import ServingChain
 from orderstrata.streaming.freshness import deliver_and_time
+from orderstrata.streaming.inboxes import Inboxes
+
+# In the audit's drill, each of these stages takes nothing that arrives from that moment on.
+DRILL_STALLS = {
+    datetime(2024, 1, 13): "serving_orders",
+    datetime(2024, 1, 14): "wide_orders",
+    datetime(2024, 1, 15): "dwd_orders",
+}
 
 
 def migration_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,19 +56,52 @@ def append_replay_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.replay_drift(Shop(spark, data_dir).orders())
 
 
-def source_serving_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order on which the serving table and the source snapshot disagree, and in which columns."""
+def stored_layer_audit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Trace every order through the stored layers of a serving chain, and name the first one that lacks a change.
+
+    Without an existing ``warehouse``, a new one is run as a drill, in which one stage after another stalls.
+    """
+    chain = ServingChain(spark, work_folder(spark, warehouse), RUN_CLOCK)
+    if warehouse is None:
+        shop = Shop(spark, data_dir)
+        inboxes = Inboxes(f"{chain.path}/inbox", orders=shop.orders(), users=shop.users())
+        for since, until in pairwise([None, *DRILL_STALLS, None]):
+            chain.paused = DRILL_STALLS.get(since)
+            inboxes.deliver(since, until)
+            chain.run(*inboxes.live_tables())
+    return chain.audit()
+
+
+def _served(shop: Shop, warehouse: str | None) -> DataFrame:
+    return shop.table("serving_orders") if warehouse is None else ServingChain(shop.spark, warehouse).served()
+
+
+def _source(shop: Shop, warehouse: str | None) -> list[DataFrame]:
+    """The orders and users that a serving table should show: the snapshot, or the current rows for a warehouse."""
+    return [table.snapshot if warehouse is None else table.current() for table in (shop.orders(), shop.users())]
+
+
+def source_serving_reconcile(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Every order on which the serving table and the source disagree, and in which columns."""
     shop = Shop(spark, data_dir)
-    return serving.reconcile(shop.table("source_orders"), shop.table("source_users"), shop.table("serving_orders"))
+    return serving.reconcile(*_source(shop, warehouse), _served(shop, warehouse))
 
 
 def serving_table_repair(
-    spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = RUN_CLOCK
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    as_of: datetime = RUN_CLOCK,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """Correct a stored copy of the serving table wherever it disagrees with the source snapshot, and show it."""
-    shop, table = Shop(spark, data_dir), KeyedTable(spark, work_folder(spark, target), SERVING_ORDERS)
-    table.write(INITIAL_LOAD, shop.table("serving_orders"))
-    repair_serving(table, shop.table("source_orders"), shop.table("source_users"), as_of)
+    """Correct a copy of the serving table, or that of a stopped warehouse, wherever it disagrees with the source."""
+    shop = Shop(spark, data_dir)
+    if warehouse is None:
+        table = KeyedTable(spark, work_folder(spark, target), SERVING_ORDERS)
+        table.write(INITIAL_LOAD, shop.table("serving_orders"))
+    else:
+        table = ServingChain(spark, warehouse).stopped_table()
+    repair_serving(table, *_source(shop, warehouse), as_of)
     return table.read()
 
 
@@ -77,9 +123,11 @@ def serving_constraint_violations(spark: SparkSession, data_dir: str, target: st
     return store_edition(offenders, work_folder(spark, target)).selectExpr("feed AS topic", "seq", "inline(reasons)")
 
 
-def serving_filtered_lookup(spark: SparkSession, data_dir: str, lookups: serving.Lookups | None = None) -> DataFrame:
+def serving_filtered_lookup(
+    spark: SparkSession, data_dir: str, lookups: serving.Lookups | None = None, warehouse: str | None = None
+) -> DataFrame:
     """Look up served orders. The default tries each kind of lookup once, with the newest order and the oldest buyer."""
-    served = Shop(spark, data_dir).table("serving_orders")
+    served = _served(Shop(spark, data_dir), warehouse)
     if lookups is None:
         order_id, user_id = served.agg(F.max("order_id"), F.min("user_id")).first()
         singles_day = datetime(2023, 11, 11), datetime(2023, 11, 12)
@@ -88,31 +136,33 @@ def serving_filtered_lookup(spark: SparkSession, data_dir: str, lookups: serving
 
 
 def latest_processed_orders(
-    spark: SparkSession, data_dir: str, count: int = 3, order_id: int | None = None
+    spark: SparkSession, data_dir: str, count: int = 3, order_id: int | None = None, warehouse: str | None = None
 ) -> DataFrame:
     """The last few rows that reached the serving table, as a quick sign of life."""
-    return serving.latest_processed(Shop(spark, data_dir).table("serving_orders"), count, order_id)
+    return serving.latest_processed(_served(Shop(spark, data_dir), warehouse), count, order_id)
 
 
-def order_latency_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_latency_grades(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """How long each served order took from being placed to being joined, with a grade."""
-    return latency.graded_latencies(Shop(spark, data_dir).table("serving_orders"))
+    return latency.graded_latencies(_served(Shop(spark, data_dir), warehouse))
 
 
-def serving_performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def serving_performance_summary(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The size of the serving table and its graded average latency, in one row."""
-    return latency.performance_summary(Shop(spark, data_dir).table("serving_orders"))
+    return latency.performance_summary(_served(Shop(spark, data_dir), warehouse))
 
 
-def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_latency_percentiles(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The 50th, 90th and 99th percentile of latency for each day, to show the slow tail."""
-    return latency.daily_percentiles(Shop(spark, data_dir).table("serving_orders"))
+    return latency.daily_percentiles(_served(Shop(spark, data_dir), warehouse))
 
 
-def live_freshness_check(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Hand the changes to a running serving chain, and measure and grade how long each takes to reach each layer.
+def live_freshness_check(
+    spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = 5
+) -> DataFrame:
+    """Hand all changes to a running serving chain, and measure and grade how long each takes to reach each layer.
 
-    The delays are real, so they differ from run to run.
+    They come in several ``deliveries``, in the order of their arrival. The delays are real and differ from run to run.
     """
     shop = Shop(spark, data_dir)
-    return deliver_and_time(shop.orders(), shop.users(), work_folder(spark, target))
+    return deliver_and_time(shop.orders(), shop.users(), work_folder(spark, target), deliveries)

@@ -23,13 +23,13 @@ SECONDS = DecimalType(18, 2)
 # The type of each column name. Dates are text, yyyy-MM-dd.
 _COLUMNS_BY_TYPE = {
     LongType(): """seq order_seq user_seq start_seq insert_seq batch order_id user_id write_id order_count
-        priced_orders unique_users weekend_orders total_orders applied_writes""",
+        priced_orders unique_users weekend_orders total_orders applied_writes user_count""",
     IntegerType(): """quantity shard order_hour order_status_code user_age_days daily_order_rank
         category_order_rank data_version""",
     MONEY: "unit_price total_amount avg_amount avg_order_value",
-    MONEY_SUM: "revenue total_revenue",
+    MONEY_SUM: "revenue total_revenue total_spend",
     SHARE: "weekend_ratio growth_rate user_penetration",
-    BooleanType(): "is_weekend is_deleted is_raised",
+    BooleanType(): "is_weekend is_deleted is_raised is_early has_moved",
     TimestampNTZType(): """order_time updated_at register_time user_register_time change_time arrival_time
         append_time write_time etl_time join_time processed_time process_time dwd_insert_time stat_time create_time
         pending_since due_time ended_time placed_time shipped_time completed_time window_start window_end
@@ -38,7 +38,7 @@ _COLUMNS_BY_TYPE = {
         product_category_normalized product_category_code top_category total_amount_yuan order_status
         order_status_desc username email email_domain phone phone_carrier city city_level user_city_tier province
         order_date register_date stat_date metric_date previous_date growth_level data_layer change_type route
-        verdict""",
+        verdict refused_columns report_date""",
 }
 _TYPES = {name: data_type for data_type, names in _COLUMNS_BY_TYPE.items() for name in names.split()}
 
@@ -110,6 +110,8 @@ WIDE_ORDERS = TableSpec(
         quantity unit_price total_amount total_amount_yuan order_status order_status_desc order_time order_date
         order_hour user_register_time user_city_tier join_time"""),
 )
+# A published wide order also says which version of the order and of the user it was made from.
+TRACED_WIDE_ORDERS = WIDE_ORDERS.plus("order_seq user_seq")
 SERVING_ORDERS = TableSpec(
     ORDERS.key,
     schema("""order_id user_id username email phone city product_name product_category quantity unit_price
@@ -149,3 +151,6 @@ EARLY_LAKE_USERS = USERS.plus(_LAKE_METADATA)
 LAKE_ORDERS = ORDERS.plus(f"{_ORDER_CODES} {_LAKE_METADATA}")
 RANKED_LAKE_ORDERS = ORDERS.plus(f"{_ORDER_CODES} daily_order_rank category_order_rank {_LAKE_METADATA}")
 LAKE_USERS = USERS.plus(f"{_USER_CODES} {_LAKE_METADATA}")
+ORDER_RANKS = TableSpec(
+    ("order_date", "order_id"), schema("order_date order_id daily_order_rank category_order_rank"), nullable_key=True
+)

@@ -1,9 +1,7 @@
 """Kafka topics in place of file logs. Needs Spark's ``spark-sql-kafka`` package on the class path."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
-
-from orderstrata.sources.logs import RecordLog
+from pyspark.sql import functions as F
 
 MAX_SHARDS = 2**16
 
@@ -26,16 +24,11 @@ def as_records(messages: DataFrame) -> DataFrame:
 
 
 def as_messages(records: DataFrame) -> DataFrame:
-    """Records arranged so that those of one key are sent by one task, oldest first."""
-    ordered = records.repartition("record_key").sortWithinPartitions("seq")
+    """Records arranged so that those of one key are sent by one task, oldest first. Keyless ones are spread."""
+    ordered = records.repartition("record_key", F.expr("nvl2(record_key, NULL, seq)")).sortWithinPartitions("seq")
     return ordered.selectExpr("record_key AS key", "record_value AS value")
 
 
-def mirror_to_topic(log: RecordLog, servers: str, topic: str, checkpoint: str) -> StreamingQuery:
-    """Send a log to a topic, at least once. Tombstones stay null values, so the topic can be compacted."""
-    options = {"kafka.bootstrap.servers": servers, "topic": topic}
-
-    def send(records: DataFrame, _batch: int) -> None:
-        as_messages(records).write.format("kafka").options(**options).save()
-
-    return log.stream().writeStream.foreachBatch(send).option("checkpointLocation", checkpoint).start()
+def send_to_topic(records: DataFrame, servers: str, topic: str) -> None:
+    """Send the records of a log. Tombstones stay null values, so the topic can be compacted."""
+    as_messages(records).write.format("kafka").options(**{"kafka.bootstrap.servers": servers, "topic": topic}).save()

@@ -32,25 +32,27 @@ def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.globStatus(location) or ())
 
 
-def modified_millis(spark: SparkSession, path: str) -> int:
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty folder, as a sign that something has happened."""
     file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getModificationTime()
+    if not file_system.mkdirs(location):
+        raise OSError(f"Could not create {path}")
 
 
-def publish(rows: DataFrame, path: str) -> None:
+def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Make ``rows`` appear at ``path`` all at once. Does nothing if the path was published before."""
     file_system, location = _locate(rows.sparkSession, path)
     if file_system.exists(location):
         return
     # Readers skip names that start with an underscore, so a failed write leaves nothing visible.
     staging = f"{location.getParent().toString()}/_staging-{uuid.uuid4().hex}"
-    rows.write.parquet(staging)
+    rows.write.parquet(staging, partitionBy=partition_by)
     if not file_system.rename(_locate(rows.sparkSession, staging)[1], location):
         raise OSError(f"Could not rename {staging} to {path}")
 
 
-def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType, **options: str) -> DataFrame:
+    return spark.read.schema(schema).options(**options).parquet(*paths) if paths else no_rows(spark, schema)
 
 
 def stream_parquet(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:

@@ -5,10 +5,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType
 
-from orderstrata.operators.changelog import latest_by_key
 from orderstrata.schemas import TableSpec
 
+MAX_TEXT_LENGTH = 32_000
+
 
 @dataclass(frozen=True)
 class JdbcTable:
@@ -36,16 +38,16 @@ class JdbcTable:
         )
         return rows.to(self.spec.schema)
 
-    def merge(self, batch: int, changes: DataFrame) -> None:
-        """Insert or update by key. The table keeps ``seq``, so that an older or repeated change has no effect.
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or update rows with distinct keys.
 
         Tasks fill a staging table in parallel and one standard ``MERGE`` (PostgreSQL 15 or later) applies it, so
-        readers see all of a batch or none of it.
+        readers see all of the rows or none of them.
         """
-        staging = f"{self.name}_{batch}_{uuid.uuid4().hex[:8]}"
-        rows = latest_by_key(changes, self.spec.key).to(self.spec.schema)
+        staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
         options = {"numPartitions": str(self.connections), "batchsize": str(self.rows_per_call)}
-        self.execute(f"CREATE TABLE {staging} AS SELECT * FROM {self.name} WITH NO DATA")
+        rows = rows.to(self.spec.schema)
+        rows.limit(0).write.jdbc(self.url, staging, properties=dict(self.properties))
         try:
             rows.write.jdbc(self.url, staging, "append", {**self.properties, **options})
             self.execute(self._merge_statement(staging))
@@ -65,11 +67,15 @@ class JdbcTable:
             connection.close()
 
     def _merge_statement(self, staging: str) -> str:
-        assignments = ", ".join(f'"{name}" = s."{name}"' for name in self.spec.value_columns)
+        # Spark stages text in the database's type for long text, which not every database assigns to a VARCHAR.
+        staged = {name: f's."{name}"' for name in self.spec.columns}
+        for name in (field.name for field in self.spec.schema if field.dataType == StringType()):
+            staged[name] = f"CAST({staged[name]} AS VARCHAR({MAX_TEXT_LENGTH}))"
+        assignments = ", ".join(f'"{name}" = {staged[name]}' for name in self.spec.value_columns)
         columns = ", ".join(f'"{name}"' for name in self.spec.columns)
-        values = ", ".join(f's."{name}"' for name in self.spec.columns)
+        values = ", ".join(staged.values())
         return (
             f'MERGE INTO {self.name} t USING {staging} s ON t."{self.spec.id}" = s."{self.spec.id}"'
-            f' WHEN MATCHED AND s."seq" > t."seq" THEN UPDATE SET {assignments}'
+            f" WHEN MATCHED THEN UPDATE SET {assignments}"
             f" WHEN NOT MATCHED THEN INSERT ({columns}) VALUES ({values})"
         )

@@ -2,12 +2,9 @@
 
 A keyed table is a batch log whose batches hold at most one entry per key: the new row, or a tombstone marked
 ``is_deleted``. The newest entry of a key wins, so a write costs as much as its batch and not as much as the table.
-Runs of batches are merged as they pile up, and earlier versions stay readable by their batch number.
+When the changes since the initial load fill ``spark.orderstrata.maxChangeFolders`` folders, they are folded into one.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,65 +16,61 @@ from orderstrata.operators.unions import union_all
 from orderstrata.schemas import TableSpec
 from orderstrata.session import cached
 from orderstrata.sources import files
-from orderstrata.sources.logs import INITIAL_LOAD, BatchLog
-
-MERGE_FANOUT = 8
-
+from orderstrata.sources.layouts import PART, Layout, PartitionedLog
+from orderstrata.sources.logs import INITIAL_LOAD, BatchLog, last_consecutive
 
-def _merged_from(batch: int) -> int:
-    """Where the run of batches starts that is merged when ``batch`` has been written.
-
-    Every 8th batch merges the last 8, every 64th the last 64, and so on. The number of folders to read and the
-    number of times that a row is rewritten thus both grow with the logarithm of the number of batches.
-    """
-    span = 1
-    while batch > INITIAL_LOAD and batch % (span * MERGE_FANOUT) == 0:
-        span *= MERGE_FANOUT
-    return batch - span + 1
+MAX_CHANGE_FOLDERS_SETTING = "spark.orderstrata.maxChangeFolders"
+DEFAULT_MAX_CHANGE_FOLDERS = 16
 
 
 class KeyedTable:
-    """A stored table with one writer, who numbers its batches without gaps.
+    """A stored table with one writer at a time, who numbers its batches without gaps.
 
-    ``sort_by`` orders the rows of each file, so that filters on those columns skip data.
+    With a ``layout`` it is partitioned. A row whose layout column changes leaves a tombstone under the old value, so
+    the entries of one value tell all about its rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, sort_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, layout: Layout | None = None):
         self.spark = spark
         self.path = path
         self.spec = spec
-        self.sort_by = sort_by
-        self.log = BatchLog(spark, path, spec.plus("is_deleted").schema)
+        self.layout = layout
+        self._rows_move = layout is not None and layout.column not in spec.key
+        # A newer entry hides an older one that equals it in these columns.
+        self._place = [*spec.key, layout.column] if self._rows_move else list(spec.key)
+        columns = spec.plus("is_deleted has_moved" if self._rows_move else "is_deleted").schema
+        self.log = PartitionedLog(spark, path, columns, layout, spec.key) if layout else BatchLog(spark, path, columns)
+
+    def last_batch(self) -> int:
+        return last_consecutive(self.log.has)
 
     def read(self, batch: int | None = None) -> DataFrame:
         """The rows as they stood after ``batch``, or now."""
-        return self._rows(self._folders(batch))
-
-    def lookup(self, keys: Selection, batch: int | None = None) -> DataFrame:
-        """The rows of ``read`` that a selection on key columns picks. Other rows are dropped as they are scanned."""
-        return self._rows(self._folders(batch), keys)
+        return self.lookup(lambda entries: entries, batch)
 
-    @contextmanager
-    def search(self, selection: Selection, batch: int | None = None) -> Iterator[DataFrame]:
-        """The rows of ``read`` that a selection on other columns picks, for use inside the block.
+    def lookup(self, selection: Selection, batch: int | None = None) -> DataFrame:
+        """The rows of ``read`` that a selection on the key or the layout picks. Others are dropped in the scan.
 
-        An entry that matches may have been overwritten by one that does not. So the keys that ever matched are found
-        first, and only their entries are compared.
+        The oldest and largest folder is only filtered, never sorted.
         """
-        folders = self._folders(batch)
-        if len(folders) <= 2:
-            yield selection(self._rows(folders))
-        else:
-            with cached(selection(self._scan(folders)).select(self.spec.id).distinct()) as ids:
-                yield selection(self._rows(folders, by_ids(ids)))
+        batch = self.last_batch() if batch is None else batch
+        is_loaded = batch >= INITIAL_LOAD and self.log.has(INITIAL_LOAD)
+        folders = [self.log.folder(INITIAL_LOAD)] * is_loaded + self._change_folders(batch)
+        entries = selection(self.log.scan(folders[:1]))
+        if len(folders) > 1:
+            newer = selection(self.log.scan(folders[1:]))
+            newest = newer if len(folders) == 2 else first_per_key(newer, self._place, F.desc("batch"))
+            entries = self._without(entries, newer, self._same_place()).unionByName(newest)
+        return entries.where("NOT is_deleted").selectExpr(*self.spec.columns)
 
     def starts_with(self, batch: int) -> bool:
         """Whether no batch comes before this one, so that there is nothing to look up or correct."""
         return not self.log.has(batch - 1)
 
     def written(self, batch: int) -> DataFrame:
-        """The entries of one batch, tombstones included."""
-        return self.log.read([batch]).drop("batch")
+        """The one entry of each key that a batch wrote, tombstones included."""
+        entries = self.log.read([batch]).where("NOT has_moved" if self._rows_move else "true")
+        return entries.selectExpr(*self.spec.columns, "is_deleted")
 
     def overwritten(self, batch: int) -> DataFrame:
         """The rows that one batch updated or deleted, as they were before."""
@@ -98,8 +91,18 @@ class KeyedTable:
         """Store entries with distinct keys. Without an ``is_deleted`` column, all of them are rows."""
         if "is_deleted" not in entries.columns:
             entries = entries.withColumn("is_deleted", F.lit(False))
-        self.log.publish(batch, self._sorted(entries))
-        self._merge_folders(_merged_from(batch), batch)
+        if self._rows_move:
+            self._publish_with_moves(batch, entries.selectExpr(*self.spec.columns, "is_deleted", "false AS has_moved"))
+        else:
+            self.log.publish(batch, entries)
+        folders = self._change_folders(batch)
+        if len(folders) >= int(self.spark.conf.get(MAX_CHANGE_FOLDERS_SETTING, str(DEFAULT_MAX_CHANGE_FOLDERS))):
+            newest = first_per_key(self.log.scan(folders), self._place, F.desc("batch"))
+            self.log.store(newest, self.log.folder(batch, "folded"))
+
+    def upsert(self, entries: DataFrame) -> None:
+        """``write`` as the next batch, for entries that do no harm if they are written twice."""
+        self.write(self.last_batch() + 1, entries)
 
     def merge(self, batch: int, changes: DataFrame) -> None:
         """Apply changes to a table that has a ``seq`` column. They may be repeated, late and out of order."""
@@ -115,13 +118,16 @@ class KeyedTable:
         # The initial load has one row per key and comes before every change.
         if batch == INITIAL_LOAD:
             return changes
-        latest = latest_by_key(changes, self.spec.key)
-        folders = [folder for folder in self._folders(batch - 1) if folder != self.log.folder(INITIAL_LOAD)]
+        return latest_by_key(self.unapplied(changes, batch - 1), self.spec.key)
+
+    def unapplied(self, changes: DataFrame, batch: int) -> DataFrame:
+        """The changes that are newer than what the table held for their key after ``batch``."""
+        folders = self._change_folders(batch)
         if not folders:
-            return latest
+            return changes
         # Positions grow with time, so this bound lets Parquet statistics skip all but the recent files.
-        recent = self._scan(folders).where(F.col("seq") >= changes.agg(F.min("seq")).first()[0])
-        return self._without(latest, recent, "other.seq >= own.seq")
+        recent = self.log.scan(folders).where(F.col("seq") >= changes.agg(F.min("seq")).first()[0])
+        return self._without(changes, recent, "other.seq >= own.seq")
 
     def replace(self, batch: int, old: DataFrame, new: DataFrame) -> None:
         """Replace the stored rows ``old`` by the rows ``new``, writing only the difference."""
@@ -139,62 +145,33 @@ class KeyedTable:
         totals = terms.groupBy(*key).agg(*sums, F.expr(f"{moved} AS _moved")).where("_moved")
         self.write(batch, totals.withColumn("is_deleted", F.expr(is_empty)))
 
-    def compact(self) -> None:
-        """Merge everything into one folder, after which reading the table is a plain scan."""
-        self._merge_folders(INITIAL_LOAD, self.log.last_batch())
-
-    def expired_folders(self, keep_versions: int = 24) -> list[str]:
-        """The folders that none of the newest versions needs, for a retention job to remove."""
-        if keep_versions < 2:
-            raise ValueError("Replaying the last batch needs the version before it")
-        needed = set()
-        for batch in self.log.batches()[-keep_versions:]:
-            needed.update([self.log.folder(batch), *self._folders(batch)])
-        stored = [f"{self.path}/{name}" for name in files.names_in(self.spark, self.path, "{batch,merged}-*")]
-        return [folder for folder in stored if folder not in needed]
-
-    def _folder(self, first: int, last: int) -> str:
-        return self.log.folder(last) if first == last else f"{self.path}/merged-{first:010d}-{last:010d}"
-
-    def _folders(self, last: int | None, first: int = INITIAL_LOAD) -> list[str]:
-        """The fewest folders that cover the batches ``first`` to ``last``, oldest first."""
-        if last is None:
-            last = self.log.last_batch()
+    def _publish_with_moves(self, batch: int, entries: DataFrame) -> None:
+        if self.starts_with(batch) or self.log.has(batch):
+            self.log.publish(batch, entries)
+            return
+        with cached(entries):
+            old = self.lookup(by_ids(entries.select(self.spec.id)), batch - 1).select(*self._place)
+            vacated = null_safe_join(old, entries.select(*self._place), self._place, "left_anti")
+            tombstones = vacated.selectExpr("*", "true AS is_deleted", "true AS has_moved")
+            self.log.publish(batch, union_all(entries, tombstones))
+
+    def _change_folders(self, last: int) -> list[str]:
+        """The folders with the changes up to the batch ``last``, oldest first."""
         folders = []
-        while last >= first:
-            candidates = [start for start in (INITIAL_LOAD, _merged_from(last), last) if start >= first]
-            start = next((start for start in candidates if files.exists(self.spark, self._folder(start, last))), None)
-            if start is None and last == INITIAL_LOAD:
-                break
-            if start is None:
-                raise FileNotFoundError(f"Batch {last} of {self.path} was never written or has expired")
-            folders.insert(0, self._folder(start, last))
-            last = start - 1
+        for batch in range(last, INITIAL_LOAD, -1):
+            if files.exists(self.spark, folded := self.log.folder(batch, "folded")):
+                return [folded, *folders]
+            folders.insert(0, self.log.folder(batch))
         return folders
 
-    def _rows(self, folders: list[str], keys: Selection = lambda rows: rows) -> DataFrame:
-        """The live row of each selected key. The oldest and largest folder is only filtered, never sorted."""
-        entries = keys(self._scan(folders[:1]))
-        if len(folders) > 1:
-            newer = keys(self._scan(folders[1:]))
-            newest = newer if len(folders) == 2 else first_per_key(newer, self.spec.key, F.desc("batch"))
-            entries = self._without(entries, newer).unionByName(newest)
-        return entries.where("NOT is_deleted").selectExpr(*self.spec.columns)
-
-    def _merge_folders(self, first: int, last: int) -> None:
-        folders = self._folders(last, first)
-        if len(folders) > 1:
-            merged = first_per_key(self._scan(folders), self.spec.key, F.desc("batch"))
-            files.publish(self._sorted(merged), self._folder(first, last))
+    def _same_place(self) -> str:
+        """Comparing partitions as well lets a partition filter on one side of a join reach the other."""
+        if self.layout is None:
+            return "true"
+        return f"own.{PART} = other.{PART} AND own.{self.layout.column} <=> other.{self.layout.column}"
 
     def _without(self, rows: DataFrame, others: DataFrame, condition: str = "true") -> DataFrame:
         """The rows for which no ``other`` entry has the same key and satisfies the SQL condition."""
         equals = "<=>" if self.spec.nullable_key else "="
         same_key = " AND ".join(f"own.{name} {equals} other.{name}" for name in self.spec.key)
         return rows.alias("own").join(others.alias("other"), F.expr(f"{same_key} AND {condition}"), "left_anti")
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return files.read_parquet(self.spark, folders, self.log.schema)
-
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows

@@ -4,7 +4,7 @@ A batch appears all at once and is never changed. Publishing a number again does
 replayed micro-batch harmless. A log has one writer.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,24 +18,38 @@ from orderstrata.sources import files
 
 INITIAL_LOAD = 0
 CHECKPOINT_FOLDER = "checkpoint"
+# A writer remembers the highest position of this many runs of batches. The oldest runs are joined to keep to that.
+REMEMBERED_RUNS = 256
+
+
+def last_consecutive(has: Callable[[int], bool]) -> int:
+    """The last of the numbers 1, 2, 3 ... that exist, or 0. It is found by bisection, without listing them."""
+    last, step = INITIAL_LOAD, 1
+    while has(last + step):
+        last, step = last + step, 2 * step
+    while step := step // 2:
+        last += step if has(last + step) else 0
+    return last
 
 
 class BatchLog:
     """Rows of one schema, each stored with the number of its ``batch``."""
 
+    _folder_prefix = ""
+
     def __init__(self, spark: SparkSession, path: str, columns: StructType):
         self.spark = spark
         self.path = path
         self.schema = StructType([*columns, *schema("batch")])
-        # For each micro-batch up to ``_known_through``, a position that none of its rows exceeds.
-        self._highest_seq: dict[int, int] = {}
-        self._known_through = INITIAL_LOAD
+        # Consecutive runs of micro-batches, each with a position that none of its rows exceeds.
+        self._highest_seq: list[tuple[range, int]] = []
 
-    def folder(self, batch: int) -> str:
-        return f"{self.path}/batch-{batch:010d}"
+    def folder(self, batch: int, kind: str = "batch") -> str:
+        return f"{self.path}/{self._folder_prefix}{kind}-{batch:010d}"
 
     def batches(self) -> list[int]:
-        return [int(name.removeprefix("batch-")) for name in files.names_in(self.spark, self.path, "batch-*")]
+        names = files.names_in(self.spark, self.path, f"{self._folder_prefix}batch-*")
+        return [int(name.rpartition("-")[2]) for name in names]
 
     def has(self, batch: int) -> bool:
         return files.exists(self.spark, self.folder(batch))
@@ -51,8 +65,13 @@ class BatchLog:
 
     def publish(self, batch: int, rows: DataFrame) -> None:
         """Store the log's columns of ``rows``. Other columns are dropped; a missing one is an error."""
-        stored = rows.selectExpr(*self.schema.fieldNames()[:-1], f"{batch} AS batch")
-        files.publish(stored.to(self.schema), self.folder(batch))
+        self.store(rows.selectExpr(*self.schema.fieldNames()[:-1], f"{batch} AS batch"), self.folder(batch))
+
+    def store(self, rows: DataFrame, folder: str) -> None:
+        files.publish(rows.to(self.schema), folder)
+
+    def scan(self, folders: Sequence[str]) -> DataFrame:
+        return files.read_parquet(self.spark, folders, self.schema)
 
     def publish_unseen(self, batch: int, rows: DataFrame) -> None:
         """Publish the rows that no earlier micro-batch holds, however long ago that was.
@@ -67,22 +86,28 @@ class BatchLog:
             if overlapping := self._batches_reaching(lowest, batch):
                 seen = self.read(overlapping).where(F.col("seq").between(lowest, highest))
                 rows = null_safe_join(rows, seen, identity(seen), "left_anti")
-            self._highest_seq[batch], self._known_through = highest, batch
+            self._remember(range(batch, batch + 1), highest)
         self.publish(batch, rows)
 
     def _batches_reaching(self, seq: int, before: int) -> list[int]:
         """The earlier micro-batches that may hold ``seq`` or a higher one. For a feed in order there are none."""
-        unknown = [batch for batch in range(self._known_through + 1, before) if self.has(batch)]
+        unknown = range(self._highest_seq[-1][0].stop if self._highest_seq else INITIAL_LOAD + 1, before)
         if unknown:
-            reached = self.read(unknown).where(F.col("seq") >= seq).groupBy("batch").max("seq")
-            self._highest_seq |= dict.fromkeys(unknown, seq - 1) | dict(reached.collect())
-        reaching = [batch for batch, highest in self._highest_seq.items() if batch < before and highest >= seq]
-        return [batch for batch in reaching if self.has(batch)]
+            reached = self.read(filter(self.has, unknown)).where(F.col("seq") >= seq).agg(F.max("seq")).first()[0]
+            self._remember(unknown, seq - 1 if reached is None else reached)
+        reaching = {batch for run, highest in self._highest_seq if highest >= seq for batch in run if batch < before}
+        return sorted(filter(self.has, reaching))
+
+    def _remember(self, batches: range, highest: int) -> None:
+        self._highest_seq.append((batches, highest))
+        if len(self._highest_seq) > REMEMBERED_RUNS:
+            (oldest, first), (older, second) = self._highest_seq[:2]
+            self._highest_seq[:2] = [(range(oldest.start, older.stop), max(first, second))]
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The given batches, or all that are published now."""
         numbers = self.batches() if batches is None else batches
-        return files.read_parquet(self.spark, [self.folder(number) for number in numbers], self.schema)
+        return self.scan([self.folder(number) for number in numbers])
 
     def read_batch(self, batch: int) -> DataFrame:
         """One batch, or no rows if it was not published."""
@@ -93,7 +118,7 @@ class BatchLog:
         return self.read(self.batches()[-1:]).drop("batch")
 
     def stream(self) -> DataFrame:
-        """The log from its start, as a stream."""
+        """The log from its start, as a stream. Spark lists all of its folders at every trigger."""
         return files.stream_parquet(self.spark, f"{self.path}/batch-*", self.schema)
 
 

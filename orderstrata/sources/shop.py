@@ -1,12 +1,13 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstrata import schemas
 from orderstrata.operators.changelog import ChangingTable
-from orderstrata.sources import files
+from orderstrata.sources import broker, files
 
 INPUT_SCHEMAS = {
     "source_orders": schemas.ORDERS.schema,
@@ -42,6 +43,14 @@ class Shop:
         # A stream takes a single file only as the match of a pattern. Opening the table shows that there is a match.
         return files.stream_parquet(self.spark, f"{self.folder}/{name}[.]parquet", self.table(name).schema)
 
+    def topics(self, servers: str | None = None) -> tuple[DataFrame, DataFrame]:
+        """The order topic and the user topic as streams: from the Kafka ``servers`` if given, else from the folder."""
+        read = partial(broker.read_topic, self.spark, servers) if servers else self.stream
+        return read("order_topic"), read("user_topic")
+
+    def early_rows(self) -> dict[str, DataFrame]:
+        return {"orders": self.table("early_lake_orders"), "users": self.table("early_lake_users")}
+
     def orders(self) -> ChangingTable:
         return ChangingTable(schemas.ORDERS, self.table("source_orders"), self.table("order_changes"))
 

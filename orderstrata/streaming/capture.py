@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderstrata.operators.changelog import ChangingTable, is_delete, without_repeats
 from orderstrata.plans import envelopes
-from orderstrata.schemas import TableSpec, schema
+from orderstrata.schemas import RECORDS, TableSpec, schema
 from orderstrata.session import cached, side_by_side
 from orderstrata.sources.keyed_table import KeyedTable
 from orderstrata.sources.logs import INITIAL_LOAD, BatchLog, RecordLog
@@ -33,6 +33,17 @@ class CaptureJob(SnapshotJob):
             self.log.publish_unseen(batch, self.log.encode(without_repeats(rows)))
 
 
+class TopicCopyJob(StreamJob):
+    """Stores the records of a topic as they come."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.log = BatchLog(spark, path, RECORDS)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.log.publish(batch, rows)
+
+
 class EnvelopeSplitJob(StreamJob):
     """Splits a mixed feed of change envelopes into a typed change log per table.
 

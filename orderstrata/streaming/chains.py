@@ -1,111 +1,132 @@
-"""Whole warehouses: streaming jobs that feed one another, started and stopped as one."""
+"""Whole warehouses: stages that feed one another, started and stopped as one.
 
-import time
-from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+A chain is a single streaming query. Each micro-batch is stored in the first layer, and every later stage reads the
+batch with the same number from the stored layer before it. No stage has to look for new input, so a trigger costs the
+same however many batches there have been.
+"""
+
+from abc import abstractmethod
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from orderstrata.operators.changelog import ChangingTable
+from orderstrata.operators.unions import tagged_union
+from orderstrata.plans.layer_audit import audit_layers
 from orderstrata.schemas import ORDERS, USERS
 from orderstrata.session import side_by_side
 from orderstrata.sources import files
 from orderstrata.sources.jdbc import JdbcTable
 from orderstrata.sources.keyed_table import KeyedTable
-from orderstrata.sources.logs import BatchLog
-from orderstrata.streaming.capture import CaptureJob
+from orderstrata.sources.logs import INITIAL_LOAD, BatchLog, RecordLog
+from orderstrata.streaming.capture import CaptureJob, TopicCopyJob
 from orderstrata.streaming.detail import CLEAN_ORDERS, CODE_ORDERS, CODE_USERS, CapturedDetailJob, DetailJob
-from orderstrata.streaming.job import StreamJob
+from orderstrata.streaming.job import SnapshotJob, StreamJob
 from orderstrata.streaming.serving import ServingJob
 from orderstrata.streaming.summaries import MetricsLogJob, SummaryLogJob
-from orderstrata.streaming.wide import WideLogJob
+from orderstrata.streaming.wide import CapturedWideLogJob, WideLogJob
+
+
+def _unfinished(is_done: Callable[[int], bool], first: int, last: int) -> range:
+    """The batches up to ``last`` that come after the newest one that is done."""
+    return range(next(filter(is_done, range(last, first - 1, -1)), first - 1) + 1, last + 1)
+
 
-Input = DataFrame | ChangingTable
-# The jobs of a stage do not depend on each other. Each is given with its inputs.
-Stage = Mapping[StreamJob, tuple[Input, ...]]
+@dataclass(frozen=True)
+class Stage:
+    """A job, the logs that it reads, and the log that it writes last."""
 
+    job: StreamJob
+    inputs: tuple[BatchLog, ...]
+    log: BatchLog
 
-class Chain(ABC):
-    """Stages under one ``root`` folder.
+    def catch_up(self, first: int, last: int) -> None:
+        """Apply those of the batches ``first`` to ``last`` that the stage has not finished."""
+        for batch in _unfinished(self.log.has, first, last):
+            self.job.apply(self.job.prepare(*[log.read_batch(batch) for log in self.inputs]), batch)
+
+
+class Chain(StreamJob):
+    """Stages under one ``root`` folder, fed by an order stream and a user stream.
 
     A chain resumes the newest run in that folder. With ``fresh`` it stops that run and begins a new one beside it.
-    Stages that are running in this session are joined and not started again.
+    A chain that is running in this session is joined and not started again.
+
+    While ``paused`` names a stage, that stage and those after it take nothing; they catch up with the first batch after
+    that. ``mirror`` is called with the name and the new records of each JSON layer, at least once per batch.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fresh: bool):
-        self.spark = spark
-        self._queries: list[StreamingQuery] = []
+    first_batch = INITIAL_LOAD + 1
+
+    def __init__(self, spark: SparkSession, root: str, as_of: datetime | None, fresh: bool):
         runs = [int(name.removeprefix("run-")) for name in files.names_in(spark, root, "run-*")]
-        self.path = f"{root}/run-{max(runs, default=1)}"
+        super().__init__(spark, f"{root}/run-{max(runs, default=1)}", as_of)
         if fresh and runs:
             self.stop()
-            self.path = f"{root}/run-{max(runs) + 1}"
+            super().__init__(spark, f"{root}/run-{max(runs) + 1}", as_of)
+        self.paused: str | None = None
+        self.mirror: Callable[[str, DataFrame], None] | None = None
 
     @abstractmethod
-    def stages(self, orders: Input, users: Input) -> Iterator[Stage]:
-        """The stages, upstream first."""
+    def intakes(self) -> Mapping[str, CaptureJob | DetailJob | TopicCopyJob]:
+        """The jobs that store the orders and the users of a micro-batch, by the name of their layer."""
 
     @abstractmethod
-    def layers(self) -> Mapping[str, BatchLog]:
-        """The logs that the chain writes, by name."""
+    def stages(self) -> Mapping[str, Stage]:
+        """The further stages by the name of their layer, upstream first."""
 
-    def run(self, orders: Input, users: Input) -> Self:
+    def layers(self) -> Mapping[str, BatchLog]:
+        return {name: step.log for name, step in {**self.intakes(), **self.stages()}.items()}
+
+    def prepare(self, orders: DataFrame, users: DataFrame) -> DataFrame:
+        intakes = zip(self.intakes().items(), (orders, users), strict=True)
+        return tagged_union(**{name: job.prepare(rows) for (name, job), rows in intakes})
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        feeds = {job: rows.where(f"feed = '{name}'").drop("feed") for name, job in self.intakes().items()}
+        side_by_side(self.spark, *[partial(job.apply, feed, batch) for job, feed in feeds.items()])
+        for name, stage in self.stages().items():
+            if name == self.paused:
+                return
+            stage.catch_up(self.first_batch, batch)
+        if self.mirror:
+            self._mirror_through(batch)
+
+    def run(self, *inputs: DataFrame | ChangingTable) -> Self:
         """Take all input that is there now through every stage, and check the result."""
-        for stage in self.stages(orders, users):
-            side_by_side(self.spark, *[partial(job.run, *inputs) for job, inputs in stage.items()])
+        super().run(*inputs)
         self.verify()
         return self
 
-    def start(self, orders: Input, users: Input, interval: str) -> Self:
-        """Keep all stages running. If one cannot start, the others are stopped again."""
-        self._queries = []
-        try:
-            for stage in self.stages(orders, users):
-                self._queries += [job.start(*inputs, interval=interval) for job, inputs in stage.items()]
-        except Exception:
-            self.stop()
-            raise
-        return self
-
-    def drain(self) -> None:
-        """Wait until what has been delivered to a started chain has passed every stage, and check the result."""
-        for query in self._queries:
-            query.processAllAvailable()
-        self.verify()
-
-    def wait(self) -> None:
-        """Block until a stage of a started chain ends, stop the others, and raise its error if it had one."""
-        try:
-            while self._queries and all(query.isActive for query in self._queries):
-                time.sleep(1)
-            for query in self._queries:
-                if error := query.exception():
-                    raise error
-        finally:
-            self.stop()
-
-    def stop(self) -> None:
-        for query in self.spark.streams.active:
-            if (query.name or "").startswith(f"{self.path}/"):
-                query.stop()
-
     def verify(self) -> None:
-        missing = [name for name, log in self.layers().items() if not log.batches()]
+        missing = [name for name, log in self.layers().items() if not log.has(self.first_batch)]
         if missing:
             raise RuntimeError(f"These layers of {self.path} were not written: {', '.join(missing)}")
 
+    def _mirror_through(self, last: int) -> None:
+        def sign(batch: int) -> str:
+            return f"{self.path}/mirrored/{batch}"
+
+        for batch in _unfinished(lambda batch: files.exists(self.spark, sign(batch)), self.first_batch, last):
+            for name, log in self.layers().items():
+                if isinstance(log, RecordLog):
+                    self.mirror(name, log.read_batch(batch))
+            files.mark(self.spark, sign(batch))
 
-class ServingChain(Chain):
+
+class ServingChain(Chain, SnapshotJob):
     """Capture, clean, join and serve: from two changing tables to the serving table.
 
     The stages after capture read their logs as appends. A deleted order, or one whose amount falls to zero,
     therefore stays served in its last valid version.
     """
 
+    first_batch = INITIAL_LOAD
+
     def __init__(
         self,
         spark: SparkSession,
@@ -114,47 +135,83 @@ class ServingChain(Chain):
         fresh: bool = False,
         database: JdbcTable | None = None,
     ):
-        super().__init__(spark, root, fresh)
+        super().__init__(spark, root, as_of, fresh)
         self.raw_orders = CaptureJob(spark, f"{self.path}/ods_orders", ORDERS)
         self.raw_users = CaptureJob(spark, f"{self.path}/ods_users", USERS)
         self.detail = CapturedDetailJob(spark, f"{self.path}/dwd_orders", CLEAN_ORDERS, as_of)
-        self.wide = WideLogJob(spark, f"{self.path}/wide_orders", as_of)
+        self.wide = CapturedWideLogJob(spark, f"{self.path}/wide_orders", as_of)
         self.serving = ServingJob(spark, f"{self.path}/serving_orders", as_of, database)
 
-    def stages(self, orders: ChangingTable, users: ChangingTable) -> Iterator[Stage]:
-        yield {self.raw_orders: (orders,), self.raw_users: (users,)}
-        yield {self.detail: (self.raw_orders.log.stream(),)}
-        yield {self.wide: (self.detail.log.stream(), self.raw_users.log.stream())}
-        yield {self.serving: (self.wide.log.stream(),)}
+    def intakes(self) -> Mapping[str, CaptureJob]:
+        return {"ods_orders": self.raw_orders, "ods_users": self.raw_users}
 
-    def layers(self) -> Mapping[str, BatchLog]:
-        logs = {
-            "ods_orders": self.raw_orders.log,
-            "ods_users": self.raw_users.log,
-            "dwd_orders": self.detail.log,
-            "wide_orders": self.wide.log,
+    def stages(self) -> Mapping[str, Stage]:
+        return {
+            "dwd_orders": Stage(self.detail, (self.raw_orders.log,), self.detail.log),
+            "wide_orders": Stage(self.wide, (self.detail.log, self.raw_users.log), self.wide.log),
+            "serving_orders": Stage(self.serving, (self.wide.log,), self.serving.versions.log),
+        }
+
+    def served(self) -> DataFrame:
+        """The serving table of a chain that has run."""
+        self.verify()
+        return self.serving.read()
+
+    def stopped_table(self) -> KeyedTable:
+        """The serving table, for a batch job to write to while the chain is stopped."""
+        self.verify()
+        if self.running():
+            raise ValueError(f"Stop the chain in {self.path} before writing to its table")
+        return self.serving.table
+
+    def audit(self) -> DataFrame:
+        """``audit_layers`` of what is stored. A version counts as served only if its row is in the table."""
+        served = self.serving.versions.read().join(self.served(), "order_id", "left_semi")
+        logs = self.raw_users.log, self.detail.log, self.wide.log
+        return audit_layers(self.raw_orders.log.history(), *[log.values() for log in logs], served)
+
+
+class TopicServingChain(Chain):
+    """Clean, join and serve from two raw topics. Rows that the serving table could not hold are set aside."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        as_of: datetime | None = None,
+        fresh: bool = False,
+        database: JdbcTable | None = None,
+    ):
+        super().__init__(spark, root, as_of, fresh)
+        self.detail = DetailJob(spark, f"{self.path}/dwd_orders", CLEAN_ORDERS, as_of)
+        self.raw_users = TopicCopyJob(spark, f"{self.path}/ods_users")
+        self.wide = WideLogJob(spark, f"{self.path}/wide_orders", as_of)
+        self.serving = ServingJob(spark, f"{self.path}/serving_orders", as_of, database, checked=True)
+
+    def intakes(self) -> Mapping[str, DetailJob | TopicCopyJob]:
+        return {"dwd_orders": self.detail, "ods_users": self.raw_users}
+
+    def stages(self) -> Mapping[str, Stage]:
+        return {
+            "wide_orders": Stage(self.wide, (self.detail.log, self.raw_users.log), self.wide.log),
+            "serving_orders": Stage(self.serving, (self.wide.log,), self.serving.versions.log),
         }
-        # A missing database table has already failed the serving stage.
-        if isinstance(self.serving.table, KeyedTable):
-            logs["serving_orders"] = self.serving.table.log
-        return logs
 
 
 class SummaryChain(Chain):
     """The layered design up to the summary: from two raw topics, with every layer stored as a JSON log."""
 
     def __init__(self, spark: SparkSession, root: str, as_of: datetime | None = None, fresh: bool = False):
-        super().__init__(spark, root, fresh)
+        super().__init__(spark, root, as_of, fresh)
         self.orders = DetailJob(spark, f"{self.path}/dwd_orders", CODE_ORDERS, as_of)
         self.users = DetailJob(spark, f"{self.path}/dwd_users", CODE_USERS, as_of)
         self.summary = SummaryLogJob(spark, f"{self.path}/dws_summary", as_of)
 
-    def stages(self, orders: DataFrame, users: DataFrame) -> Iterator[Stage]:
-        yield {self.orders: (orders,), self.users: (users,)}
-        yield {self.summary: (self.orders.log.stream(), self.users.log.stream())}
+    def intakes(self) -> Mapping[str, DetailJob]:
+        return {"dwd_orders": self.orders, "dwd_users": self.users}
 
-    def layers(self) -> Mapping[str, BatchLog]:
-        return {"dwd_orders": self.orders.log, "dwd_users": self.users.log, "dws_summary": self.summary.log}
+    def stages(self) -> Mapping[str, Stage]:
+        return {"dws_summary": Stage(self.summary, (self.orders.log, self.users.log), self.summary.log)}
 
 
 class MetricsChain(SummaryChain):
@@ -164,9 +221,5 @@ class MetricsChain(SummaryChain):
         super().__init__(spark, root, as_of, fresh)
         self.metrics = MetricsLogJob(spark, f"{self.path}/ads_metrics", as_of)
 
-    def stages(self, orders: DataFrame, users: DataFrame) -> Iterator[Stage]:
-        yield from super().stages(orders, users)
-        yield {self.metrics: (self.summary.log.stream(),)}
-
-    def layers(self) -> Mapping[str, BatchLog]:
-        return {**super().layers(), "ads_metrics": self.metrics.log}
+    def stages(self) -> Mapping[str, Stage]:
+        return {**super().stages(), "ads_metrics": Stage(self.metrics, (self.summary.log,), self.metrics.log)}

@@ -1,12 +1,10 @@
 """Times changes on their way through a running serving chain, by the wall clock.
 
-Every time used here is the moment at which the file system finished a batch folder, so all of them come from one
-clock.
+Every time used here is the moment at which the file system finished a file, so all of them come from one clock.
 """
 
 from collections.abc import Mapping
-from dataclasses import replace
-from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,33 +15,28 @@ from orderstrata.operators.changelog import ChangingTable, is_delete
 from orderstrata.operators.unions import union_all
 from orderstrata.plans.freshness import change_delays
 from orderstrata.schemas import schema
-from orderstrata.session import side_by_side
-from orderstrata.sources import files
 from orderstrata.sources.logs import BatchLog, RecordLog
 from orderstrata.streaming.chains import ServingChain
+from orderstrata.streaming.inboxes import Inboxes
 
 
 def deliver_and_time(
-    orders: ChangingTable, users: ChangingTable, path: str, interval: str = "100 milliseconds"
+    orders: ChangingTable, users: ChangingTable, path: str, deliveries: int, interval: str = "100 milliseconds"
 ) -> DataFrame:
-    """Bring up a chain on the snapshots, hand it the changes while it runs, and return their ``change_delays``."""
-    spark = orders.snapshot.sparkSession
-    tables = {"orders": orders, "users": users}
-    inboxes = {
-        feed: BatchLog(spark, f"{path}/inbox/{feed}", table.change_versions().schema) for feed, table in tables.items()
-    }
+    """Bring up a new chain on the snapshots, hand it all changes while it runs, and return their ``change_delays``.
 
-    def deliver(feed: str) -> None:
-        inboxes[feed].publish(inboxes[feed].next_batch(), tables[feed].changes)
-
-    live = [replace(table, changes=inboxes[feed].stream()) for feed, table in tables.items()]
-    chain = ServingChain(spark, path).run(*live).start(*live, interval)
+    The changes come in the order of their arrival, and each of the ``deliveries`` when the one before has been served.
+    """
+    chain = ServingChain(orders.snapshot.sparkSession, path, fresh=True)
+    inboxes = Inboxes(f"{chain.path}/inbox", orders=orders, users=users)
+    query = chain.start(*inboxes.live_tables(), interval=interval)
     try:
-        side_by_side(spark, *[partial(deliver, feed) for feed in tables])
-        chain.drain()
+        for since, until in pairwise([None, *inboxes.even_cuts(deliveries), None]):
+            inboxes.deliver(since, until)
+            query.processAllAvailable()
     finally:
-        chain.stop()
-    return measure_delays(chain, inboxes)
+        query.stop()
+    return measure_delays(chain, inboxes.logs)
 
 
 def measure_delays(chain: ServingChain, inboxes: Mapping[str, BatchLog]) -> DataFrame:
@@ -61,7 +54,7 @@ def measure_delays(chain: ServingChain, inboxes: Mapping[str, BatchLog]) -> Data
 
     made_from = from_record("record_value", schema("order_id user_id order_seq user_seq"))
     wide = _stamped(chain.wide.log).select("seq", "seen_at", made_from)
-    served = _stamped(chain.serving.table.log).selectExpr("order_id", "seq", "seen_at AS served_at")
+    served = _stamped(chain.serving.versions.log).selectExpr("order_id", "seq", "seen_at AS served_at")
     joined = (
         wide.where("order_seq > 0 OR user_seq > 0")
         .join(served, ["order_id", "seq"], "left")
@@ -80,9 +73,6 @@ def measure_delays(chain: ServingChain, inboxes: Mapping[str, BatchLog]) -> Data
 
 
 def _stamped(log: BatchLog) -> DataFrame:
-    """The rows of a log with ``seen_at``, the time at which their batch was published."""
-    batches = log.batches()
-    published = ", ".join(f"{batch}L, {files.modified_millis(log.spark, log.folder(batch))}L" for batch in batches)
-    millis = F.expr(f"CAST(map({published}) AS MAP<BIGINT, BIGINT>)[batch]")
-    rows = log.read(batches).withColumn("millis", millis)
-    return rows.withColumn("seen_at", F.expr(time_from_epoch_millis("millis")))
+    """The rows of a log with ``seen_at``, the time at which their file was written."""
+    written = time_from_epoch_millis("unix_millis(_metadata.file_modification_time)")
+    return log.read().withColumn("seen_at", F.expr(written if log.batches() else "CAST(NULL AS TIMESTAMP_NTZ)"))

@@ -41,6 +41,10 @@ class StreamJob(ABC):
     def running(self) -> StreamingQuery | None:
         return next((query for query in self.spark.streams.active if query.name == self.path), None)
 
+    def stop(self) -> None:
+        if query := self.running():
+            query.stop()
+
     def start(self, *inputs: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start the job unless it is running.
 
@@ -78,10 +82,20 @@ class SnapshotJob(StreamJob):
     """A job that loads the snapshots of its tables as its first batch, once, and then follows their changes."""
 
     def start(self, *inputs: ChangingTable, interval: str | None = None) -> StreamingQuery:
-        if not files.exists(self.spark, self.checkpoint):
-            self.apply(self.prepare(*[table.snapshot_versions() for table in inputs]), INITIAL_LOAD)
+        if query := self.running():
+            return query
+        if files.exists(self.spark, self.checkpoint):
+            self.resume()
+        else:
+            self.load(*inputs)
         return super().start(*[table.change_versions() for table in inputs], interval=interval)
 
+    def load(self, *inputs: ChangingTable) -> None:
+        self.apply(self.prepare(*[table.snapshot_versions() for table in inputs]), INITIAL_LOAD)
+
+    def resume(self) -> None:
+        """Restore whatever a job that has run before keeps in the session."""
+
 
 def with_heartbeat(stream: DataFrame) -> DataFrame:
     """The same rows, but with a micro-batch at every trigger, so that a job can act on time alone."""

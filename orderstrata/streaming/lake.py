@@ -1,84 +1,145 @@
 """Jobs that keep the lake tables, and the ranks of orders, current from the change streams."""
 
+from collections.abc import Mapping
 from datetime import datetime
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderstrata.functions.rules import is_valid_order
 from orderstrata.functions.times import date_key
+from orderstrata.jobs.lake import Lake
 from orderstrata.operators.changelog import is_delete
 from orderstrata.operators.joins import null_safe_join
 from orderstrata.operators.ranking import leaders
-from orderstrata.operators.selection import by_ids, by_values
-from orderstrata.operators.unions import union_all
-from orderstrata.plans.lake import as_lake_orders, as_lake_users, with_order_ranks
-from orderstrata.schemas import LAKE_USERS, ORDERS, RANKED_LAKE_ORDERS, USERS
-from orderstrata.session import cached
+from orderstrata.operators.unions import tagged_union, union_all
+from orderstrata.plans.lake import as_lake_orders, as_lake_users, is_raw, order_lake, user_lake, with_order_ranks
+from orderstrata.schemas import LAKE_ORDERS, RANKED_LAKE_ORDERS
+from orderstrata.session import cached, side_by_side
 from orderstrata.sources.keyed_table import KeyedTable
-from orderstrata.sources.logs import BatchLog
+from orderstrata.sources.layouts import BY_MONTH
+from orderstrata.sources.logs import INITIAL_LOAD, BatchLog
 from orderstrata.streaming.job import SnapshotJob
 
 _GROUP = ["order_date", "product_category"]
 _CONTENDERS = RANKED_LAKE_ORDERS.only(*_GROUP, "user_id", "total_amount")
 
 
-class UserLakeJob(SnapshotJob):
-    """Upserts and deletes users in the lake."""
+class LakeJob(SnapshotJob):
+    """Upserts valid orders and users in a ``lake``, removes the others, and moves the session's views on to each batch.
 
-    def __init__(self, spark: SparkSession, path: str, as_of: datetime | None = None):
+    ``early`` gives the imported ``orders`` and ``users`` that a new lake starts from. Such a user is displaced by any
+    version from the source, and such an order by any version with a positive amount, even an outdated one. With
+    ``backfill``, each batch also promotes the valid raw orders that are left. With ``publish_changes``, what a batch
+    did to the orders is appended to ``feed``, which other jobs can read as a stream; ranks are no part of it.
+    """
+
+    feeds = ("orders", "users")
+    offers_views = True
+    keeps_ranks = True
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        as_of: datetime | None = None,
+        early: Mapping[str, DataFrame] | None = None,
+        backfill: bool = False,
+        publish_changes: bool = False,
+    ):
         super().__init__(spark, path, as_of)
-        self.table = KeyedTable(spark, path, LAKE_USERS.plus("seq"))
+        self.lake = Lake(spark, path)
+        self.feed = BatchLog(spark, f"{path}/feed", LAKE_ORDERS.plus("seq change_type").schema)
+        self.early = early or {}
+        self.backfill = backfill
+        self.publish_changes = publish_changes
 
-    def prepare(self, users: DataFrame) -> DataFrame:
-        return users.select("seq", *USERS.columns, is_delete().alias("is_deleted"))
+    def prepare(self, *versions: DataFrame) -> DataFrame:
+        return tagged_union(**dict(zip(self.feeds, versions, strict=True))).drop("change_time")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.table.write(batch, as_lake_users(self.table.effective(batch, rows), self.as_of))
+        steps = {"orders": self._apply_orders, "users": self._apply_users}
+        side_by_side(self.spark, *[partial(steps[feed], rows.where(f"feed = '{feed}'"), batch) for feed in self.feeds])
+        self.lake.commit(batch)
+        if self.publish_changes:
+            self.feed.publish(batch, self.lake.orders.changes(batch))
+        if self.offers_views:
+            self.lake.register_views(batch)
+
+    def resume(self) -> None:
+        if self.offers_views:
+            self.lake.register_views()
+
+    def _apply_users(self, versions: DataFrame, batch: int) -> None:
+        if batch == INITIAL_LOAD:
+            self.lake.users.write(batch, user_lake(versions, self.as_of, self.early.get("users")))
+            return
+        changed = as_lake_users(self.lake.users.effective(batch, versions), self.as_of)
+        self.lake.users.write(batch, changed.withColumns({"is_deleted": is_delete(), "is_early": F.lit(False)}))
+
+    def _apply_orders(self, versions: DataFrame, batch: int) -> None:
+        if batch == INITIAL_LOAD:
+            entries = order_lake(versions, self.as_of, self.early.get("orders"))
+        else:
+            flags = {"is_deleted": is_delete() | ~is_valid_order(), "is_early": F.lit(False)}
+            entries = as_lake_orders(self.lake.orders.effective(batch, versions), self.as_of).withColumns(flags)
+            if self._started_early:
+                entries = self._over_early_rows(entries, versions, batch)
+        self.lake.orders.write(batch, entries)
+        if self.keeps_ranks:
+            self._rank(batch)
+
+    @cached_property
+    def _started_early(self) -> bool:
+        return not self.lake.orders.read(INITIAL_LOAD).where("is_early").isEmpty()
+
+    def _over_early_rows(self, entries: DataFrame, versions: DataFrame, batch: int) -> DataFrame:
+        """An early row that stays takes on the highest ``seq`` seen, so that a late version can only remove it."""
+        values = F.struct(*self.lake.orders.spec.value_columns, "is_deleted")
+        early = self.lake.orders.read(batch - 1).where("is_early").withColumn("is_deleted", F.lit(False))
+        is_promoted = F.lit(self.backfill) & is_raw() & is_valid_order()
+        promoted = as_lake_orders(early.where(is_promoted), self.as_of).withColumn("is_promoted", F.lit(True))
+        displaced = versions.where(is_valid_order()).selectExpr("order_id", "true AS is_displaced").distinct()
+        return (
+            union_all(early.where(~is_promoted), promoted)
+            .select("order_id", values.alias("early"), "is_promoted")
+            .join(displaced, "order_id", "left")
+            .join(entries.select("order_id", values.alias("new")), "order_id", "full")
+            .where("new IS NOT NULL OR is_displaced OR is_promoted")
+            .withColumn("row", F.expr("IF(early IS NULL OR is_displaced, new, early)"))
+            .selectExpr("order_id", "row.*", "coalesce(new.seq, early.seq) AS highest_seq")
+            .withColumns({"seq": F.col("highest_seq"), "is_deleted": F.expr("coalesce(is_deleted, true)")})
+        )
 
+    def _rank(self, batch: int) -> None:
+        """Rank the dates that the batch's orders are on or have left, and store the ranks that have moved."""
+        orders, ranks = self.lake.orders, self.lake.ranks
+        if batch == INITIAL_LOAD:
+            ranks.write(batch, with_order_ranks(_contenders(orders.read(batch))))
+            return
+        with cached(orders.log.read([batch]).select("order_date").distinct()) as dates:
+            touched = BY_MONTH.selection(dates)
+            with cached(_contenders(orders.lookup(touched, batch))) as contenders:
+                ranks.replace(batch, ranks.lookup(touched, batch - 1), with_order_ranks(contenders))
 
-class OrderLakeJob(SnapshotJob):
-    """Upserts valid orders in the lake, removes the others, and keeps the stored ranks right.
 
-    With ``publish_changes``, what each batch did to the table is also appended to ``feed``, which other jobs can
-    read as a stream.
-    """
+def _contenders(lake_orders: DataFrame) -> DataFrame:
+    return lake_orders.where("product_category_code IS NOT NULL").select("order_id", *_GROUP, "total_amount")
 
-    def __init__(self, spark: SparkSession, path: str, as_of: datetime | None = None, publish_changes: bool = False):
-        super().__init__(spark, path, as_of)
-        self.table = KeyedTable(spark, path, RANKED_LAKE_ORDERS.plus("seq"), sort_by=["order_date"])
-        self.feed = BatchLog(spark, f"{path}/feed", self.table.spec.plus("change_type").schema)
-        self.publish_changes = publish_changes
 
-    def prepare(self, orders: DataFrame) -> DataFrame:
-        return orders.select("seq", *ORDERS.columns, (is_delete() | ~is_valid_order()).alias("is_deleted"))
+class OrderLakeJob(LakeJob):
+    """Keeps a lake of orders alone."""
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        with cached(self.table.effective(batch, rows)) as changed:
-            if self.table.starts_with(batch):
-                self._write_ranked(batch, changed, unchanged=self.table.read(batch - 1))
-            else:
-                with (
-                    cached(self._touched_dates(batch, changed)) as dates,
-                    self.table.search(by_values(dates), batch - 1) as same_dates,
-                    cached(same_dates.join(changed, "order_id", "left_anti")) as unchanged,
-                ):
-                    self._write_ranked(batch, changed, unchanged)
-        if self.publish_changes:
-            self.feed.publish(batch, self.table.changes(batch))
-
-    def _touched_dates(self, batch: int, changed: DataFrame) -> DataFrame:
-        old_dates = self.table.lookup(by_ids(changed.select("order_id")), batch - 1).select("order_date")
-        return old_dates.union(changed.where("NOT is_deleted").select(date_key("order_time"))).distinct()
-
-    def _write_ranked(self, batch: int, changed: DataFrame, unchanged: DataFrame) -> None:
-        """Write the changed orders, and those of the other orders on their dates whose rank has moved."""
-        ranks = "struct(daily_order_rank, category_order_rank)"
-        contenders = union_all(
-            as_lake_orders(changed.where("NOT is_deleted"), self.as_of),
-            unchanged.selectExpr("*", f"{ranks} AS stored_ranks", "false AS is_deleted"),
-        )
-        moved = with_order_ranks(contenders).where(f"stored_ranks IS DISTINCT FROM {ranks}")
-        self.table.write(batch, union_all(moved, changed.where("is_deleted").select("order_id", "seq", "is_deleted")))
+    feeds = ("orders",)
+    offers_views = False
+
+
+class UserLakeJob(LakeJob):
+    """Keeps a lake of users alone."""
+
+    feeds = ("users",)
+    offers_views = False
 
 
 class LeaderboardJob(SnapshotJob):
@@ -87,7 +148,7 @@ class LeaderboardJob(SnapshotJob):
     def __init__(self, spark: SparkSession, path: str, places: int = 10):
         super().__init__(spark, path)
         self.places = places
-        self.orders = KeyedTable(spark, f"{path}/state", _CONTENDERS.plus("seq"))
+        self.orders = KeyedTable(spark, f"{path}/state", _CONTENDERS.plus("seq"), BY_MONTH)
         self.table = KeyedTable(spark, path, _CONTENDERS.plus("category_order_rank"))
 
     def prepare(self, orders: DataFrame) -> DataFrame:
@@ -97,13 +158,11 @@ class LeaderboardJob(SnapshotJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.orders.merge(batch, rows)
         changed, board = self.orders.written(batch), self.table.read(batch - 1)
-        # Only a group in which a leader changed can need orders from further down. In all other groups the new
-        # leaders are among the old leaders and the changed orders.
-        with (
-            cached(board.join(changed, "order_id", "left_semi").select(*_GROUP).distinct()) as refilled,
-            self.orders.search(by_values(refilled), batch) as refills,
-        ):
-            known = null_safe_join(union_all(board, changed.where("NOT is_deleted")), refilled, _GROUP, "left_anti")
-            contenders = union_all(known, refills).select(*_CONTENDERS.columns)
-            top = leaders(contenders, _GROUP, "total_amount", "category_order_rank", self.places)
+        # Only a date on which a leader changed can need orders from further down. On all other dates the new leaders
+        # are among the old leaders and the changed orders.
+        with cached(board.join(changed, "order_id", "left_semi").select("order_date").distinct()) as refilled:
+            known = union_all(board, changed.where("NOT is_deleted"))
+            refills = self.orders.lookup(BY_MONTH.selection(refilled), batch)
+            contenders = union_all(null_safe_join(known, refilled, ["order_date"], "left_anti"), refills)
+            top = leaders(contenders.to(_CONTENDERS.schema), _GROUP, "total_amount", "category_order_rank", self.places)
             self.table.replace(batch, board, top)

@@ -7,10 +7,10 @@ whenever an order is touched, its findings are worked out again and replace the
 from abc import abstractmethod
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from orderstrata.functions.times import clock
+from orderstrata.functions.times import clock, timestamp
 from orderstrata.operators.changelog import without_repeats
 from orderstrata.operators.selection import by_ids
 from orderstrata.plans.order_flow import PENDING_ALLOWANCE, lifecycle_matches, pending_spells
@@ -44,7 +44,15 @@ class OrderPatternJob(StreamJob):
     def prepare(self, order_changes: DataFrame) -> DataFrame:
         return order_changes.select(*_HISTORY.columns)
 
+    def is_idle(self, rows: DataFrame) -> bool:
+        return rows.isEmpty()
+
     def apply(self, rows: DataFrame, batch: int) -> None:
+        # Reviewing the same changes twice does no harm, so the tables count only the micro-batches that had work.
+        if not self.is_idle(rows):
+            self.review(rows, self.table.last_batch() + 1)
+
+    def review(self, rows: DataFrame, batch: int) -> None:
         self.history.write(batch, without_repeats(rows))
         if self.table.starts_with(batch):
             self.table.write(batch, self.find(self.history.read(batch)))
@@ -69,7 +77,7 @@ class OverdueJob(OrderPatternJob):
     """Raises an alert for each stretch in which an order stays pending beyond its allowance.
 
     An open stretch that is not due yet is stored too, not raised. The job runs at every trigger even if no change
-    arrives, and raises it once the clock has passed its due time.
+    arrives, and raises it once the clock has passed its due time. Until then it neither reads nor writes a table.
     """
 
     def __init__(
@@ -77,6 +85,8 @@ class OverdueJob(OrderPatternJob):
     ):
         super().__init__(spark, path, ALERTS, as_of)
         self.allowance = allowance
+        # The earliest due time of the stretches that are not raised, in a row; None until it has been looked up.
+        self._next_due: Row | None = None
 
     def alerts(self) -> DataFrame:
         return self.table.read().where("is_raised").drop("is_raised")
@@ -84,6 +94,17 @@ class OverdueJob(OrderPatternJob):
     def prepare(self, order_changes: DataFrame) -> DataFrame:
         return with_heartbeat(super().prepare(order_changes))
 
+    def is_idle(self, rows: DataFrame) -> bool:
+        if not super().is_idle(rows):
+            return False
+        self._next_due = self._next_due or self.table.read().where("NOT is_raised").agg(F.min("due_time")).first()
+        (due,) = self._next_due
+        return due is None or self.spark.range(1, numPartitions=1).where(timestamp(due) < clock(self.as_of)).isEmpty()
+
+    def review(self, rows: DataFrame, batch: int) -> None:
+        self._next_due = None
+        super().review(rows, batch)
+
     def orders_to_review(self, batch: int) -> DataFrame:
         fallen_due = self.table.read(batch - 1).where("NOT is_raised").where(F.col("due_time") < clock(self.as_of))
         return super().orders_to_review(batch).union(fallen_due.select("order_id"))

@@ -7,10 +7,12 @@ from datetime import datetime
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from orderstrata.operators.changelog import latest_by_key
+from orderstrata.plans.constraints import with_refused_columns
 from orderstrata.plans.wide import serving_rows
-from orderstrata.schemas import SERVING_ORDERS, WIDE_ORDERS
+from orderstrata.schemas import SERVING_ORDERS, TRACED_WIDE_ORDERS
+from orderstrata.session import cached
 from orderstrata.sources.jdbc import JdbcTable
 from orderstrata.sources.keyed_table import KeyedTable
 from orderstrata.sources.logs import INITIAL_LOAD, own_values
@@ -18,41 +20,80 @@ from orderstrata.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
 
-# The stored table also keeps the position of the record that wrote each row.
-SERVING_TABLE = SERVING_ORDERS.plus("seq")
-_NEEDED = WIDE_ORDERS.only("join_time", *[name for name in WIDE_ORDERS.value_columns if name in SERVING_ORDERS.columns])
+_SERVED_AS_JOINED = [name for name in TRACED_WIDE_ORDERS.value_columns if name in SERVING_ORDERS.columns]
+_NEEDED = TRACED_WIDE_ORDERS.only("join_time", "order_seq", "user_seq", *_SERVED_AS_JOINED)
 
 
 class ServingJob(StreamJob):
     """Follows a log of wide orders. Rows are added and replaced by order id, but never removed.
 
-    The target is a keyed table in the job's folder, or a ``database`` table with the columns of ``SERVING_TABLE``.
+    The ``table`` is a ``database`` table or lies in the job's folder, and has the served columns only. Which record
+    each row came from is kept in ``versions``, so an older record never overwrites a newer one, and a new job
+    overwrites whatever an earlier one left in the database.
+
+    A job that is ``checked``, as one with a database always is, sets the rows that break the table's constraints aside
+    in ``refused``. The order's served row then stays as it was until a later record mends it.
     """
 
     retries = 3
     first_retry_seconds = 1.0
 
     def __init__(
-        self, spark: SparkSession, path: str, as_of: datetime | None = None, database: JdbcTable | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        as_of: datetime | None = None,
+        database: JdbcTable | None = None,
+        checked: bool = False,
     ):
         super().__init__(spark, path, as_of)
-        self.table = database or KeyedTable(spark, path, SERVING_TABLE)
+        self.table = database or KeyedTable(spark, f"{path}/table", SERVING_ORDERS)
+        self.versions = KeyedTable(spark, f"{path}/versions", SERVING_ORDERS.only().plus("seq order_seq user_seq"))
+        self.refused = KeyedTable(spark, f"{path}/refused", SERVING_ORDERS.plus("seq refused_columns"))
+        self.checked = checked or database is not None
 
     def load(self, served: DataFrame) -> None:
-        """Start from the rows of an earlier deployment. Any record replaces them."""
-        self.table.merge(INITIAL_LOAD, served.withColumn("seq", F.lit(0)))
+        """Start a table in the job's folder from the rows of an earlier deployment. Any record replaces them."""
+        self.table.write(INITIAL_LOAD, served)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("seq")
+        return self.table.read()
+
+    def outcomes(self) -> DataFrame:
+        """Each order's last row, from the table or from the refused rows, with its ``outcome``."""
+        refused = self.refused.read()
+        served = self.read().join(refused, "order_id", "left_anti").selectExpr("*", "string(NULL) AS refused_columns")
+        outcome = "nvl2(refused_columns, 'refused', 'served') AS outcome"
+        return served.unionByName(refused.drop("seq")).selectExpr(
+            "order_id", outcome, "refused_columns", *SERVING_ORDERS.value_columns
+        )
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return serving_rows(own_values(records, _NEEDED.schema), self.as_of)
+        return serving_rows(own_values(records, _NEEDED.schema), self.as_of).drop("join_time")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        if not self.checked:
+            self._serve(rows, batch)
+            return
+        with cached(with_refused_columns(rows)) as judged:
+            # An accepted row needs a tombstone only if it takes the place of a refused one.
+            broken = judged.where("refused_columns IS NOT NULL")
+            suspects = self.refused.read(batch - 1).select("order_id").union(broken.select("order_id"))
+            changes = judged.join(suspects, "order_id", "left_semi")
+            self.refused.merge(batch, changes.selectExpr("*", "refused_columns IS NULL AS is_deleted"))
+            self._serve(judged.where("refused_columns IS NULL"), batch)
+
+    def _serve(self, rows: DataFrame, batch: int) -> None:
+        with cached(rows if batch == INITIAL_LOAD else latest_by_key(rows, ["order_id"])) as latest:
+            newer = self.versions.unapplied(latest, batch - 1)
+            self._upsert(newer)
+            self.versions.write(batch, newer)
+
+    def _upsert(self, rows: DataFrame) -> None:
         for attempt in range(self.retries):
             try:
-                return self.table.merge(batch, rows)
+                return self.table.upsert(rows)
             except (OSError, Py4JJavaError, PySparkException):
-                logger.warning("Writing batch %d of %s failed and will be retried", batch, self.path, exc_info=True)
+                logger.warning("A write of %s failed and will be retried", self.path, exc_info=True)
                 time.sleep(self.first_retry_seconds * 2**attempt)
-        return self.table.merge(batch, rows)
+        return self.table.upsert(rows)

@@ -1,8 +1,9 @@
 """Jobs that keep the summary (DWS) and the metrics (ADS) current while orders and users change.
 
 Streaming aggregations can neither count distinct values exactly nor take a row back. Here every measure, distinct
-buyers included, is a sum over buyers. A micro-batch subtracts what the buyers that it touches contributed before
-and adds what they contribute now, which corrects both the group that an order left and the one that it entered.
+buyers included, is a sum over *accounts*: a buyer's totals for one date and category. A changed order is taken out of
+its old account and put into its new one. The summary then gives up what the touched accounts contributed before, and
+takes what they contribute now. A buyer's other accounts are read only if the buyer's city level has changed.
 """
 
 from datetime import datetime
@@ -16,12 +17,13 @@ from orderstrata.functions.rules import is_valid_order
 from orderstrata.operators.changelog import is_delete
 from orderstrata.operators.joins import null_safe_join
 from orderstrata.operators.selection import by_values
-from orderstrata.operators.unions import tagged_union
+from orderstrata.operators.unions import tagged_union, union_all
 from orderstrata.plans.detail import coded_orders, coded_users
-from orderstrata.plans.summary import layered_metrics, layered_summary, summary_totals, with_growth
+from orderstrata.plans.summary import layered_metrics, layered_summary, with_growth
 from orderstrata.schemas import CODED_ORDERS, CODED_USERS, GROWTH, METRICS, SUMMARY, TableSpec, schema
-from orderstrata.session import cached
+from orderstrata.session import cached, side_by_side
 from orderstrata.sources.keyed_table import KeyedTable
+from orderstrata.sources.layouts import by_buyer
 from orderstrata.sources.logs import RecordLog
 from orderstrata.streaming.job import SnapshotJob, StreamJob
 from orderstrata.streaming.wide import JoinSides
@@ -29,6 +31,11 @@ from orderstrata.streaming.wide import JoinSides
 _ORDERS = CODED_ORDERS.only("user_id", "order_date", "product_category_code", "total_amount", "is_weekend")
 _USERS = CODED_USERS.only("city_level")
 _TOTALS = SUMMARY.only("order_count", "unique_users", "weekend_orders").plus("priced_orders revenue")
+_ACCOUNTS = TableSpec(
+    ("user_id", "order_date", "product_category_code"),
+    schema("user_id order_date product_category_code order_count weekend_orders priced_orders revenue"),
+    nullable_key=True,
+)
 
 DAILY_GROWTH = TableSpec(
     METRICS.key,
@@ -42,8 +49,14 @@ class RunningSummary:
     """Keeps ``summary_totals`` of the latest orders and users in the table ``totals``."""
 
     def __init__(self, spark: SparkSession, path: str, how: str):
+        self.spark = spark
         self.how = how
-        self.sides = JoinSides(spark, path, _ORDERS, _USERS)
+        self.sides = JoinSides(
+            KeyedTable(spark, f"{path}/orders", _ORDERS.plus("seq")),
+            KeyedTable(spark, f"{path}/users", _USERS.plus("seq")),
+        )
+        accounts_path, self._buckets = by_buyer(spark, path, "accounts")
+        self.accounts = KeyedTable(spark, accounts_path, _ACCOUNTS, self._buckets)
         self.totals = KeyedTable(spark, f"{path}/totals", _TOTALS)
 
     def merge(self, batch: int, changes: DataFrame) -> None:
@@ -51,25 +64,63 @@ class RunningSummary:
         self.sides.merge(batch, changes)
         orders, users = self.sides.orders, self.sides.users
         if self.totals.starts_with(batch):
-            self._add(batch, summary_totals(orders.read(batch), users.read(batch), self.how))
+            self.accounts.write(batch, _balances(_postings(orders.read(batch))))
+            self.totals.add(batch, self._contributions(self.accounts.read(batch), users.read(batch)))
             return
 
-        touched = (
-            orders.written(batch)
-            .select("user_id")
-            .union(orders.overwritten(batch).select("user_id"))
-            .union(users.written(batch).select("user_id"))
-        )
-        with cached(touched.distinct()) as buyer_ids:
-            buyers = by_values(buyer_ids)
-            with orders.search(buyers, batch - 1) as old_orders, orders.search(buyers, batch) as new_orders:
-                before = summary_totals(old_orders, users.lookup(buyers, batch - 1), self.how)
-                now = summary_totals(new_orders, users.lookup(buyers, batch), self.how)
-                withdrawn = before.withColumns({name: F.negative(name) for name in _TOTALS.value_columns})
-                self._add(batch, now.unionByName(withdrawn))
-
-    def _add(self, batch: int, deltas: DataFrame) -> None:
-        self.totals.add(batch, deltas, is_empty="order_count = 0")
+        placed, withdrawn = orders.written(batch).where("NOT is_deleted"), orders.overwritten(batch)
+        with (
+            cached(_balances(_postings(placed), _negated(_postings(withdrawn)))) as deltas,
+            cached(self.touched_accounts(batch, deltas)) as before,
+        ):
+            now = _balances(before, deltas)
+            buyers = by_values(before.union(deltas).select("user_id").distinct())
+            corrections = union_all(
+                self._contributions(now, users.lookup(buyers, batch)),
+                _negated(self._contributions(before, users.lookup(buyers, batch - 1))),
+            )
+            side_by_side(
+                self.spark,
+                lambda: self.accounts.replace(batch, before, now),
+                lambda: self.totals.add(batch, corrections, is_empty="order_count = 0"),
+            )
+
+    def touched_accounts(self, batch: int, deltas: DataFrame) -> DataFrame:
+        """The stored accounts that have a delta, and all those of the buyers whose city level ``batch`` changes."""
+        levels = self.sides.users.written(batch).selectExpr("user_id", "IF(is_deleted, NULL, city_level) AS new_level")
+        both = levels.join(self.sides.users.overwritten(batch), "user_id", "left")
+        movers = both.where("new_level IS DISTINCT FROM city_level").select("user_id")
+        buyers = self._buckets.selection(deltas.select("user_id").union(levels.select("user_id")).distinct())
+        accounts = self.accounts.lookup(buyers, batch - 1)
+        posted = null_safe_join(deltas.select(*_ACCOUNTS.key), movers, ["user_id"], "left_anti")
+        of_movers = null_safe_join(accounts, movers, ["user_id"], "left_semi")
+        return null_safe_join(accounts, posted, _ACCOUNTS.key, "left_semi").union(of_movers)
+
+    def _contributions(self, accounts: DataFrame, users: DataFrame) -> DataFrame:
+        """What each account adds to its group of the summary, in which it is one distinct buyer if it has an id."""
+        joined = accounts.join(users.select("user_id", "city_level"), "user_id", self.how)
+        counted = joined.selectExpr("*", "order_date AS stat_date", "bigint(user_id IS NOT NULL) AS unique_users")
+        return counted.select(*_TOTALS.columns)
+
+
+def _postings(orders: DataFrame) -> DataFrame:
+    return orders.selectExpr(
+        *_ACCOUNTS.key,
+        "1L AS order_count",
+        "bigint(is_weekend) AS weekend_orders",
+        "bigint(total_amount IS NOT NULL) AS priced_orders",
+        "coalesce(total_amount, 0) AS revenue",
+    )
+
+
+def _negated(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.negative(name) for name in _TOTALS.value_columns if name in rows.columns})
+
+
+def _balances(*postings: DataFrame) -> DataFrame:
+    """Add up signed rows by account, and leave out the accounts in which nothing remains."""
+    sums = union_all(*postings).groupBy(*_ACCOUNTS.key).sum(*_ACCOUNTS.value_columns).toDF(*_ACCOUNTS.columns)
+    return sums.where(" OR ".join(f"{name} <> 0" for name in _ACCOUNTS.value_columns)).to(_ACCOUNTS.schema)
 
 
 def _coded_changes(orders: DataFrame, users: DataFrame, counts: Column) -> DataFrame:

@@ -19,24 +19,22 @@ from orderstrata.operators.selection import by_values
 from orderstrata.operators.unions import tagged_union, union_all
 from orderstrata.plans.detail import clean_orders
 from orderstrata.plans.wide import wide_orders
-from orderstrata.schemas import CLEAN_ORDERS, ORDERS, RECORDS, USERS, WIDE_ORDERS, TableSpec
+from orderstrata.schemas import CLEAN_ORDERS, ORDERS, RECORDS, TRACED_WIDE_ORDERS, USERS, WIDE_ORDERS, TableSpec
 from orderstrata.session import cached, side_by_side
 from orderstrata.sources.keyed_table import KeyedTable
+from orderstrata.sources.layouts import by_buyer
 from orderstrata.sources.logs import BatchLog, RecordLog, own_values
 from orderstrata.streaming.detail import read_foreign_values
 from orderstrata.streaming.job import SnapshotJob, StreamJob
 
-# A published wide order also says which version of the order and of the user it was made from.
-TRACED_WIDE_ORDERS = WIDE_ORDERS.plus("order_seq user_seq")
-
 
 class JoinSides:
-    """The latest version of every order and every user, with the given columns."""
+    """The latest version of every order and every user, in tables that have a ``seq``."""
 
-    def __init__(self, spark: SparkSession, path: str, orders: TableSpec, users: TableSpec):
-        self.spark = spark
-        self.orders = KeyedTable(spark, f"{path}/orders", orders.plus("seq"))
-        self.users = KeyedTable(spark, f"{path}/users", users.plus("seq"))
+    def __init__(self, orders: KeyedTable, users: KeyedTable):
+        self.spark = orders.spark
+        self.orders = orders
+        self.users = users
 
     def merge(self, batch: int, changes: DataFrame) -> None:
         """Apply a ``tagged_union`` of orders and users."""
@@ -46,20 +44,31 @@ class JoinSides:
             lambda: self.users.merge(batch, changes.where("feed = 'users'")),
         )
 
+
+class BucketedJoinSides(JoinSides):
+    """Join sides whose orders are partitioned by buyer, so that a changed user's orders are in one bucket."""
+
+    def __init__(self, spark: SparkSession, path: str, orders: TableSpec):
+        orders_path, self._buckets = by_buyer(spark, path, "orders")
+        super().__init__(
+            KeyedTable(spark, orders_path, orders.plus("seq"), self._buckets),
+            KeyedTable(spark, f"{path}/users", USERS.plus("seq")),
+        )
+
     @contextmanager
     def to_rejoin(self, batch: int) -> Iterator[tuple[DataFrame, DataFrame]]:
         """The live orders whose joined row ``batch`` changes, and their buyers."""
         if self.orders.starts_with(batch):
             yield self.orders.read(batch), self.users.read(batch)
             return
-        changed_orders = self.orders.written(batch)
-        changed_users = self.users.written(batch).select("user_id")
-        buyers = self.users.lookup(by_values(changed_orders.select("user_id").union(changed_users).distinct()), batch)
-        with (
-            self.orders.search(by_values(changed_users), batch - 1) as of_changed_users,
-            cached(of_changed_users.join(changed_orders, "order_id", "left_anti")) as unchanged,
-        ):
-            yield changed_orders.where("NOT is_deleted").drop("is_deleted").unionByName(unchanged), buyers
+        changed = self.orders.written(batch)
+        buyer_ids = changed.select("user_id").union(self.users.written(batch).select("user_id")).distinct()
+        with cached(self.orders_of_changed_users(batch).join(changed, "order_id", "left_anti")) as unchanged:
+            orders = changed.where("NOT is_deleted").drop("is_deleted").unionByName(unchanged)
+            yield orders, self.users.lookup(by_values(buyer_ids), batch)
+
+    def orders_of_changed_users(self, batch: int) -> DataFrame:
+        return self.orders.lookup(self._buckets.selection(self.users.written(batch).select("user_id")), batch - 1)
 
 
 class WideLogJob(StreamJob):
@@ -71,7 +80,7 @@ class WideLogJob(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, as_of: datetime | None = None):
         super().__init__(spark, path, as_of)
-        self.sides = JoinSides(spark, f"{path}/state", CLEAN_ORDERS, USERS)
+        self.sides = BucketedJoinSides(spark, f"{path}/state", CLEAN_ORDERS)
         self.log = RecordLog(spark, path, TRACED_WIDE_ORDERS)
         self.rejects = BatchLog(spark, f"{path}/rejects", RECORDS)
 
@@ -98,12 +107,19 @@ class WideLogJob(StreamJob):
             self.log.publish_results(batch, wide.withColumnRenamed("seq", "order_seq"))
 
 
+class CapturedWideLogJob(WideLogJob):
+    """For the user log of a ``CaptureJob``, which has no repeats and no unreadable records."""
+
+    def _merge_users(self, batch: int, records: DataFrame) -> None:
+        self.sides.users.merge(batch, own_values(records, USERS.schema))
+
+
 class DirectWideLogJob(SnapshotJob):
     """Publishes the same log as ``WideLogJob`` straight from the changes, without a raw and a detail log between."""
 
     def __init__(self, spark: SparkSession, path: str, as_of: datetime | None = None):
         super().__init__(spark, path, as_of)
-        self.sides = JoinSides(spark, f"{path}/state", ORDERS, USERS)
+        self.sides = BucketedJoinSides(spark, f"{path}/state", ORDERS)
         self.log = RecordLog(spark, path, TRACED_WIDE_ORDERS)
 
     def prepare(self, orders: DataFrame, users: DataFrame) -> DataFrame:
@@ -122,7 +138,7 @@ class WideTableJob(SnapshotJob):
 
     def __init__(self, spark: SparkSession, path: str, as_of: datetime | None = None):
         super().__init__(spark, path, as_of)
-        self.sides = JoinSides(spark, f"{path}/state", ORDERS, USERS)
+        self.sides = BucketedJoinSides(spark, f"{path}/state", ORDERS)
         self.table = KeyedTable(spark, path, WIDE_ORDERS)
 
     def prepare(self, orders: DataFrame, users: DataFrame) -> DataFrame:

@@ -48,12 +48,12 @@ def crash_after_writes(folder: Path, count: int):
         del _writes_left[str(folder)]
 
 
-def publish_or_crash(rows: DataFrame, path: str) -> None:
+def publish_or_crash(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Stands in for ``files.publish`` in all tests, and differs from it only inside ``crash_after_writes``."""
     countdown = next((left for folder, left in list(_writes_left.items()) if path.startswith(f"{folder}/")), None)
     left = 1 if countdown is None or files.exists(rows.sparkSession, path) else next(countdown)
     if left >= 0:
-        _publish(rows, path)
+        _publish(rows, path, partition_by)
     if left <= 0:
         raise Crash(path)
 
@@ -73,6 +73,23 @@ def physical_plan(frame: DataFrame) -> str:
     return output.getvalue()
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Compute the frame, and count the rows that its file scans read. Skipped files and row groups do not count."""
+
+    def scanned(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec":
+            return scanned(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return scanned(node.plan())
+        return sum(scanned(node.children().apply(index)) for index in range(node.children().size()))
+
+    frame.collect()
+    return scanned(frame._jdf.queryExecution().executedPlan())
+
+
 def groups_of(links) -> set[frozenset]:
     """The sets of nodes that pairs connect."""
     group_of = {}

@@ -12,7 +12,7 @@ from orderstrata.schemas import ORDER_CHANGES
 from orderstrata.sources.shop import Shop
 from tests.awkward_shop import AwkwardShop, write_shop
 from tests.helpers import Crash, assert_matches_sql, crash_after_writes, rows_of, setting
-from tests.seed_shop import NOON, ORDERS
+from tests.seed_shop import NOON, ORDERS, change, order
 
 
 @pytest.fixture(scope="module")
@@ -24,11 +24,38 @@ def batch_sizes(path: Path) -> list[int]:
     return [pq.read_table(batch).num_rows for batch in sorted(path.glob("batch-*"))]
 
 
-def test_a_broken_off_catch_up_is_completed_by_running_it_again(spark, folder, tmp_path):
-    with crash_after_writes(tmp_path, 3), pytest.raises(Crash):
-        ingest.current_orders_merge(spark, str(folder), str(tmp_path))
-    assert_matches_sql(ingest.current_orders_merge(spark, str(folder), str(tmp_path)), "current_orders_merge", folder)
-    assert [size > 0 for size in batch_sizes(tmp_path)] == [True, True, True, False, False, True]
+def test_a_catch_up_commits_each_day_once_even_if_it_is_broken_off(spark, tmp_path):
+    log = [change(seq, "c", order(seq), NOON + timedelta(days=day)) for seq, day in enumerate([0, 0, 1, 3, 3, 3, 9], 1)]
+    folder, target = write_shop(tmp_path / "shop", source_orders=ORDERS, order_changes=log), tmp_path / "table"
+    with crash_after_writes(target, 3), pytest.raises(Crash):
+        ingest.current_orders_merge(spark, str(folder), str(target))
+    for _ in range(2):
+        assert_matches_sql(ingest.current_orders_merge(spark, str(folder), str(target)), "current_orders_merge", folder)
+        assert batch_sizes(target) == [5, 2, 1, 3, 1]
+
+
+@pytest.mark.parametrize("name", ["order_log_compaction", "user_log_compaction"])
+def test_compacting_after_each_delivery_equals_compacting_once(spark, tmp_path, name):
+    shop, folder = AwkwardShop(seed=5), tmp_path / "shop"
+    for part in range(2):
+        log = getattr(history, name)(spark, str(shop.deliver(folder, part, 2)), str(tmp_path / "log"))
+        assert_matches_sql(log, name, folder)
+
+
+@pytest.mark.parametrize("step", [1, -1], ids=["inserts first", "updates first"])
+def test_inserts_and_updates_both_apply_on_one_target(spark, tmp_path, step):
+    payload = '{"user_id":1,"product_name":"pen","unit_price":2,"total_amount":2}'
+    writes = [
+        {"write_id": key, "kind": kind, "write_time": NOON, "order_id": key, "payload": payload}
+        for kind, key in (("insert", 20), ("update", 11))
+    ]
+    folder, target = write_shop(tmp_path / "shop", source_orders=ORDERS[:1], order_writes=writes), tmp_path / "book"
+    first, second = [ingest.order_insert_constraints, ingest.order_update_touch][::step]
+    with crash_after_writes(target, 2), pytest.raises(Crash):
+        first(spark, str(folder), str(target))
+    second(spark, str(folder), str(target))
+    stored = OrderBook(spark, str(target)).table.read()
+    assert rows_of(stored, "order_id", "product_name", "applied_writes") == [(11, "pen", 1), (20, "pen", 0)]
 
 
 def test_a_second_backfill_writes_nothing(spark, folder, tmp_path):
@@ -80,8 +107,8 @@ def test_writes_are_applied_in_turn_and_refusals_keep_their_payload(spark, tmp_p
     book = OrderBook(spark, str(tmp_path / "book"))
     for _ in range(2):
         book.load(shop.table("source_orders"))
-        book.insert(1, shop.table("order_writes"))
-        book.update(2, shop.table("order_writes"))
+        book.insert(shop.table("order_writes"))
+        book.update(shop.table("order_writes"))
 
     shown = "quantity", "product_category", "order_status", "order_time", "updated_at", "applied_writes"
     stored = book.table.read().where("order_id = 20")

@@ -1,30 +1,36 @@
 """The database tests use the in-memory Derby that ships with Spark: it lives in the test's JVM and opens no port."""
 
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
+from orderstrata import cli, schemas
+from orderstrata.queries.serving_chain import checked_serving_sink
 from orderstrata.sources import broker
 from orderstrata.sources.jdbc import JdbcTable
 from orderstrata.sources.shop import Shop
-from orderstrata.streaming.serving import SERVING_TABLE, ServingJob
+from orderstrata.streaming.serving import ServingJob
 from orderstrata.streaming.wide import DirectWideLogJob
 from tests.awkward_shop import write_shop, write_table
-from tests.helpers import rows_of
-from tests.seed_shop import MORNING, NOON, ORDERS, USERS, change, order
+from tests.helpers import rows_of, setting
+from tests.seed_shop import MORNING, NOON, ORDERS, USERS, change, order, record
+
+
+def create_table(spark, url: str, name: str, spec: schemas.TableSpec) -> JdbcTable:
+    table = JdbcTable(spark, url, name, spec, connections=2)
+    sql_types = {"string": "VARCHAR(200)", "timestamp_ntz": "TIMESTAMP"}
+    kinds = {field.name: field.dataType.simpleString() for field in spec.schema}
+    columns = ", ".join(f'"{column}" {sql_types.get(kind, kind)}' for column, kind in kinds.items())
+    table.execute(f'CREATE TABLE {name} ({columns}, PRIMARY KEY ("{spec.id}"))')
+    return table
 
 
 @pytest.fixture
 def database(spark, tmp_path):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    url = f"jdbc:derby:memory:{tmp_path.name};create=true"
-    table = JdbcTable(spark, url, "served", SERVING_TABLE, connections=2)
-    sql_types = {"string": "VARCHAR(200)", "timestamp_ntz": "TIMESTAMP"}
-    kinds = {field.name: field.dataType.simpleString() for field in SERVING_TABLE.schema}
-    columns = ", ".join(f'"{name}" {sql_types.get(kind, kind)}' for name, kind in kinds.items())
-    table.execute(f'CREATE TABLE served ({columns}, PRIMARY KEY ("order_id"))')
-    return table
+    return create_table(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", "served", schemas.SERVING_ORDERS)
 
 
 def test_the_serving_job_upserts_into_a_database(spark, tmp_path, database):
@@ -37,7 +43,7 @@ def test_the_serving_job_upserts_into_a_database(spark, tmp_path, database):
     serving.run(wide.run(shop.live_orders(), shop.live_users()).log.stream())
     write_table(folder, "order_changes", [change(1, "u", order(11, 5, "1.50")), change(2, "c", order(16))], part=1)
     serving.run(wide.run(shop.live_orders(), shop.live_users()).log.stream())
-    serving.apply(serving.prepare(wide.log.read([0])), batch=9)
+    serving.apply(serving.prepare(wide.log.read([0])), batch=3)
 
     assert rows_of(serving.read(), "order_id", "city", "total_amount", "order_time") == [
         (11, "杭州", Decimal("1.50"), MORNING),
@@ -47,6 +53,46 @@ def test_the_serving_job_upserts_into_a_database(spark, tmp_path, database):
     assert rows_of(serving.read().where("city = '上海'"), "order_id") == [(12,)]
 
 
+def test_a_fresh_run_from_the_command_line_updates_what_an_earlier_run_served(spark, tmp_path, database, monkeypatch):
+    folder = write_shop(tmp_path / "shop", order_changes=[change(1, "u", order(11, 1, "1.00"))])
+    snapshots = Shop(spark, str(write_shop(tmp_path / "snapshots", source_orders=ORDERS[:2], source_users=USERS)))
+    for name, spec in (("orders", schemas.ORDERS), ("users", schemas.USERS)):
+        create_table(spark, database.url, name, spec).upsert(snapshots.table(f"source_{name}"))
+    sent = Counter()
+    monkeypatch.setattr(broker, "send_to_topic", lambda records, _, topic: sent.update({topic: records.count()}))
+    follow = ["follow", "serving", str(folder), str(tmp_path / "root"), "--once", "--snapshot-url", database.url]
+    follow += ["--serve-url", database.url, "--serve-table", "served"]
+
+    cli.main([*follow, "--mirror-servers", "unused"])
+    assert sent == {"ods_orders": 3, "ods_users": 5, "dwd_orders": 3, "wide_orders": 3}
+    write_table(folder, "order_changes", [change(2, "u", order(11, 1, "2.00"))], part=1)
+    cli.main([*follow, "--fresh"])
+    assert rows_of(database.read(), "order_id", "total_amount") == [(11, 2), (12, Decimal("13000.01"))]
+
+
+def test_a_refused_row_leaves_the_served_one_until_a_record_mends_it(spark, tmp_path, database):
+    placed = {"order_id": 1, "user_id": 1, "product_name": "cup", "quantity": 1, "unit_price": 5, "total_amount": 5}
+    incomplete = placed | {"order_id": 2, "quantity": None}
+    folder = write_shop(tmp_path / "shop", order_topic=[record(1, placed), record(2, incomplete)])
+
+    def outcomes_after(seq: int, city: str) -> list[tuple]:
+        write_table(folder, "user_topic", [record(seq, {"user_id": 1, "city": city})], part=seq)
+        shown = checked_serving_sink(spark, str(folder), str(tmp_path / "root"), database=database)
+        return rows_of(shown, "order_id", "outcome", "refused_columns")
+
+    assert outcomes_after(1, "old") == [(1, "served", None), (2, "refused", "quantity")]
+    assert outcomes_after(2, "x" * 300) == [(1, "refused", "city"), (2, "refused", "city,quantity")]
+    assert rows_of(database.read(), "order_id", "city") == [(1, "old")]
+    assert outcomes_after(3, "new") == [(1, "served", None), (2, "refused", "quantity")]
+    assert rows_of(database.read(), "order_id", "city") == [(1, "new")]
+
+
+def test_keyless_records_are_sent_by_many_tasks(spark):
+    records = spark.range(100).selectExpr("id AS seq", "string(NULL) AS record_key", "'x' AS record_value")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        assert broker.as_messages(records).selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_broker_offsets_become_unique_positions_in_key_order(spark):
     sent = datetime(2024, 1, 15, 12)
     messages = spark.createDataFrame(

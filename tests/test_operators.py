@@ -90,7 +90,7 @@ def test_neighbours_are_found_across_slices(spark, copies_of_one_row):
 def test_a_misleading_sample_does_not_change_the_result(spark):
     frame = spark.createDataFrame(skewed_rows(), SKEWED)
     unlike = spark.range(300).selectExpr("'cold 3' AS key", "id - 150 AS position")
-    assert rows_of(with_rank(frame, ["key"], "position", "rank", unlike), "id", "rank") == rows_of(
+    assert rows_of(with_rank(frame, OrderedGroups(unlike, ["key"], "position"), "rank"), "id", "rank") == rows_of(
         frame.selectExpr("id", "rank() OVER (PARTITION BY key ORDER BY position DESC)")
     )
 
@@ -99,7 +99,7 @@ def test_a_misleading_sample_does_not_change_the_result(spark):
 @pytest.mark.parametrize("value", ["id", "0L"], ids=["distinct values", "one value"])
 def test_a_hot_group_is_ranked_by_many_tasks(spark, value):
     frame = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, -1, id % 5000) AS key", f"{value} AS value")
-    assert largest_task_share(with_rank(frame, ["key"], "value", "rank")) < 0.1
+    assert largest_task_share(with_rank(frame, OrderedGroups(frame, ["key"], "value"), "rank")) < 0.1
 
 
 @pytest.mark.usefixtures("many_tasks")

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from orderstrata.operators.skew import MIN_SLICE_ROWS_SETTING
 from orderstrata.queries.catalog import QUERIES, has_sql
-from orderstrata.sources import keyed_table
+from orderstrata.sources.keyed_table import MAX_CHANGE_FOLDERS_SETTING
 from tests.awkward_shop import STREAMED, AwkwardShop, write_table
 from tests.helpers import assert_matches_sql, crash_after_writes
 
@@ -22,11 +22,13 @@ STREAMING_QUERIES = {
     "dwd_to_wide_orders": 6,
     "wide_to_serving_upsert": 4,
     "cdc_to_serving_chain": 7,
+    "checked_serving_sink": 8,
     "stream_wide_orders": 2,
     "layered_dwd_orders": 2,
     "layered_dwd_users": 1,
     "layered_dws_summary": 7,
     "layered_ads_metrics": 9,
+    "cdc_to_lake_chain": 2,
     "lake_orders_upsert": 1,
     "lake_users_upsert": 1,
     "stream_dws_summary": 3,
@@ -49,20 +51,13 @@ def awkward_folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def slicing_spark(spark):
-    """A session that treats every group of more than a few rows as oversized."""
+    """A session that treats every group of more than a few rows as oversized, and folds a table's changes early."""
     session = spark.newSession()
+    session.conf.set(MAX_CHANGE_FOLDERS_SETTING, "3")
     session.conf.set(MIN_SLICE_ROWS_SETTING, "3")
     return session
 
 
-@pytest.fixture(scope="module")
-def early_merging():
-    """Keyed tables merge their folders after three batches, so that a few deliveries get past a merge."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(keyed_table, "MERGE_FANOUT", 3)
-        yield
-
-
 @pytest.fixture(scope="module")
 def run_ahead():
     """Small queries leave most cores idle, so the first case of a test starts the check of every selected case."""
@@ -92,7 +87,6 @@ def test_on_awkward_rows_with_hot_keys(slicing_spark, awkward_folder, run_ahead,
     run_ahead(request, check)
 
 
-@pytest.mark.usefixtures("early_merging")
 @pytest.mark.parametrize("name", STREAMING_QUERIES)
 def test_after_each_shuffled_delivery_and_a_crash(slicing_spark, tmp_path, run_ahead, request, name):
     def check(name: str) -> None:

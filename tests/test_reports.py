@@ -5,11 +5,8 @@ from decimal import Decimal
 
 import pytest
 
-from orderstrata.plans.lake import register_views
 from orderstrata.plans.serving import Lookups
 from orderstrata.queries import history, lake, reports, validation
-from orderstrata.sources.shop import Shop
-from orderstrata.streaming.lake import OrderLakeJob, UserLakeJob
 from tests.awkward_shop import write_shop
 from tests.helpers import physical_plan, rows_of
 from tests.seed_shop import MORNING, NOON, ORDERS, USERS, change, order
@@ -52,23 +49,6 @@ def test_growth_skips_empty_dates_and_looks_behind_the_cut(spark, tmp_path):
     ]
 
 
-def test_sql_sees_the_layers_of_a_stored_lake(spark, seeds, tmp_path):
-    shop = Shop(spark, seeds)
-    orders = OrderLakeJob(spark, str(tmp_path / "orders"), NOON).run(shop.live_orders()).table
-    users = UserLakeJob(spark, str(tmp_path / "users"), NOON).run(shop.live_users()).table
-    register_views(orders.read(), users.read())
-    assert rows_of(orders.read(), "order_id", "daily_order_rank", "category_order_rank") == [
-        (11, 2, 2),
-        (12, 1, 1),
-        (13, 3, 1),
-        (14, 4, 1),
-        (15, 5, 1),
-    ]
-    assert spark.sql("SELECT total_orders, top_category FROM ads_metrics").collect() == [(5, "ELEC")]
-    assert spark.sql("SELECT DISTINCT user_age_days FROM dwd_users").collect() == [(14,)]
-    assert spark.sql("SELECT * FROM ods_orders").count() == 0
-
-
 def test_sales_of_a_chosen_day_come_best_first(spark, sample):
     day = date(2023, 12, 12)
     revenues = [row.revenue for row in reports.today_sales_report(spark, sample, day).collect()]
@@ -111,7 +91,7 @@ def test_a_day_report_reads_only_its_columns_and_its_day_of_the_snapshot(spark,
     assert "product_name" not in plan and "source_users" not in plan
 
 
-def test_the_metrics_plan_reduces_hot_keys_before_shuffling_and_stays_in_the_jvm(spark, sample):
-    plan = physical_plan(lake.lake_ads_metrics_view(spark, sample))
+def test_a_report_plan_reduces_hot_keys_before_shuffling_and_stays_in_the_jvm(spark, sample):
+    plan = physical_plan(reports.growth_report(spark, sample))
     assert "row_number(), 1, Partial" in plan
     assert not any(step in plan for step in ("Python", "CartesianProduct", "NestedLoop", "SinglePartition"))

@@ -1,7 +1,6 @@
-"""Logs and keyed tables: atomic, repeatable batches, and the same answers before and after folders are merged."""
+"""Logs and keyed tables: atomic, repeatable batches, and the same answers before and after folders are folded."""
 
 import random
-import shutil
 from pathlib import Path
 
 import pytest
@@ -10,12 +9,14 @@ from pyspark.sql import functions as F
 from orderstrata.operators import selection
 from orderstrata.operators.selection import by_values
 from orderstrata.schemas import ORDERS, TableSpec, schema
-from orderstrata.sources import keyed_table
-from orderstrata.sources.keyed_table import KeyedTable
-from orderstrata.sources.logs import BatchLog, RecordLog
-from tests.helpers import assert_same_rows, physical_plan, rows_of
+from orderstrata.sources import logs as log_module
+from orderstrata.sources.keyed_table import MAX_CHANGE_FOLDERS_SETTING, KeyedTable
+from orderstrata.sources.layouts import BUYER_BUCKETS_SETTING, Layout, by_buyer
+from orderstrata.sources.logs import BatchLog, RecordLog, last_consecutive
+from tests.helpers import assert_same_rows, physical_plan, rows_of, rows_scanned, setting
 
 CITIES = TableSpec(("user_id",), schema("user_id seq city"))
+BY_CITY = Layout("city", "coalesce(substring(city, 1, 1), 'none')")
 
 
 @pytest.fixture
@@ -30,8 +31,8 @@ def changes(spark, *rows):
 
 def test_a_late_change_neither_overwrites_nor_revives(spark, table):
     table.merge(0, changes(spark, (1, 0, "a"), (2, 0, "a"), (3, 0, "a")))
-    table.merge(1, changes(spark, (1, 20, "new"), (2, 21, None), (4, 22, None)))
-    table.compact()
+    with setting(spark, MAX_CHANGE_FOLDERS_SETTING, "1"):
+        table.merge(1, changes(spark, (1, 20, "new"), (2, 21, None), (4, 22, None)))
     table.merge(2, changes(spark, (1, 10, "late"), (2, 11, "late"), (3, 12, "late"), (4, 13, "late"), (1, 20, "new")))
     assert rows_of(table.read()) == [(1, 20, "new"), (3, 12, "late")]
     assert rows_of(table.written(2), "user_id") == [(3,)]
@@ -55,25 +56,18 @@ def test_a_failed_write_leaves_nothing_behind_and_can_be_repeated(spark, table):
     assert rows_of(table.read()) == [(1, 5, "b")]
 
 
-def test_every_version_survives_merging_and_expiry(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MERGE_FANOUT", 2)
-    draw, state, versions = random.Random(3), {}, []
-    for batch in range(8):
-        rows = [(key, batch, draw.choice(["a", "b", None])) for key in draw.sample(range(8), 4)]
-        table.write(batch, changes(spark, *rows))
-        state |= {row[0]: row for row in rows}
-        versions.append([row for row in state.values() if row[2]])
+@pytest.mark.parametrize("layout", [None, BY_CITY])
+def test_every_version_survives_folding(spark, tmp_path, layout):
+    table, draw, state, versions = KeyedTable(spark, str(tmp_path), CITIES, layout), random.Random(3), {}, []
+    with setting(spark, MAX_CHANGE_FOLDERS_SETTING, "3"):
+        for batch in range(7):
+            rows = [(key, batch, draw.choice(["a", "ab", "b", None])) for key in draw.sample(range(8), 4)]
+            table.write(batch, changes(spark, *rows))
+            state |= {row[0]: row for row in rows}
+            versions.append([row for row in state.values() if row[2]])
     for batch, rows in enumerate(versions):
         assert_same_rows(table.read(batch).collect(), rows)
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 4
-
-    expired = [Path(folder).name for folder in table.expired_folders(keep_versions=3)]
-    assert len(expired) == 5
-    kept = shutil.copytree(table.path, tmp_path / "kept", ignore=shutil.ignore_patterns(*expired))
-    for batch in (5, 6, 7):
-        assert_same_rows(KeyedTable(spark, str(kept), CITIES).read(batch).collect(), versions[batch])
-    with pytest.raises(FileNotFoundError, match="expired"):
-        KeyedTable(spark, str(kept), CITIES).read(3)
+    assert len({file.partition(f"{tmp_path}/")[2].partition("/")[0] for file in table.read().inputFiles()}) == 3
 
 
 @pytest.fixture(params=["listed", "joined"])
@@ -90,14 +84,15 @@ def test_a_selection_can_pick_nulls_or_nothing(spark):
 
 
 @pytest.mark.usefixtures("any_selection")
-def test_a_search_sees_only_the_current_row_of_a_key(spark, table):
+def test_a_partition_holds_only_the_rows_that_are_in_it_now(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), CITIES, BY_CITY)
     table.write(0, changes(spark, (1, 0, "a"), (2, 0, "a"), (3, 0, "b"), (4, 0, "a")))
     table.write(1, changes(spark, (1, 1, "b"), (3, 1, "a"), (5, 1, "a")))
-    table.write(2, changes(spark, (2, 2, None), (5, 2, "b")))
-    in_a = by_values(spark.createDataFrame([("a",)], "city string"))
+    table.write(2, changes(spark, (2, 2, None), (5, 2, "ab")))
+    in_a = BY_CITY.selection(spark.createDataFrame([("a",)], "city string"))
     for batch, expected in enumerate([[1, 2, 4], [2, 3, 4, 5], [3, 4]]):
-        with table.search(in_a, batch) as found:
-            assert sorted(row.user_id for row in found.collect()) == expected
+        assert sorted(row.user_id for row in table.lookup(in_a, batch).collect()) == expected
+    assert rows_of(table.written(2), "user_id", "is_deleted") == [(2, True), (5, False)]
 
 
 def test_a_replacement_writes_only_the_difference_and_reports_it(spark, table):
@@ -120,10 +115,11 @@ def test_a_small_batch_does_not_shuffle_the_table(spark, table):
 
 def test_a_lookup_of_recent_orders_skips_the_older_ones(spark, tmp_path):
     orders = KeyedTable(spark, str(tmp_path), ORDERS.only("quantity"))
-    orders.write(0, spark.range(1000).selectExpr("id AS order_id", "1 AS quantity"))
+    orders.write(0, spark.range(1000, numPartitions=10).selectExpr("id AS order_id", "1 AS quantity"))
     orders.write(1, spark.range(998, 2000).selectExpr("id AS order_id", "2 AS quantity"))
     assert rows_of(orders.overwritten(1)) == [(998, 1), (999, 1)]
     assert "GreaterThanOrEqual(order_id,998)" in physical_plan(orders.overwritten(1))
+    assert rows_scanned(orders.overwritten(1)) - orders.written(1).count() == 100
 
 
 def test_a_batch_job_may_not_write_to_the_table_of_a_stream(table):
@@ -133,7 +129,9 @@ def test_a_batch_job_may_not_write_to_the_table_of_a_stream(table):
 
 
 @pytest.mark.parametrize("writers", ["aaaaa", "abcde", "aabba"], ids=["one run", "restarts", "taking turns"])
-def test_a_log_drops_repeats_from_any_earlier_batch(spark, tmp_path, writers):
+@pytest.mark.parametrize("remembered_runs", [1, 256])
+def test_a_log_drops_repeats_from_any_earlier_batch(spark, tmp_path, monkeypatch, writers, remembered_runs):
+    monkeypatch.setattr(log_module, "REMEMBERED_RUNS", remembered_runs)
     logs = {writer: BatchLog(spark, str(tmp_path), schema("seq")) for writer in writers}
     deliveries = [(1, 4), (10, 12), (0, 0), (3, 15), (9, 14)]
     for batch, (writer, (start, end)) in enumerate(zip(writers, deliveries), start=1):
@@ -141,6 +139,18 @@ def test_a_log_drops_repeats_from_any_earlier_batch(spark, tmp_path, writers):
     assert sorted(row.seq for row in logs["a"].read().collect()) == list(range(1, 15))
 
 
+def test_the_last_batch_is_found_without_listing():
+    assert [last_consecutive(range(1, last + 1).__contains__) for last in range(70)] == list(range(70))
+    assert last_consecutive(lambda number: number <= 10**15) == 10**15
+
+
+def test_a_table_keeps_the_number_of_buckets_that_it_started_with(spark, tmp_path):
+    with setting(spark, BUYER_BUCKETS_SETTING, "7"):
+        path, layout = by_buyer(spark, str(tmp_path), "cities")
+    KeyedTable(spark, path, CITIES, layout).write(0, changes(spark, (1, 0, "a")))
+    assert by_buyer(spark, str(tmp_path), "cities") == (path, layout) != by_buyer(spark, str(tmp_path), "other")
+
+
 def test_snapshot_records_are_no_repeats_of_each_other(spark, tmp_path):
     log = RecordLog(spark, str(tmp_path), CITIES.only("city"))
     log.publish_unseen(1, log.encode(changes(spark, (1, 0, "a"))))

@@ -7,7 +7,9 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
+from orderstrata.plans.lake import with_order_ranks
 from orderstrata.queries import lake, serving_chain, validation
+from orderstrata.schemas import RANKED_LAKE_ORDERS
 from orderstrata.sources.files import MAX_BATCH_BYTES_SETTING
 from orderstrata.sources.shop import Shop
 from orderstrata.streaming.capture import EnvelopeSplitJob
@@ -19,33 +21,30 @@ from orderstrata.streaming.serving import ServingJob
 from orderstrata.streaming.wide import WideLogJob
 from tests.awkward_shop import AwkwardShop, write_shop, write_table
 from tests.helpers import assert_matches_sql, rows_of, setting
-from tests.seed_shop import MORNING, NOON, ORDERS, USERS, change, order, user
-
-
-def record(seq: int, value: dict | str | None) -> dict:
-    text = json.dumps(value) if isinstance(value, dict) else value
-    return {"seq": seq, "shard": 0, "append_time": MORNING, "record_key": None, "record_value": text}
+from tests.seed_shop import MORNING, NOON, ORDERS, USERS, change, order, record, user
 
 
 def test_a_running_chain_follows_an_order_and_is_never_started_twice(spark, tmp_path):
     folder, root = write_shop(tmp_path / "shop", source_orders=ORDERS[:1], source_users=USERS), str(tmp_path / "root")
     inputs = Shop(spark, str(folder)).live_orders(), Shop(spark, str(folder)).live_users()
-    chain = ServingChain(spark, root, NOON).start(*inputs, "200 milliseconds")
+    chain = ServingChain(spark, root, NOON)
+    query = chain.start(*inputs, interval="200 milliseconds")
     try:
         statuses = [("c", "PENDING"), ("u", "SHIPPED"), ("u", "COMPLETED"), ("d", "COMPLETED")]
         life = [change(seq, op, order(20, 9, order_status=status)) for seq, (op, status) in enumerate(statuses, 1)]
         write_table(folder, "order_changes", life, part=1)
-        chain.drain()
+        query.processAllAvailable()
         shown = "order_id", "order_status", "city"
         assert rows_of(chain.serving.read(), *shown) == [(11, "PENDING", "北京"), (20, "COMPLETED", "Unknown City")]
         tombstones = chain.raw_orders.log.read().where("record_value IS NULL")
         assert rows_of(tombstones, "seq", "record_key") == [(4, '{"order_id":20}')]
 
-        running = {query.runId for query in spark.streams.active}
         write_table(folder, "user_changes", [change(5, "c", user(9, "重庆"))], part=1)
-        again = ServingChain(spark, root, NOON).start(*inputs, "200 milliseconds").run(*inputs)
-        assert {query.runId for query in spark.streams.active} == running and len(running) == 5
-        assert (20, "COMPLETED", "重庆") in rows_of(again.serving.read(), *shown)
+        again = ServingChain(spark, root, NOON)
+        assert again.start(*inputs, interval="200 milliseconds").runId == query.runId and len(spark.streams.active) == 1
+        assert (20, "COMPLETED", "重庆") in rows_of(again.run(*inputs).serving.read(), *shown)
+        with pytest.raises(ValueError, match="Stop the chain"):
+            validation.serving_table_repair(spark, str(folder), warehouse=root)
 
         fresh = ServingChain(spark, root, NOON, fresh=True)
         assert not spark.streams.active
@@ -79,7 +78,7 @@ def test_a_failing_stage_stops_the_whole_chain(spark, tmp_path):
     shop = Shop(spark, str(folder))
     chain = MetricsChain(spark, str(tmp_path / "root"))
     with pytest.raises(StreamingQueryException):
-        chain.start(shop.stream("order_topic"), shop.stream("user_topic"), "1 second").wait()
+        chain.start(*shop.topics(), interval="1 second").awaitTermination()
     assert not spark.streams.active
 
 
@@ -127,19 +126,20 @@ def test_split_logs_keep_both_images_and_rejected_bodies(spark, tmp_path):
 def test_a_failed_serving_write_is_retried_three_times(spark, tmp_path, monkeypatch, failures, succeeds):
     job, attempts = ServingJob(spark, str(tmp_path)), []
 
-    def flaky_merge(batch, _rows):
-        attempts.append(batch)
+    def flaky_upsert(rows):
+        attempts.append(rows.count())
         if len(attempts) <= failures:
             raise OSError("connection lost")
 
-    monkeypatch.setattr(job.table, "merge", flaky_merge)
+    monkeypatch.setattr(job.table, "upsert", flaky_upsert)
     job.first_retry_seconds = 0
+    rows = spark.range(1).selectExpr("id AS order_id", "1L AS seq", "1L AS order_seq", "1L AS user_seq")
     if succeeds:
-        job.apply(spark.range(1), 1)
+        job.apply(rows, 1)
     else:
         with pytest.raises(OSError):
-            job.apply(spark.range(1), 1)
-    assert attempts == [1, 1, 1, 1]
+            job.apply(rows, 1)
+    assert attempts == [1, 1, 1, 1] and job.versions.log.has(1) == succeeds
 
 
 def test_an_alert_is_raised_by_time_alone_and_withdrawn_by_a_late_change(spark, tmp_path):
@@ -151,6 +151,8 @@ def test_an_alert_is_raised_by_time_alone_and_withdrawn_by_a_late_change(spark,
         return rows_of(job.alerts(), "order_id", "due_time", "ended_time")
 
     assert alerts(due) == []
+    stored = sorted(tmp_path.glob("job/**/batch-*"))
+    assert alerts(due) == [] and sorted(tmp_path.glob("job/**/batch-*")) == stored
     assert alerts(due + timedelta(seconds=1)) == [(1, due, None)]
     write_table(folder, "order_changes", [change(2, "u", order(1, order_status="SHIPPED"), due)], part=1)
     assert alerts(due + timedelta(hours=1)) == []
@@ -183,21 +185,24 @@ def test_replaying_the_change_feed_rebuilds_the_lake(spark, tmp_path):
         else:
             assert table.setdefault(row[0], row) is row
     assert len(kinds) == 4 and kinds["update_before"] == kinds["update_after"]
-    assert_matches_sql(spark.createDataFrame(list(table.values()), feed.schema[3:]), "lake_orders_upsert", folder)
+    rebuilt = with_order_ranks(spark.createDataFrame(list(table.values()), feed.schema[3:]))
+    assert_matches_sql(rebuilt.select(*RANKED_LAKE_ORDERS.columns), "lake_orders_upsert", folder)
 
 
 def test_the_freshness_check_times_every_change_through_its_layers(spark, tmp_path):
     orders = [
         change(1, "c", order(20)),
-        change(2, "u", order(20, order_status="SHIPPED")),
+        change(2, "u", order(20, order_status="SHIPPED"), NOON),
         change(3, "d", ORDERS[0]),
-        change(4, "c", order(21, amount="0.00")),
+        change(4, "c", order(21, amount="0.00"), NOON),
     ]
     users = [change(5, "u", user(2, "重庆")), change(6, "u", user(5, "重庆"))]
     folder = write_shop(
         tmp_path, source_orders=ORDERS, source_users=USERS, order_changes=orders * 2, user_changes=users
     )
-    report = validation.live_freshness_check(spark, str(folder)).orderBy("seq").collect()
+    report = validation.live_freshness_check(spark, str(folder), str(tmp_path / "root")).orderBy("seq").collect()
+    captured = ServingChain(spark, str(tmp_path / "root")).raw_orders.log.read().where("seq > 0")
+    assert [seq for (seq,) in captured.orderBy("batch", "seq").select("seq").collect()] == [1, 3, 2, 4]
 
     assert [row.outcome for row in report] == ["served", "served", "captured", "captured", "served", "captured"]
     for row in report[:2]:
