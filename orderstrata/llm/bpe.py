@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from orderstrata.llm import text_arrays as arrays
 from orderstrata.llm.pair_merging import Vocabulary
 from orderstrata.llm.pretokens import Pretokens
-from orderstrata.llm.tasks import Batches, Columns, expose_package, in_slices, map_batches, texts_of
+from orderstrata.llm.tables import texts_of
+from orderstrata.llm.tasks import Batches, Columns, expose_package, in_slices, map_batches
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 

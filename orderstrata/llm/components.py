@@ -8,7 +8,7 @@ A chain of n nodes takes about log n passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstrata.llm.tasks import Store
+from orderstrata.llm.tables import Store
 from orderstrata.operators.joins import null_safe_join
 
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderstrata.llm.tasks import scratch_tables, texts_of, valid_text
+from orderstrata.llm.tables import scratch_tables, texts_of, valid_text
 from orderstrata.operators.joins import null_safe_join
 from orderstrata.session import materialized
 

@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from orderstrata.llm import text_arrays as arrays
-from orderstrata.llm.tasks import Batches, Columns, in_slices, map_batches, valid_text
+from orderstrata.llm.tables import valid_text
+from orderstrata.llm.tasks import Batches, Columns, in_slices, map_batches
 
 # The model's alphabet: the word boundary, a to z, and 13 classes that all other letters are hashed to.
 SYMBOLS = 40

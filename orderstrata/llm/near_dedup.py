@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from orderstrata.llm.components import smallest_reachable, with_root
 from orderstrata.llm.minhash import MinMaxHash, ShingleSets
-from orderstrata.llm.tasks import Batches, Columns, Store, columns_of, in_slices, map_batches, scratch_tables, texts_of
+from orderstrata.llm.tables import Store, has_repeated, scratch_tables, texts_of
+from orderstrata.llm.tasks import Batches, Columns, columns_of, in_slices, map_batches
 from orderstrata.llm.text_arrays import list_array
 from orderstrata.operators.joins import null_safe_join
+from orderstrata.operators.ordered import first_per_key
 from orderstrata.session import materialized
 
 # A document weighs at least this many shingles, which bounds the documents of a tile as well as its text.
@@ -50,9 +52,9 @@ class NearDuplicates:
         """
         texts = texts_of(docs).where("doc_id IS NOT NULL").withColumn("digest", F.unhex(F.sha2("text", 256)))
         with scratch_tables(docs.sparkSession) as store:
-            signed = store(_first(self.hashing.sign(texts, self.shingle_words), "doc_id", "digest"))
+            signed = store(first_per_key(self.hashing.sign(texts, self.shingle_words), ["doc_id"], "digest"))
             worded = signed.where("n_shingles > 0")
-            candidates = store(_in_shared_buckets(_first(worded, "digest", "doc_id")))
+            candidates = store(_in_shared_buckets(first_per_key(worded, ["digest"], "doc_id")))
             wanted = candidates.select("doc_id", "digest").hint("shuffle_hash")
             texts = store(texts.join(wanted, ["doc_id", "digest"], "left_semi").drop("digest"))
 
@@ -72,10 +74,10 @@ class NearDuplicates:
         """The row with the smallest id of each class, once even if it is repeated, and all rows without an id."""
         dropped = self.classes(docs).where("NOT kept").select("doc_id")
         kept = docs.join(dropped, "doc_id", "left_anti").select(*(docs[name] for name in docs.columns))
-        if docs.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").isEmpty():
+        if not has_repeated(docs, "doc_id"):
             return kept
         rows = kept.select("doc_id", F.sha2("text", 256).alias("digest"), F.struct("*").alias("row"))
-        once = _first(rows.where("doc_id IS NOT NULL"), "doc_id", "digest")
+        once = first_per_key(rows.where("doc_id IS NOT NULL"), ["doc_id"], "digest")
         return once.select("row.*").union(kept.where("doc_id IS NULL"))
 
     def _is_link(self, overlap, size, other_size):
@@ -140,12 +142,6 @@ class NearDuplicates:
         return pa.table({"a": labels[root >= 0], "b": labels[root[root >= 0]]})
 
 
-def _first(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """One row per key. Spark also applies the limit before the shuffle, so a hot key sends one row per task."""
-    number = F.row_number().over(Window.partitionBy(key).orderBy(order))
-    return rows.withColumn("number", number).where("number = 1").drop("number")
-
-
 def _in_shared_buckets(signed: DataFrame) -> DataFrame:
     """The documents that share ``buckets`` with others. ``company`` adds up the sizes of those buckets."""
     members = signed.select("doc_id", F.explode("buckets").alias("bucket"))

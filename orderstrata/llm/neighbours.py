@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstrata.llm.kmeans_tree import KMeansTree, squared_distances
+from orderstrata.llm.tables import has_repeated
 from orderstrata.llm.tasks import Batches, Columns, columns_of, key_runs, map_batches
 from orderstrata.llm.text_arrays import distinct_pairs, list_array, list_offsets, offsets_of, owners, ranges
 from orderstrata.session import materialized

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderstrata.llm.tasks import Batches, Columns, columns_of, key_runs, map_batches, scratch_tables
+from orderstrata.llm.tables import scratch_tables
+from orderstrata.llm.tasks import Batches, Columns, columns_of, key_runs, map_batches
 from orderstrata.session import materialized
 
 ROW_OVERHEAD_BYTES = 16

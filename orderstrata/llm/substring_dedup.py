@@ -22,16 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstrata.llm import text_arrays as arrays
-from orderstrata.llm.tasks import (
-    Batches,
-    Columns,
-    in_slices,
-    map_batches,
-    scratch_tables,
-    text_slices,
-    texts_of,
-    valid_text,
-)
+from orderstrata.llm.tables import scratch_tables, texts_of, valid_text
+from orderstrata.llm.tasks import Batches, Columns, in_slices, map_batches, text_slices
 from orderstrata.llm.text_arrays import Words
 from orderstrata.operators.joins import null_safe_join
 from orderstrata.session import materialized

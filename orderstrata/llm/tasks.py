@@ -1,36 +1,22 @@
-"""Running Arrow functions in tasks, and keeping intermediate tables where a lost executor cannot take them along."""
+"""Running array code inside Spark tasks, on Arrow batches of bounded size."""
 
 import itertools
 import os
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orderstrata.session import work_folder
-
 # Array code needs some dozen bytes of memory per byte of text, so it gets the text in slices of about this size.
 SLICE_BYTES = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, object]
-Store = Callable[[DataFrame], DataFrame]
-
-
-def valid_text(name: str = "text") -> Column:
-    """A text column in which any bytes that are not UTF-8 have become U+FFFD."""
-    return F.make_valid_utf8(F.col(name).cast("string"))
-
-
-def texts_of(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
 
 
 def expose_package(spark: SparkSession) -> None:
@@ -88,24 +74,3 @@ def key_runs(batches: Batches, key: str) -> Iterator[tuple[int, Batches]]:
                 yield batch[start:end]
 
     return itertools.groupby(parts(), lambda part: part[key][0].as_py())
-
-
-@contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Store]:
-    """Yield a function that computes a DataFrame into a table, which cuts its lineage and tells Spark its size.
-
-    The tables lie in a new folder under ``spark.checkpoint.dir``. That folder is removed when the block ends.
-    """
-    folder = work_folder(spark)
-    numbers = itertools.count()
-
-    def store(rows: DataFrame) -> DataFrame:
-        path = f"{folder}/{next(numbers)}"
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-
-    try:
-        yield store
-    finally:
-        own_folder = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        own_folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_folder, True)

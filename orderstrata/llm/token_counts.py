@@ -22,7 +22,8 @@ from orderstrata.llm.bpe import Tokenizer
 from orderstrata.llm.pair_merging import Vocabulary
 from orderstrata.llm.pretokens import Pretokens
 from orderstrata.llm.segment_tree import Segment, SegmentTree
-from orderstrata.llm.tasks import Batches, Columns, in_slices, map_batches, texts_of
+from orderstrata.llm.tables import texts_of
+from orderstrata.llm.tasks import Batches, Columns, in_slices, map_batches
 
 INDEX_SCHEMA = "doc_id long, text string, n_tokens long, char_sums array<int>, token_sums array<int>"
 EDITS_TYPE = "array<struct<start: long, length: long, replacement: string>>"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstrata.llm.components import smallest_reachable, with_root
-from orderstrata.llm.tasks import scratch_tables
+from orderstrata.llm.tables import scratch_tables
 from orderstrata.llm.urls import declared_aliases, host_of, path_of, resolve, resource_key
 from orderstrata.operators.joins import null_safe_join
 from orderstrata.session import materialized

@@ -18,7 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstrata.llm.tasks import Batches, Columns, in_slices, map_batches, scratch_tables, valid_text
+from orderstrata.llm.tables import scratch_tables, valid_text
+from orderstrata.llm.tasks import Batches, Columns, in_slices, map_batches
 from orderstrata.llm.warc_members import Archive, Member, compress_record, content_length, head_of, split_message
 from orderstrata.operators.joins import null_safe_join
 

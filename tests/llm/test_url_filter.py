@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderstrata.llm.components import smallest_reachable
 from orderstrata.llm.queries import URL_RULES, url_verdicts
-from orderstrata.llm.tasks import scratch_tables
+from orderstrata.llm.tables import scratch_tables
 from orderstrata.llm.url_filter import alias_links, judge_urls, rule_table
 from orderstrata.llm.urls import resolve
 from tests.llm.corpus import sql_rows, table, with_clashing_columns
