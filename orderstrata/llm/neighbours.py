@@ -23,6 +23,7 @@ from orderstrata.llm.kmeans_tree import KMeansTree, squared_distances
 from orderstrata.llm.tables import has_repeated
 from orderstrata.llm.tasks import Batches, Columns, columns_of, key_runs, map_batches
 from orderstrata.llm.text_arrays import distinct_pairs, list_array, list_offsets, offsets_of, owners, ranges
+from orderstrata.operators.ordered import first_per_key
 from orderstrata.session import materialized
 
 # The sample for the tree, and with it the tree, has at most this many numbers, whatever the dimension.
@@ -68,8 +69,8 @@ class TreeIndex:
 
     The tree is fitted on at most ``sample_rows`` rows, chosen by a hash of their ids, and has about ``leaf_size`` of
     them in a leaf. Rows without an id take no part, nor do vectors that are null or zero, hold a null or non-finite
-    number, or differ from the most common length. The same goes for queries. A repeated id is reported once, with its
-    nearest vector.
+    number, or differ from the most common length. The same goes for queries. Of rows that share an id, the vector that
+    sorts first stands for all.
     """
 
     def __init__(
@@ -127,16 +128,15 @@ class TreeIndex:
         cells = cells.sortWithinPartitions("cell", F.col("query").isNotNull(), "vec_id")
         found = map_batches(cells, partial(_search_cells, k=k), "query_id long, vec_id long, score double")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        once = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-        return once.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
     def calibrate(self, queries: DataFrame, k: int, recall: float, sample_queries: int = 200) -> int:
         """The fewest visits with which up to ``sample_queries`` queries reach ``recall`` by two standard errors."""
-        sample = materialized(_sample(self._comparable(queries), sample_queries).dropDuplicates(["vec_id"]))
+        sample = materialized(_sample(self._comparable(queries), sample_queries))
         answers = self.search(sample, k, self.leaves).select("query_id", "vec_id")
-        wanted = self._rows.join(F.broadcast(answers), "vec_id").groupBy("query_id", "vec_id").agg(F.min("leaves"))
+        wanted = self._rows.join(F.broadcast(answers), "vec_id").select("query_id", "leaves")
         wanted_leaves: dict[int, list[int]] = {}
-        for query_id, _, (leaf,) in wanted.collect():
+        for query_id, (leaf,) in wanted.collect():
             wanted_leaves.setdefault(query_id, []).append(leaf)
         if not wanted_leaves:
             return 1
@@ -153,7 +153,8 @@ class TreeIndex:
         return self.leaves
 
     def _comparable(self, vectors: DataFrame) -> DataFrame:
-        return _usable(vectors).where(F.size("embedding") == self._dimension)
+        rows = _usable(vectors).where(F.size("embedding") == self._dimension)
+        return first_per_key(rows, ["vec_id"], "embedding") if has_repeated(vectors, "vec_id") else rows
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -213,7 +214,6 @@ class _Cell:
     def __init__(self, rows: pa.RecordBatch):
         self._ids, self._points = rows["vec_id"].to_numpy(), _matrix(rows["embedding"])
         self._leaves, self._leaf_of_row = np.unique(rows["leaves"].flatten().to_numpy(), return_inverse=True)
-        self._repeats = len(self._ids) - len(np.unique(self._ids))
         self._largest_norm = np.square(self._points).sum(axis=1).max()
 
     def nearest(self, queries: pa.RecordBatch, k: int) -> Columns:
@@ -225,14 +225,14 @@ class _Cell:
         allowed = visited[:, self._leaf_of_row] & (ids[:, None] != self._ids)
 
         rough = np.where(allowed, squared_distances(points, self._points), np.inf)
-        last = min(k + self._repeats, len(self._ids)) - 1
+        last = min(k, len(self._ids)) - 1
         margin = 1e-11 * (np.square(points).sum(axis=1) + self._largest_norm)
         shortlists = allowed & (rough <= (np.partition(rough, last, axis=1)[:, last] + margin)[:, None])
 
         found, scores = [], []
         for point, shortlist in zip(points, shortlists, strict=True):
             distances = np.sqrt(np.square(self._points[shortlist] - point).sum(axis=1))
-            best = np.argsort(distances, kind="stable")[: last + 1]
+            best = np.argsort(distances, kind="stable")[:k]
             found.append(self._ids[shortlist][best])
             scores.append(distances[best])
         query_ids = np.repeat(ids, [len(each) for each in found])
