@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -24,6 +24,8 @@ from orderstrata.streaming.chains import MetricsChain, ServingChain, TopicServin
 from orderstrata.streaming.job import StreamJob
 from orderstrata.streaming.lake import LakeJob
 
+Queries = Mapping[str, Callable[..., DataFrame]]
+
 _PARSERS = {
     str: str,
     int: int,
@@ -55,13 +57,13 @@ def _parameters(query: Callable[..., DataFrame], assignments: Sequence[str]) ->
     return values
 
 
-def _argument_parser() -> argparse.ArgumentParser:
+def _argument_parser(queries: Queries) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderstrata", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every query with its parameters and purpose")
 
     run = commands.add_parser("run", help="run one query")
-    run.add_argument("query", choices=QUERIES, metavar="query")
+    run.add_argument("query", choices=queries, metavar="query")
     run.add_argument("data", help="folder of the input tables")
     run.add_argument("parameters", nargs="*", metavar="name=value", help="times in ISO format, durations in days")
     run.add_argument("--output", help="new folder for the whole result as Parquet; otherwise the first rows are shown")
@@ -130,23 +132,23 @@ def _follow(shop: Shop, args: argparse.Namespace) -> None:
     query.stop()
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _argument_parser()
+def main(argv: Sequence[str] | None = None, queries: Queries = QUERIES) -> None:
+    parser = _argument_parser(queries)
     args = parser.parse_args(argv)
     logging.basicConfig()
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     if args.command == "list":
-        for name, query in QUERIES.items():
+        for name, query in queries.items():
             print(f"{name}({', '.join(_settable(query))})\n    {inspect.getdoc(query).splitlines()[0]}")
     elif args.command == "follow":
         _follow(Shop(build_session(), args.data), args)
     else:
         try:
-            parameters = _parameters(QUERIES[args.query], args.parameters)
+            parameters = _parameters(queries[args.query], args.parameters)
         except ValueError as error:
             parser.error(str(error))
-        result = QUERIES[args.query](build_session(), args.data, **parameters)
+        result = queries[args.query](build_session(), args.data, **parameters)
         if args.output:
             result.write.parquet(args.output)
         else:
