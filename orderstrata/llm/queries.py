@@ -111,3 +111,19 @@ def token_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        document_shards,
+        url_verdicts,
+        archive_round_trip,
+        passage_removal,
+        toxicity_scores,
+        nearest_embeddings,
+        benchmark_contamination,
+        near_duplicate_classes,
+        token_round_trip,
+    )
+}
