@@ -1,19 +1,22 @@
 """Reports on the stored lake after each day's delivery, kept as they were shown."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
-from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstrata.functions.times import falls_on
 from orderstrata.operators.changelog import ChangingTable, arrival_days
 from orderstrata.plans.reports import dashboard
 from orderstrata.schemas import GROWTH, schema
-from orderstrata.session import side_by_side
-from orderstrata.sources.logs import BatchLog
+from orderstrata.sources.layouts import Layout, PartitionedLog
+from orderstrata.sources.logs import INITIAL_LOAD, BatchLog
 from orderstrata.streaming.lake import LakeJob
 
+REPORTS_AT_ONCE = 3
+
+_BY_DELIVERY = Layout("delivery", "string(delivery)")
 _REPORT = schema("report_date city_level order_count revenue growth_rate user_count total_spend", growth_rate=GROWTH)
 
 
@@ -32,32 +35,33 @@ class DashboardJob(LakeJob):
         self.reports = BatchLog(spark, f"{path}/reports", _REPORT)
 
     def catch_up(self, orders: ChangingTable, users: ChangingTable) -> "DashboardJob":
-        """Work off all days that have no report yet. Each is reported while the next one is being loaded."""
+        """Work off all days that have no report yet. A batch never changes, so loading need not wait for its report."""
         self.load(orders, users)
         deliveries = self._deliver(orders, users)
-        batches = range(self.reports.next_batch(), deliveries.next_batch())
-        days = dict(deliveries.read(batches).select("batch", "day").distinct().collect())
-        reporting = []
-        for batch in batches:
-            side_by_side(self.spark, partial(self.apply, deliveries.read([batch]).drop("batch"), batch), *reporting)
-            reporting = [partial(self._report, batch, days[batch])]
-        for report in reporting:
-            report()
+        unreported = deliveries.where(~F.col("delivery").isin(self.reports.batches()))
+        with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
+            reports = []
+            for batch, day in sorted(unreported.select("delivery", "day").distinct().collect()):
+                self.apply(deliveries.where(F.col("delivery") == batch), batch)
+                reports.append(pool.submit(inheritable_thread_target(self.spark)(self._report), batch, day))
+        for report in reports:
+            report.result()
         return self
 
-    def _deliver(self, orders: ChangingTable, users: ChangingTable) -> BatchLog:
-        """Store each new day's changes as a batch. The first also takes what has turned up for days that are closed."""
+    def _deliver(self, orders: ChangingTable, users: ChangingTable) -> DataFrame:
+        """Store the changes of each new day under the next ``delivery`` number, and return all deliveries so far.
+
+        What has turned up for a day that is closed goes with the first new one.
+        """
         changes = self.prepare(orders.changes.drop("old_row"), users.changes.drop("old_row"))
-        deliveries = BatchLog(self.spark, f"{self.path}/deliveries", changes.withColumn("day", F.current_date()).schema)
-        closed = deliveries.read_last().agg(F.max("day")).first()[0]
-        undelivered = changes.join(deliveries.read(), ["feed", "seq"], "left_anti")
-        new_days = [day for day in arrival_days(changes) if closed is None or day > closed]
-        for batch, day in enumerate(new_days, deliveries.next_batch()):
-            rows = changes.where(falls_on("arrival_time", day, day))
-            if day == new_days[0]:
-                rows = undelivered.where(F.to_date("arrival_time") <= day)
-            deliveries.publish(batch, rows.withColumn("day", F.lit(day)))
-        return deliveries
+        columns = changes.selectExpr("*", "date(NULL) AS day", "0L AS delivery").schema
+        log = PartitionedLog(self.spark, f"{self.path}/deliveries", columns, _BY_DELIVERY, ["feed"])
+        closed, last = log.read().agg(F.max("day"), F.max("delivery")).first()
+        if days := [day for day in arrival_days(changes) if closed is None or day > closed]:
+            day = F.greatest(F.to_date("arrival_time"), F.lit(days[0]))
+            numbers = {"day": day, "delivery": (last or INITIAL_LOAD) + F.array_position(F.lit(days), day)}
+            log.publish(log.next_batch(), changes.join(log.read(), ["feed", "seq"], "left_anti").withColumns(numbers))
+        return log.read()
 
     def _report(self, batch: int, day: date) -> None:
         views = self.lake.register_views(batch)

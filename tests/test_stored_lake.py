@@ -93,7 +93,7 @@ def test_the_dashboard_resumes_and_never_alters_a_reported_day(spark, tmp_path):
     days = [NOON + timedelta(days=offset) for offset in range(3)]
     log = [change(seq, "c", order(seq, order_time=day), day) for seq, day in enumerate(days, 1)]
     folder, target = write_shop(tmp_path / "shop", source_users=USERS, order_changes=log[:2]), tmp_path / "job"
-    with crash_after_writes(target, 7), pytest.raises(Crash):
+    with crash_after_writes(target, 6), pytest.raises(Crash):
         reports.lake_live_dashboard(spark, str(folder), str(target))
     assert_matches_sql(reports.lake_live_dashboard(spark, str(folder), str(target)), "lake_live_dashboard", folder)
 
