@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression dominates the planning time of small micro-batches.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage, even with the web page off.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

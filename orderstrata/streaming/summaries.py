@@ -16,12 +16,12 @@ from orderstrata.functions.json_records import from_record
 from orderstrata.functions.rules import is_valid_order
 from orderstrata.operators.changelog import is_delete
 from orderstrata.operators.joins import null_safe_join
-from orderstrata.operators.selection import by_values
+from orderstrata.operators.selection import Selection, by_values
 from orderstrata.operators.unions import tagged_union, union_all
 from orderstrata.plans.detail import coded_orders, coded_users
 from orderstrata.plans.summary import layered_metrics, layered_summary, with_growth
 from orderstrata.schemas import CODED_ORDERS, CODED_USERS, GROWTH, METRICS, SUMMARY, TableSpec, schema
-from orderstrata.session import cached, side_by_side
+from orderstrata.session import cached
 from orderstrata.sources.keyed_table import KeyedTable
 from orderstrata.sources.layouts import by_buyer
 from orderstrata.sources.logs import RecordLog
@@ -68,33 +68,41 @@ class RunningSummary:
             self.totals.add(batch, self._contributions(self.accounts.read(batch), users.read(batch)))
             return
 
-        placed, withdrawn = orders.written(batch).where("NOT is_deleted"), orders.overwritten(batch)
-        with (
-            cached(_balances(_postings(placed), _negated(_postings(withdrawn)))) as deltas,
-            cached(self.touched_accounts(batch, deltas)) as before,
-        ):
-            now = _balances(before, deltas)
-            buyers = by_values(before.union(deltas).select("user_id").distinct())
-            corrections = union_all(
-                self._contributions(now, users.lookup(buyers, batch)),
-                _negated(self._contributions(before, users.lookup(buyers, batch - 1))),
-            )
-            side_by_side(
-                self.spark,
-                lambda: self.accounts.replace(batch, before, now),
-                lambda: self.totals.add(batch, corrections, is_empty="order_count = 0"),
+        self._post(batch)
+        with cached(self._touched(batch)) as touched:
+            buyers = by_values(touched.select("user_id").distinct())
+            accounts = self._accounts_among(touched)
+            before, now = (
+                self._contributions(self.accounts.lookup(accounts, version), users.lookup(buyers, version))
+                for version in (batch - 1, batch)
             )
+            self.totals.add(batch, union_all(now, _negated(before)), is_empty="order_count = 0")
+
+    def touched_accounts(self, batch: int) -> DataFrame:
+        """The accounts whose contribution to the summary ``batch`` has had to work out again."""
+        return self.accounts.lookup(self._accounts_among(self._touched(batch)), batch)
 
-    def touched_accounts(self, batch: int, deltas: DataFrame) -> DataFrame:
-        """The stored accounts that have a delta, and all those of the buyers whose city level ``batch`` changes."""
+    def _post(self, batch: int) -> None:
+        """Move the batch's orders from their old accounts to their new ones."""
+        orders = self.sides.orders
+        placed, withdrawn = orders.written(batch).where("NOT is_deleted"), orders.overwritten(batch)
+        has_moved = " OR ".join(f"{name} <> 0" for name in _ACCOUNTS.value_columns)
+        with cached(_balances(_postings(placed), _negated(_postings(withdrawn))).where(has_moved)) as deltas:
+            stored = self.accounts.lookup(self._accounts_among(deltas.withColumn("all", F.lit(False))), batch - 1)
+            self.accounts.write(batch, _balances(stored, deltas).selectExpr("*", "order_count = 0 AS is_deleted"))
+
+    def _touched(self, batch: int) -> DataFrame:
+        """The keys of the changed accounts. A buyer whose city level has changed stands for ``all`` of theirs."""
         levels = self.sides.users.written(batch).selectExpr("user_id", "IF(is_deleted, NULL, city_level) AS new_level")
         both = levels.join(self.sides.users.overwritten(batch), "user_id", "left")
-        movers = both.where("new_level IS DISTINCT FROM city_level").select("user_id")
-        buyers = self._buckets.selection(deltas.select("user_id").union(levels.select("user_id")).distinct())
-        accounts = self.accounts.lookup(buyers, batch - 1)
-        posted = null_safe_join(deltas.select(*_ACCOUNTS.key), movers, ["user_id"], "left_anti")
-        of_movers = null_safe_join(accounts, movers, ["user_id"], "left_semi")
-        return null_safe_join(accounts, posted, _ACCOUNTS.key, "left_semi").union(of_movers)
+        movers = both.where("new_level IS DISTINCT FROM city_level").selectExpr("user_id", "true AS all")
+        return union_all(self.accounts.written(batch).selectExpr(*_ACCOUNTS.key, "false AS all"), movers)
+
+    def _accounts_among(self, wanted: DataFrame) -> Selection:
+        in_buckets = self._buckets.partitions_of(wanted)
+        same_day = "own.order_date <=> wanted.order_date AND own.product_category_code = wanted.product_category_code"
+        is_wanted = F.expr(f"own.user_id <=> wanted.user_id AND (wanted.all OR {same_day})")
+        return lambda rows: rows.where(in_buckets).alias("own").join(wanted.alias("wanted"), is_wanted, "left_semi")
 
     def _contributions(self, accounts: DataFrame, users: DataFrame) -> DataFrame:
         """What each account adds to its group of the summary, in which it is one distinct buyer if it has an id."""
@@ -118,9 +126,7 @@ def _negated(rows: DataFrame) -> DataFrame:
 
 
 def _balances(*postings: DataFrame) -> DataFrame:
-    """Add up signed rows by account, and leave out the accounts in which nothing remains."""
-    sums = union_all(*postings).groupBy(*_ACCOUNTS.key).sum(*_ACCOUNTS.value_columns).toDF(*_ACCOUNTS.columns)
-    return sums.where(" OR ".join(f"{name} <> 0" for name in _ACCOUNTS.value_columns)).to(_ACCOUNTS.schema)
+    return union_all(*postings).groupBy(*_ACCOUNTS.key).sum(*_ACCOUNTS.value_columns).toDF(*_ACCOUNTS.columns)
 
 
 def _coded_changes(orders: DataFrame, users: DataFrame, counts: Column) -> DataFrame:

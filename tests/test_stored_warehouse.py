@@ -73,19 +73,13 @@ def test_changed_users_read_only_their_buckets_of_the_join_state(spark, tmp_path
     assert changed_users <= rows_scanned(job.sides.orders_of_changed_users(1)) < 6_000 / 8
 
 
-def test_a_new_order_of_a_hot_buyer_touches_one_account(spark, tmp_path, monkeypatch):
+def test_a_new_order_of_a_hot_buyer_touches_one_account(spark, tmp_path):
     history = [order(key, 1, order_time=NOON.replace(day=1 + key % 15)) for key in range(3_000)]
     logs = {"order_changes": [change(1, "c", order(5_000, 1))], "user_changes": [change(2, "u", user(1, "上海"))]}
     folder = write_shop(tmp_path / "shop", source_orders=history, source_users=USERS, **logs)
-    job, touched = SummaryTableJob(spark, str(tmp_path / "job")), []
-
-    def watched(batch, deltas, find=job.summary.touched_accounts):
-        touched.append(find(batch, deltas).count())
-        return find(batch, deltas)
-
-    monkeypatch.setattr(job.summary, "touched_accounts", watched)
+    job = SummaryTableJob(spark, str(tmp_path / "job"))
     assert_matches_sql(job.run(*live(spark, folder)).read(), "stream_dws_summary", folder)
     assert rows_scanned(job.summary.sides.orders.overwritten(1)) == 0
     write_table(folder, "user_changes", [change(3, "u", user(1, "杭州"))], part=1)
     assert_matches_sql(job.run(*live(spark, folder)).read(), "stream_dws_summary", folder)
-    assert touched == [1, 15]
+    assert [job.summary.touched_accounts(batch).count() for batch in (1, 2)] == [1, 15]
