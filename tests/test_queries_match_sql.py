@@ -73,7 +73,8 @@ def run_ahead():
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", EXACT_QUERIES)
+# The dashboard commits a batch for each of the sample's 46 days, so it is compared on the smaller shops only.
+@pytest.mark.parametrize("name", [name for name in EXACT_QUERIES if name != "lake_live_dashboard"])
 def test_on_the_sample_shop(spark, data_root, run_ahead, request, name):
     folder = data_root / "sf0.01"
     run_ahead(request, lambda name: assert_matches_sql(QUERIES[name](spark, str(folder)), name, folder))
