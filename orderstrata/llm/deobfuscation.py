@@ -37,14 +37,16 @@ STAND_INS = {
 # What is put between the letters of a word: punctuation, the soft hyphen and zero-width characters.
 FILLERS = ".-_*/\u00ad\u200b\u200c\u200d"
 
-# Channel costs. A repeated or following sign is cheap to keep, as numbers and rows of signs are common.
+# Channel costs. Exclamation marks, rows of one sign and the further digits of a number are common, so cheap to keep.
 STAND_IN_COST = 1.5
 DROP_SEPARATOR_COST = 1.0
 DROP_STRETCHED_COST = 0.5
-DROP_DOUBLED_COST = 3.0
-KEEP_SIGN_COST = 7.0
-KEEP_EXCLAMATION_COST = 2.0
-KEEP_FOLLOWING_SIGN_COST = 1.0
+DROP_DOUBLED_COST = 4.0
+KEEP_SIGN_COST = 8.0
+KEEP_FOLLOWING_SIGN_COST = 4.0
+KEEP_EMPHASIS_COST = 2.0
+KEEP_REPEATED_SIGN_COST = 0.5
+KEEP_SPELLING_GAP_COST = 2.5
 
 MAX_CACHED_STRETCHES = 200_000
 
@@ -169,14 +171,10 @@ def _smoothed(counts: np.ndarray) -> np.ndarray:
 
 def _lattice(before: str, stretch: str) -> Iterator[list[tuple[str, int | None, float]]]:
     """For each character, its readings as ``(output, symbol, channel cost)``. A dropped character has no symbol."""
-    text = f"  {before}{stretch} "
-    for at in range(len(before) + 2, len(text) - 1):
+    text = f"{_MARGIN}{before}{stretch}{_MARGIN}"
+    for at in range(len(_MARGIN) + len(before), len(text) - len(_MARGIN)):
         character, previous = text[at], text[at - 1]
-        keep_cost = 0.0
-        if character in STAND_INS:
-            first_cost = KEEP_EXCLAMATION_COST if character == "!" else KEEP_SIGN_COST
-            keep_cost = KEEP_FOLLOWING_SIGN_COST if previous in STAND_INS else first_cost
-        readings = [(character, _symbol(character), keep_cost)]
+        readings = [(character, _symbol(character), _keep_cost(text, at))]
         readings += [(letter, _symbol(letter), STAND_IN_COST) for letter in STAND_INS.get(character, "")]
         if character == previous:
             is_stretched = character in (text[at - 2], text[at + 1])
@@ -186,6 +184,19 @@ def _lattice(before: str, stretch: str) -> Iterator[list[tuple[str, int | None,
         yield readings
 
 
+def _keep_cost(text: str, at: int) -> float:
+    """What it costs to read a character as itself."""
+    character, previous = text[at], text[at - 1]
+    if character not in STAND_INS:
+        is_spelling_gap = character in FILLERS + " " and text[at - 2] == character
+        return KEEP_SPELLING_GAP_COST if is_spelling_gap else 0.0
+    if character == previous:
+        return KEEP_REPEATED_SIGN_COST
+    if character == "!" or text.startswith(3 * character, at):
+        return KEEP_EMPHASIS_COST
+    return KEEP_FOLLOWING_SIGN_COST if previous in STAND_INS else KEEP_SIGN_COST
+
+
 def _suspicious(codes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     """The positions that open a lattice. The margins let every test look past the ends of a text."""
     letter, glyph = kinds & _LETTER > 0, kinds & (_LETTER | _STAND_IN) > 0
