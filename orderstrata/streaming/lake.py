@@ -13,6 +13,7 @@ from orderstrata.jobs.lake import Lake
 from orderstrata.operators.changelog import is_delete
 from orderstrata.operators.joins import null_safe_join
 from orderstrata.operators.ranking import leaders
+from orderstrata.operators.selection import by_ids
 from orderstrata.operators.unions import tagged_union, union_all
 from orderstrata.plans.lake import as_lake_orders, as_lake_users, is_raw, order_lake, user_lake, with_order_ranks
 from orderstrata.schemas import LAKE_ORDERS, RANKED_LAKE_ORDERS
@@ -97,12 +98,10 @@ class LakeJob(SnapshotJob):
     def _over_early_rows(self, entries: DataFrame, versions: DataFrame, batch: int) -> DataFrame:
         """An early row that stays takes on the highest ``seq`` seen, so that a late version can only remove it."""
         values = F.struct(*self.lake.orders.spec.value_columns, "is_deleted")
-        early = self.lake.orders.read(batch - 1).where("is_early").withColumn("is_deleted", F.lit(False))
-        is_promoted = F.lit(self.backfill) & is_raw() & is_valid_order()
-        promoted = as_lake_orders(early.where(is_promoted), self.as_of).withColumn("is_promoted", F.lit(True))
         displaced = versions.where(is_valid_order()).selectExpr("order_id", "true AS is_displaced").distinct()
         return (
-            union_all(early.where(~is_promoted), promoted)
+            self._early_rows(versions, batch)
+            .withColumn("is_deleted", F.lit(False))
             .select("order_id", values.alias("early"), "is_promoted")
             .join(displaced, "order_id", "left")
             .join(entries.select("order_id", values.alias("new")), "order_id", "full")
@@ -112,6 +111,13 @@ class LakeJob(SnapshotJob):
             .withColumns({"seq": F.col("highest_seq"), "is_deleted": F.expr("coalesce(is_deleted, true)")})
         )
 
+    def _early_rows(self, versions: DataFrame, batch: int) -> DataFrame:
+        """The early rows that the batch has versions of, and in promoted form those that a backfill is due to take."""
+        orders, is_due = self.lake.orders, F.lit(self.backfill) & is_raw() & is_valid_order()
+        met = orders.lookup(by_ids(versions.select("order_id")), batch - 1).where(F.col("is_early") & ~is_due)
+        promoted = as_lake_orders(orders.read(batch - 1).where(is_due), self.as_of)
+        return union_all(met, promoted.withColumn("is_promoted", F.lit(True)))
+
     def _rank(self, batch: int) -> None:
         """Rank the dates that the batch's orders are on or have left, and store the ranks that have moved."""
         orders, ranks = self.lake.orders, self.lake.ranks

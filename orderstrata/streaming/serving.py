@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstrata.operators.changelog import latest_by_key
+from orderstrata.operators.selection import by_ids
 from orderstrata.plans.constraints import with_refused_columns
 from orderstrata.plans.wide import serving_rows
 from orderstrata.schemas import SERVING_ORDERS, TRACED_WIDE_ORDERS
@@ -77,8 +78,8 @@ class ServingJob(StreamJob):
             return
         with cached(with_refused_columns(rows)) as judged:
             # An accepted row needs a tombstone only if it takes the place of a refused one.
-            broken = judged.where("refused_columns IS NOT NULL")
-            suspects = self.refused.read(batch - 1).select("order_id").union(broken.select("order_id"))
+            earlier = self.refused.lookup(by_ids(judged.select("order_id")), batch - 1)
+            suspects = earlier.select("order_id").union(judged.where("refused_columns IS NOT NULL").select("order_id"))
             changes = judged.join(suspects, "order_id", "left_semi")
             self.refused.merge(batch, changes.selectExpr("*", "refused_columns IS NULL AS is_deleted"))
             self._serve(judged.where("refused_columns IS NULL"), batch)
