@@ -101,7 +101,7 @@ class NearDuplicates:
 
     def _links_between_classes(self, members: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
         """Edges between class labels that stand for all the links which do not go through a pivot."""
-        members = store(null_safe_join(members, _open_buckets(members).select("bucket"), ["bucket"], "left_semi"))
+        members = store(_in_open_buckets(members, self.block_load))
         if members.isEmpty():
             return members.selectExpr("label AS a", "label AS b")
         foreign, size = F.col("foreign"), F.col("n_shingles")
@@ -176,6 +176,16 @@ def _open_buckets(members: DataFrame) -> DataFrame:
     return alike.agg(F.min("bucket").alias("bucket"))
 
 
+def _in_open_buckets(members: DataFrame, block_load: int) -> DataFrame:
+    """The members of the open buckets, after joining the large buckets that have the same major label.
+
+    A large group of near copies fills a bucket in every band. Joined, it goes to the tiles once and not once per band.
+    """
+    joined = F.expr(f"IF(major_load + minor_load > {block_load}, xxhash64(major), bucket) AS bucket")
+    in_open = null_safe_join(members, _open_buckets(members), ["bucket"], "inner")
+    return in_open.select(joined, "doc_id", "n_shingles", "label").distinct()
+
+
 def _tiles(members: DataFrame, block_load: int) -> DataFrame:
     """Deal the members of each open bucket to blocks, and the blocks to the tiles ``(low, high)``.
 
