@@ -16,11 +16,16 @@ MAX_LISTED_VALUES = 256
 Selection = Callable[[DataFrame], DataFrame]
 
 
-def by_values(values: DataFrame) -> Selection:
-    """Selects the rows that equal a row of ``values`` in all of its columns. Null equals null."""
+def by_values(values: DataFrame, exactly: bool = True) -> Selection:
+    """Selects the rows that have one of the ``values`` in the column of that name. Null equals null.
+
+    A caller that joins the rows anyway can do without ``exactly``, and then gets only what can be pushed into the scan.
+    """
     listed = _as_condition(values)
     if listed is not None:
         return lambda rows: rows.where(listed)
+    if not exactly:
+        return lambda rows: rows
     # A null-safe join shuffles both sides afresh, which lets adaptive execution split the rows of a hot value.
     return lambda rows: null_safe_join(rows, values, values.columns, "left_semi")
 
@@ -39,8 +44,6 @@ def by_ids(ids: DataFrame) -> Selection:
 
 
 def _as_condition(values: DataFrame) -> Column | None:
-    if len(values.columns) > 1:
-        return None
     listed = [value for (value,) in values.take(MAX_LISTED_VALUES + 1)]
     if len(listed) > MAX_LISTED_VALUES:
         return None

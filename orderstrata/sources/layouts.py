@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -23,14 +23,14 @@ class Layout:
     part: str
     sort_by: tuple[str, ...] = ()
 
-    def partitions_of(self, values: DataFrame) -> Column:
-        """The filter for the partitions that can hold these values of ``column``. Only their names are fetched."""
-        return F.col(PART).isin([part for (part,) in values.selectExpr(self.part).distinct().collect()])
+    def selection(self, values: DataFrame, exactly: bool = True) -> Selection:
+        """``by_values`` for values of ``column``, which reads no partition that cannot hold one of them.
 
-    def selection(self, values: DataFrame) -> Selection:
-        """Selects the rows with one of these distinct values of ``column``, and reads no other partition."""
-        in_partitions, has_value = self.partitions_of(values), by_values(values)
-        return lambda rows: has_value(rows.where(in_partitions))
+        However many values there are, only the names of their partitions are fetched.
+        """
+        parts = [part for (part,) in values.selectExpr(self.part).distinct().collect()]
+        has_value = by_values(values, exactly)
+        return lambda rows: has_value(rows.where(F.col(PART).isin(parts)))
 
 
 BY_MONTH = Layout("order_date", "coalesce(substring(order_date, 1, 7), 'undated')", sort_by=("order_date",))

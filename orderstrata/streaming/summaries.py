@@ -3,7 +3,7 @@
 Streaming aggregations can neither count distinct values exactly nor take a row back. Here every measure, distinct
 buyers included, is a sum over *accounts*: a buyer's totals for one date and category. A changed order is taken out of
 its old account and put into its new one. The summary then gives up what the touched accounts contributed before, and
-takes what they contribute now. A buyer's other accounts are read only if the buyer's city level has changed.
+takes what they contribute now. A buyer's other accounts are touched only if the buyer's city level has changed.
 """
 
 from datetime import datetime
@@ -49,7 +49,6 @@ class RunningSummary:
     """Keeps ``summary_totals`` of the latest orders and users in the table ``totals``."""
 
     def __init__(self, spark: SparkSession, path: str, how: str):
-        self.spark = spark
         self.how = how
         self.sides = JoinSides(
             KeyedTable(spark, f"{path}/orders", _ORDERS.plus("seq")),
@@ -69,7 +68,7 @@ class RunningSummary:
             return
 
         self._post(batch)
-        with cached(self._touched(batch)) as touched:
+        with cached(self.touched_accounts(batch)) as touched:
             buyers = by_values(touched.select("user_id").distinct())
             accounts = self._accounts_among(touched)
             before, now = (
@@ -78,10 +77,6 @@ class RunningSummary:
             )
             self.totals.add(batch, union_all(now, _negated(before)), is_empty="order_count = 0")
 
-    def touched_accounts(self, batch: int) -> DataFrame:
-        """The accounts whose contribution to the summary ``batch`` has had to work out again."""
-        return self.accounts.lookup(self._accounts_among(self._touched(batch)), batch)
-
     def _post(self, batch: int) -> None:
         """Move the batch's orders from their old accounts to their new ones."""
         orders = self.sides.orders
@@ -91,7 +86,7 @@ class RunningSummary:
             stored = self.accounts.lookup(self._accounts_among(deltas.withColumn("all", F.lit(False))), batch - 1)
             self.accounts.write(batch, _balances(stored, deltas).selectExpr("*", "order_count = 0 AS is_deleted"))
 
-    def _touched(self, batch: int) -> DataFrame:
+    def touched_accounts(self, batch: int) -> DataFrame:
         """The keys of the changed accounts. A buyer whose city level has changed stands for ``all`` of theirs."""
         levels = self.sides.users.written(batch).selectExpr("user_id", "IF(is_deleted, NULL, city_level) AS new_level")
         both = levels.join(self.sides.users.overwritten(batch), "user_id", "left")
@@ -99,10 +94,10 @@ class RunningSummary:
         return union_all(self.accounts.written(batch).selectExpr(*_ACCOUNTS.key, "false AS all"), movers)
 
     def _accounts_among(self, wanted: DataFrame) -> Selection:
-        in_buckets = self._buckets.partitions_of(wanted)
+        of_buyers = self._buckets.selection(wanted.select("user_id"), exactly=False)
         same_day = "own.order_date <=> wanted.order_date AND own.product_category_code = wanted.product_category_code"
         is_wanted = F.expr(f"own.user_id <=> wanted.user_id AND (wanted.all OR {same_day})")
-        return lambda rows: rows.where(in_buckets).alias("own").join(wanted.alias("wanted"), is_wanted, "left_semi")
+        return lambda rows: of_buyers(rows).alias("own").join(wanted.alias("wanted"), is_wanted, "left_semi")
 
     def _contributions(self, accounts: DataFrame, users: DataFrame) -> DataFrame:
         """What each account adds to its group of the summary, in which it is one distinct buyer if it has an id."""

@@ -82,4 +82,5 @@ def test_a_new_order_of_a_hot_buyer_touches_one_account(spark, tmp_path):
     assert rows_scanned(job.summary.sides.orders.overwritten(1)) == 0
     write_table(folder, "user_changes", [change(3, "u", user(1, "杭州"))], part=1)
     assert_matches_sql(job.run(*live(spark, folder)).read(), "stream_dws_summary", folder)
-    assert [job.summary.touched_accounts(batch).count() for batch in (1, 2)] == [1, 15]
+    touched = [rows_of(job.summary.touched_accounts(batch)) for batch in (1, 2)]
+    assert touched == [[(1, "2024-01-15", "HOME", False)], [(1, None, None, True)]]
