@@ -17,6 +17,8 @@ from orderstrata.llm.toxicity import THRESHOLD, ToxicityModel
 from orderstrata.llm.url_filter import judge_urls, rule_table
 from orderstrata.session import work_folder
 
+SMALL_FILE_BYTES = 128 << 20
+
 # The crawl policy, as verdict, host and path.
 URL_RULES = (
     ("allow", "com", "/"),
@@ -31,6 +33,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. If they lie in a few small files, which would leave most cores idle, they are shuffled first."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    if 2 * len(docs.inputFiles()) < cores and docs.where(f"_metadata.file_size > {SMALL_FILE_BYTES}").isEmpty():
+        return docs.repartition(cores)
+    return docs
+
+
 def expected_rows_sql(name: str) -> str:
     """The DuckDB statement over the input tables that gives the rows of the query ``name``."""
     return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
@@ -47,7 +57,7 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxic
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
     """The shard and slot of every document, with shards of nearly equal bytes, and equal texts together."""
-    placed = assign_shards(read_table(spark, data_dir, "documents"), shards, carry=F.expr("crc32(coalesce(text, ''))"))
+    placed = assign_shards(read_documents(spark, data_dir), shards, carry=F.expr("crc32(coalesce(text, ''))"))
     described = placed.selectExpr("*", "carried AS text_crc32", "'bytes' AS law", "int(NULL) AS grown_shard")
     return described.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", "tokens")
 
@@ -73,14 +83,14 @@ def archive_round_trip(spark: SparkSession, data_dir: str, target: str | None =
 
 def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 50-word passages of earlier documents, and a digest of the others."""
-    cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cut = remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
     spaced = F.regexp_replace(F.coalesce("document.text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
     return cut.select("document.doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, from a model that has not seen the held-out labels."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     score = toxicity_model(spark, docs, data_dir).score()
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
@@ -94,17 +104,17 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, verbatim or with other numbers, names and units."""
-    return Decontaminator(read_table(spark, data_dir, "benchmark")).report(read_table(spark, data_dir, "documents"))
+    return Decontaminator(read_table(spark, data_dir, "benchmark")).report(read_documents(spark, data_dir))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of every document under links of 80% similarity between 4-word shingles."""
-    return NearDuplicates(shingle_words=4).classes(read_table(spark, data_dir, "documents"))
+    return NearDuplicates(shingle_words=4).classes(read_documents(spark, data_dir))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and show the number of tokens and digests of the ids and the decoded bytes."""
-    encoded = Tokenizer(spark, ranks_path).encode(read_table(spark, data_dir, "documents"), with_decoded=True)
+    encoded = Tokenizer(spark, ranks_path).encode(read_documents(spark, data_dir), with_decoded=True)
     return encoded.selectExpr(
         "doc_id",
         "n_tokens",
