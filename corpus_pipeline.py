@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderstrata.llm.bpe import Tokenizer
 from orderstrata.llm.decontamination import Decontaminator
 from orderstrata.llm.near_dedup import NearDuplicates
-from orderstrata.llm.queries import read_table, toxicity_model
+from orderstrata.llm.queries import read_documents, read_table, toxicity_model
 from orderstrata.llm.substring_dedup import remove_repeats
 from orderstrata.llm.tables import scratch_tables
 from orderstrata.session import materialized
@@ -62,7 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each is written as Parquet to the shared folder and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     *cleaning, (_, last) = STAGES
     with scratch_tables(spark) as store:
         for _, stage in cleaning:
