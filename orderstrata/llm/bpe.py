@@ -15,7 +15,7 @@ from orderstrata.llm import text_arrays as arrays
 from orderstrata.llm.pair_merging import Vocabulary
 from orderstrata.llm.pretokens import Pretokens
 from orderstrata.llm.tables import texts_of
-from orderstrata.llm.tasks import Batches, Columns, expose_package, in_slices, map_batches
+from orderstrata.llm.tasks import Batches, Columns, in_slices, map_batches, prepare_workers
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -27,7 +27,7 @@ class Tokenizer:
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str | None = None):
-        expose_package(spark)
+        prepare_workers(spark)
         path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS)
         self.vocabulary = spark.sparkContext.broadcast(Vocabulary.read(path))
 

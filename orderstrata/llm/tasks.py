@@ -14,13 +14,19 @@ from pyspark.sql.types import StructType
 
 # Array code needs some dozen bytes of memory per byte of text, so it gets the text in slices of about this size.
 SLICE_BYTES = 1 << 20
+# A batch is held several times over, outside the heap, on its way to a worker. Spark's own limit is 64 MiB.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * SLICE_BYTES
 
 Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, object]
 
 
-def expose_package(spark: SparkSession) -> None:
-    """Let the Python workers of a local session import this package. On a cluster it has to be installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Limit the size of Arrow batches unless the session has a limit of its own, and let the Python workers of a local
+    session import this package. On a cluster it has to be installed."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
     context = spark.sparkContext
     root = str(Path(__file__).resolve().parents[2])
     paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
@@ -32,13 +38,16 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name, as Arrow arrays, NumPy arrays or lists."""
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     target = to_arrow_schema(fields)
 
     def as_batches(batches: Batches) -> Batches:
         for columns in function(batches):
             yield pa.record_batch([_as_array(columns[field.name], field.type) for field in target], schema=target)
+        # A worker outlives its task, and its allocators would keep all that they have ever needed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(as_batches, fields)
 
