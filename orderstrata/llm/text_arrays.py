@@ -42,8 +42,15 @@ def differs_from_previous(values: np.ndarray) -> np.ndarray:
 
 def distinct_pairs(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of two columns of non-negative 31-bit numbers, in ascending order."""
+    return sorted_pairs(high, low, at_most=1)
+
+
+def sorted_pairs(high: np.ndarray, low: np.ndarray, at_most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``distinct_pairs``, but a pair that recurs is kept up to ``at_most`` times."""
     keys = np.sort(high.astype(np.int64) << 32 | low)
-    keys = keys[differs_from_previous(keys)]
+    kept = np.ones(len(keys), bool)
+    kept[at_most:] = keys[at_most:] != keys[:-at_most]
+    keys = keys[kept]
     return keys >> 32, keys & 0xFFFFFFFF
 
 

@@ -1,7 +1,8 @@
 """Toxicity scores for texts that have first been restored by the noisy-channel decoder.
 
-The scorer is a noisy-OR over *cues*, which are whole words and word stems. Each cue in a text makes it toxic with a
-probability of its own, so one insult counts as much in a long text as in a short one, and harmless words add nothing.
+The scorer is a noisy-OR over *cues*, which are whole words and word stems. Each *mention* of a cue makes a text toxic
+with a probability of the cue's own, so one insult counts as much in a long text as in a short one, and harmless words
+add nothing. A cue that clean texts also use now and then gets a low probability, and tells only where it recurs.
 No word list is built in: cues and their probabilities are learnt from labels.
 """
 
@@ -23,9 +24,12 @@ from orderstrata.llm.text_arrays import Words
 
 THRESHOLD = 0.3
 STEM_LETTERS = range(4, 11)
-# How much better, in nats, a cue must explain the labels of its texts than the overall rate does to be considered.
-MIN_GAIN = 5.0
-MAX_CUES = 8_192
+# The evidence of one cue in one text saturates at this many mentions, so that length alone makes no text toxic.
+SATURATION = 4
+# How much better, in nats, a cue must explain the labels of its mentions than the overall rate does to be considered.
+MIN_GAIN = 10.0
+# However often a single text repeats a word, that does not make it a cue.
+MIN_TOXIC_TEXTS = 2
 # Every cue is taken to have occurred in this many more clean texts, which lets redundant and chance cues fade.
 PRIOR_CLEAN_TEXTS = 2.0
 EM_STEPS = 300
@@ -42,12 +46,14 @@ class ToxicityModel:
     leak: float
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> "ToxicityModel":
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_cues: int = 8_192
+    ) -> "ToxicityModel":
         """Learn the character model from all ``docs``, and the cues from ``labels`` with ``doc_id`` and ``toxic``.
 
-        At most ``max_examples`` labelled documents are used, chosen by a hash of their id. Labels that are null or have
-        no document are ignored, a document with both labels is toxic, and equal texts count once. Without any toxic
-        example, every score is 0.
+        At most ``max_examples`` labelled documents are used, chosen by a hash of their id, and the scorer is fitted on
+        their ``max_cues`` most telling cues. Labels that are null or have no document are ignored, a document with both
+        labels is toxic, and equal texts count once. Without any toxic example, every score is 0.
         """
         spark = docs.sparkSession
         deobfuscator = spark.sparkContext.broadcast(Deobfuscator.fit(docs))
@@ -61,10 +67,10 @@ class ToxicityModel:
             total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
             if not toxic:
                 return cls(deobfuscator, pa.array([], pa.string()), np.zeros(0), 0.0)
-            candidates = _candidate_cues(examples, toxic / total).toArrow()
+            candidates = _candidate_cues(examples, toxic / total).limit(max_cues).toArrow()
             cues = candidates["cue"].combine_chunks()
             present = _cue_lists(examples.where("toxic"), cues).toArrow()["cues"].combine_chunks()
-        strengths, leak = _fit_noisy_or(present, candidates["texts"].to_numpy(), total)
+        strengths, leak = _fit_noisy_or(present, candidates["mentions"].to_numpy(), total)
         kept = strengths >= MIN_STRENGTH
         return cls(deobfuscator, cues.filter(kept), strengths[kept], leak)
 
@@ -86,7 +92,7 @@ class ToxicityModel:
 
     def _score(self, texts: pa.Array) -> np.ndarray:
         rows, cues, _ = _find_cues(self.deobfuscator.value.restore(texts), self.cues)
-        return _noisy_or(rows, self.strengths[cues], self.leak, len(texts))
+        return _noisy_or(rows, cues, self.strengths, self.leak, len(texts))
 
 
 def _restored(deobfuscator: Broadcast, column: str) -> Column:
@@ -97,7 +103,7 @@ def _restored(deobfuscator: Broadcast, column: str) -> Column:
 
 
 def _find_cues(texts: pa.Array, known: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The distinct pairs of a row and a position in the list of cues, and that list: ``known``, or else all found."""
+    """For each mention, its row and its position in the list of cues; and that list: ``known``, or else all found."""
     words = Words.of_letters(texts)
     distinct = words.distinct.cast(pa.string())
     letters = pc.utf8_length(distinct).to_numpy()
@@ -113,26 +119,29 @@ def _find_cues(texts: pa.Array, known: pa.Array | None = None) -> tuple[np.ndarr
 
     counts = np.bincount(word_ids, minlength=len(distinct))
     found = cues[arrays.ranges(arrays.offsets_of(counts)[words.ids], counts[words.ids])]
-    return *arrays.distinct_pairs(np.repeat(arrays.owners(words.offsets), counts[words.ids]), found), known
+    rows = np.repeat(arrays.owners(words.offsets), counts[words.ids])
+    return *arrays.sorted_pairs(rows, found, at_most=SATURATION), known
 
 
 def _candidate_cues(examples: DataFrame, rate: float) -> DataFrame:
-    """The cues whose texts are toxic clearly more often than ``rate``, with their numbers of ``texts``."""
+    """The cues whose ``mentions`` are in toxic texts clearly more often than ``rate``, the most telling first."""
 
     def count_cues(batches: Batches) -> Iterator[Columns]:
         for batch in in_slices(batches, "text"):
             rows, cues, spelled = _find_cues(batch["text"])
             toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
-            yield {"cue": spelled, "texts": np.bincount(cues), "hits": np.bincount(cues[toxic], minlength=len(spelled))}
+            is_first = arrays.differs_from_previous(rows) | arrays.differs_from_previous(cues)
+            counted = {"mentions": cues, "hits": cues[toxic], "toxic_texts": cues[toxic & is_first]}
+            yield {"cue": spelled} | {name: np.bincount(of, minlength=len(spelled)) for name, of in counted.items()}
 
-    counts = map_batches(examples, count_cues, "cue string, texts long, hits long")
-    totals = counts.groupBy("cue").agg(F.sum("texts").alias("texts"), F.sum("hits").alias("hits"))
-    texts, hits = F.col("texts"), F.col("hits")
+    counts = map_batches(examples, count_cues, "cue string, mentions long, hits long, toxic_texts long")
+    totals = counts.groupBy("cue").sum().toDF(*counts.columns).where(F.col("toxic_texts") >= MIN_TOXIC_TEXTS)
+    mentions, hits = F.col("mentions"), F.col("hits")
     gain = sum(
-        F.coalesce(count * F.log(F.try_divide(count, texts * share)), F.lit(0))
-        for count, share in ((hits, rate), (texts - hits, 1 - rate))
+        F.coalesce(count * F.log(F.try_divide(count, mentions * share)), F.lit(0))
+        for count, share in ((hits, rate), (mentions - hits, 1 - rate))
     )
-    return totals.where((hits > texts * rate) & (gain >= MIN_GAIN)).orderBy(gain.desc(), "cue").limit(MAX_CUES)
+    return totals.where((hits > mentions * rate) & (gain >= MIN_GAIN)).orderBy(gain.desc(), "cue")
 
 
 def _cue_lists(examples: DataFrame, cues: pa.Array) -> DataFrame:
@@ -141,20 +150,20 @@ def _cue_lists(examples: DataFrame, cues: pa.Array) -> DataFrame:
             rows, found, _ = _find_cues(batch["text"], cues)
             yield {"cues": arrays.list_array(found, arrays.offsets_of(np.bincount(rows, minlength=len(batch))))}
 
-    return map_batches(examples, list_cues, "cues array<smallint>")
+    return map_batches(examples, list_cues, "cues array<int>")
 
 
-def _noisy_or(rows: np.ndarray, strengths: np.ndarray, leak: float, count: int) -> np.ndarray:
-    return 1 - (1 - leak) * np.exp(np.bincount(rows, np.log1p(-strengths), count))
+def _noisy_or(rows: np.ndarray, cues: np.ndarray, strengths: np.ndarray, leak: float, count: int) -> np.ndarray:
+    return 1 - (1 - leak) * np.exp(np.bincount(rows, np.log1p(-strengths)[cues], count))
 
 
-def _fit_noisy_or(present: pa.Array, texts: np.ndarray, total: int) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(present: pa.Array, mentions: np.ndarray, total: int) -> tuple[np.ndarray, float]:
     """Expectation maximisation. It needs the cues ``present`` in each toxic text, but of clean texts only counts."""
     rows, cues = arrays.owners(arrays.list_offsets(present)), present.flatten().to_numpy().astype(np.int64)
-    strengths, leak = np.full(len(texts), MIN_STRENGTH), len(present) / (total + PRIOR_CLEAN_TEXTS)
+    strengths, leak = np.full(len(mentions), MIN_STRENGTH), len(present) / (total + PRIOR_CLEAN_TEXTS)
     for _ in range(EM_STEPS):
-        surprise = 1 / np.maximum(_noisy_or(rows, strengths[cues], leak, len(present)), 1e-12)
-        strengths *= np.bincount(cues, surprise[rows], len(texts)) / (texts + PRIOR_CLEAN_TEXTS)
+        surprise = 1 / np.maximum(_noisy_or(rows, cues, strengths, leak, len(present)), 1e-12)
+        strengths *= np.bincount(cues, surprise[rows], len(mentions)) / (mentions + PRIOR_CLEAN_TEXTS)
         leak *= surprise.sum() / (total + PRIOR_CLEAN_TEXTS)
     # Rounding hides the order in which the texts were added up.
     return strengths.round(9), round(float(leak), 9)

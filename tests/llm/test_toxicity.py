@@ -63,6 +63,15 @@ def test_clean_and_odd_rows_are_kept_as_they_are(spark, model):
     assert docs.select(model.score()).first()[0] == pytest.approx(model.leak)
 
 
+def test_a_stem_that_two_toxic_texts_repeat_tells_only_where_it_recurs(spark):
+    # A made-up family of insults, which one clean text mentions too, and a word that a single toxic text dwells on.
+    added = {0: "zorxa zorxe zorxi zorxo", 1: "zorxu zorxy zorxam zorxem" + " quilt" * 9, 2: "zorxim"}
+    docs = documents(spark, [(key, f"{prose(30, key)} {added.get(key, '')}") for key in range(60)])
+    model = ToxicityModel.fit(docs, table(spark, [(key, int(key < 2)) for key in range(60)], LABELS))
+    texts = ["bade zorxul lima", "quilt quilt quilt quilt", "zorxul bade zorxol lima zorxil"]
+    assert [row.text for row in model.keep_clean(documents(spark, enumerate(texts))).collect()] == texts[:2]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)]])
 def test_too_few_labels_give_a_constant_score(spark, labels):
     docs = documents(spark, [(1, "one text"), (2, None)])
@@ -76,9 +85,10 @@ def test_an_empty_table_gives_no_rows(spark):
     assert ToxicityModel.fit(docs, table(spark, [(1, 1)], LABELS)).keep_clean(docs).collect() == []
 
 
-def test_held_out_labels_are_predicted(spark, data_root):
-    scored = toxicity_scores(spark, str(data_root / "sf0.1")).toPandas()
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_held_out_labels_are_predicted(spark, data_root, scale):
+    scored = toxicity_scores(spark, str(data_root / scale)).toPandas()
     assert (scored.predicted == (scored.score >= THRESHOLD)).all() and scored.score.between(0, 1).all()
-    held_out = scored[scored.held_out].merge(pd.read_parquet(data_root / "sf0.1" / "labels.parquet"))
+    held_out = scored[scored.held_out].merge(pd.read_parquet(data_root / scale / "labels.parquet"))
     hits = (held_out.predicted & held_out.toxic).sum()
     assert hits / held_out.toxic.sum() >= 0.9 and hits / held_out.predicted.sum() >= 0.9
