@@ -168,7 +168,11 @@ def _spelled_out(windows: DataFrame) -> DataFrame:
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
-    """Gather the matches of each diagonal. A diagonal is no longer than its item, which bounds what is collected."""
+    """Gather the matches of each diagonal. A diagonal is no longer than its item, which bounds what is collected.
+
+    Windows are counted by position, so that copies of a row do not add up.
+    """
+    is_verbatim = "slots.value = item.slots.value OR 2 * size(slots) > width"
     filling = "struct(position + own.place, own.value AS own, its.value AS its)"
     fillings = f"zip_with(slots, item.slots, (own, its) -> {filling})"
     aligned = matches.groupBy(
@@ -176,8 +180,8 @@ def _alignments(matches: DataFrame) -> DataFrame:
     ).agg(
         F.expr("min(position) AS start"),
         F.expr("max(position + width) AS end"),
-        F.expr("count(*) AS windows"),
-        F.expr("count_if(slots.value = item.slots.value OR 2 * size(slots) > width) AS verbatim"),
+        F.expr("bigint(size(collect_set(struct(position, width)))) AS windows"),
+        F.expr(f"bigint(size(collect_set(IF({is_verbatim}, struct(position, width), NULL)))) AS verbatim"),
         F.expr(f"array_distinct(flatten(collect_set({fillings}))) AS fillings"),
     )
     # On each side, a value's later occurrences are repeats, and each further partner that it has is a conflict.

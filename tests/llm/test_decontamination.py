@@ -64,6 +64,11 @@ def test_odd_rows_are_judged_by_their_own_texts(spark, decontaminator):
     assert sorted(row.contaminated for row in decontaminator.report(docs).collect()) == [False] * 5 + [True] * 3
 
 
+def test_copies_of_a_row_are_reported_like_a_single_row(spark, decontaminator):
+    report = decontaminator.report(documents(spark, [(1, QUESTION)] + [(2, QUESTION)] * 3)).collect()
+    assert [(row.n_items, row.n_windows, row.reparameterised) for row in report] == [(1, 13, False)] * 4
+
+
 def test_empty_tables_are_fine(spark, decontaminator):
     assert decontaminator.report(documents(spark, [])).collect() == []
     assert Decontaminator(table(spark, [], ITEMS)).keep_clean(documents(spark, [(1, QUESTION)])).count() == 1
