@@ -80,7 +80,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, crowded_above: int = 2_000
     and rows without an id neither lose words nor make others lose any.
     """
     spans = repeated_spans(docs, window, crowded_above)
-    by_text = spans.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    by_text = spans.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     rows = docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": valid_text()})
     cut = F.arrow_udf(_cut_batch, "text string, n_words long, n_removed long")
     return (

@@ -57,6 +57,12 @@ def test_odd_rows_and_white_space(spark):
     assert all(list(row[2:]) == CLASHING_NAMES for row in found)
 
 
+def test_every_copy_of_a_much_repeated_row_is_cut_alike(spark):
+    docs = documents(spark, [(1, "x y z")] + [(2, "own x y z words")] * 5_000)
+    cut = remove_repeats(docs, 3).groupBy("document.text", "n_removed").count()
+    assert sorted(cut.collect()) == [("own words", 3, 5_000), ("x y z", 0, 1)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
