@@ -22,8 +22,10 @@ from orderstrata.llm.bpe import Tokenizer
 from orderstrata.llm.pair_merging import Vocabulary
 from orderstrata.llm.pretokens import Pretokens
 from orderstrata.llm.segment_tree import Segment, SegmentTree
-from orderstrata.llm.tables import texts_of
+from orderstrata.llm.tables import scratch_tables, texts_of
 from orderstrata.llm.tasks import Batches, Columns, in_slices, map_batches
+from orderstrata.operators.ordered import OrderedGroups, row_count
+from orderstrata.session import work_folder
 
 INDEX_SCHEMA = "doc_id long, text string, n_tokens long, char_sums array<int>, token_sums array<int>"
 EDITS_TYPE = "array<struct<start: long, length: long, replacement: string>>"
@@ -56,23 +58,54 @@ class TokenCounter:
         the text that the one before left. A range is clipped to the text, and a negative length is 0. A null length or
         replacement is empty. An edit without a start does nothing, and neither does a null array.
         """
+        return self._apply(_unedited(index, edits.cast(EDITS_TYPE).alias("edits")))
+
+    def replay(self, index: DataFrame, log: DataFrame, edits_per_pass: int = 10_000) -> DataFrame:
+        """``edit`` by a table of ``(doc_id, seq, start, length, replacement)``, in the order of these columns.
+
+        A row that the log repeats applies once, and edits of unknown documents are ignored. A document takes about
+        ``edits_per_pass`` edits at a time, however long its history is; only those that share a ``seq`` are never
+        parted. Later passes read just the documents that have edits left.
+        """
+        spark = index.sparkSession
+        result, pending, turn = work_folder(spark), _unedited(index), 0
+        with scratch_tables(spark) as store:
+            bundles = store(_bundles(log, edits_per_pass))
+            while turn is not None:
+                due, later = bundles.where(F.col("turn") == turn), bundles.where(F.col("turn") > turn)
+                finished = self._apply(pending.join(due.drop("turn"), "doc_id", "left"))
+                (turn,) = later.agg(F.min("turn")).first()
+                if turn is not None:
+                    edited = store(finished)
+                    pending, finished = (edited.join(later, "doc_id", how) for how in ("left_semi", "left_anti"))
+                finished.write.mode("append").parquet(result)
+        return spark.read.schema(finished.schema).parquet(result)
+
+    def _apply(self, rows: DataFrame) -> DataFrame:
+        """Use up the column ``edits``."""
         vocabulary, leaf_chars = self.tokenizer.vocabulary, self.leaf_chars
 
         def edit_batches(batches: Batches) -> Iterator[Columns]:
             for batch in in_slices(batches, "text"):
                 yield _edit(batch, vocabulary.value, leaf_chars)
 
-        rows = index.select(*StructType.fromDDL(INDEX_SCHEMA).names, edits.cast(EDITS_TYPE).alias("edits"))
         return map_batches(rows, edit_batches, f"{INDEX_SCHEMA}, n_tokens_before long, reencoded_chars long")
 
-    def replay(self, index: DataFrame, log: DataFrame) -> DataFrame:
-        """``edit`` by a table of ``(doc_id, seq, start, length, replacement)``, in the order of these columns.
 
-        A row that the log repeats applies once, and edits of unknown documents are ignored.
-        """
-        steps = F.array_sort(F.collect_set(F.struct("seq", "start", "length", "replacement")))
-        by_doc = log.groupBy("doc_id").agg(F.transform(steps, lambda step: step.dropFields("seq")).alias("edits"))
-        return self.edit(index.drop("edits").join(by_doc, "doc_id", "left"), F.col("edits"))
+def _unedited(index: DataFrame, *more: Column) -> DataFrame:
+    tallies = F.col("n_tokens").alias("n_tokens_before"), F.expr("0L AS reencoded_chars")
+    return index.select(*StructType.fromDDL(INDEX_SCHEMA).names, *tallies, *more)
+
+
+def _bundles(log: DataFrame, size: int) -> DataFrame:
+    """Each document's ``edits`` by the ``turn`` in which they are due. A long history is numbered by many tasks."""
+    order = ("seq", "start", "length", "replacement")
+    steps = log.select(F.col("doc_id").cast("long"), *order).where("doc_id IS NOT NULL")
+    steps = steps.withColumn("position", F.coalesce(F.col("seq").cast("long"), F.lit(-(1 << 63))))
+    numbered = OrderedGroups(steps, ["doc_id"], "position").before(steps.distinct(), earlier=row_count())
+    edits = F.transform(F.array_sort(F.collect_list(F.struct(*order))), lambda step: step.dropFields("seq"))
+    by_turn = numbered.groupBy("doc_id", F.expr(f"earlier DIV {size}").alias("turn"))
+    return by_turn.agg(edits.cast(EDITS_TYPE).alias("edits"))
 
 
 def _segments(texts: pa.Array, vocabulary: Vocabulary, leaf_chars: int) -> list[list[Segment]]:
@@ -150,6 +183,6 @@ def _edit(batch: pa.RecordBatch, vocabulary: Vocabulary, leaf_chars: int) -> Col
     return _tree_columns([draft.tree for draft in drafts]) | {
         "doc_id": batch["doc_id"],
         "text": [draft.text for draft in drafts],
-        "n_tokens_before": batch["n_tokens"],
-        "reencoded_chars": [sum(map(len, each)) for each in regions],
+        "n_tokens_before": batch["n_tokens_before"],
+        "reencoded_chars": batch["reencoded_chars"].to_numpy() + [sum(map(len, each)) for each in regions],
     }

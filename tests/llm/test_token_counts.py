@@ -61,6 +61,22 @@ def test_a_small_edit_of_a_long_text_encodes_little(spark, tokenizer):
     assert 0 < row.reencoded_chars < 3 * counter.leaf_chars
 
 
+def test_a_long_history_is_replayed_in_bounded_passes(spark, tokenizer, tiny_slices):
+    draw, counter = random.Random(0), TokenCounter(tokenizer, leaf_chars=16)
+    originals = {key: prose(40, key) for key in range(5)}
+    texts, log = dict(originals), []
+    for seq, key in enumerate([0] * 25 + [1] * 11 + [2]):
+        start, replacement = draw.randint(0, len(texts[key])), draw.choice(PARTS)
+        texts[key] = texts[key][:start] + replacement + texts[key][start + 2 :]
+        log.append((key, seq or None, start, 2, replacement))
+    index = counter.index(documents(spark, originals.items()))
+    edited = counter.replay(index, table(spark, log[::-1] + log, LOG), edits_per_pass=10)
+    assert_exact(edited, texts)
+    assert sorted((row.doc_id, row.n_tokens_before, row.reencoded_chars > 0) for row in edited.collect()) == [
+        (key, count(text), key < 3) for key, text in originals.items()
+    ]
+
+
 def test_odd_rows_and_edits(spark, tokenizer):
     counter = TokenCounter(tokenizer)
     rows = [(1, None), (2, "abc"), (2, "abc"), (3, "abc"), (None, "kept"), (4, "")]
