@@ -82,7 +82,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, crowded_above: int = 2_000
     spans = repeated_spans(docs, window, crowded_above)
     by_text = spans.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     rows = docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": valid_text()})
-    cut = F.arrow_udf(_cut_batch, "text string, n_words long, n_removed long")
+    # The mark keeps Spark from copying the call into a later filter, which would cut each text twice, in two workers.
+    cut = F.arrow_udf(_cut_batch, "text string, n_words long, n_removed long").asNondeterministic()
     return (
         _beside(rows, by_text, "left")
         .select(F.struct("docs.*").alias("document"), cut("docs.text", "notes.spans").alias("cut"))

@@ -63,6 +63,11 @@ def test_every_copy_of_a_much_repeated_row_is_cut_alike(spark):
     assert sorted(cut.collect()) == [("own words", 3, 5_000), ("x y z", 0, 1)]
 
 
+def test_filtering_the_result_does_not_cut_twice(spark, capsys):
+    remove_repeats(documents(spark, [(1, "x y z")])).where("n_removed < n_words").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
