@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderstrata.llm.tables import scratch_tables
+from orderstrata.llm.tables import Store, scratch_tables
 from orderstrata.llm.tasks import Batches, Columns, columns_of, key_runs, map_batches
+from orderstrata.operators.ordered import OrderedGroups, row_count
 from orderstrata.session import materialized
 
 ROW_OVERHEAD_BYTES = 16
@@ -42,8 +43,9 @@ def assign_shards(
     ``size`` is the text's UTF-8 bytes plus 16. ``tokens`` is any count, by default that of the words. ``weights`` scale
     bytes, tokens and rows, and decide which gives way if not all can be even. ``carry`` is returned as ``carried``.
 
-    A group that would overfill a shard on its own is placed row by row. Null texts count as empty, and a null token
-    count as 0. Rows with a null or repeated id each get a slot. The result does not depend on the input's order.
+    A group that would overfill a shard on its own is placed row by row, even if its rows are all alike. Null texts
+    count as empty, and a null token count as 0. Rows with a null or repeated id each get a slot. The input's order
+    decides nothing but which of several rows with the same id and text takes which of their slots.
     """
     if shards < 1 or min(weights) <= 0:
         raise ValueError("The number of shards and the weights must be positive")
@@ -59,7 +61,8 @@ def assign_shards(
     capacity = np.array(weights, float) / shards
     with scratch_tables(docs.sparkSession) as store:
         rows = store(measures)
-        totals = rows.agg(F.sum("size"), F.sum("tokens"), F.count("*")).first()
+        *totals, ids = rows.agg(F.sum("size"), F.sum("tokens"), F.count("*"), F.count_distinct("doc_id")).first()
+        rows = _number_copies(rows, store) if ids < totals[2] else rows.withColumn("copy", F.expr("bigint(NULL)"))
         amounts = zip(_DEMAND, (F.col("size"), F.col("tokens"), F.lit(1)), weights, totals, strict=True)
         rows = rows.withColumns({name: amount * (weight / (total or 1)) for name, amount, weight, total in amounts})
 
@@ -82,6 +85,12 @@ def write_shards(docs: DataFrame, folder: str, shards: int, tokens: Column | Non
     ordered.write.partitionBy("shard").parquet(folder)
 
 
+def _number_copies(rows: DataFrame, store: Store) -> DataFrame:
+    """Tell apart the rows with the same id and text by a ``copy`` number. Many copies are numbered by many tasks."""
+    rows = store(rows.withColumn("position", F.monotonically_increasing_id()))
+    return store(OrderedGroups(rows, ["doc_id", "digest"], "position").before(rows, copy=row_count()).drop("position"))
+
+
 def _place(demands: np.ndarray, room: np.ndarray) -> np.ndarray:
     """Choose a shard for each demand in turn, and take the demand out of that shard's ``room``."""
     chosen = np.empty(len(demands), np.int32)
@@ -121,15 +130,16 @@ def _queue_up(rows: DataFrame, heavy: DataFrame, lanes: int) -> DataFrame:
     """Sort the rows into lanes, each with the demand of its group. The rows of a heavy group are dealt out singly."""
     dealt = (
         rows.join(F.broadcast(heavy.select("digest", "pinned")), "digest", "left")
-        .withColumn("single", F.expr("IF(pinned IS NULL, NULL, doc_id)"))
+        .withColumn("single", F.expr("IF(pinned IS NULL, NULL, struct(doc_id, copy))"))
         .withColumn("lane", F.expr(f"int(pmod(xxhash64(digest, single), {lanes}))"))
         .repartition(lanes, "lane")
     )
     group = Window.partitionBy("lane", "digest", "single")
-    return dealt.withColumns(
+    queued = dealt.withColumns(
         {name: F.sum(name).over(group) for name in _DEMAND}
         | {"member": F.row_number().over(group.orderBy("doc_id")), "pinned": F.coalesce("pinned", F.lit(-1))}
-    ).sortWithinPartitions("lane", _largest_first(), "digest", "single", "member")
+    )
+    return queued.sortWithinPartitions("lane", _largest_first(), "digest", "single", "member").drop("digest", "single")
 
 
 def _fill_lanes(batches: Batches, room: np.ndarray) -> Iterator[Columns]:

@@ -41,6 +41,16 @@ def test_only_a_group_that_fits_no_shard_is_split(spark):
     assert assign_shards(docs.repartition(7), 8).toPandas().set_index("doc_id").sort_index().equals(placed)
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_a_row_that_makes_up_a_third_of_the_table_is_spread(spark, tiny_slices, doc_id):
+    docs = documents(spark, [(doc_id, prose(20, "hot"))] * 1_000 + [(key, prose(20, key)) for key in range(2_000)])
+    placed = assign_shards(docs, 8).toPandas().sort_values(["shard", "slot"], ignore_index=True)
+    assert len(placed) == 3_000 and max(spread(placed).values()) < 0.03
+    assert_gapless(placed)
+    reordered = assign_shards(docs.repartition(7), 8).toPandas()
+    assert reordered.sort_values(["shard", "slot"], ignore_index=True).equals(placed)
+
+
 def test_odd_rows_all_get_a_slot(spark):
     rows = [(1, None), (2, ""), (3, "é"), (3, "é"), (None, "a b"), (None, None), (4, "long " * 200_000)]
     placed = assign_shards(with_clashing_columns(documents(spark, rows)), 3).toPandas()
