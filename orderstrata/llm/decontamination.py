@@ -6,7 +6,7 @@ leak if a window of it is verbatim, or if its slots are *consistent*: where the
 too, and the other way round. "Tom has 3 ... Tom" thus matches "Ann has 7 ... Ann", but not "Ann has 7 ... Bob".
 
 Case, punctuation and white space are ignored. A name is any capitalised word, so items are also indexed without names,
-for copies in lower or upper case.
+for copies in lower or upper case. A number in several words, like "twenty-five" or "3 million", is one token.
 """
 
 from dataclasses import dataclass
@@ -21,10 +21,11 @@ from orderstrata.session import materialized
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # English number words, and common units of length, mass, volume, time, money and data.
-NUMBER_WORDS = """
-zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen
-nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
-""".split()
+ONES = "one two three four five six seven eight nine".split()
+TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+SCALES = "hundred thousand million billion dozen".split()
+NUMBER_WORDS = ["zero", *ONES, *TEENS, *TENS, *SCALES]
 UNIT_WORDS = """
 millimeter centimeter meter metre kilometer kilometre yard mile acre hectare milligram gram kilogram ton tonne ounce
 pound milliliter liter litre cup pint gallon second minute hour day week month year cent dollar euro degree byte
@@ -131,7 +132,30 @@ def _tokens(texts: DataFrame, with_names: Column) -> DataFrame:
 
     tokens = texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(TOKEN), 0)).drop("text")
     lower = F.transform("tokens", lambda token: F.lower(token))
-    return tokens.withColumn("template", F.zip_with("tokens", lower, placeholder))
+    return _with_whole_numbers(tokens.withColumn("template", F.zip_with("tokens", lower, placeholder)))
+
+
+def _with_whole_numbers(rows: DataFrame) -> DataFrame:
+    """Join the words of a number into one token, so that it fills one slot. Lists of numbers stay lists."""
+    tokens, template, edges = F.col("tokens"), F.col("template"), F.col("edges")
+
+    def is_edge(at: Column) -> Column:
+        before, word = (F.lower(F.get(tokens, place)) for place in (at - 1, at))
+        both_numbers = F.get(template, at).eqNullSafe(NUMBER) & F.get(template, at - 1).eqNullSafe(NUMBER)
+        adds = (before.isin(TENS) & word.isin(ONES)) | (before.isin(SCALES) & word.isin(*ONES, *TEENS, *TENS))
+        return ~(both_numbers & (adds | word.isin(SCALES)))
+
+    def joined(end: Column, number: Column) -> Column:
+        return F.array_join(F.slice(tokens, edges[number] + 1, end - edges[number]), " ")
+
+    found = F.filter(F.sequence(F.lit(0), F.size(tokens)), is_edge)
+    ends, shrinks = F.slice(edges, 2, F.size(edges)), F.array_size(edges) <= F.size(tokens)
+    whole = {"tokens": F.transform(ends, joined), "template": F.transform(ends, lambda end: template[end - 1])}
+    return (
+        rows.withColumn("edges", F.when(F.array_contains(template, NUMBER), found))
+        .withColumns({name: F.when(shrinks, column).otherwise(F.col(name)) for name, column in whole.items()})
+        .drop("edges")
+    )
 
 
 def _windows(tokens: DataFrame, widths: list[int]) -> DataFrame:

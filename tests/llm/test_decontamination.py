@@ -45,6 +45,25 @@ def test_rewritten_questions_are_caught_and_look_alikes_are_not(spark, decontami
     assert dict(zip(expected, ((row.contaminated, row.reparameterised) for row in report), strict=True)) == expected
 
 
+def test_a_number_in_several_words_fills_one_slot(spark):
+    # These questions are made up for the test.
+    eggs = "a farmer packs {} eggs in a crate and later finds that all {} eggs are broken"
+    counting = "what comes after one two three ten twenty thirty forty"
+    items = table(spark, [(1, eggs.format("forty-two", "forty-two")), (2, counting)], ITEMS)
+    expected = {
+        eggs.format("Forty Two", "forty - two"): (True, False),
+        eggs.format(9, 9): (True, True),
+        eggs.format("3 million", "3 million"): (True, True),
+        eggs.format("two hundred sixty-five", "two hundred sixty five"): (True, True),
+        eggs.format("sixty-five", "sixty-four"): (False, False),
+        eggs.format("6 5", "6 5"): (False, False),
+        counting: (True, False),
+        "two dozen": (False, False),
+    }
+    report = sorted(Decontaminator(items).report(documents(spark, enumerate(expected))).collect())
+    assert dict(zip(expected, ((row.contaminated, row.reparameterised) for row in report), strict=True)) == expected
+
+
 def test_a_leak_is_located_at_the_very_end_of_a_long_text(spark, decontaminator):
     (leak,) = decontaminator.leaks(documents(spark, [(7, f"{prose(200_000, 0)} {QUESTION}")])).collect()
     assert (leak.doc_id, leak.item_id, leak.start, leak.end, leak.consistency) == (7, 1, 200_000, 200_025, 1)
