@@ -41,15 +41,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
     ``rules`` has ``verdict`` (allow or block), a lower-case ``host`` and ``path``. A rule fits its host and all
     subdomains if the URL's path starts with its own. The longest rule wins, and allow wins a tie. ``redirects`` adds
-    ``(source, target)`` URLs from a crawl log to the links in the pages. ``inherited_from`` is the alias whose rule
-    decided for a page that has no rule of its own.
+    ``(source, target)`` URLs from a crawl log to the links in the pages; like a ``Location`` header, a target may be
+    relative to its source. ``inherited_from`` is the alias whose rule decided for a page that has no rule of its own.
 
     A URL that is null or has no host has no rule and no alias, and is allowed. Rules and redirects with a null are
     ignored. Repeated pages each get a row.
     """
     links = alias_links(pages)
     if redirects is not None:
-        links = links.union(redirects.select("source", "target"))
+        source, target = (F.col(name).cast("string") for name in links.columns)
+        links = links.union(redirects.select(source, resolve(source, target)))
     page_urls = pages.select("page_id", F.col("url").cast("string"))
     with scratch_tables(pages.sparkSession) as store:
         links = store(links)

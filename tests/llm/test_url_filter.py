@@ -103,3 +103,12 @@ def test_the_sample_pages_get_the_rules_that_sql_finds(spark, data_root):
     judged = url_verdicts(spark, str(data_root / "sf0.01")).collect()
     own = sorted((*row[:4], row.rule and row.verdict) for row in judged)
     assert own == sql_rows(data_root / "sf0.01", "url_rules")
+
+
+def test_a_logged_redirect_may_be_relative_to_its_source(spark):
+    targets = ["/es/a", "../es/b", "//other.net/es/c", "en/d", None]
+    urls = [f"https://site.net/go/{number}" for number in range(len(targets))]
+    crawled = table(spark, [(*page, None) for page in enumerate(urls)], "page_id long, url string, html string")
+    log = table(spark, zip(urls, targets, strict=True), "source string, target string")
+    judged = judge_urls(crawled, rule_table(spark, [("block", "net", "/es/")]), log)
+    assert [row.verdict for row in judged.orderBy("page_id").collect()] == ["block"] * 3 + ["allow"] * 2
