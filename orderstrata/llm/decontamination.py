@@ -1,9 +1,11 @@
 """Finds benchmark items in documents, also with other numbers, names and units. It uses built-in Spark operators only.
 
-Both sides are cut into tokens, and numbers, names and units become typed placeholders, the *slots*. Windows of these
-templates are hash-joined. The matches that lie on one diagonal of a document and an item form an alignment, which is a
-leak if a window of it is verbatim, or if its slots are *consistent*: where the item repeats a value the document does
-too, and the other way round. "Tom has 3 ... Tom" thus matches "Ann has 7 ... Ann", but not "Ann has 7 ... Bob".
+Both sides are cut into tokens, and numbers, names and units become typed placeholders, the *slots*. Windows are
+hash-joined by their words, which finds the verbatim ones, and by these templates. The matches that lie on one diagonal
+of a document and an item form an alignment, which is a leak if a window of it is verbatim, or if its slots are
+*consistent*: where the item repeats a value the document does too, and the other way round. "Tom has 3 ... Tom" thus
+matches "Ann has 7 ... Ann", but not "Ann has 7 ... Bob". Items with the same template and the same pattern of repeats
+form a *family*, which is aligned once for all its members.
 
 Case, punctuation and white space are ignored. A name is any capitalised word, so items are also indexed without names,
 for copies in lower or upper case. A number in several words, like "twenty-five" or "3 million", is one token.
@@ -59,18 +61,19 @@ class Decontaminator:
         """One row per leak: ``doc_id``, ``item_id``, the token range ``start:end``, its ``windows``, how many of them
         are ``verbatim``, and its ``consistency``. ``text_hash`` tells apart rows with a null or repeated id.
 
-        A window that several items have is judged on its own and reported for the smallest ``item_id``.
+        A rewritten passage is reported for every item that it fits. One whose windows are all verbatim is reported for
+        the items that it quotes, not as a rewriting of others with that template.
         """
         with scratch_tables(docs.sparkSession) as store:
-            index = store(self._index())
-            widths = sorted(width for (width,) in index.select("width").distinct().collect()) or [self.window]
-            texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
-            windows = _windows(_tokens(texts, F.lit(True)), widths)
-            windows = _spelled_out(_past_bloom_filter(windows, index))
-            matches = null_safe_join(
-                windows.select("doc_id", "text_hash", "position", "key", "slots"), index.drop("hash"), ["key"], "inner"
-            )
-            return materialized(_alignments(matches).where(f"verbatim > 0 OR consistency >= {self.min_consistency}"))
+            items = store(self._items())
+            phrases, templates = store(_phrase_index(items)), store(_template_index(items))
+            widths = sorted(width for (width,) in items.select("width").distinct().collect()) or [self.window]
+            texts = _tokens(texts_of(docs).withColumn("text_hash", F.xxhash64("text")))
+            windows = store(_candidates(texts, widths, templates))
+            quoted = windows.join(phrases.select("phrase", "item_id", "offset"), "phrase")
+            rewritten = _alignments(windows, templates, phrases).join(items, "family")
+            fits = F.col("consistency") >= self.min_consistency
+            return materialized(_leaks(quoted, rewritten.withColumn("fits", fits)))
 
     def report(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, whether it is ``contaminated``, by how many items and windows, and whether
@@ -96,33 +99,33 @@ class Decontaminator:
         same_text = F.xxhash64(valid_text("docs.text")) == F.col("leaks.text_hash")
         return docs.alias("docs").join(leaks, F.expr("docs.doc_id <=> leaks.doc_id") & same_text, "left_anti")
 
-    def _index(self) -> DataFrame:
-        """One benchmark window for each ``key`` and pattern of repeats, so that a common template joins few rows."""
-        items = self.benchmark.select("item_id", valid_text().alias("text"))
-        items = items.groupBy("text").agg(F.min("item_id").alias("item_id"))
-        readings = items.withColumn("with_names", F.explode(F.lit([True, False])))
-        shortest = min(self.min_tokens, self.window)
-        windows = _windows(_tokens(readings, F.col("with_names")), list(range(shortest, self.window + 1)))
-        windows = _spelled_out(windows.where(f"width = least({self.window}, size(template))"))
-        pattern = F.expr("transform(slots, slot -> array_position(slots.value, slot.value))")
+    def _items(self) -> DataFrame:
+        """Each item with its ``family``. The ``pattern`` has, for each slot, the first place that holds its value."""
+        items = _tokens(self.benchmark.select("item_id", valid_text().alias("text")).distinct())
+        values = F.zip_with("template", "tokens", lambda form, token: F.when(form.isin(NUMBER, NAME, UNIT), token))
         return (
-            windows.groupBy("hash", "key", "width", pattern)
-            .agg(
-                F.min(F.struct("item_id", "position", "slots")).alias("item"),
-                F.expr("min(struct(item_id, position)) <> max(struct(item_id, position)) AS common"),
-            )
-            .select("hash", "key", "width", "item", "common")
+            items.withColumn("width", F.least(F.lit(self.window), F.coalesce(F.array_size("tokens"), F.lit(0))))
+            .where(F.col("width") >= min(self.min_tokens, self.window))
+            .withColumn("tokens", _in_lower_case(F.col("tokens")))
+            .withColumn("values", values)
+            .withColumn("pattern", F.transform("values", lambda value: F.array_position("values", value)))
+            .withColumn("family", F.unhex(F.sha2(F.to_json(F.struct("template", "pattern")), 256)))
+            .drop("values")
         )
 
 
-def _tokens(texts: DataFrame, with_names: Column) -> DataFrame:
+def _in_lower_case(tokens: Column) -> Column:
+    return F.transform(tokens, lambda token: F.lower(token))
+
+
+def _tokens(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by its ``tokens`` as written and their ``template``."""
     units = [*UNIT_WORDS, *(f"{word}s" for word in UNIT_WORDS), *UNIT_FORMS]
 
     def placeholder(token: Column, lower: Column) -> Column:
         # Comparing with "a" and with the lower case first spares nearly all tokens the regular expressions.
         is_numeral = ~lower.between("a", "z\uffff") & token.rlike(r"^\p{N}")
-        is_name = with_names & (token != lower) & token.rlike(r"^\p{Lu}.*\p{Ll}")
+        is_name = (token != lower) & token.rlike(r"^\p{Lu}.*\p{Ll}")
         return (
             F.when(is_numeral | lower.isin(NUMBER_WORDS), NUMBER)
             .when(lower.isin(units), UNIT)
@@ -131,7 +134,7 @@ def _tokens(texts: DataFrame, with_names: Column) -> DataFrame:
         )
 
     tokens = texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(TOKEN), 0)).drop("text")
-    lower = F.transform("tokens", lambda token: F.lower(token))
+    lower = _in_lower_case(F.col("tokens"))
     return _with_whole_numbers(tokens.withColumn("template", F.zip_with("tokens", lower, placeholder)))
 
 
@@ -158,17 +161,47 @@ def _with_whole_numbers(rows: DataFrame) -> DataFrame:
     )
 
 
-def _windows(tokens: DataFrame, widths: list[int]) -> DataFrame:
-    """A row for each ``width`` and ``position``, with the ``hash`` of that window of the template."""
+def _windows(rows: DataFrame, widths: Column) -> DataFrame:
+    """A row for each ``width`` and ``position``, with the ``hash`` of that window of the ``terms``."""
     return (
-        tokens.withColumn("hashes", F.transform("template", lambda token: F.xxhash64(token)))
-        .withColumn("width", F.explode(F.lit(widths)))
+        rows.withColumn("hashes", F.transform("terms", lambda term: F.xxhash64(term)))
+        .withColumn("width", F.explode(widths))
         .withColumn("position", F.expr("explode(IF(size(hashes) >= width, sequence(0, size(hashes) - width), NULL))"))
-        .withColumn("hash", F.expr("xxhash64(slice(hashes, position + 1, width))"))
+        .withColumn("hash", F.xxhash64(_in_window("hashes")))
         .drop("hashes")
     )
 
 
+def _in_window(name: str) -> Column:
+    return F.slice(name, F.col("position") + 1, F.col("width"))
+
+
+def _key(name: str) -> Column:
+    return F.array_join(_in_window(name), " ")
+
+
+def _phrase_index(items: DataFrame) -> DataFrame:
+    """The words of each window of each item, and its ``offset`` in the item."""
+    windows = _windows(items.withColumn("terms", F.col("tokens")), F.array("width"))
+    return windows.select(_key("terms").alias("phrase"), "item_id", F.col("position").alias("offset"))
+
+
+def _template_index(items: DataFrame) -> DataFrame:
+    """The template of each window of each family, with and without names, and its ``offset`` and ``pattern``."""
+    nameless = F.zip_with("template", "tokens", lambda form, token: F.when(form == NAME, token).otherwise(form))
+    windows = _windows(items.withColumn("terms", F.explode(F.array("template", nameless))), F.array("width"))
+    columns = {"key": _key("terms"), "offset": F.col("position"), "pattern": _in_window("pattern")}
+    return windows.withColumns(columns).select("hash", "family", *columns).distinct()
+
+
+def _candidates(texts: DataFrame, widths: list[int], index: DataFrame) -> DataFrame:
+    """The windows that may be in the index, with their ``words``, those as a ``phrase``, and the ``key`` to join by."""
+    windows = _past_bloom_filter(_windows(texts.withColumn("terms", F.col("template")), F.lit(widths)), index)
+    words = _in_lower_case(_in_window("tokens")).alias("words")
+    windows = windows.select("doc_id", "text_hash", "position", "width", _key("terms").alias("key"), words)
+    return windows.withColumn("phrase", F.array_join("words", " "))
+
+
 def _past_bloom_filter(windows: DataFrame, index: DataFrame) -> DataFrame:
     """Drop nearly all windows that the index lacks, in the task that read them. No window that it has is dropped."""
     word = F.expr(f"pmod(hash, {FILTER_WORDS})")
@@ -178,38 +211,47 @@ def _past_bloom_filter(windows: DataFrame, index: DataFrame) -> DataFrame:
     return windows.join(F.broadcast(words), is_set, "left_semi")
 
 
-def _spelled_out(windows: DataFrame) -> DataFrame:
-    """Add each window's ``slots``, and the ``key`` to join it by: its template, or its words if it is mostly slots."""
-    filled = (
-        "transform(sequence(0, width - 1), place -> "
-        "struct(place, template[position + place] AS form, lower(tokens[position + place]) AS value))"
-    )
-    return (
-        windows.withColumn("filled", F.expr(filled))
-        .withColumn("slots", F.filter("filled", lambda token: token["form"].isin(NUMBER, NAME, UNIT)))
-        .withColumn("key", F.expr("array_join(IF(2 * size(slots) <= width, filled.form, filled.value), ' ')"))
+def _alignments(windows: DataFrame, templates: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Gather the matches of each diagonal of a document and a family, unless all of them are quotations.
+
+    A diagonal is no longer than its family's template, which bounds what is collected.
+    """
+    known = phrases.select("phrase").distinct().withColumn("is_quoted", F.lit(True))
+    matches = windows.join(known, "phrase", "left").join(templates, "key")
+    matches = matches.where("2 * regexp_count(key, '<') <= width")
+    filled = "transform(pattern, (its, place) -> struct(offset + place AS place, words[place] AS own, its AS its))"
+    aligned = matches.groupBy("doc_id", "text_hash", "family", F.expr("position - offset AS diagonal")).agg(
+        F.expr("collect_set(struct(position, width)) AS matched"),
+        F.expr("max(is_quoted IS NULL) AS is_rewritten"),
+        F.expr(f"array_distinct(flatten(collect_set(filter({filled}, slot -> slot.its IS NOT NULL)))) AS fillings"),
     )
+    # On each side, a value's later occurrences are repeats, and each further partner that it has is a conflict.
+    values = "size(array_distinct(fillings.own)) + size(array_distinct(fillings.its))"
+    conflicts = f"2 * size(array_distinct(arrays_zip(fillings.own, fillings.its))) - ({values})"
+    consistency = f"1 - coalesce(try_divide({conflicts}, 2 * size(fillings) - ({values})), 0)"
+    return aligned.where("is_rewritten").withColumn("consistency", F.expr(consistency))
 
 
-def _alignments(matches: DataFrame) -> DataFrame:
-    """Gather the matches of each diagonal. A diagonal is no longer than its item, which bounds what is collected.
+def _leaks(quoted: DataFrame, rewritten: DataFrame) -> DataFrame:
+    """Merge both kinds of match on each diagonal of a document and an item, and keep what is verbatim or ``fits``.
 
     Windows are counted by position, so that copies of a row do not add up.
     """
-    is_verbatim = "slots.value = item.slots.value OR 2 * size(slots) > width"
-    filling = "struct(position + own.place, own.value AS own, its.value AS its)"
-    fillings = f"zip_with(slots, item.slots, (own, its) -> {filling})"
-    aligned = matches.groupBy(
-        "doc_id", "text_hash", "item.item_id", F.expr("position - item.position"), F.expr("IF(common, position, -1)")
-    ).agg(
-        F.expr("min(position) AS start"),
-        F.expr("max(position + width) AS end"),
-        F.expr("bigint(size(collect_set(struct(position, width)))) AS windows"),
-        F.expr(f"bigint(size(collect_set(IF({is_verbatim}, struct(position, width), NULL)))) AS verbatim"),
-        F.expr(f"array_distinct(flatten(collect_set({fillings}))) AS fillings"),
+    pair = ["doc_id", "text_hash", "item_id"]
+    matches = quoted.selectExpr(*pair, "position - offset AS diagonal", "struct(position, width) AS quote").unionByName(
+        rewritten.select(*pair, "diagonal", "matched", "consistency", "fits"), allowMissingColumns=True
+    )
+    merged = matches.groupBy(*pair, "diagonal").agg(
+        F.expr("array_union(collect_set(quote), flatten(collect_set(matched))) AS matched"),
+        F.expr("bigint(size(collect_set(quote))) AS verbatim"),
+        F.expr("coalesce(max(consistency), 1) AS consistency"),
+        F.expr("max(fits) AS fits"),
+    )
+    return merged.where("verbatim > 0 OR fits").selectExpr(
+        *pair,
+        "array_min(matched.position) AS start",
+        "array_max(transform(matched, one -> one.position + one.width)) AS end",
+        "bigint(size(matched)) AS windows",
+        "verbatim",
+        "consistency",
     )
-    # On each side, a value's later occurrences are repeats, and each further partner that it has is a conflict.
-    values = "size(array_distinct(fillings.own)) + size(array_distinct(fillings.its))"
-    conflicts = f"2 * size(array_distinct(arrays_zip(fillings.own, fillings.its))) - ({values})"
-    consistency = f"1 - coalesce(try_divide({conflicts}, 2 * size(fillings) - ({values})), 0) AS consistency"
-    return aligned.selectExpr("doc_id", "text_hash", "item_id", "start", "end", "windows", "verbatim", consistency)

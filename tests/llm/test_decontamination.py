@@ -76,6 +76,24 @@ def test_items_of_one_template_do_not_hide_each_other(spark):
     assert Decontaminator(table(spark, items, ITEMS)).keep_clean(docs).collect() == []
 
 
+def test_every_item_of_a_shared_template_is_named(spark):
+    walks = [WALK.format("Tom", number, "miles", "Mary", "Tom", number % 49, "miles") for number in range(50)]
+    items = table(spark, [*enumerate(walks), (50, walks[7])], ITEMS)
+    texts = [" ".join(walks), walks[7], WALK.format("Ann", 99, "km", "Bob", "Ann", 99, "km")]
+    decontaminator, docs = Decontaminator(items), documents(spark, enumerate(texts))
+    report = sorted(decontaminator.report(docs).collect())
+    assert [(row.n_items, row.reparameterised) for row in report] == [(51, False), (2, False), (51, True)]
+    assert sorted(leak.item_id for leak in decontaminator.leaks(docs).where("doc_id = 1").collect()) == [7, 50]
+
+
+def test_a_shared_template_is_checked_over_the_whole_alignment(spark):
+    other = WALK.format("Eve", 8, "km", "Omar", "Eve", 9, "km")
+    items = table(spark, [(1, QUESTION), (2, other), (3, f"{other} Explain why.")], ITEMS)
+    look_alike = WALK.format("Ann", 3, "km", "Bob", "Carl", 4, "yards")
+    docs = documents(spark, enumerate([look_alike, WALK.format("Eve", 1, "km", "Omar", "Eve", 2, "km").lower()]))
+    assert [row.text for row in Decontaminator(items).keep_clean(docs).collect()] == [look_alike]
+
+
 def test_odd_rows_are_judged_by_their_own_texts(spark, decontaminator):
     clean = [(1, None), (2, ""), (3, "fine"), (3, "fine"), (None, "fine too")]
     docs = with_clashing_columns(documents(spark, [*clean, (3, QUESTION), (None, QUESTION), (None, QUESTION)]))
