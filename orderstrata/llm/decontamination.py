@@ -48,8 +48,9 @@ class Decontaminator:
     """Searches for the ``(item_id, text)`` rows of ``benchmark`` by windows of ``window`` tokens.
 
     A shorter item has to occur whole. One of fewer than ``min_tokens`` cannot be told from chance and matches nothing,
-    like an item or a document whose text is null. A window that is mostly slots counts only if it is verbatim.
-    An alignment is consistent if at least ``min_consistency`` of the repeats of a slot value agree.
+    like an item or a document whose text is null. An alignment is consistent if at least ``min_consistency`` of the
+    repeats of a slot value agree. Any two lists of numbers are consistent, so an alignment without a verbatim window
+    must also share half of ``min_tokens`` words with the item, over its whole length.
     """
 
     benchmark: DataFrame
@@ -72,7 +73,7 @@ class Decontaminator:
             windows = store(_candidates(texts, widths, templates))
             quoted = windows.join(phrases.select("phrase", "item_id", "offset"), "phrase")
             rewritten = _alignments(windows, templates, phrases).join(items, "family")
-            fits = F.col("consistency") >= self.min_consistency
+            fits = (F.col("consistency") >= self.min_consistency) & (2 * _shared_words() >= self._shortest)
             return materialized(_leaks(quoted, rewritten.withColumn("fits", fits)))
 
     def report(self, docs: DataFrame) -> DataFrame:
@@ -99,13 +100,17 @@ class Decontaminator:
         same_text = F.xxhash64(valid_text("docs.text")) == F.col("leaks.text_hash")
         return docs.alias("docs").join(leaks, F.expr("docs.doc_id <=> leaks.doc_id") & same_text, "left_anti")
 
+    @property
+    def _shortest(self) -> int:
+        return min(self.min_tokens, self.window)
+
     def _items(self) -> DataFrame:
         """Each item with its ``family``. The ``pattern`` has, for each slot, the first place that holds its value."""
         items = _tokens(self.benchmark.select("item_id", valid_text().alias("text")).distinct())
         values = F.zip_with("template", "tokens", lambda form, token: F.when(form.isin(NUMBER, NAME, UNIT), token))
         return (
             items.withColumn("width", F.least(F.lit(self.window), F.coalesce(F.array_size("tokens"), F.lit(0))))
-            .where(F.col("width") >= min(self.min_tokens, self.window))
+            .where(F.col("width") >= self._shortest)
             .withColumn("tokens", _in_lower_case(F.col("tokens")))
             .withColumn("values", values)
             .withColumn("pattern", F.transform("values", lambda value: F.array_position("values", value)))
@@ -218,7 +223,6 @@ def _alignments(windows: DataFrame, templates: DataFrame, phrases: DataFrame) ->
     """
     known = phrases.select("phrase").distinct().withColumn("is_quoted", F.lit(True))
     matches = windows.join(known, "phrase", "left").join(templates, "key")
-    matches = matches.where("2 * regexp_count(key, '<') <= width")
     filled = "transform(pattern, (its, place) -> struct(offset + place AS place, words[place] AS own, its AS its))"
     aligned = matches.groupBy("doc_id", "text_hash", "family", F.expr("position - offset AS diagonal")).agg(
         F.expr("collect_set(struct(position, width)) AS matched"),
@@ -232,6 +236,13 @@ def _alignments(windows: DataFrame, templates: DataFrame, phrases: DataFrame) ->
     return aligned.where("is_rewritten").withColumn("consistency", F.expr(consistency))
 
 
+def _shared_words() -> Column:
+    """How many tokens of an alignment are no slots, plus how many of the item's distinct names and units it keeps."""
+    covered = "flatten(transform(matched, one -> sequence(one.position, one.position + one.width - 1)))"
+    kept = f"filter(fillings, slot -> slot.own = tokens[slot.place] AND template[slot.place] <> '{NUMBER}').own"
+    return F.expr(f"size(array_distinct({covered})) - size(fillings) + size(array_distinct({kept}))")
+
+
 def _leaks(quoted: DataFrame, rewritten: DataFrame) -> DataFrame:
     """Merge both kinds of match on each diagonal of a document and an item, and keep what is verbatim or ``fits``.
 

@@ -94,6 +94,26 @@ def test_a_shared_template_is_checked_over_the_whole_alignment(spark):
     assert [row.text for row in Decontaminator(items).keep_clean(docs).collect()] == [look_alike]
 
 
+def test_rewritten_questions_that_are_mostly_slots_are_caught(spark):
+    # These questions are made up for the test.
+    race = "{} ran {} km in {} minutes. {} ran {} km in {} minutes. Who ran faster?"
+    convert = "Convert {} km {} meters to feet and {} hours {} minutes to seconds"
+    lengths = "{} cm, " * 8
+    items = [race.format("Tom", 5, 20, "Ann", 3, 15), convert.format(1, 2, 3, 4), lengths.format(*range(8)), NUMBERS]
+    items.append("continue 1 4 9 16 25 36 49 64 81 100 121 144")
+    expected = dict.fromkeys(items, (True, False)) | {
+        race.format("Bob", 8, 40, "Eve", 6, 25): (True, True),
+        race.format("Bob", 8, 4, "Eve", 6, 2).replace("km", "miles").replace("minutes", "hours"): (True, True),
+        convert.format(5, 6, 7, 8): (True, True),
+        race.format("Bob", 8, 8, "Bob", 8, 8): (False, False),
+        lengths.format(*range(10, 18)): (False, False),
+        "continue 1 2 3 4 5 6 7 8 9 10 11 12": (False, False),
+    }
+    decontaminator = Decontaminator(table(spark, enumerate(items), ITEMS))
+    report = sorted(decontaminator.report(documents(spark, enumerate(expected))).collect())
+    assert dict(zip(expected, ((row.contaminated, row.reparameterised) for row in report), strict=True)) == expected
+
+
 def test_odd_rows_are_judged_by_their_own_texts(spark, decontaminator):
     clean = [(1, None), (2, ""), (3, "fine"), (3, "fine"), (None, "fine too")]
     docs = with_clashing_columns(documents(spark, [*clean, (3, QUESTION), (None, QUESTION), (None, QUESTION)]))
