@@ -70,9 +70,9 @@ class Decontaminator:
             phrases, templates = store(_phrase_index(items)), store(_template_index(items))
             widths = sorted(width for (width,) in items.select("width").distinct().collect()) or [self.window]
             texts = _tokens(texts_of(docs).withColumn("text_hash", F.xxhash64("text")))
-            windows = store(_candidates(texts, widths, templates))
-            quoted = windows.join(phrases.select("phrase", "item_id", "offset"), "phrase")
-            rewritten = _alignments(windows, templates, phrases).join(items, "family")
+            windows = store(_candidates(texts, widths, phrases.select("hash").union(templates.select("hash"))))
+            quoted = windows.where("is_literal").join(phrases, "key")
+            rewritten = _alignments(windows.where("NOT is_literal"), templates, phrases).join(items, "family")
             fits = (F.col("consistency") >= self.min_consistency) & (2 * _shared_words() >= self._shortest)
             return materialized(_leaks(quoted, rewritten.withColumn("fits", fits)))
 
@@ -181,30 +181,32 @@ def _in_window(name: str) -> Column:
     return F.slice(name, F.col("position") + 1, F.col("width"))
 
 
-def _key(name: str) -> Column:
-    return F.array_join(_in_window(name), " ")
+def _key() -> Column:
+    """What a window is joined by. It spells out the very terms that its ``hash`` is taken of."""
+    return F.array_join(_in_window("terms"), " ")
 
 
 def _phrase_index(items: DataFrame) -> DataFrame:
     """The words of each window of each item, and its ``offset`` in the item."""
     windows = _windows(items.withColumn("terms", F.col("tokens")), F.array("width"))
-    return windows.select(_key("terms").alias("phrase"), "item_id", F.col("position").alias("offset"))
+    return windows.select("hash", _key().alias("key"), "item_id", F.col("position").alias("offset"))
 
 
 def _template_index(items: DataFrame) -> DataFrame:
     """The template of each window of each family, with and without names, and its ``offset`` and ``pattern``."""
     nameless = F.zip_with("template", "tokens", lambda form, token: F.when(form == NAME, token).otherwise(form))
     windows = _windows(items.withColumn("terms", F.explode(F.array("template", nameless))), F.array("width"))
-    columns = {"key": _key("terms"), "offset": F.col("position"), "pattern": _in_window("pattern")}
+    columns = {"key": _key(), "offset": F.col("position"), "pattern": _in_window("pattern")}
     return windows.withColumns(columns).select("hash", "family", *columns).distinct()
 
 
 def _candidates(texts: DataFrame, widths: list[int], index: DataFrame) -> DataFrame:
-    """The windows that may be in the index, with their ``words``, those as a ``phrase``, and the ``key`` to join by."""
-    windows = _past_bloom_filter(_windows(texts.withColumn("terms", F.col("template")), F.lit(widths)), index)
+    """The windows whose ``key`` may be in the index. Each is tried by its literal ``words`` and by its template."""
+    terms = F.when(F.col("is_literal"), _in_lower_case(F.col("tokens"))).otherwise(F.col("template"))
+    readings = texts.withColumn("is_literal", F.explode(F.lit([True, False]))).withColumn("terms", terms)
+    windows = _past_bloom_filter(_windows(readings, F.lit(widths)), index)
     words = _in_lower_case(_in_window("tokens")).alias("words")
-    windows = windows.select("doc_id", "text_hash", "position", "width", _key("terms").alias("key"), words)
-    return windows.withColumn("phrase", F.array_join("words", " "))
+    return windows.select("doc_id", "text_hash", "position", "width", "is_literal", _key().alias("key"), words)
 
 
 def _past_bloom_filter(windows: DataFrame, index: DataFrame) -> DataFrame:
@@ -221,12 +223,12 @@ def _alignments(windows: DataFrame, templates: DataFrame, phrases: DataFrame) ->
 
     A diagonal is no longer than its family's template, which bounds what is collected.
     """
-    known = phrases.select("phrase").distinct().withColumn("is_quoted", F.lit(True))
-    matches = windows.join(known, "phrase", "left").join(templates, "key")
+    known = phrases.selectExpr("key AS phrase").distinct()
+    matches = windows.join(known, F.array_join("words", " ") == F.col("phrase"), "left").join(templates, "key")
     filled = "transform(pattern, (its, place) -> struct(offset + place AS place, words[place] AS own, its AS its))"
     aligned = matches.groupBy("doc_id", "text_hash", "family", F.expr("position - offset AS diagonal")).agg(
         F.expr("collect_set(struct(position, width)) AS matched"),
-        F.expr("max(is_quoted IS NULL) AS is_rewritten"),
+        F.expr("max(phrase IS NULL) AS is_rewritten"),
         F.expr(f"array_distinct(flatten(collect_set(filter({filled}, slot -> slot.its IS NOT NULL)))) AS fillings"),
     )
     # On each side, a value's later occurrences are repeats, and each further partner that it has is a conflict.

@@ -114,6 +114,11 @@ def test_rewritten_questions_that_are_mostly_slots_are_caught(spark):
     assert dict(zip(expected, ((row.contaminated, row.reparameterised) for row in report), strict=True)) == expected
 
 
+def test_a_copy_in_title_case_is_verbatim(spark, decontaminator):
+    leaks = decontaminator.leaks(documents(spark, [(1, QUESTION.title()), (2, SHORT.title())])).collect()
+    assert sorted((leak.item_id, leak.windows, leak.verbatim) for leak in leaks) == [(1, 13, 13), (2, 1, 1)]
+
+
 def test_odd_rows_are_judged_by_their_own_texts(spark, decontaminator):
     clean = [(1, None), (2, ""), (3, "fine"), (3, "fine"), (None, "fine too")]
     docs = with_clashing_columns(documents(spark, [*clean, (3, QUESTION), (None, QUESTION), (None, QUESTION)]))
