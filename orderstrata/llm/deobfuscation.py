@@ -1,14 +1,16 @@
-"""Undoing leetspeak, spelling out and stretching with a noisy-channel model.
+"""Undoing leetspeak, spelling out, splitting and stretching with a noisy-channel model.
 
 Each character of a suspicious stretch of text has several readings, each with a channel cost: itself, a letter that it
 looks like, or nothing. The Viterbi algorithm finds the path through that lattice whose channel costs plus its cost
 under a character language model are lowest. Costs are negative log probabilities.
 
 The model looks three letters back and not beyond the start of a word. Three plain letters in a row therefore bring all
-paths together, and only the stretches between such places have to be decoded.
+paths together, and only the stretches between such places have to be decoded. Doubled letters and gaps are
+everywhere, so they alone make a stretch suspicious only where the model finds it clearly more probable without one.
 """
 
 import itertools
+import re
 import sys
 import unicodedata
 from collections.abc import Iterator
@@ -42,17 +44,27 @@ STAND_IN_COST = 1.5
 DROP_SEPARATOR_COST = 1.0
 DROP_STRETCHED_COST = 0.5
 DROP_DOUBLED_COST = 4.0
+DROP_WORD_GAP_COST = 6.0
 KEEP_SIGN_COST = 8.0
 KEEP_FOLLOWING_SIGN_COST = 4.0
 KEEP_EMPHASIS_COST = 2.0
 KEEP_REPEATED_SIGN_COST = 0.5
 KEEP_SPELLING_GAP_COST = 2.5
 
+# A doubled letter or gap is suspicious if dropping it saves this share of its channel cost, as savings add up.
+SUSPICIOUS_SHARE = 0.5
+
 MAX_CACHED_STRETCHES = 200_000
 
 _LETTER, _LATIN, _STAND_IN, _FILLER, _SEPARATOR = 1, 2, 4, 8, 16
 _MARGIN = "\n" * (HISTORY + 1)
 
+# A gap is a run of separators that cannot be letters. It is kept or dropped as a whole.
+_GAP = f"[{re.escape(''.join(sign for sign in FILLERS + ' ' if sign not in STAND_INS))}]+"
+_GLYPH = rf"(?:[^\W\d_]|[{re.escape(''.join(STAND_INS))}])"
+_PIECE = re.compile(f"(?P<gap>{_GAP})|.", re.DOTALL)
+_SPELLED_OUT = re.compile(f"(?<!{_GLYPH}){_GLYPH}(?:{_GAP}{_GLYPH}){{2,}}(?!{_GLYPH})")
+
 
 @cache
 def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,7 +112,7 @@ class Deobfuscator:
         codes, lengths = _flatten(texts)
         codes = plain.take(codes)
         text = codes.tobytes().decode("utf-32-le")
-        stretches = _stretches(codes, kinds.take(codes))
+        stretches = _stretches(codes, kinds.take(codes), self._costs)
         edges = arrays.offsets_of(lengths + len(_MARGIN))
         counts = np.diff(np.searchsorted(stretches[1], edges))
         pending = zip(*(edge.tolist() for edge in stretches), strict=True)
@@ -122,7 +134,7 @@ class Deobfuscator:
         ending = [_symbol(letter) for letter in after] + [BOUNDARY] * (len(after) < HISTORY)
         # For each history, the cost and the output of the best path to it. An output is a linked list, last part first.
         best = {history: (0.0, None)}
-        for readings in itertools.chain(_lattice(before, stretch), ([("", symbol, 0.0)] for symbol in ending)):
+        for readings in itertools.chain(_lattice(before, stretch, after), ([("", symbol, 0.0)] for symbol in ending)):
             reached = {}
             for history, (cost, output) in best.items():
                 for written, symbol, channel_cost in readings:
@@ -144,6 +156,7 @@ class Deobfuscator:
         return decoded
 
 
+@cache
 def _symbol(character: str) -> int:
     return int(_tables()[2][ord(character)])
 
@@ -169,17 +182,24 @@ def _smoothed(counts: np.ndarray) -> np.ndarray:
     return np.maximum((counts + kinds * shorter) / (counts.sum(axis=-1, keepdims=True) + kinds), np.float32(1e-12))
 
 
-def _lattice(before: str, stretch: str) -> Iterator[list[tuple[str, int | None, float]]]:
-    """For each character, its readings as ``(output, symbol, channel cost)``. A dropped character has no symbol."""
-    text = f"{_MARGIN}{before}{stretch}{_MARGIN}"
-    for at in range(len(_MARGIN) + len(before), len(text) - len(_MARGIN)):
+def _lattice(before: str, stretch: str, after: str) -> Iterator[list[tuple[str, int | None, float]]]:
+    """For each character or gap, its readings as ``(output, symbol, channel cost)``. A dropped one has no symbol."""
+    text, first = f"{_MARGIN}{before}{stretch}{after}{_MARGIN}", len(_MARGIN) + len(before)
+    spelled_out = {at for word in _SPELLED_OUT.finditer(text) for at in range(*word.span())}
+    for piece in _PIECE.finditer(text, first, first + len(stretch)):
+        at, gap = piece.start(), piece["gap"]
+        if gap:
+            is_in_word = at in spelled_out or (len(gap) == 1 and gap in FILLERS)
+            keep_cost = KEEP_SPELLING_GAP_COST if is_in_word and text.endswith(gap, 0, at - 1) else 0.0
+            yield [(gap, BOUNDARY, keep_cost), ("", None, DROP_SEPARATOR_COST if is_in_word else DROP_WORD_GAP_COST)]
+            continue
         character, previous = text[at], text[at - 1]
         readings = [(character, _symbol(character), _keep_cost(text, at))]
         readings += [(letter, _symbol(letter), STAND_IN_COST) for letter in STAND_INS.get(character, "")]
         if character == previous:
             is_stretched = character in (text[at - 2], text[at + 1])
             readings.append(("", None, DROP_STRETCHED_COST if is_stretched else DROP_DOUBLED_COST))
-        elif character in FILLERS + " " and text[at + 1] != character:
+        elif character in FILLERS and text[at + 1] != character:
             readings.append(("", None, DROP_SEPARATOR_COST))
         yield readings
 
@@ -188,8 +208,7 @@ def _keep_cost(text: str, at: int) -> float:
     """What it costs to read a character as itself."""
     character, previous = text[at], text[at - 1]
     if character not in STAND_INS:
-        is_spelling_gap = character in FILLERS + " " and text[at - 2] == character
-        return KEEP_SPELLING_GAP_COST if is_spelling_gap else 0.0
+        return 0.0
     if character == previous:
         return KEEP_REPEATED_SIGN_COST
     if character == "!" or text.startswith(3 * character, at):
@@ -197,38 +216,70 @@ def _keep_cost(text: str, at: int) -> float:
     return KEEP_FOLLOWING_SIGN_COST if previous in STAND_INS else KEEP_SIGN_COST
 
 
-def _suspicious(codes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
-    """The positions that open a lattice. The margins let every test look past the ends of a text."""
+def _savings(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """How much less the text costs under the model without each of the given letters or gaps."""
+    history = np.zeros(len(starts), np.int32)
+    for back in range(HISTORY, 0, -1):
+        symbol = symbols.take(starts - back)
+        history = (history * SYMBOLS + symbol) * (symbol != BOUNDARY)
+
+    def cost(history: np.ndarray, path: list[np.ndarray]) -> np.ndarray:
+        total = np.zeros(len(starts), np.float32)
+        for symbol in path:
+            gram = history * SYMBOLS + symbol
+            total += costs.take(gram) * (gram > 0)
+            history = gram % SYMBOLS**HISTORY * (symbol != BOUNDARY)
+        return total
+
+    following = [symbols.take(ends + ahead) for ahead in range(HISTORY)]
+    return cost(history, [symbols.take(starts), *following]) - cost(history, following)
+
+
+def _ambiguous(codes: np.ndarray, kinds: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions that have several readings, and whether each is suspicious enough to open a lattice.
+
+    The margins let every test look past the ends of a text.
+    """
     letter, glyph = kinds & _LETTER > 0, kinds & (_LETTER | _STAND_IN) > 0
+    symbols, whole = _tables()[2].take(codes), np.array([0, len(codes)])
+    ambiguous, suspicious = letter & (codes == np.roll(codes, 1)), np.zeros(len(codes), bool)
 
-    starts, ends = arrays.true_runs(kinds & _STAND_IN > 0, np.array([0, len(codes)]))
-    in_word = (kinds[starts - 1] | kinds[ends]) & _LATIN > 0
-    stand_ins = arrays.ranges(starts[in_word], (ends - starts)[in_word])
+    at = np.flatnonzero(ambiguous)
+    is_stretched = ambiguous[at - 2] | ambiguous[at - 1] | ambiguous[at + 1] | ambiguous[at + 2]
+    suspicious[at] = is_stretched | (_savings(symbols, at, at + 1, costs) > SUSPICIOUS_SHARE * DROP_DOUBLED_COST)
 
-    repeat = letter & (codes == np.roll(codes, 1))
-    at = np.flatnonzero(repeat)
-    repeats = at[repeat[at - 2] | repeat[at - 1] | repeat[at + 1] | repeat[at + 2]]
+    starts, ends = arrays.true_runs(kinds & _STAND_IN > 0, whole)
+    in_word = (kinds[starts - 1] | kinds[ends]) & _LATIN > 0
+    suspicious[arrays.ranges(starts[in_word], (ends - starts)[in_word])] = True
+    of_word = letter | suspicious
 
     at = np.flatnonzero(kinds & _FILLER > 0)
-    fillers = at[letter[at - 1] & letter[at + 1]]
+    suspicious[at[letter[at - 1] & letter[at + 1]]] = True
+
+    starts, ends = arrays.true_runs(kinds & (_SEPARATOR | _STAND_IN) == _SEPARATOR, whole)
+    between_singles = glyph[starts - 1] & ~glyph[starts - 2] & glyph[ends] & ~glyph[ends + 1]
+    at = np.flatnonzero(between_singles[:-1] & between_singles[1:] & (ends[:-1] + 1 == starts[1:]))
+    suspicious[arrays.ranges(starts[at] - 1, ends[at + 1] - starts[at] + 2)] = True
 
-    single = glyph & ~np.roll(glyph, 1) & ~np.roll(glyph, -1)
-    gap = (kinds & _SEPARATOR > 0) & np.roll(single, 1) & np.roll(single, -1)
-    at = np.flatnonzero(gap)
-    gaps = at[gap[at - 2] | gap[at + 2]]
+    between_words = of_word[starts - 1] & of_word[ends]
+    starts, ends = starts[between_words], ends[between_words]
+    ambiguous[arrays.ranges(starts, ends - starts)] = True
+    suspicious[starts[_savings(symbols, starts, ends, costs) > SUSPICIOUS_SHARE * DROP_WORD_GAP_COST]] = True
 
-    found = np.sort(np.concatenate([stand_ins, repeats, fillers, gaps - 1, gaps, gaps + 1]))
-    return found[arrays.differs_from_previous(found)]
+    at = np.flatnonzero(ambiguous | suspicious)
+    return at, suspicious[at]
 
 
-def _stretches(codes: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, ...]:
+def _stretches(codes: np.ndarray, kinds: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, ...]:
     """For each stretch: where the letters before it start, its own start and end, and where those after it end."""
-    at = _suspicious(codes, kinds)
+    at, is_suspicious = _ambiguous(codes, kinds, costs)
     before, after = at.copy(), at + 1
     for _ in range(HISTORY):
         before -= kinds[before - 1] & _LETTER
         after += kinds[after] & _LETTER
     opens = np.ones(len(at), bool)
     opens[1:] = at[1:] > after[:-1]
-    closes = np.roll(opens, -1)
-    return before[opens], at[opens], at[closes] + 1, after[closes]
+    firsts, lasts = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
+    is_decoded = np.logical_or.reduceat(is_suspicious, firsts)
+    firsts, lasts = firsts[is_decoded], lasts[is_decoded]
+    return before[firsts], at[firsts], at[lasts] + 1, after[lasts]

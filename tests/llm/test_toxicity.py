@@ -44,6 +44,19 @@ def test_disguised_words_are_restored(model):
     assert model.deobfuscator.value.restore(texts).to_pylist() == expected
 
 
+def test_doubled_letters_split_words_and_wide_gaps_are_undone(spark, model):
+    # These disguises are made up for the test.
+    disguises = ["stuupid", "stuupiid", "stu pid", "st up id", "stu - pid", "5tu p1d", "s. t. u. p. i. d"]
+    texts = [f"bade {disguise} lima" for disguise in [*disguises, "  ".join("stupid"), " - ".join("5tup1d")]]
+    assert model.deobfuscator.value.restore(pa.array(texts)).to_pylist() == ["bade stupid lima"] * len(texts)
+    assert model.keep_clean(documents(spark, enumerate(texts))).collect() == []
+
+
+def test_plain_words_are_not_joined(model):
+    texts = [prose(5_000, "plain"), " ".join(f"{prose(1, key)} {insult}" for key in range(50) for insult in INSULTS)]
+    assert model.deobfuscator.value.restore(pa.array(texts)).to_pylist() == texts
+
+
 def test_plain_text_is_only_put_in_lower_case(model):
     texts = ["Bade lima, 1337 + 42 = $5!", "Kabo!! Rune.", "привет, 世界 🙂", "", "\n"]
     assert model.deobfuscator.value.restore(pa.array(texts)).to_pylist() == [text.lower() for text in texts]
