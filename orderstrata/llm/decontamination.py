@@ -41,6 +41,8 @@ TOKEN = r"(?:[a-zA-Z]++|[\p{L}\p{M}&&[^\u3040-\u9fff]])++|\p{N}++(?:[.,]\p{N}++)
 
 # The Bloom filter of the benchmark's templates has at most this many 64-bit words, which makes it safe to broadcast.
 FILTER_WORDS = 1 << 20
+# A text is searched in overlapping sections, in each of which this many windows of a width start.
+SECTION_WINDOWS = 256
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,6 @@ class Decontaminator:
         return (
             items.withColumn("width", F.least(F.lit(self.window), F.coalesce(F.array_size("tokens"), F.lit(0))))
             .where(F.col("width") >= self._shortest)
-            .withColumn("tokens", _in_lower_case(F.col("tokens")))
             .withColumn("values", values)
             .withColumn("pattern", F.transform("values", lambda value: F.array_position("values", value)))
             .withColumn("family", F.unhex(F.sha2(F.to_json(F.struct("template", "pattern")), 256)))
@@ -119,12 +120,8 @@ class Decontaminator:
         )
 
 
-def _in_lower_case(tokens: Column) -> Column:
-    return F.transform(tokens, lambda token: F.lower(token))
-
-
 def _tokens(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``tokens`` as written and their ``template``."""
+    """Replace ``text`` by its ``tokens`` in lower case and their ``template``."""
     units = [*UNIT_WORDS, *(f"{word}s" for word in UNIT_WORDS), *UNIT_FORMS]
 
     def placeholder(token: Column, lower: Column) -> Column:
@@ -138,9 +135,12 @@ def _tokens(texts: DataFrame) -> DataFrame:
             .otherwise(lower)
         )
 
-    tokens = texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(TOKEN), 0)).drop("text")
-    lower = _in_lower_case(F.col("tokens"))
-    return _with_whole_numbers(tokens.withColumn("template", F.zip_with("tokens", lower, placeholder)))
+    return _with_whole_numbers(
+        texts.withColumn("written", F.regexp_extract_all("text", F.lit(TOKEN), 0))
+        .withColumn("tokens", F.transform("written", lambda token: F.lower(token)))
+        .withColumn("template", F.zip_with("written", "tokens", placeholder))
+        .drop("text", "written")
+    )
 
 
 def _with_whole_numbers(rows: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ def _with_whole_numbers(rows: DataFrame) -> DataFrame:
     tokens, template, edges = F.col("tokens"), F.col("template"), F.col("edges")
 
     def is_edge(at: Column) -> Column:
-        before, word = (F.lower(F.get(tokens, place)) for place in (at - 1, at))
+        before, word = (F.get(tokens, place) for place in (at - 1, at))
         both_numbers = F.get(template, at).eqNullSafe(NUMBER) & F.get(template, at - 1).eqNullSafe(NUMBER)
         adds = (before.isin(TENS) & word.isin(ONES)) | (before.isin(SCALES) & word.isin(*ONES, *TEENS, *TENS))
         return ~(both_numbers & (adds | word.isin(SCALES)))
@@ -200,13 +200,31 @@ def _template_index(items: DataFrame) -> DataFrame:
     return windows.withColumns(columns).select("hash", "family", *columns).distinct()
 
 
+def _sections(texts: DataFrame, widest: int) -> DataFrame:
+    """Cut ``tokens`` and ``template`` into sections that begin at the token ``first``, and overlap by a window.
+
+    Spark holds all the windows of one row at once, each with its own copy of the arrays that it is cut from. With whole
+    texts, that would take memory by the square of a text's length.
+    """
+    names, length = ("tokens", "template"), SECTION_WINDOWS + widest - 1
+
+    def section(first: Column) -> Column:
+        return F.struct(first.alias("first"), *(F.slice(name, first + 1, length).alias(name) for name in names))
+
+    firsts = F.sequence(F.lit(0), F.array_size("tokens"), F.lit(SECTION_WINDOWS))
+    return texts.select("doc_id", "text_hash", F.inline_outer(F.transform(firsts, section)))
+
+
 def _candidates(texts: DataFrame, widths: list[int], index: DataFrame) -> DataFrame:
     """The windows whose ``key`` may be in the index. Each is tried by its literal ``words`` and by its template."""
-    terms = F.when(F.col("is_literal"), _in_lower_case(F.col("tokens"))).otherwise(F.col("template"))
-    readings = texts.withColumn("is_literal", F.explode(F.lit([True, False]))).withColumn("terms", terms)
-    windows = _past_bloom_filter(_windows(readings, F.lit(widths)), index)
-    words = _in_lower_case(_in_window("tokens")).alias("words")
-    return windows.select("doc_id", "text_hash", "position", "width", "is_literal", _key().alias("key"), words)
+    readings = (
+        _sections(texts, max(widths))
+        .withColumn("is_literal", F.explode(F.lit([True, False])))
+        .withColumn("terms", F.expr("IF(is_literal, tokens, template)"))
+    )
+    windows = _past_bloom_filter(_windows(readings, F.lit(widths)).where(F.col("position") < SECTION_WINDOWS), index)
+    found = {"position": F.col("first") + F.col("position"), "key": _key(), "words": _in_window("tokens")}
+    return windows.withColumns(found).select("doc_id", "text_hash", "width", "is_literal", *found)
 
 
 def _past_bloom_filter(windows: DataFrame, index: DataFrame) -> DataFrame:

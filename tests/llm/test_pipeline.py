@@ -48,3 +48,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_empty_tables_give_no_tokens(spark, tmp_path):
     write_tables(spark, tmp_path, documents(spark, []), [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_long_text_that_is_all_quotations_is_dropped_within_memory(spark, tmp_path):
+    item = prose(40, "item")
+    docs = documents(spark, [(1, " ".join([item] * 500)), (2, prose(20_000, "clean"))])
+    write_tables(spark, tmp_path, docs, [], [(1, item)])
+    assert [row.doc_id for row in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()] == [2]
