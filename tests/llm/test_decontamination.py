@@ -69,6 +69,19 @@ def test_a_leak_is_located_at_the_very_end_of_a_long_text(spark, decontaminator)
     assert (leak.doc_id, leak.item_id, leak.start, leak.end, leak.consistency) == (7, 1, 200_000, 200_025, 1)
 
 
+def test_a_long_text_that_is_all_quotations_fits_in_memory(spark, decontaminator):
+    (row,) = decontaminator.report(documents(spark, [(1, " ".join([QUESTION] * 2_000))])).collect()
+    assert (row.n_items, row.n_windows, row.reparameterised) == (1, 13 * 2_000, False)
+
+
+def test_a_leak_is_found_whole_wherever_it_starts(spark, decontaminator):
+    rewritten, starts = WALK.format("Ann", 3, "km", "Bob", "Ann", 4, "km"), range(530)
+    docs = documents(spark, [(start, f"{prose(start, 0)} {rewritten} {SHORT}") for start in starts])
+    leaks = decontaminator.leaks(docs).select("item_id", "doc_id", "start", "end", "windows").collect()
+    expected = [(1, at, at, at + 25, 13) for at in starts] + [(2, at, at + 25, at + 34, 1) for at in starts]
+    assert sorted(map(tuple, leaks)) == expected
+
+
 def test_items_of_one_template_do_not_hide_each_other(spark):
     filler = prose(20, "filler")
     items = [(number, f"Tom {filler} {name}") for number, name in enumerate(["Tom", "Ann"])]
