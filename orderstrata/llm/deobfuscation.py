@@ -24,11 +24,7 @@ from pyspark.sql import DataFrame
 from orderstrata.llm import text_arrays as arrays
 from orderstrata.llm.tables import valid_text
 from orderstrata.llm.tasks import Batches, Columns, in_slices, map_batches
-
-# The model's alphabet: the word boundary, a to z, and 13 classes that all other letters are hashed to.
-SYMBOLS = 40
-BOUNDARY = 0
-HISTORY = 3
+from orderstrata.llm.viterbi import BOUNDARY, HISTORY, NOTHING, SYMBOLS, Lattices
 
 # The letters that a digit, a sign, or a Cyrillic or Greek letter can stand in for.
 STAND_INS = {
@@ -54,15 +50,14 @@ KEEP_SPELLING_GAP_COST = 2.5
 # A doubled letter or gap is suspicious if dropping it saves this share of its channel cost, as savings add up.
 SUSPICIOUS_SHARE = 0.5
 
-MAX_CACHED_STRETCHES = 200_000
-
 _LETTER, _LATIN, _STAND_IN, _FILLER, _SEPARATOR = 1, 2, 4, 8, 16
 _MARGIN = "\n" * (HISTORY + 1)
+# The output of a reading that leaves its characters as they are.
+_ITSELF = 0
 
 # A gap is a run of separators that cannot be letters. It is kept or dropped as a whole.
 _GAP = f"[{re.escape(''.join(sign for sign in FILLERS + ' ' if sign not in STAND_INS))}]+"
 _GLYPH = rf"(?:[^\W\d_]|[{re.escape(''.join(STAND_INS))}])"
-_PIECE = re.compile(f"(?P<gap>{_GAP})|.", re.DOTALL)
 _SPELLED_OUT = re.compile(f"(?<!{_GLYPH}){_GLYPH}(?:{_GAP}{_GLYPH}){{2,}}(?!{_GLYPH})")
 
 
@@ -95,7 +90,6 @@ class Deobfuscator:
 
     def __init__(self, costs: np.ndarray):
         self._costs = costs
-        self._decoded: dict[tuple[str, str, str], str] = {}
 
     @classmethod
     def fit(cls, docs: DataFrame) -> "Deobfuscator":
@@ -111,54 +105,29 @@ class Deobfuscator:
         plain, kinds, _ = _tables()
         codes, lengths = _flatten(texts)
         codes = plain.take(codes)
-        text = codes.tobytes().decode("utf-32-le")
-        stretches = _stretches(codes, kinds.take(codes), self._costs)
+        before, starts, ends, after = _stretches(codes, kinds.take(codes), self._costs)
+        written = codes.astype(np.int32)
+        written[arrays.ranges(starts, ends - starts)] = self._decode(codes, before, starts, ends, after)
         edges = arrays.offsets_of(lengths + len(_MARGIN))
-        counts = np.diff(np.searchsorted(stretches[1], edges))
-        pending = zip(*(edge.tolist() for edge in stretches), strict=True)
-        restored = []
-        for (done, last), count in zip(itertools.pairwise(edges.tolist()), counts.tolist(), strict=True):
-            parts, done = [], done + len(_MARGIN)
-            for before, start, end, after in itertools.islice(pending, count):
-                key = text[before:start], text[start:end], text[end:after]
-                parts += text[done:start], self._decoded[key] if key in self._decoded else self._decode(*key)
-                done = end
-            restored.append("".join([*parts, text[done:last]]))
-        return pa.array(restored, pa.string())
-
-    def _decode(self, before: str, stretch: str, after: str) -> str:
-        """The best reading of ``stretch``. Fewer than three letters ``before`` or ``after`` mean that the word ends."""
-        costs, history = memoryview(self._costs), BOUNDARY
-        for letter in before:
-            history = history * SYMBOLS + _symbol(letter)
-        ending = [_symbol(letter) for letter in after] + [BOUNDARY] * (len(after) < HISTORY)
-        # For each history, the cost and the output of the best path to it. An output is a linked list, last part first.
-        best = {history: (0.0, None)}
-        for readings in itertools.chain(_lattice(before, stretch, after), ([("", symbol, 0.0)] for symbol in ending)):
-            reached = {}
-            for history, (cost, output) in best.items():
-                for written, symbol, channel_cost in readings:
-                    total, following = cost + channel_cost, history
-                    if symbol is not None and (symbol or history):
-                        total += costs[history * SYMBOLS + symbol]
-                        following = (history * SYMBOLS + symbol) % SYMBOLS**HISTORY if symbol else BOUNDARY
-                    if following not in reached or total < reached[following][0]:
-                        reached[following] = total, (written, output)
-            best = reached
-
-        parts, (_, output) = [], min(best.values(), key=lambda path: path[0])
-        while output:
-            written, output = output
-            parts.append(written)
-        decoded = "".join(reversed(parts))
-        if len(self._decoded) < MAX_CACHED_STRETCHES and len(stretch) <= 32:
-            self._decoded[before, stretch, after] = decoded
-        return decoded
-
-
-@cache
-def _symbol(character: str) -> int:
-    return int(_tables()[2][ord(character)])
+        edges -= np.searchsorted(np.flatnonzero(written == NOTHING), edges)
+        text = written[written != NOTHING].tobytes().decode("utf-32-le")
+        return pa.array([text[at + len(_MARGIN) : end] for at, end in itertools.pairwise(edges.tolist())], pa.string())
+
+    def _decode(
+        self, codes: np.ndarray, before: np.ndarray, starts: np.ndarray, ends: np.ndarray, after: np.ndarray
+    ) -> np.ndarray:
+        """The best reading of each character of the stretches: a code point, or ``NOTHING``.
+
+        A stretch is set apart by margins with the letters around it. Fewer than three of those mean that the word ends.
+        """
+        lengths = after - before
+        offsets = arrays.offsets_of(lengths + len(_MARGIN)) + len(_MARGIN)
+        apart = np.full(offsets[-1], ord(_MARGIN[0]), np.uint32)
+        apart[arrays.ranges(offsets[:-1], lengths)] = codes[arrays.ranges(before, lengths)]
+        endings = np.minimum(after - ends + 1, HISTORY)
+        lattices, outputs, widths = _lattices(apart, offsets[:-1] + starts - before, ends - starts, endings)
+        chosen = np.repeat(outputs[lattices.best_readings(self._costs)], widths)
+        return np.where(chosen == _ITSELF, codes[arrays.ranges(starts, ends - starts)], chosen)
 
 
 def _count_grams(batches: Batches) -> Iterator[Columns]:
@@ -182,38 +151,72 @@ def _smoothed(counts: np.ndarray) -> np.ndarray:
     return np.maximum((counts + kinds * shorter) / (counts.sum(axis=-1, keepdims=True) + kinds), np.float32(1e-12))
 
 
-def _lattice(before: str, stretch: str, after: str) -> Iterator[list[tuple[str, int | None, float]]]:
-    """For each character or gap, its readings as ``(output, symbol, channel cost)``. A dropped one has no symbol."""
-    text, first = f"{_MARGIN}{before}{stretch}{after}{_MARGIN}", len(_MARGIN) + len(before)
-    spelled_out = {at for word in _SPELLED_OUT.finditer(text) for at in range(*word.span())}
-    for piece in _PIECE.finditer(text, first, first + len(stretch)):
-        at, gap = piece.start(), piece["gap"]
-        if gap:
-            is_in_word = at in spelled_out or (len(gap) == 1 and gap in FILLERS)
-            keep_cost = KEEP_SPELLING_GAP_COST if is_in_word and text.endswith(gap, 0, at - 1) else 0.0
-            yield [(gap, BOUNDARY, keep_cost), ("", None, DROP_SEPARATOR_COST if is_in_word else DROP_WORD_GAP_COST)]
-            continue
-        character, previous = text[at], text[at - 1]
-        readings = [(character, _symbol(character), _keep_cost(text, at))]
-        readings += [(letter, _symbol(letter), STAND_IN_COST) for letter in STAND_INS.get(character, "")]
-        if character == previous:
-            is_stretched = character in (text[at - 2], text[at + 1])
-            readings.append(("", None, DROP_STRETCHED_COST if is_stretched else DROP_DOUBLED_COST))
-        elif character in FILLERS and text[at + 1] != character:
-            readings.append(("", None, DROP_SEPARATOR_COST))
-        yield readings
-
-
-def _keep_cost(text: str, at: int) -> float:
-    """What it costs to read a character as itself."""
-    character, previous = text[at], text[at - 1]
-    if character not in STAND_INS:
-        return 0.0
-    if character == previous:
-        return KEEP_REPEATED_SIGN_COST
-    if character == "!" or text.startswith(3 * character, at):
-        return KEEP_EMPHASIS_COST
-    return KEEP_FOLLOWING_SIGN_COST if previous in STAND_INS else KEEP_SIGN_COST
+def _lattices(
+    codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, endings: np.ndarray
+) -> tuple[Lattices, np.ndarray, np.ndarray]:
+    """The stretches' lattices, the output of each reading, and how many characters of a stretch each step covers.
+
+    Each character or gap is a step, to be read as itself, as a letter or as nothing. The last steps are the ``endings``
+    characters after the stretch, which have no other reading than themselves.
+    """
+    _, kinds, symbols = _tables()
+    widths = np.zeros(len(codes), np.int32)
+    widths[arrays.ranges(starts, lengths)] = 1
+    in_gap = (widths > 0) & (kinds.take(codes) & (_SEPARATOR | _STAND_IN) == _SEPARATOR)
+    gaps, gap_ends = arrays.true_runs(in_gap, np.array([0, len(codes)]))
+    widths[gaps] = gap_ends - gaps
+    at = arrays.ranges(starts, lengths + endings)
+    at = at[~(in_gap[at] & in_gap[at - 1])]
+
+    # A row for each step and a column for each reading. One that the step lacks has an infinite cost.
+    outputs = np.full((len(at), max(map(len, STAND_INS.values())) + 2), _ITSELF, np.int8)
+    signs = np.flatnonzero(kinds.take(codes[at]) & _STAND_IN)
+    for sign, letters in STAND_INS.items():
+        outputs[signs[codes[at[signs]] == ord(sign)], 1 : len(letters) + 1] = arrays.code_points(letters)
+    outputs[:, -1] = NOTHING
+    costs = np.where(outputs == _ITSELF, np.float32(np.inf), np.float32(STAND_IN_COST))
+    costs[:, 0], costs[:, -1] = _character_costs(codes, at)
+    costs[in_gap[at], 0], costs[in_gap[at], -1] = _gap_costs(codes, gaps, gap_ends - gaps)
+    costs[widths[at] == 0, 0], costs[widths[at] == 0, 1:] = 0.0, np.inf
+
+    exists = np.isfinite(costs)
+    counts, outputs = np.count_nonzero(exists, axis=1), outputs[exists]
+    read = symbols.take(np.where(outputs == _ITSELF, np.repeat(codes[at], counts), outputs)).astype(np.int8)
+    read[outputs == NOTHING] = NOTHING
+    histories = sum(symbols.take(codes[starts - back - 1]).astype(np.int32) * SYMBOLS**back for back in range(HISTORY))
+    steps = np.append(np.searchsorted(at, starts), len(at))
+    return Lattices(histories, steps, arrays.offsets_of(counts), read, costs[exists]), outputs, widths[at]
+
+
+def _character_costs(codes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What it costs to read each of the given characters as itself, and to drop it."""
+    code, kind, previous_kind = codes[at], _tables()[1].take(codes[at]), _tables()[1].take(codes[at - 1])
+    repeats, recurs = code == codes[at - 1], code == codes[at + 1]
+    is_emphasis = (code == ord("!")) | (recurs & (code == codes[at + 2]))
+    keep = np.select(
+        [kind & _STAND_IN == 0, repeats, is_emphasis, previous_kind & _STAND_IN > 0],
+        [0.0, KEEP_REPEATED_SIGN_COST, KEEP_EMPHASIS_COST, KEEP_FOLLOWING_SIGN_COST],
+        KEEP_SIGN_COST,
+    )
+    drop = np.select(
+        [repeats & (recurs | (code == codes[at - 2])), repeats, (kind & _FILLER > 0) & ~recurs],
+        [DROP_STRETCHED_COST, DROP_DOUBLED_COST, DROP_SEPARATOR_COST],
+        np.inf,
+    )
+    return keep, drop
+
+
+def _gap_costs(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What it costs to keep each of the given gaps, and to drop it."""
+    spelled_out = np.zeros(len(codes), bool)
+    for word in _SPELLED_OUT.finditer(codes.tobytes().decode("utf-32-le")):
+        spelled_out[word.start() : word.end()] = True
+    is_in_word = spelled_out[starts] | ((lengths == 1) & (_tables()[1].take(codes[starts]) & _FILLER > 0))
+    one_letter_back = codes.take(arrays.ranges(starts - lengths - 1, lengths), mode="clip")
+    is_same = codes[arrays.ranges(starts, lengths)] == one_letter_back
+    repeats = np.logical_and.reduceat(is_same, arrays.offsets_of(lengths)[:-1])
+    keep = np.where(is_in_word & repeats, KEEP_SPELLING_GAP_COST, 0.0)
+    return keep, np.where(is_in_word, DROP_SEPARATOR_COST, DROP_WORD_GAP_COST)
 
 
 def _savings(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, costs: np.ndarray) -> np.ndarray:

@@ -1,9 +1,11 @@
+import cProfile
 import random
 
 import pandas as pd
 import pyarrow as pa
 import pytest
 
+from orderstrata.llm import viterbi
 from orderstrata.llm.queries import toxicity_scores
 from orderstrata.llm.toxicity import THRESHOLD, ToxicityModel
 from tests.llm.corpus import documents, prose, table, with_clashing_columns
@@ -52,6 +54,27 @@ def test_doubled_letters_split_words_and_wide_gaps_are_undone(spark, model):
     assert model.keep_clean(documents(spark, enumerate(texts))).collect() == []
 
 
+def test_many_disguises_are_decoded_without_python_calls_for_each(model):
+    plain = [f"{prose(3, key)} stupid {prose(3, -key)}" for key in range(5_000)]
+    # This disguise is made up for the test.
+    texts = pa.array(["\n".join(plain).replace("stupid", "$tup!d")])
+    deobfuscator = model.deobfuscator.value
+    deobfuscator.restore(pa.array(["builds the character tables"]))
+    with cProfile.Profile() as profile:
+        restored = deobfuscator.restore(texts)
+    assert restored[0].as_py().count("stupid") == len(plain)
+    assert sum(entry.callcount for entry in profile.getstats()) < 10 * len(plain)
+
+
+def test_lattices_give_the_same_text_together_as_one_by_one(model, monkeypatch):
+    # Made-up jumbles of letters, stand-ins and separators.
+    draw = random.Random(0)
+    texts = pa.array(["".join(draw.choices("aabeiklostu013$!*.-  \n", k=draw.randrange(120))) for _ in range(600)])
+    together = model.deobfuscator.value.restore(texts)
+    monkeypatch.setattr(viterbi, "MAX_SHARED_STEPS", 0)
+    assert model.deobfuscator.value.restore(texts) == together != texts
+
+
 def test_plain_words_are_not_joined(model):
     texts = [prose(5_000, "plain"), " ".join(f"{prose(1, key)} {insult}" for key in range(50) for insult in INSULTS)]
     assert model.deobfuscator.value.restore(pa.array(texts)).to_pylist() == texts
