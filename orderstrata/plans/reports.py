@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstrata.functions import times
@@ -69,23 +69,32 @@ def daily_sales(orders: DataFrame, users: DataFrame, user_column: str) -> DataFr
 def dashboard(orders: DataFrame, users: DataFrame, day: date) -> DataFrame:
     """For each city level with orders on the day: its sales, their growth, and its buyers of the last thirty days.
 
-    Unknown buyers have a null level, which shows only its sales.
+    Unknown buyers have a null level, which shows only its sales. Both tables are read once: an order counts under its
+    date, and under a null date if it is recent. The report is run again and again, so neither table is broadcast.
     """
-    daily = daily_sales(orders.where(F.col("order_date") <= day.isoformat()), users, "city_level")
-    growth = with_growth(daily.withColumnsRenamed({"order_date": "metric_date", "revenue": "total_revenue"}))
-    recent = orders.where(F.col("order_date") >= times.lookback_key(day, PROFILE_DAYS))
-    buyers = total_sales(sales_per_buyer(recent, users, [], "inner"), ["city_level"])
+    periods = f"""inline(array(
+        struct(order_date AS metric_date, order_date <= '{day.isoformat()}' AS counts),
+        struct(NULL AS metric_date, is_recent AS counts)))"""
+    counted = (
+        orders.withColumn("is_recent", F.col("order_date") >= times.lookback_key(day, PROFILE_DAYS))
+        .selectExpr("user_id", "total_amount", periods)
+        .where("counts")
+    )
+    per_buyer = sales_per_buyer(counted, users.hint("merge"), ["metric_date"], "left")
+    totals = total_sales(per_buyer, ["metric_date", "city_level"]).withColumnRenamed("revenue", "total_revenue")
+    recent = F.expr("IF(metric_date IS NULL AND city_level IS NOT NULL, struct(unique_users, total_revenue), NULL)")
     return (
-        growth.where(F.col("metric_date") == day.isoformat())
-        .join(buyers.drop("order_count"), "city_level", "left")
+        with_growth(totals)
+        .withColumn("recent", F.max(recent).over(Window.partitionBy("city_level")))
+        .where(F.col("metric_date") == day.isoformat())
         .selectExpr(
             "metric_date AS report_date",
             "city_level",
             "order_count",
             "total_revenue AS revenue",
             "nvl2(city_level, growth_rate, NULL) AS growth_rate",
-            "unique_users AS user_count",
-            "revenue AS total_spend",
+            "recent.unique_users AS user_count",
+            "recent.total_revenue AS total_spend",
         )
     )
 

@@ -32,6 +32,11 @@ def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.globStatus(location) or ())
 
 
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty folder, as a sign that something has happened."""
     file_system, location = _locate(spark, path)

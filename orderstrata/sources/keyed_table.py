@@ -5,6 +5,8 @@ A keyed table is a batch log whose batches hold at most one entry per key: the n
 When the changes since the initial load fill ``spark.orderstrata.maxChangeFolders`` folders, they are folded into one.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ from orderstrata.sources.logs import INITIAL_LOAD, BatchLog, last_consecutive
 MAX_CHANGE_FOLDERS_SETTING = "spark.orderstrata.maxChangeFolders"
 DEFAULT_MAX_CHANGE_FOLDERS = 16
 
+# Every read would send the changed keys through the driver again to broadcast them. That pays only while the stored
+# changes take no more than this many bytes, or this share of the folder that they are laid over.
+BROADCAST_BYTES = 1 << 19
+BROADCAST_SHARE = 0.02
+
 
 class KeyedTable:
     """A stored table with one writer at a time, who numbers its batches without gaps.
@@ -51,7 +58,7 @@ class KeyedTable:
     def lookup(self, selection: Selection, batch: int | None = None) -> DataFrame:
         """The rows of ``read`` that a selection on the key or the layout picks. Others are dropped in the scan.
 
-        The oldest and largest folder is only filtered, never sorted.
+        While the changes are few, the oldest and largest folder is only filtered, never sorted.
         """
         batch = self.last_batch() if batch is None else batch
         is_loaded = batch >= INITIAL_LOAD and self.log.has(INITIAL_LOAD)
@@ -60,6 +67,8 @@ class KeyedTable:
         if len(folders) > 1:
             newer = selection(self.log.scan(folders[1:]))
             newest = newer if len(folders) == 2 else first_per_key(newer, self._place, F.desc("batch"))
+            if self._are_large(folders[1:], BROADCAST_SHARE * files.bytes_in(self.spark, folders[0])):
+                newer = newer.hint("merge")
             entries = self._without(entries, newer, self._same_place()).unionByName(newest)
         return entries.where("NOT is_deleted").selectExpr(*self.spec.columns)
 
@@ -118,15 +127,21 @@ class KeyedTable:
         # The initial load has one row per key and comes before every change.
         if batch == INITIAL_LOAD:
             return changes
-        return latest_by_key(self.unapplied(changes, batch - 1), self.spec.key)
+        return self.unapplied(latest_by_key(changes, self.spec.key), batch - 1, among=changes)
+
+    def unapplied(self, changes: DataFrame, batch: int, among: DataFrame | None = None) -> DataFrame:
+        """The changes that are newer than what the table held for their key after ``batch``.
 
-    def unapplied(self, changes: DataFrame, batch: int) -> DataFrame:
-        """The changes that are newer than what the table held for their key after ``batch``."""
+        ``among`` is a frame that includes them and is cheaper to search for the lowest ``seq``.
+        """
         folders = self._change_folders(batch)
         if not folders:
             return changes
         # Positions grow with time, so this bound lets Parquet statistics skip all but the recent files.
-        recent = self.log.scan(folders).where(F.col("seq") >= changes.agg(F.min("seq")).first()[0])
+        lowest = (changes if among is None else among).agg(F.min("seq")).first()[0]
+        recent = self.log.scan(folders).where(F.col("seq") >= lowest)
+        if self._are_large(folders):
+            recent = recent.hint("merge")
         return self._without(changes, recent, "other.seq >= own.seq")
 
     def replace(self, batch: int, old: DataFrame, new: DataFrame) -> None:
@@ -151,7 +166,7 @@ class KeyedTable:
             return
         with cached(entries):
             old = self.lookup(by_ids(entries.select(self.spec.id)), batch - 1).select(*self._place)
-            vacated = null_safe_join(old, entries.select(*self._place), self._place, "left_anti")
+            vacated = null_safe_join(old, entries.select(*self._place).hint("merge"), self._place, "left_anti")
             tombstones = vacated.selectExpr("*", "true AS is_deleted", "true AS has_moved")
             self.log.publish(batch, union_all(entries, tombstones))
 
@@ -164,6 +179,11 @@ class KeyedTable:
             folders.insert(0, self.log.folder(batch))
         return folders
 
+    def _are_large(self, folders: list[str], allowance: float = 0) -> bool:
+        """Whether the folders hold more than both ``BROADCAST_BYTES`` and the ``allowance``."""
+        totals = accumulate(files.bytes_in(self.spark, folder) for folder in folders)
+        return any(total > max(BROADCAST_BYTES, allowance) for total in totals)
+
     def _same_place(self) -> str:
         """Comparing partitions as well lets a partition filter on one side of a join reach the other."""
         if self.layout is None:

@@ -113,6 +113,15 @@ def test_a_small_batch_does_not_shuffle_the_table(spark, table):
     assert "hashpartitioning" not in physical_plan(table.overwritten(1).union(table.read()))
 
 
+def test_many_stored_changes_are_not_sent_through_the_driver(spark, table):
+    table.write(0, spark.range(60_000).selectExpr("id AS user_id", "0L AS seq", "'a' AS city"))
+    table.write(1, spark.range(50_000).selectExpr("id AS user_id", "10 + id AS seq", "md5(string(id)) AS city"))
+    effective = table.effective(2, changes(spark, (1, 5, "late"), (2, 6, "late"), (2, 99, "new"), (55_000, 7, "late")))
+    assert "Broadcast" not in physical_plan(table.read()) + physical_plan(effective)
+    assert rows_of(effective, "user_id", "city") == [(2, "new"), (55_000, "late")]
+    assert table.read().selectExpr("count(*)", "count_if(city = 'a')").first() == (60_000, 10_000)
+
+
 def test_a_lookup_of_recent_orders_skips_the_older_ones(spark, tmp_path):
     orders = KeyedTable(spark, str(tmp_path), ORDERS.only("quantity"))
     orders.write(0, spark.range(1000, numPartitions=10).selectExpr("id AS order_id", "1 AS quantity"))

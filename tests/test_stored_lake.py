@@ -60,6 +60,14 @@ def test_a_day_report_reads_one_partition_and_counts_a_moved_order_once(spark, t
     assert_matches_sql(reports.lake_live_dashboard(spark, "unread", lake=path), "lake_live_dashboard", folder)
 
 
+def test_the_dashboard_reads_each_table_once_and_broadcasts_neither(spark, tmp_path):
+    folder = write_shop(tmp_path / "shop", source_orders=ORDERS, source_users=USERS)
+    reports.lake_live_dashboard(spark, str(folder), str(tmp_path / "lake"))
+    report = reports.lake_live_dashboard(spark, "unread", lake=str(tmp_path / "lake"))
+    assert "Broadcast" not in physical_plan(report)
+    assert rows_scanned(report) == len(ORDERS) + len(USERS)
+
+
 def test_a_missing_lake_is_an_error_and_not_an_empty_report(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No lake"):
         reports.daily_revenue(spark, "unread", lake=str(tmp_path))
