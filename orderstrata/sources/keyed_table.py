@@ -141,6 +141,8 @@ class KeyedTable:
         lowest = (changes if among is None else among).agg(F.min("seq")).first()[0]
         recent = self.log.scan(folders).where(F.col("seq") >= lowest)
         if self._are_large(folders):
+            if recent.isEmpty():
+                return changes
             recent = recent.hint("merge")
         return self._without(changes, recent, "other.seq >= own.seq")
 

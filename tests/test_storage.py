@@ -122,6 +122,12 @@ def test_many_stored_changes_are_not_sent_through_the_driver(spark, table):
     assert table.read().selectExpr("count(*)", "count_if(city = 'a')").first() == (60_000, 10_000)
 
 
+def test_changes_newer_than_all_of_a_large_table_need_no_join(spark, table):
+    table.write(1, spark.range(50_000).selectExpr("id AS user_id", "1L AS seq", "md5(string(id)) AS city"))
+    newer = table.unapplied(changes(spark, (1, 2, "new")), 1)
+    assert "Join" not in physical_plan(newer) and rows_of(newer, "user_id", "city") == [(1, "new")]
+
+
 def test_a_lookup_of_recent_orders_skips_the_older_ones(spark, tmp_path):
     orders = KeyedTable(spark, str(tmp_path), ORDERS.only("quantity"))
     orders.write(0, spark.range(1000, numPartitions=10).selectExpr("id AS order_id", "1 AS quantity"))
