@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderstrata.llm.tables import scratch_tables, texts_of, valid_text
+from orderstrata.llm.tables import has_repeated, scratch_tables, texts_of, valid_text
 from orderstrata.operators.joins import null_safe_join
 from orderstrata.session import materialized
 
@@ -43,6 +43,8 @@ TOKEN = r"(?:[a-zA-Z]++|[\p{L}\p{M}&&[^\u3040-\u9fff]])++|\p{N}++(?:[.,]\p{N}++)
 FILTER_WORDS = 1 << 20
 # A text is searched in overlapping sections, in each of which this many windows of a width start.
 SECTION_WINDOWS = 256
+# An index of at most this many windows, of some hundred bytes each, is broadcast.
+BROADCAST_WINDOWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -73,22 +75,30 @@ class Decontaminator:
             widths = sorted(width for (width,) in items.select("width").distinct().collect()) or [self.window]
             texts = _tokens(texts_of(docs).withColumn("text_hash", F.xxhash64("text")))
             windows = store(_candidates(texts, widths, phrases.select("hash").union(templates.select("hash"))))
-            quoted = windows.where("is_literal").join(phrases, "key")
-            rewritten = _alignments(windows.where("NOT is_literal"), templates, phrases).join(items, "family")
+            phrases, templates = _hashed(phrases), _hashed(templates)
+            quoted, by_template = windows.where("is_literal").join(phrases, "key"), windows.where("NOT is_literal")
+            reworded = store(_reworded_texts(by_template, phrases))
+            to_align = null_safe_join(by_template, reworded, reworded.columns, "left_semi")
+            rewritten = _alignments(to_align, templates, phrases).join(items, "family")
             fits = (F.col("consistency") >= self.min_consistency) & (2 * _shared_words() >= self._shortest)
             return materialized(_leaks(quoted, rewritten.withColumn("fits", fits)))
 
     def report(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, whether it is ``contaminated``, by how many items and windows, and whether
-        any of those windows is ``reparameterised``."""
-        by_text = self.leaks(docs).groupBy("doc_id", "text_hash")
+        any of those windows is ``reparameterised``.
+
+        The texts are read a second time only to tell apart rows that have the same id, or none.
+        """
+        rows = texts_of(docs).select("doc_id", F.xxhash64("text").alias("text_hash"))
+        ids = rows.select(F.struct("doc_id").alias("id"))
+        keys = ["doc_id", "text_hash"] if has_repeated(ids, "id") else ["doc_id"]
+        by_text = self.leaks(docs).groupBy(*keys)
         found = by_text.agg(
             F.count_distinct(F.struct("item_id")).alias("n_items"),
             F.sum("windows").alias("n_windows"),
             F.expr("max(verbatim < windows) AS reparameterised"),
         )
-        rows = texts_of(docs).select("doc_id", F.xxhash64("text").alias("text_hash"))
-        return null_safe_join(rows, found, ["doc_id", "text_hash"], "left").selectExpr(
+        return null_safe_join(rows, found, keys, "left").selectExpr(
             "doc_id",
             "n_items IS NOT NULL AS contaminated",
             "coalesce(n_items, 0) AS n_items",
@@ -236,18 +246,41 @@ def _past_bloom_filter(windows: DataFrame, index: DataFrame) -> DataFrame:
     return windows.join(F.broadcast(words), is_set, "left_semi")
 
 
+def _hashed(index: DataFrame) -> DataFrame:
+    """Make an index the hashed side of its joins, so that the windows of the documents only stream past it.
+
+    A larger corpus has more windows for the same few keys. They compress so well that Spark gives ever more of them to
+    one task, which a merge join would have to sort.
+    """
+    return index.hint("broadcast" if index.count() <= BROADCAST_WINDOWS else "shuffle_hash")
+
+
+def _reworded_texts(windows: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The texts in which one of ``windows`` is no quotation. The others have nothing to align."""
+    worded = windows.select("doc_id", "text_hash", F.array_join("words", " ").alias("key"))
+    return worded.join(phrases, "key", "left_anti").drop("key").distinct()
+
+
 def _alignments(windows: DataFrame, templates: DataFrame, phrases: DataFrame) -> DataFrame:
     """Gather the matches of each diagonal of a document and a family, unless all of them are quotations.
 
-    A diagonal is no longer than its family's template, which bounds what is collected.
+    A diagonal is no longer than its family's template, which bounds what is collected. Collecting sorts all the rows of
+    a task, so matches are first cut down to their slots and dealt out by diagonal.
     """
     known = phrases.selectExpr("key AS phrase").distinct()
     matches = windows.join(known, F.array_join("words", " ") == F.col("phrase"), "left").join(templates, "key")
     filled = "transform(pattern, (its, place) -> struct(offset + place AS place, words[place] AS own, its AS its))"
-    aligned = matches.groupBy("doc_id", "text_hash", "family", F.expr("position - offset AS diagonal")).agg(
+    found = {
+        "diagonal": F.expr("position - offset"),
+        "is_rewritten": F.expr("phrase IS NULL"),
+        "slots": F.expr(f"filter({filled}, slot -> slot.its IS NOT NULL)"),
+    }
+    pair = ["doc_id", "text_hash", "family"]
+    dealt = matches.withColumns(found).select(*pair, "position", "width", *found).repartition(*pair, "diagonal")
+    aligned = dealt.groupBy(*pair, "diagonal").agg(
         F.expr("collect_set(struct(position, width)) AS matched"),
-        F.expr("max(phrase IS NULL) AS is_rewritten"),
-        F.expr(f"array_distinct(flatten(collect_set(filter({filled}, slot -> slot.its IS NOT NULL)))) AS fillings"),
+        F.expr("max(is_rewritten) AS is_rewritten"),
+        F.expr("array_distinct(flatten(collect_set(slots))) AS fillings"),
     )
     # On each side, a value's later occurrences are repeats, and each further partner that it has is a conflict.
     values = "size(array_distinct(fillings.own)) + size(array_distinct(fillings.its))"

@@ -90,6 +90,22 @@ def rows_scanned(frame: DataFrame) -> int:
     return scanned(frame._jdf.queryExecution().executedPlan())
 
 
+def rows_shuffled(frame: DataFrame) -> int:
+    """Compute the frame, and count the rows that all its shuffles write."""
+
+    def shuffled(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return shuffled(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return shuffled(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(shuffled(node.children().apply(index)) for index in range(node.children().size()))
+
+    frame.collect()
+    return shuffled(frame._jdf.queryExecution().executedPlan())
+
+
 def groups_of(links) -> set[frozenset]:
     """The sets of nodes that pairs connect."""
     group_of = {}

@@ -1,8 +1,11 @@
 import pandas as pd
 import pytest
 
+from orderstrata.llm import decontamination
 from orderstrata.llm.decontamination import Decontaminator
 from orderstrata.llm.queries import benchmark_contamination
+from orderstrata.session import materialized
+from tests.helpers import physical_plan, rows_shuffled, setting
 from tests.llm.corpus import documents, prose, table, with_clashing_columns
 
 ITEMS = "item_id long, text string"
@@ -74,6 +77,43 @@ def test_a_long_text_that_is_all_quotations_fits_in_memory(spark, decontaminator
     assert (row.n_items, row.n_windows, row.reparameterised) == (1, 13 * 2_000, False)
 
 
+def test_the_windows_of_plain_quotations_are_not_shuffled(spark, monkeypatch):
+    item, shuffled = prose(1_012, "item"), []
+
+    def measured(rows):
+        shuffled.append(rows_shuffled(rows))
+        return materialized(rows)
+
+    monkeypatch.setattr(decontamination, "materialized", measured)
+    docs = documents(spark, enumerate([item] * 50 + [WALK.format("Ann", 3, "km", "Bob", "Ann", 4, "km")]))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "8k"):
+        leaks = Decontaminator(table(spark, [(1, item), (2, QUESTION)], ITEMS)).leaks(docs).collect()
+    assert sorted((leak.item_id, leak.windows) for leak in leaks) == [(1, 1_000)] * 50 + [(2, 13)]
+    assert 0 < sum(shuffled) < 2_000
+
+
+def test_an_index_too_large_to_broadcast_finds_the_same_leaks(spark, decontaminator, monkeypatch):
+    partly_quoted = WALK.format("Tom", 13, "miles", "Mary", "Tom", 5, "miles")
+    docs = documents(spark, [(1, QUESTION), (1, partly_quoted), (None, f"{partly_quoted} {SHORT}"), (2, "fine")])
+    expected = decontaminator.leaks(docs).collect()
+    assert sorted((leak.windows, leak.verbatim) for leak in expected) == [(1, 1), (13, 10), (13, 10), (13, 13)]
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 0)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert sorted(map(repr, decontaminator.leaks(docs).collect())) == sorted(map(repr, expected))
+
+
+def test_a_report_on_distinct_ids_does_not_read_the_texts_again(spark, decontaminator, tmp_path):
+    documents(spark, [(1, "fine"), (2, QUESTION), (None, SHORT)]).write.parquet(str(tmp_path / "docs"))
+    report = decontaminator.report(spark.read.parquet(str(tmp_path / "docs")))
+    assert "ReadSchema: struct<doc_id:bigint>" in physical_plan(report) and "text:string" not in physical_plan(report)
+    assert {row.doc_id: row.n_windows for row in report.collect()} == {1: 0, 2: 13, None: 1}
+
+
+def test_rows_without_an_id_are_told_apart_though_no_id_repeats(spark, decontaminator):
+    report = decontaminator.report(documents(spark, [(1, "fine"), (None, "fine"), (None, QUESTION)])).collect()
+    assert sorted(row.n_windows for row in report) == [0, 0, 13]
+
+
 def test_a_leak_is_found_whole_wherever_it_starts(spark, decontaminator):
     rewritten, starts = WALK.format("Ann", 3, "km", "Bob", "Ann", 4, "km"), range(530)
     docs = documents(spark, [(start, f"{prose(start, 0)} {rewritten} {SHORT}") for start in starts])
